@@ -1,0 +1,31 @@
+"""Attaching a group's totals to each of its rows, for groups of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+SALTS = 1024
+
+
+def with_group_totals(
+    rows: DataFrame,
+    group: str,
+    member: str,
+    totals: Mapping[str, tuple[Callable[[Column | str], Column], Column | str]],
+) -> DataFrame:
+    """Add totals over each row's ``group``, like a window but with large groups split.
+
+    ``totals`` maps each new column to ``F.sum``, ``F.min`` or ``F.max`` and the value to fold. Rows
+    are salted by ``member``, which should differ within a group. Only a group's at most ``SALTS``
+    subtotals meet in one task, and they rejoin the rows by group and salt. Rows whose group is
+    null get null totals.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(SALTS)))
+    whole_group = Window.partitionBy(group)
+    per_salt = salted.groupBy(group, "_salt").agg(
+        *(fold(fold(value)).over(whole_group).alias(name) for name, (fold, value) in totals.items())
+    )
+    return salted.join(per_salt, [group, "_salt"], "left").drop("_salt")

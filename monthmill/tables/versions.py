@@ -1,0 +1,79 @@
+"""Version folders: where a table's files are written, and the only place where any are removed.
+
+Every replacing write goes to a new, uniquely named folder under the table's location, and the
+catalog is pointed at it afterwards. Files in use are therefore never overwritten.
+
+A run removes only the version folders that it made itself, which it remembers here. A mistaken
+location or table name thus cannot destroy data: files from an earlier run or another writer drop
+out of the catalog when they are replaced, but stay in storage for its retention policy.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections import defaultdict
+from collections.abc import Collection
+from datetime import UTC, datetime
+
+from pyspark.sql import SparkSession
+
+from monthmill.sources.filesystem import open_path
+from monthmill.tables.partitions import Partition, partition_folders
+from monthmill.tables.table import Table
+
+VERSION_PREFIX = "version-"
+
+_made_in_this_run: dict[tuple[str, str], set[str]] = defaultdict(set)
+
+
+def make_version(spark: SparkSession, table: Table) -> str:
+    """Create an empty version folder for the table. Names sort in order of creation."""
+    name = f"{VERSION_PREFIX}{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    folder = f"{table.location}/{name}"
+    filesystem, path = open_path(spark, folder)
+    filesystem.mkdirs(path)
+    _own_versions(table).add(folder)
+    return folder
+
+
+def discard_version(spark: SparkSession, table: Table, version: str) -> None:
+    """Remove one version folder, provided that this run made it for the table."""
+    release_versions(spark, table, keep=_own_versions(table) - {version})
+
+
+def release_versions(spark: SparkSession, table: Table, keep: Collection[str] = ()) -> None:
+    """Remove the version folders that this run made for the table, apart from ``keep``."""
+    for version in _own_versions(table).difference(keep):
+        _remove(spark, version)
+        _own_versions(table).remove(version)
+
+
+def release_partitions(
+    spark: SparkSession,
+    table: Table,
+    partitions: Collection[Partition],
+    home: str,
+    keep: Collection[str] = (),
+) -> None:
+    """Remove what this run wrote for ``partitions``, except in the version folders ``keep``.
+
+    A version folder that is left empty goes too, unless it is ``home``, the folder that the
+    table's catalog entry names.
+    """
+    for version in _own_versions(table).difference(keep):
+        written = partition_folders(spark, version, table.partition_by)
+        outdated = [folder for partition, folder in written.items() if partition in partitions]
+        if len(outdated) == len(written) and not home.endswith(version.rpartition("/")[2]):
+            discard_version(spark, table, version)
+        else:
+            for folder in outdated:
+                _remove(spark, folder)
+
+
+def _own_versions(table: Table) -> set[str]:
+    return _made_in_this_run[table.full_name.lower(), table.location]
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    filesystem, path = open_path(spark, own_folder)
+    filesystem.delete(path, True)
