@@ -1,0 +1,163 @@
+"""The command line. It exits with 0 on success, 1 if a table failed and 2 for a bad request."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+import sys
+from collections.abc import Callable, Sequence
+
+from monthmill import jobs
+from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
+from monthmill.plans.backfill import resume_backfill
+from monthmill.plans.build import TableBuild
+from monthmill.plans.config import model_builds, read_model_file
+from monthmill.plans.model import build_model, validate_model
+from monthmill.plans.report import BuildFailed, BuildReport, failed_tables
+from monthmill.session import start_session
+from monthmill.tables.catalog import repair_partitions
+from monthmill.tables.cleanup import unused_folders
+from monthmill.tables.compaction import compact_partitions
+from monthmill.tables.warehouse import Warehouse
+from monthmill.tables.writers import replace_table
+
+type Command = Callable[[argparse.Namespace], int]
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("monthmill").setLevel(logging.INFO)
+    try:
+        return args.command(args)
+    except (BuildFailed, ValueError, OSError) as error:
+        print(f"monthmill: {error}", file=sys.stderr)
+        return 1 if isinstance(error, BuildFailed) else 2
+
+
+def check(args: argparse.Namespace) -> int:
+    """Validate a model file and show the order of its tables, without writing anything."""
+    start_session()
+    for number, wave in enumerate(validate_model(_builds(args)), start=1):
+        print(f"{number}. {', '.join(build.table.full_name for build in wave)}")
+    return 0
+
+
+def build(args: argparse.Namespace) -> int:
+    """Build all tables of a model and report every period."""
+    return _print_reports(build_model(start_session(), _builds(args), args.parallel))
+
+
+def backfill(args: argparse.Namespace) -> int:
+    """Build one table of a model a few months at a time; repeat the command to resume."""
+    report = resume_backfill(start_session(), _one_build(args), args.id, args.months_per_step)
+    return _print_reports([report])
+
+
+def compact(args: argparse.Namespace) -> int:
+    """Rewrite the small files of one table of a model."""
+    compact_partitions(start_session(), _one_build(args).table)
+    return 0
+
+
+def unused(args: argparse.Namespace) -> int:
+    """List the folders of a model's registered tables that are no longer read."""
+    spark = start_session()
+    for table in (build.table for build in _builds(args) if build.table.exists(spark)):
+        for folder in unused_folders(spark, table):
+            print(folder)
+    return 0
+
+
+def repair(args: argparse.Namespace) -> int:
+    """Register the partition folders that were added under a table."""
+    print(f"{len(repair_partitions(start_session(), args.name))} new partitions")
+    return 0
+
+
+def run(args: argparse.Namespace) -> int:
+    """Run one of the lender's jobs and show its first rows."""
+    if bool(args.database) != bool(args.location) or (args.save_as and not args.database):
+        raise ValueError("--database and --location go together, and --save-as needs them")
+    spark, job = start_session(), getattr(jobs, args.job)
+    warehouse = Warehouse(args.database, args.location) if args.database else None
+    offered = {"warehouse": warehouse, "run": MonthlyRun(args.reference_date)}
+    accepted = inspect.signature(job).parameters
+    result = job(spark, args.data, **{name: offered[name] for name in offered if name in accepted})
+    if args.save_as:
+        result = replace_table(warehouse.table(args.save_as, partition_by=()), result)
+    result.show()
+    return 0
+
+
+def list_jobs(_: argparse.Namespace) -> int:
+    """List the lender's jobs."""
+    for name in jobs.__all__:
+        print(f"{name}\n    {inspect.getdoc(getattr(jobs, name)).splitlines()[0]}")
+    return 0
+
+
+def _builds(args: argparse.Namespace) -> list[TableBuild]:
+    dates = {"reference_date": args.reference_date, "process_date": args.process_date}
+    model = read_model_file(args.model) | {key: month for key, month in dates.items() if month}
+    return model_builds(model, Warehouse(args.database, args.location))
+
+
+def _one_build(args: argparse.Namespace) -> TableBuild:
+    builds = {build.table.name: build for build in _builds(args)}
+    if args.table not in builds:
+        raise ValueError(f"The model has no table {args.table}, only {', '.join(builds)}")
+    return builds[args.table]
+
+
+def _print_reports(reports: Sequence[BuildReport]) -> int:
+    for report in reports:
+        for outcome in report.outcomes:
+            detail = outcome.error or f"{outcome.n_rows} rows"
+            print(outcome.period.id_in(report.table.name), outcome.state, detail, sep="\t")
+    return 1 if failed_tables(reports) else 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="monthmill", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Command) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        options.set_defaults(command=command)
+        return options
+
+    def add_for_model(name: str, command: Command) -> argparse.ArgumentParser:
+        options = add(name, command)
+        options.add_argument("model", help="a model file, TOML or YAML")
+        _add_warehouse_options(options, required=True)
+        options.add_argument("--reference-date", help="yyyyMM; overrides the model file")
+        options.add_argument("--process-date", help="yyyyMM; overrides the model file")
+        return options
+
+    add_for_model("check", check)
+    options = add_for_model("build", build)
+    options.add_argument("--parallel", type=int, default=4, help="tables built at the same time")
+    options = add_for_model("backfill", backfill)
+    options.add_argument("table")
+    options.add_argument("--id", required=True, help="names the backfill; a new id starts over")
+    options.add_argument("--months-per-step", type=int, default=3)
+    add_for_model("compact", compact).add_argument("table")
+    add_for_model("unused", unused)
+    add("repair", repair).add_argument("name", help="database.table")
+
+    add("jobs", list_jobs)
+    options = add("run", run)
+    options.add_argument("job", choices=jobs.__all__, metavar="JOB", help="see the jobs command")
+    options.add_argument("--data", required=True, help="the folder of the raw tables")
+    _add_warehouse_options(options, required=False)
+    options.add_argument("--reference-date", default=DEFAULT_RUN.reference, help="yyyyMM")
+    options.add_argument("--save-as", metavar="TABLE", help="also store the whole result")
+    return parser
+
+
+def _add_warehouse_options(options: argparse.ArgumentParser, required: bool) -> None:
+    options.add_argument("--database", required=required, help="where tables are registered")
+    options.add_argument("--location", required=required, help="the root folder of their files")

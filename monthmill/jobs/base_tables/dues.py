@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthmill.functions.calendar import months_ending
 from monthmill.functions.months import MONTH
-from monthmill.jobs.dates import WINDOW, WINDOW_LENGTH
+from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
 from monthmill.jobs.facts import CONTRACT, CONTRACT_MONTH, CUSTOMER
 from monthmill.jobs.primary.dues import DUES_COLUMNS, legacy_dues
 from monthmill.jobs.raw import RawTables
@@ -45,13 +44,16 @@ def run_dues_model(
 
 
 def keep_last_good_base_table(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
-    """Run the due date model for two windows in turn, keeping the last base table that passed.
+    """Run the due date model as of two months ago and now, keeping the last good base table.
 
     A run in which one month holds a malformed date is blocked and leaves the base table alone.
     """
     raw, warehouse = RawTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    run_dues_model(raw, warehouse, months_ending(WINDOW[0], WINDOW_LENGTH))
-    _, abt = run_dues_model(raw, warehouse, WINDOW)
+    run_dues_model(raw, warehouse, run.shifted(-2).window)
+    _, abt = run_dues_model(raw, warehouse, run.window)
     return abt.table.read(spark)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from monthmill.functions.calendar import add_months
 from monthmill.functions.months import MONTH, in_months, index_to_key, key_to_index, month_index
-from monthmill.jobs.dates import YEAR
+from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
 from monthmill.jobs.facts import CUSTOMER, CUSTOMER_MONTH, customer_events, customer_payments
 from monthmill.jobs.raw import RawTables
 from monthmill.plans.abt import base_table_build
@@ -18,7 +18,10 @@ from monthmill.tables.warehouse import Warehouse
 
 
 def build_lagged_base_table(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
     """Backfill a year of a base table with the previous month's features, as known at the time.
 
@@ -42,11 +45,11 @@ def build_lagged_base_table(
         totals = customer_events(known).groupBy(*CUSTOMER_MONTH).agg(F.count("*").alias("n_events"))
         return totals.withColumn(MONTH, _shifted_month(1))
 
-    population = TableBuild(warehouse.table("publico_lagged"), OnePass(customers), YEAR)
-    pay = TableBuild(warehouse.table("pay_lagged"), OnePass(payments), YEAR)
-    web = TableBuild(warehouse.table("web_lagged"), OnePass(events), YEAR)
-    table, features = warehouse.table("abt_lagged"), {"pay": pay.table, "web": web.table}
-    abt = base_table_build(table, population.table, features, [CUSTOMER], YEAR)
+    population = TableBuild(warehouse.table("publico_lagged"), OnePass(customers), run.year)
+    pay = TableBuild(warehouse.table("pay_lagged"), OnePass(payments), run.year)
+    web = TableBuild(warehouse.table("web_lagged"), OnePass(events), run.year)
+    table = warehouse.table("abt_lagged")
+    abt = base_table_build(table, population, {"pay": pay, "web": web}, [CUSTOMER])
     build_all(spark, [population, pay, web, abt])
     return table.read(spark)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthmill.functions.months import day_bit, in_months
-from monthmill.jobs.dates import WINDOW
+from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
 from monthmill.jobs.facts import (
     AUDIENCE_CONDITIONS,
     CUSTOMER,
@@ -26,7 +26,10 @@ from monthmill.tables.warehouse import Warehouse
 
 
 def build_base_table(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
     """Build the population, payment and web tables and combine them into the base table.
 
@@ -38,37 +41,39 @@ def build_base_table(
         payments = raw["payments"].where(in_months("paid_at", months))
         return customer_payments(payments, raw["credit_contracts"])
 
-    population = current_population_build(raw, warehouse)
-    pay = TableBuild(warehouse.table("pay"), OnePass(payment_totals), WINDOW)
+    population = current_population_build(raw, warehouse, run.window)
+    pay = TableBuild(warehouse.table("pay"), OnePass(payment_totals), run.window)
     active_days = F.bit_count(F.bit_or(day_bit("event_ts"))).cast("bigint")
-    web = _web_build(raw, warehouse, active_days.alias("active_days"))
-    features = {"pay": pay.table, "web": web.table}
-    abt = base_table_build(warehouse.table("abt"), population.table, features, [CUSTOMER], WINDOW)
+    web_totals = _web_totals(raw["web_events"], active_days.alias("active_days"))
+    web = TableBuild(warehouse.table("web"), web_totals, run.window)
+    abt = base_table_build(warehouse.table("abt"), population, {"pay": pay, "web": web}, [CUSTOMER])
     build_all(spark, [population, pay, web, abt])
     return abt.table.read(spark)
 
 
 def build_audience_base_tables(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
     """Build one base table for paid-up customers and one for those in arrears.
 
     The web features are built once and serve both.
     """
     raw, warehouse = RawTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    whole = current_population_build(raw, warehouse)
-    web = _web_build(
-        raw,
-        warehouse,
+    whole = current_population_build(raw, warehouse, run.window)
+    web_totals = _web_totals(
+        raw["web_events"],
         F.count_if("is_renegotiation").alias("n_renegotiation_views"),
         (F.col("event_name") == "renegotiation_view").alias("is_renegotiation"),
     )
+    web = TableBuild(warehouse.table("web"), web_totals, run.window)
     builds, base_tables = [whole, web], {}
     for audience, condition in AUDIENCE_CONDITIONS.items():
         population = audience_build(whole, audience, condition)
         table = base_tables[audience] = warehouse.table(audience_name("abt", audience))
-        abt = base_table_build(table, population.table, {"web": web.table}, [CUSTOMER], WINDOW)
-        builds += [population, abt]
+        builds += [population, base_table_build(table, population, {"web": web}, [CUSTOMER])]
     build_all(spark, builds)
     return stack(
         table.read(spark).select(F.lit(audience).alias("audience"), "*").drop("n_contracts")
@@ -76,13 +81,11 @@ def build_audience_base_tables(
     )
 
 
-def _web_build(
-    raw: RawTables, warehouse: Warehouse, feature: Column, *per_event: Column
-) -> TableBuild:
-    """The table of ``n_events`` and one more aggregate, which may use ``per_event`` columns."""
+def _web_totals(events: DataFrame, feature: Column, *per_event: Column) -> OnePass:
+    """The query for ``n_events`` and one more aggregate, which may use ``per_event`` columns."""
 
     def totals(months: list[str]) -> DataFrame:
-        events = customer_events(raw["web_events"].where(in_months("event_ts", months)), *per_event)
-        return events.groupBy(*CUSTOMER_MONTH).agg(F.count("*").alias("n_events"), feature)
+        distinct = customer_events(events.where(in_months("event_ts", months)), *per_event)
+        return distinct.groupBy(*CUSTOMER_MONTH).agg(F.count("*").alias("n_events"), feature)
 
-    return TableBuild(warehouse.table("web"), OnePass(totals), WINDOW)
+    return OnePass(totals)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from monthmill.functions.calendar import add_months, month_range
 from monthmill.functions.months import MONTH, by_end_of, in_months
-from monthmill.jobs.dates import YEAR
+from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
 from monthmill.jobs.facts import CUSTOMER, CUSTOMER_MONTH, customer_months
 from monthmill.jobs.features import arrears, customers, payments, products, web
 from monthmill.jobs.primary.population import pooled_population_build
@@ -25,7 +25,10 @@ from monthmill.tables.warehouse import Warehouse
 
 
 def build_wide_base_table(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
     """Build a year of the full base table: the population, ten feature tables and the target.
 
@@ -34,24 +37,22 @@ def build_wide_base_table(
     """
     raw, warehouse = RawTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
     # The legacy system has gaps that will never be filled, so a backfill does not wait for it.
-    population = replace(pooled_population_build(raw, warehouse, YEAR, one_pass=True), inputs={})
-    history = _history_build(raw, warehouse)
-    features = _feature_builds(raw, warehouse, population.table, history.table)
-    abt = base_table_build(
-        warehouse.table("abt_wide", description="All features and the arrears target"),
-        population.table,
-        {prefix: build.table for prefix, build in features.items()},
-        [CUSTOMER],
-        YEAR,
+    population = replace(
+        pooled_population_build(raw, warehouse, run.year, one_pass=True), inputs={}
     )
+    history = _history_build(raw, warehouse, run)
+    features = _feature_builds(raw, warehouse, run, population.table, history.table)
+    table = warehouse.table("abt_wide", description="All features and the arrears target")
+    abt = base_table_build(table, population, features, [CUSTOMER])
     build_all(spark, [population, history, *features.values(), abt])
     return abt.table.read(spark)
 
 
-def _history_build(raw: RawTables, warehouse: Warehouse) -> TableBuild:
+def _history_build(raw: RawTables, warehouse: Warehouse, run: MonthlyRun) -> TableBuild:
     """Customer months over the span that arrears features look back and the target looks ahead."""
     span = month_range(
-        add_months(YEAR[0], 1 - arrears.LONG_WINDOW), add_months(YEAR[-1], arrears.TARGET_HORIZON)
+        add_months(run.year[0], 1 - arrears.LONG_WINDOW),
+        add_months(run.year[-1], arrears.TARGET_HORIZON),
     )
 
     def compute(months: list[str]) -> DataFrame:
@@ -62,14 +63,14 @@ def _history_build(raw: RawTables, warehouse: Warehouse) -> TableBuild:
 
 
 def _feature_builds(
-    raw: RawTables, warehouse: Warehouse, population: Table, history: Table
+    raw: RawTables, warehouse: Warehouse, run: MonthlyRun, population: Table, history: Table
 ) -> dict[str, TableBuild]:
     spark, contracts, events = raw.spark, raw["credit_contracts"], raw["web_events"]
     builds = {}
 
     def add(prefix: str, compute: Callable[[list[str]], DataFrame], *after: Table) -> None:
         table, needs = warehouse.table(f"wide_{prefix}"), [other.name for other in after]
-        builds[prefix] = TableBuild(table, OnePass(compute), YEAR, after=needs)
+        builds[prefix] = TableBuild(table, OnePass(compute), run.year, after=needs)
 
     def mix(months: list[str]) -> DataFrame:
         snapshots = raw["publico_layout9"].where(F.col(MONTH).isin(months))
@@ -98,7 +99,7 @@ def _feature_builds(
     add("mix", mix)
     add("signed", signings)
     add("pay", pay)
-    add("customer", attributes, population)
+    add("profile", attributes, population)
     add("recency", recency, population)
     add("web", lambda months: web_activity(events.where(in_months("event_ts", months))))
     add("session", lambda _: web.session_totals(events))

@@ -1,14 +1,47 @@
-"""The months that the lender's jobs are run for. Moving ``REFERENCE_MONTH`` moves them all."""
+"""The months that a run of the lender's jobs covers, all derived from its reference month."""
 
-from monthmill.functions.calendar import add_months, months_ending
-from monthmill.plans.periods import RunDates
+from __future__ import annotations
+
+from dataclasses import dataclass
 
-REFERENCE_MONTH = "202501"
-PROCESS_MONTH = add_months(REFERENCE_MONTH, -1)
-OPEN_MONTH = add_months(REFERENCE_MONTH, 1)
-RUN_DATES = RunDates(REFERENCE_MONTH, PROCESS_MONTH)
+from monthmill.functions.calendar import add_months, as_month, months_ending
+from monthmill.plans.periods import RunDates
 
-# A monthly run builds the last three months; a backfill covers a year.
 WINDOW_LENGTH = 3
-WINDOW = months_ending(REFERENCE_MONTH, WINDOW_LENGTH)
-YEAR = months_ending(REFERENCE_MONTH, 12)
+
+
+@dataclass(frozen=True)
+class MonthlyRun:
+    """A run for the month ``reference``."""
+
+    reference: str
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "reference", as_month(self.reference))
+
+    def shifted(self, months: int) -> MonthlyRun:
+        """The run some months later, or earlier if ``months`` is negative."""
+        return MonthlyRun(add_months(self.reference, months))
+
+    @property
+    def process(self) -> str:
+        """The last month whose data counts as complete: the one before the reference month."""
+        return add_months(self.reference, -1)
+
+    @property
+    def window(self) -> list[str]:
+        """The months that an ordinary build covers."""
+        return months_ending(self.reference, WINDOW_LENGTH)
+
+    @property
+    def year(self) -> list[str]:
+        """The months that a backfill covers."""
+        return months_ending(self.reference, 12)
+
+    @property
+    def dates(self) -> RunDates:
+        """The reference and process month, for SQL templates."""
+        return RunDates(self.reference, self.process)
+
+
+DEFAULT_RUN = MonthlyRun("202501")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthmill.functions.months import MONTH, index_to_key, key_to_index, month_index
-from monthmill.jobs.dates import YEAR
+from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
 from monthmill.jobs.facts import (
     CONTRACT,
     CUSTOMER_MONTH,
@@ -19,19 +19,21 @@ from monthmill.jobs.raw import RawTables
 from monthmill.operators.history import MONTH_INDEX, calendar_window, spell_number, with_month_index
 
 
-def count_audience_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_audience_transitions(
+    spark: SparkSession, data_dir: str, run: MonthlyRun = DEFAULT_RUN
+) -> DataFrame:
     """Count the customers, and their earlier balances, by last month's and this month's audience.
 
     Besides the two audiences there are ``unknown``, without days past due, and ``absent``.
     """
-    snapshots = RawTables(spark, data_dir)["publico_layout9"].where(F.col(MONTH).isin(YEAR))
+    snapshots = RawTables(spark, data_dir)["publico_layout9"].where(F.col(MONTH).isin(run.year))
     # A customer's month is the end of one transition (lag 0) and the start of the next (lag 1).
     is_start = F.col("lag") == 1
     transitions = (
         customer_months(snapshots, with_balance=True)
         .withColumn("lag", F.explode(F.lit([0, 1])))
         .withColumn(MONTH, index_to_key(key_to_index(MONTH) + F.col("lag")))
-        .where(F.col(MONTH).isin(YEAR[1:]))
+        .where(F.col(MONTH).isin(run.year[1:]))
         .groupBy(*CUSTOMER_MONTH)
         .agg(
             F.bool_or(is_start).alias("from_present"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthmill.functions.months import MONTH
-from monthmill.jobs.dates import YEAR
+from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
 from monthmill.jobs.facts import CUSTOMER_MONTH, customer_months
 from monthmill.jobs.raw import RawTables
 from monthmill.plans.build import TableBuild, build_and_read
@@ -48,7 +48,10 @@ JOIN customers USING (balance_cents)
 
 
 def backfill_balance_ranks(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
     """Backfill a year of customer ranks by balance, evaluating each month on its own.
 
@@ -56,11 +59,11 @@ def backfill_balance_ranks(
     twelve evaluations reads only its own partition.
     """
     raw, warehouse = RawTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    snapshots = raw["publico_layout9"].where(F.col(MONTH).isin(YEAR))
+    snapshots = raw["publico_layout9"].where(F.col(MONTH).isin(run.year))
     balances = customer_months(snapshots, with_balance=True)
     replace_table(
         warehouse.table("customer_balances"), balances.select(*CUSTOMER_MONTH, "balance_cents")
     )
     ranks = warehouse.table("balance_ranks", description="Customers ranked by balance each month")
     query = SqlTemplate(BALANCE_RANKS, warehouse.database)
-    return build_and_read(spark, TableBuild(ranks, query, YEAR))
+    return build_and_read(spark, TableBuild(ranks, query, run.year))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthmill.functions.months import MONTH
-from monthmill.jobs.dates import YEAR
+from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
 from monthmill.jobs.facts import CONTRACT, legacy_columns
 from monthmill.jobs.raw import RawTables
 from monthmill.plans.build import TableBuild, build_table
@@ -30,10 +30,13 @@ def legacy_dues(legacy: DataFrame, months: list[str]) -> DataFrame:
 
 
 def backfill_dues(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
     """Backfill a year of due dates and report each month; bad months do not stop the others."""
     raw, warehouse = RawTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
     query = OnePass(lambda months: legacy_dues(raw["publico_layout7"], months))
-    build = TableBuild(warehouse.table("dues", columns=DUES_COLUMNS), query, YEAR)
+    build = TableBuild(warehouse.table("dues", columns=DUES_COLUMNS), query, run.year)
     return audited_rows(spark, [build_table(spark, build)])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from monthmill.functions.calendar import months_ending
 from monthmill.functions.months import MONTH, in_months, month_key
-from monthmill.jobs.dates import PROCESS_MONTH, REFERENCE_MONTH, WINDOW, WINDOW_LENGTH
+from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
 from monthmill.jobs.raw import RawTables
 from monthmill.plans.build import TableBuild, build_and_read
 from monthmill.plans.queries import OnePass
@@ -38,24 +38,30 @@ def store_payments(
 
 
 def overwrite_payment_window(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
     """Run last month's and this month's payments build in overwrite mode.
 
     The second replaces the whole table, so the month that left the window disappears.
     """
     raw, warehouse = RawTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    store_payments(raw, warehouse, months_ending(PROCESS_MONTH, WINDOW_LENGTH), OVERWRITE)
-    return store_payments(raw, warehouse, WINDOW, OVERWRITE)
+    store_payments(raw, warehouse, run.shifted(-1).window, OVERWRITE)
+    return store_payments(raw, warehouse, run.window, OVERWRITE)
 
 
 def append_payment_months(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
     """Run last month's and this month's two-month payments build in append mode.
 
     Appending never merges rows, so the month that both runs cover is held twice.
     """
     raw, warehouse = RawTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    store_payments(raw, warehouse, months_ending(PROCESS_MONTH, 2), APPEND)
-    return store_payments(raw, warehouse, months_ending(REFERENCE_MONTH, 2), APPEND)
+    store_payments(raw, warehouse, months_ending(run.process, 2), APPEND)
+    return store_payments(raw, warehouse, months_ending(run.reference, 2), APPEND)

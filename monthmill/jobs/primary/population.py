@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthmill.functions.calendar import months_ending
 from monthmill.functions.months import MONTH
-from monthmill.jobs.dates import OPEN_MONTH, WINDOW, WINDOW_LENGTH
+from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
 from monthmill.jobs.facts import AUDIENCE_CONDITIONS, CUSTOMER, current_snapshots, customer_months
 from monthmill.jobs.raw import RawTables
 from monthmill.operators.rows import stack
@@ -69,8 +68,10 @@ def pooled_population_build(
     return TableBuild(table, query, months, inputs=inputs)
 
 
-def current_population_build(raw: RawTables, warehouse: Warehouse) -> TableBuild:
-    """Describe the last three months of the population as the current system alone knows it."""
+def current_population_build(
+    raw: RawTables, warehouse: Warehouse, months: Sequence[str]
+) -> TableBuild:
+    """Describe the population as the current system alone knows it."""
     table = warehouse.table(
         "publico",
         columns={
@@ -82,30 +83,36 @@ def current_population_build(raw: RawTables, warehouse: Warehouse) -> TableBuild
         description="Customers with an open contract in the current system at each month's end",
     )
     snapshots = raw["publico_layout9"]
-    query = OnePass(lambda months: customer_months(snapshots.where(F.col(MONTH).isin(months))))
-    return TableBuild(table, query, WINDOW)
+    query = OnePass(lambda wanted: customer_months(snapshots.where(F.col(MONTH).isin(wanted))))
+    return TableBuild(table, query, months)
 
 
 def build_population(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
     """Build the monthly population table from both source layouts, with a declared schema.
 
     If either layout lacks one of the months, nothing is touched and no rows are returned.
     """
     raw, warehouse = RawTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    return build_and_read(spark, pooled_population_build(raw, warehouse, WINDOW))
+    return build_and_read(spark, pooled_population_build(raw, warehouse, run.window))
 
 
 def build_audience_tables(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
     """Build the whole population and its paid-up and in-arrears audiences as three tables.
 
     Customers whose days past due are unknown belong to the whole population only.
     """
     raw, warehouse = RawTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    whole = current_population_build(raw, warehouse)
+    whole = current_population_build(raw, warehouse, run.window)
     builds = {DEFAULT_AUDIENCE: whole} | {
         audience: audience_build(whole, audience, condition)
         for audience, condition in AUDIENCE_CONDITIONS.items()
@@ -118,7 +125,10 @@ def build_audience_tables(
 
 
 def build_latest_complete_snapshots(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
     """Build three months of current snapshots, then move on a month only if that has arrived.
 
@@ -142,7 +152,7 @@ def build_latest_complete_snapshots(
         wanted = raw["publico_layout9"].where(F.col(MONTH).isin(months))
         return current_snapshots(wanted, CUSTOMER, "days_past_due", "balance")
 
-    for months in (WINDOW, months_ending(OPEN_MONTH, WINDOW_LENGTH)):
+    for months in (run.window, run.shifted(1).window):
         build = TableBuild(table, OnePass(snapshots_of), months, inputs={"publico_layout9": MONTH})
         build_and_read(spark, build)
     return table.read(spark)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthmill.functions.months import MONTH, in_months, month_key
-from monthmill.jobs.dates import WINDOW
+from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
 from monthmill.jobs.raw import RawTables
 from monthmill.operators.rows import stack
 from monthmill.plans.build import TableBuild, build_and_read
@@ -36,7 +36,10 @@ SIGNING_COLUMNS = {
 
 
 def build_signing_totals(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
     """Build an unpartitioned table of what each customer signed, one row per month of signing."""
     raw, warehouse = RawTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
@@ -52,11 +55,14 @@ def build_signing_totals(
         partition_by=(),
     )
     query = SqlTemplate(SIGNING_TOTALS, warehouse.database)
-    return build_and_read(spark, TableBuild(table, query, WINDOW))
+    return build_and_read(spark, TableBuild(table, query, run.window))
 
 
 def build_signings_as_text(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
     """Build the newly signed contracts as a gzip CSV table and as a bzip2 JSON table.
 
@@ -72,7 +78,7 @@ def build_signings_as_text(
         warehouse.table(f"signings_{storage.file_format}", columns=SIGNING_COLUMNS, storage=storage)
         for storage in (Storage("csv", "gzip"), Storage("json", "bzip2"))
     ]
-    build_all(spark, [TableBuild(table, OnePass(signed_in), WINDOW) for table in tables])
+    build_all(spark, [TableBuild(table, OnePass(signed_in), run.window) for table in tables])
     return stack(
         table.read(spark).select(F.lit(table.storage.file_format).alias("file_format"), "*")
         for table in tables

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthmill.functions.months import day_bit, in_months
-from monthmill.jobs.dates import WINDOW
+from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
 from monthmill.jobs.facts import CUSTOMER_MONTH, customer_events
 from monthmill.jobs.raw import RawTables
 from monthmill.plans.build import TableBuild, build_and_read
@@ -49,7 +49,10 @@ def web_activity(events: DataFrame) -> DataFrame:
 
 
 def build_web_activity(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
     """Build the monthly web activity table, taking its types from the rows that are written.
 
@@ -63,4 +66,4 @@ def build_web_activity(
     events = raw["web_events"]
     query = OnePass(lambda months: web_activity(events.where(in_months("event_ts", months))))
     inputs = {"web_events": "event_ts"}
-    return build_and_read(spark, TableBuild(table, query, WINDOW, inputs=inputs))
+    return build_and_read(spark, TableBuild(table, query, run.window, inputs=inputs))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthmill.functions.months import MONTH, month_key
-from monthmill.jobs.dates import OPEN_MONTH, YEAR
+from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
 from monthmill.jobs.raw import RawTables
 from monthmill.operators.rows import stack
 from monthmill.plans.inputs import input_coverage
@@ -20,11 +20,13 @@ MONTH_COLUMNS = {
 }
 
 
-def check_source_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_source_months(
+    spark: SparkSession, data_dir: str, run: MonthlyRun = DEFAULT_RUN
+) -> DataFrame:
     """Find the months that each source lacks, over the last year and the month still open."""
     raw = RawTables(spark, data_dir)
     sources = {name: (raw[name], column) for name, column in MONTH_COLUMNS.items()}
-    return input_coverage(spark, sources, [*YEAR, OPEN_MONTH])
+    return input_coverage(spark, sources, [*run.year, run.shifted(1).reference])
 
 
 def report_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthmill.functions.months import MONTH, in_months, month_key
-from monthmill.jobs.dates import YEAR
+from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
 from monthmill.jobs.facts import CONTRACT, CONTRACT_MONTH, CUSTOMER, with_customer
 from monthmill.jobs.raw import RawTables
 from monthmill.operators.keys import dangling_references, key_coverage, repeated_keys
@@ -63,12 +63,14 @@ def count_dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def report_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_feature_coverage(
+    spark: SparkSession, data_dir: str, run: MonthlyRun = DEFAULT_RUN
+) -> DataFrame:
     """Report per month how much of the population each feature source covers, and what is unused."""
     raw = RawTables(spark, data_dir)
 
     def by_month(source: str, moment: str) -> DataFrame:
-        return raw[source].where(in_months(moment, YEAR)).withColumn(MONTH, month_key(moment))
+        return raw[source].where(in_months(moment, run.year)).withColumn(MONTH, month_key(moment))
 
     paying = by_month("payments", "paid_at").select(*CONTRACT_MONTH).distinct()
     features = {
@@ -76,6 +78,6 @@ def report_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         "web": by_month("web_events", "event_ts"),
         "signed": by_month("credit_contracts", "signed_at"),
     }
-    population = raw["publico_layout9"].where(F.col(MONTH).isin(YEAR))
-    months = literal_rows(spark, ({MONTH: month} for month in YEAR), f"{MONTH} string")
+    population = raw["publico_layout9"].where(F.col(MONTH).isin(run.year))
+    months = literal_rows(spark, ({MONTH: month} for month in run.year), f"{MONTH} string")
     return key_coverage(population, features, CUSTOMER, months)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from monthmill.functions.months import MONTH, by_end_of
 from monthmill.functions.units import cents
-from monthmill.jobs.dates import PROCESS_MONTH, REFERENCE_MONTH
+from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
 from monthmill.jobs.facts import (
     CONTRACT_MONTH,
     CUSTOMER,
@@ -58,12 +58,14 @@ def reconcile_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.replace(outcomes, subset="outcome")
 
 
-def diff_population_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+def diff_population_builds(
+    spark: SparkSession, data_dir: str, run: MonthlyRun = DEFAULT_RUN
+) -> DataFrame:
     """List the population rows that a rebuild adds, removes or changes since the process month."""
     snapshots = RawTables(spark, data_dir)["publico_layout9"]
     old, new = (
         customer_months(known, with_balance=True).drop("max_days_past_due")
-        for known in (snapshots.where(by_end_of("loaded_at", PROCESS_MONTH)), snapshots)
+        for known in (snapshots.where(by_end_of("loaded_at", run.process)), snapshots)
     )
     changes = compare_tables(old, new, CUSTOMER_MONTH).where(F.col("change_type") != EQUAL)
     return changes.select(
@@ -76,14 +78,16 @@ def diff_population_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def measure_population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_population_stability(
+    spark: SparkSession, data_dir: str, run: MonthlyRun = DEFAULT_RUN
+) -> DataFrame:
     """Measure how far ratings, products and arrears moved from the process to the reference month."""
     snapshots = RawTables(spark, data_dir)["publico_layout9"]
-    compared = snapshots.where(F.col(MONTH).isin(PROCESS_MONTH, REFERENCE_MONTH))
+    compared = snapshots.where(F.col(MONTH).isin(run.process, run.reference))
     bins = {
         "rating": F.col("rating"),
         "product_code": F.col("product_code"),
         "days_past_due": sum((F.col("days_past_due") > end).cast("int") for end in DAYS_BIN_ENDS),
     }
-    is_later = F.col(MONTH) == REFERENCE_MONTH
+    is_later = F.col(MONTH) == run.reference
     return stability_index(current_snapshots(compared, *bins), is_later, bins)

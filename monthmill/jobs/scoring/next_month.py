@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from monthmill.functions.months import MONTH, in_months
 from monthmill.functions.units import total_cents
-from monthmill.jobs.dates import PROCESS_MONTH, YEAR
+from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
 from monthmill.jobs.facts import (
     CUSTOMER,
     CUSTOMER_MONTH,
@@ -36,8 +36,6 @@ from monthmill.tables.table import Table
 from monthmill.tables.warehouse import Warehouse
 from monthmill.tables.writers import replace_table
 
-KNOWN_MONTHS = [month for month in YEAR if month <= PROCESS_MONTH]
-
 # The current system's grades, best first.
 RATINGS = ["A", "B", "C", "D", "E"]
 
@@ -45,34 +43,45 @@ TELLING_EVENTS = ("renegotiation_view", "bill_download", "simulation")
 
 
 def score_arrears_risk(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
     """Score each paid-up customer's risk of being in arrears in the reference month."""
     raw, warehouse = RawTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    return score_audience(raw, warehouse, PAID_UP)
+    return score_audience(raw, warehouse, run, PAID_UP)
 
 
 def score_cure_chance(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
     """Score each late customer's chance of being paid up in the reference month."""
     raw, warehouse = RawTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    return score_audience(raw, warehouse, IN_ARREARS)
+    return score_audience(raw, warehouse, run, IN_ARREARS)
 
 
-def score_audience(raw: RawTables, warehouse: Warehouse, audience: str) -> DataFrame:
+def score_audience(
+    raw: RawTables, warehouse: Warehouse, run: MonthlyRun, audience: str
+) -> DataFrame:
     """Build an audience's base table, learn who leaves the audience, and store the scores."""
-    inputs = _model_inputs()
-    examples = _build_base_table(raw, warehouse, audience).read(raw.spark).withColumns(inputs)
-    model = fit_logistic(examples.where(F.col(MONTH) < PROCESS_MONTH), list(inputs), "outcome")
-    scores = examples.where(F.col(MONTH) == PROCESS_MONTH).select(
+    known_months = [month for month in run.year if month <= run.process]
+    base_table, inputs = _build_base_table(raw, warehouse, known_months, audience), _model_inputs()
+    examples = base_table.read(raw.spark).withColumns(inputs)
+    model = fit_logistic(examples.where(F.col(MONTH) < run.process), list(inputs), "outcome")
+    scores = examples.where(F.col(MONTH) == run.process).select(
         *CUSTOMER_MONTH, model.probability().alias("score")
     )
     table = warehouse.table(audience_name("scores", audience))
     return replace_table(table, scores).select(*scores.columns)
 
 
-def _build_base_table(raw: RawTables, warehouse: Warehouse, audience: str) -> Table:
+def _build_base_table(
+    raw: RawTables, warehouse: Warehouse, known_months: list[str], audience: str
+) -> Table:
     def members(months: list[str]) -> DataFrame:
         return _audience_months(raw["publico_layout9"].where(F.col(MONTH).isin(months)), audience)
 
@@ -89,11 +98,10 @@ def _build_base_table(raw: RawTables, warehouse: Warehouse, audience: str) -> Ta
     def table(name: str) -> Table:
         return warehouse.table(audience_name(f"scoring_{name}", audience))
 
-    population = TableBuild(table("publico"), OnePass(members), KNOWN_MONTHS)
-    pay = TableBuild(table("pay"), OnePass(payments), KNOWN_MONTHS)
-    web = TableBuild(table("web"), OnePass(portal_use), KNOWN_MONTHS)
-    features = {"pay": pay.table, "web": web.table}
-    abt = base_table_build(table("abt"), population.table, features, [CUSTOMER], KNOWN_MONTHS)
+    population = TableBuild(table("publico"), OnePass(members), known_months)
+    pay = TableBuild(table("pay"), OnePass(payments), known_months)
+    web = TableBuild(table("web"), OnePass(portal_use), known_months)
+    abt = base_table_build(table("abt"), population, {"pay": pay, "web": web}, [CUSTOMER])
     build_all(raw.spark, [population, pay, web, abt])
     return abt.table
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthmill.jobs.dates import REFERENCE_MONTH, WINDOW_LENGTH
+from monthmill.jobs.dates import DEFAULT_RUN, WINDOW_LENGTH, MonthlyRun
 from monthmill.jobs.facts import CUSTOMER, legacy_columns
 from monthmill.jobs.raw import RawTables
 from monthmill.operators.history import trailing_months
@@ -13,11 +13,13 @@ from monthmill.tables.catalog import create_database
 from monthmill.tables.warehouse import Warehouse
 
 
-def select_trailing_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_trailing_events(
+    spark: SparkSession, data_dir: str, run: MonthlyRun = DEFAULT_RUN
+) -> DataFrame:
     """Select the web events of the three calendar months up to the reference month."""
     events = RawTables(spark, data_dir)["web_events"]
     columns = events.select("event_id", CUSTOMER, "event_ts", "event_name")
-    return trailing_months(columns, "event_ts", REFERENCE_MONTH, WINDOW_LENGTH)
+    return trailing_months(columns, "event_ts", run.reference, WINDOW_LENGTH)
 
 
 def pool_snapshot_layouts(

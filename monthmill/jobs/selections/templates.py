@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthmill.jobs.dates import PROCESS_MONTH, REFERENCE_MONTH, RUN_DATES, WINDOW
+from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
 from monthmill.jobs.raw import RawTables
 from monthmill.plans.queries import SqlTemplate, run_sql, select_periods
 from monthmill.tables.warehouse import Warehouse
@@ -36,12 +36,6 @@ FROM payments
 WHERE paid_at >= :period_start AND paid_at < :period_end AND pay_method = :pay_method
 """
 
-METHOD_PERIODS = (
-    {"anomes": PROCESS_MONTH, "pay_method": "slip"},
-    {"anomes": REFERENCE_MONTH, "pay_method": "slip"},
-    {"anomes": REFERENCE_MONTH, "pay_method": "debit"},
-)
-
 CHANNEL_PAYMENTS = """
 WITH known AS (
     SELECT DISTINCT payment_id, contract_id, amount
@@ -75,22 +69,31 @@ def rank_product_families(
 
 
 def select_payments_by_method(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
     """Select payments for periods that have two keys, a month and a payment method."""
     database = (warehouse or Warehouse.scratch(spark)).database
     RawTables(spark, data_dir).register(database, "payments")
-    return select_periods(spark, SqlTemplate(PAYMENTS_BY_METHOD, database), METHOD_PERIODS, "pay")
+    periods = [
+        {"anomes": run.process, "pay_method": "slip"},
+        {"anomes": run.reference, "pay_method": "slip"},
+        {"anomes": run.reference, "pay_method": "debit"},
+    ]
+    return select_periods(spark, SqlTemplate(PAYMENTS_BY_METHOD, database), periods, "pay")
 
 
 def select_channel_payments(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
+    run: MonthlyRun = DEFAULT_RUN,
     channel: str = "dealer's desk",
 ) -> DataFrame:
     """Total one sales channel's installments by month due, as known at the process month's end."""
     database = (warehouse or Warehouse.scratch(spark)).database
     RawTables(spark, data_dir).register(database, "payments", "credit_contracts")
-    template = SqlTemplate(CHANNEL_PAYMENTS, database, {"channel": channel}, RUN_DATES)
-    return select_periods(spark, template, WINDOW, "channel_payments").drop("period_id")
+    template = SqlTemplate(CHANNEL_PAYMENTS, database, {"channel": channel}, run.dates)
+    return select_periods(spark, template, run.window, "channel_payments").drop("period_id")

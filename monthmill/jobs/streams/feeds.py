@@ -36,30 +36,34 @@ def append_web_events(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     rows = events.select(
         "event_id", "visitor_id", CUSTOMER, "event_ts", "received_at", "event_name", month
     )
-    return _feed(rows, AppendOnce(warehouse.table("web_event_log"), ["event_id"]), warehouse)
+    table = warehouse.table("web_event_log").typed_like(rows)
+    return _feed(rows, AppendOnce(table, ["event_id"]), warehouse)
 
 
 def update_payment_months(
     payments: DataFrame, contracts: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
     """Keep each customer's monthly payment totals current; a late payment updates its own month."""
+
+    def totals(distinct_payments: DataFrame) -> DataFrame:
+        return distinct_payments.groupBy(*CUSTOMER_MONTH).agg(*payment_totals())
+
+    rows = with_customer(payments, contracts).select(
+        "payment_id", CUSTOMER, "paid_at", "amount", month_key("paid_at").alias(MONTH)
+    )
     sink = KeepSummary(
         ledger=warehouse.table("payment_ledger"),
         row_key=["payment_id"],
-        table=warehouse.table("payment_months"),
+        table=warehouse.table("payment_months").typed_like(totals(rows)),
         group=CUSTOMER_MONTH,
-        summarize=lambda rows: rows.groupBy(*CUSTOMER_MONTH).agg(*payment_totals()),
+        summarize=totals,
         row_count="n_payments",
     )
-    rows = with_customer(payments, contracts).select(
-        "payment_id", CUSTOMER, "paid_at", "amount", month_key("paid_at").alias(MONTH)
-    )
     return _feed(rows, sink, warehouse)
 
 
 def update_current_audiences(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep each contract's latest snapshot and audience. Older months never displace newer ones."""
-    table = warehouse.table("current_audiences", partition_by=[BUCKET])
     rows = snapshots.select(
         CONTRACT,
         MONTH,
@@ -69,6 +73,7 @@ def update_current_audiences(snapshots: DataFrame, warehouse: Warehouse) -> Data
         audience_of("days_past_due").alias("audience"),
         hash_bucket(CONTRACT, N_BUCKETS).alias(BUCKET),
     )
+    table = warehouse.table("current_audiences", partition_by=[BUCKET]).typed_like(rows)
     sink = KeepLatest(table, [CONTRACT], order_by=[MONTH, *SNAPSHOT_ORDER])
     return _feed(rows, sink, warehouse).drop("loaded_at")
 
@@ -76,15 +81,20 @@ def update_current_audiences(snapshots: DataFrame, warehouse: Warehouse) -> Data
 def update_build_states(attempts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep the state of every run's tables current from the outcomes of their periods."""
     bucket = hash_bucket("run_id", N_BUCKETS)
+
+    def states(distinct_attempts: DataFrame) -> DataFrame:
+        return table_states(distinct_attempts).withColumn(BUCKET, bucket)
+
+    rows = attempts.drop("error_text").withColumn(BUCKET, bucket)
     sink = KeepSummary(
         ledger=warehouse.table("attempt_ledger", partition_by=[BUCKET]),
         row_key=["log_id"],
-        table=warehouse.table("build_states", partition_by=[BUCKET]),
+        table=warehouse.table("build_states", partition_by=[BUCKET]).typed_like(states(rows)),
         group=RUN_TABLE,
-        summarize=lambda rows: table_states(rows).withColumn(BUCKET, bucket),
+        summarize=states,
         row_count="n_attempts",
     )
-    return _feed(attempts.drop("error_text").withColumn(BUCKET, bucket), sink, warehouse)
+    return _feed(rows, sink, warehouse)
 
 
 def _feed(

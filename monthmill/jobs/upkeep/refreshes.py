@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthmill.functions.months import by_end_of, in_months
-from monthmill.jobs.dates import PROCESS_MONTH, REFERENCE_MONTH, WINDOW_LENGTH
+from monthmill.jobs.dates import DEFAULT_RUN, WINDOW_LENGTH, MonthlyRun
 from monthmill.jobs.facts import CUSTOMER_MONTH, contract_payments, customer_events
 from monthmill.jobs.raw import RawTables
 from monthmill.plans.incremental import refresh_late_months, roll_window
@@ -16,7 +16,10 @@ from monthmill.tables.writers import replace_table
 
 
 def refresh_late_payments(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
     """Build payment totals as of the process month's end, then redo the months with later rows.
 
@@ -28,7 +31,7 @@ def refresh_late_payments(
     def totals(rows: DataFrame, build_no: int) -> DataFrame:
         return contract_payments(rows).drop("last_paid_at").withColumn("build_no", F.lit(build_no))
 
-    on_time = by_end_of("posted_at", PROCESS_MONTH)
+    on_time = by_end_of("posted_at", run.process)
     replace_table(table, totals(payments.where(on_time), build_no=1))
     rebuild = OnePass(lambda months: totals(payments.where(in_months("paid_at", months)), 2))
     refresh_late_months(table, rebuild, arrivals=payments.where(~on_time), moment="paid_at")
@@ -36,7 +39,10 @@ def refresh_late_payments(
 
 
 def roll_web_window(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
     """Build three months of event counts as of the process month, then advance them by one.
 
@@ -44,9 +50,9 @@ def roll_web_window(
     """
     raw, warehouse = RawTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
     table, events = warehouse.table("recent_web_events"), raw["web_events"]
-    on_time = events.where(by_end_of("received_at", PROCESS_MONTH))
-    roll_window(spark, table, _event_counts(on_time), PROCESS_MONTH, WINDOW_LENGTH)
-    roll_window(spark, table, _event_counts(events), REFERENCE_MONTH, WINDOW_LENGTH)
+    on_time = events.where(by_end_of("received_at", run.process))
+    roll_window(spark, table, _event_counts(on_time), run.process, WINDOW_LENGTH)
+    roll_window(spark, table, _event_counts(events), run.reference, WINDOW_LENGTH)
     return table.read(spark)
 
 

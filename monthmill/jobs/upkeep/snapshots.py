@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from monthmill.functions.calendar import add_months
 from monthmill.functions.months import MONTH, by_end_of, in_months, is_real_month
 from monthmill.functions.units import cents
-from monthmill.jobs.dates import PROCESS_MONTH
+from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
 from monthmill.jobs.facts import (
     CONTRACT,
     CONTRACT_MONTH,
@@ -42,7 +42,10 @@ def merge_snapshots(table: Table, batch: DataFrame) -> None:
 
 
 def upsert_snapshot_loads(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
     """Merge all snapshots into a stored table load by load, out of order and with one replay.
 
@@ -51,9 +54,9 @@ def upsert_snapshot_loads(
     """
     raw, warehouse = RawTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
     table = warehouse.table("snapshots", columns=SNAPSHOT_COLUMNS)
-    earlier = by_end_of("loaded_at", add_months(PROCESS_MONTH, -1))
-    during = in_months("loaded_at", [PROCESS_MONTH])
-    later = ~by_end_of("loaded_at", PROCESS_MONTH)
+    earlier = by_end_of("loaded_at", add_months(run.process, -1))
+    during = in_months("loaded_at", [run.process])
+    later = ~by_end_of("loaded_at", run.process)
     for load in (earlier, later, during, during):
         merge_snapshots(table, raw["publico_layout9"].where(load))
     return table.read(spark)

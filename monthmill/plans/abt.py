@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from monthmill.functions.months import MONTH
 from monthmill.operators.keys import sources_with_repeated_keys
 from monthmill.plans.build import TableBuild
-from monthmill.plans.periods import Period, PeriodLike
+from monthmill.plans.periods import Period, months_of
 from monthmill.plans.queries import OnePass
 from monthmill.tables.table import Table
 
@@ -63,24 +63,21 @@ class FeatureJoin:
 
 def base_table_build(
     table: Table,
-    population: Table,
-    features: Mapping[str, Table],
+    population: TableBuild,
+    features: Mapping[str, TableBuild],
     entity: Sequence[str],
-    periods: Sequence[PeriodLike],
     flag_presence: bool = False,
-    also_after: Iterable[str] = (),
 ) -> TableBuild:
     """Describe a base table, to be built behind the gate of the tables that it combines.
 
-    ``features`` maps each column prefix to its table, and ``also_after`` names further tables
-    whose failure must block it. A base table is replaced whole or not at all, so the last good one
-    stays in place when a run goes wrong.
+    It covers the population's months. ``features`` maps each column prefix to its table's build.
+    A base table is replaced whole or not at all, so the last good one outlives a bad run.
     """
-    combined = [population.name, *(feature.name for feature in features.values())]
+    feature_tables = {prefix: build.table for prefix, build in features.items()}
     return TableBuild(
         table,
-        FeatureJoin(population, features, entity, flag_presence),
-        periods,
-        after=sorted({*combined, *also_after}),
+        FeatureJoin(population.table, feature_tables, entity, flag_presence),
+        months_of(population.periods),
+        after=[build.table.name for build in (population, *features.values())],
         keep_partial=False,
     )

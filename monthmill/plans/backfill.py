@@ -62,12 +62,14 @@ def resume_backfill(
         for outcome in _run_step(spark, build, backfill_id, step)
     }
     finished = finished_months(spark, build.table, backfill_id)
-    _publish(spark, build.table, {m: finished[m] for m in months_of(build.periods) if m in finished})
     outcomes = [
         attempts.get(p) or PeriodOutcome(p, finished[p.month].rows_by_month[p.month])
         for p in build.periods
     ]
-    return logged(BuildReport(build.table, outcomes))
+    report = BuildReport(build.table, outcomes)
+    if report.landed and (build.keep_partial or report.state == SUCCESS):
+        _publish(spark, build.table, {month: finished[month] for month in months_of(report.landed)})
+    return logged(report)
 
 
 def finished_months(spark: SparkSession, table: Table, backfill_id: str) -> dict[str, Receipt]:
@@ -101,8 +103,6 @@ def _run_step(
 
 
 def _publish(spark: SparkSession, table: Table, finished: dict[str, Receipt]) -> None:
-    if not finished:
-        return
     folders = {receipt.folder for receipt in finished.values()}
     partitions = {
         (month,): path

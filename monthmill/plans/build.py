@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from monthmill.errors import SPARK_ERRORS, summarize
-from monthmill.operators.rows import no_rows
 from monthmill.plans.inputs import missing_inputs
 from monthmill.plans.periods import Period, PeriodLike, as_periods, months_of
 from monthmill.plans.queries import PERIOD, Query
@@ -82,8 +81,8 @@ def build_and_read(spark: SparkSession, build: TableBuild) -> DataFrame:
     """
     report = build_table(spark, build)
     if report.refused:
-        found = build.query.rows(spark, build.periods).drop(PERIOD).dtypes
-        return no_rows(spark, build.table.columns or dict(found))
+        unwritten = build.query.rows(spark, build.periods).drop(PERIOD)
+        return build.table.typed_like(unwritten).empty(spark)
     report.raise_on_failure()
     return build.table.read(spark)
 

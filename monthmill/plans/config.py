@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tomllib
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 from typing import Any
 
@@ -17,7 +17,7 @@ from monthmill.functions.months import MONTH
 from monthmill.plans.abt import base_table_build
 from monthmill.plans.audiences import DEFAULT_AUDIENCE, audience_build, audience_name
 from monthmill.plans.build import TableBuild
-from monthmill.plans.periods import PeriodLike, RunDates
+from monthmill.plans.periods import RunDates
 from monthmill.plans.queries import OnePassSql, SqlTemplate
 from monthmill.sources.formats import Storage
 from monthmill.tables.catalog import OVERWRITE
@@ -116,7 +116,8 @@ class _ModelReader:
             for name, column in settings["inputs"].items()
         }
         after = [self.name(other) for other in settings["after"]]
-        whole = TableBuild(table, query, _periods(settings, alias), settings["mode"], inputs, after)
+        periods = _pick(settings, "periods", alias)
+        whole = TableBuild(table, query, periods, settings["mode"], inputs, after)
         conditions = self.model.get("audiences", {})
         return {alias: whole} | {
             audience_name(alias, name): audience_build(
@@ -129,14 +130,18 @@ class _ModelReader:
     def base_build(
         self, alias: str, settings: Settings, primary: Mapping[str, TableBuild]
     ) -> TableBuild:
-        return base_table_build(
+        build = base_table_build(
             self.table(alias, settings),
-            population=_pick(primary, _pick(settings, "population", alias), "tables").table,
-            features={name: _pick(primary, name, "tables").table for name in settings["features"]},
+            population=_pick(primary, _pick(settings, "population", alias), "tables"),
+            features={name: _pick(primary, name, "tables") for name in settings["features"]},
             entity=_pick(settings, "entity", alias),
-            periods=_periods(settings, alias),
             flag_presence=settings["flag_presence"],
-            also_after=(build.table.name for build in primary.values()),
+        )
+        return replace(
+            build,
+            periods=settings.get("periods", build.periods),
+            mode=settings["mode"],
+            after=[other.table.name for other in primary.values()],
         )
 
     def table(self, alias: str, settings: Settings) -> Table:
@@ -160,10 +165,6 @@ class _ModelReader:
         return f"{prefix}_{alias}" if prefix else alias
 
 
-def _periods(settings: Settings, alias: str) -> list[PeriodLike]:
-    return list(_pick(settings, "periods", alias))
-
-
 def _pick(section: Settings, key: str, where: str) -> Any:
     if key not in section:
         raise ValueError(f"There is no {key!r} in {where}")

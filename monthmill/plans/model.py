@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
-from graphlib import TopologicalSorter
+from graphlib import CycleError, TopologicalSorter
 from itertools import pairwise
 
 from pyspark.sql import SparkSession
@@ -55,7 +55,10 @@ def validate_model(builds: Sequence[TableBuild]) -> list[list[TableBuild]]:
             raise ValueError(f"{name} is to be built after undescribed tables: {unknown}")
 
     order = TopologicalSorter({name: build.after for name, build in by_name.items()})
-    order.prepare()
+    try:
+        order.prepare()
+    except CycleError as error:
+        raise ValueError(f"Tables depend on each other in a circle: {error.args[1]}") from error
     waves = []
     while ready := order.get_ready():
         waves.append([by_name[name] for name in ready])

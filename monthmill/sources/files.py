@@ -39,7 +39,7 @@ def save(
     """Write rows as they are arranged. A write that fails leaves no data file behind."""
     (
         rows.write.format(storage.file_format)
-        .options(**storage.write_options)
+        .options(**storage.write_options(len(rows.columns) - len(partition_by)))
         .option("mapreduce.fileoutputcommitter.algorithm.version", "1")
         .partitionBy(*partition_by)
         .mode("append" if append else "errorifexists")

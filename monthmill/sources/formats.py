@@ -19,6 +19,7 @@ _MICROSECONDS = {
 _CSV = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
@@ -50,16 +51,19 @@ class Storage:
         """The compression as Spark names it."""
         return self.compression or "none"
 
-    @property
-    def write_options(self) -> dict[str, str]:
-        """Options for writing files."""
-        dialect = {"parquet": {}, "csv": _MICROSECONDS | _CSV, "json": _MICROSECONDS}
-        return {"compression": self.codec} | dialect[self.file_format]
-
     @property
     def read_options(self) -> dict[str, str]:
-        """Options for reading those files, by path or through a catalog entry."""
-        return self.write_options | (_CSV_NULL if self.file_format == "csv" else {})
+        """Options for reading files, by path or through a catalog entry."""
+        dialects = {"parquet": {}, "csv": _MICROSECONDS | _CSV | _CSV_NULL, "json": _MICROSECONDS}
+        return {"compression": self.codec} | dialects[self.file_format]
+
+    def write_options(self, n_columns: int) -> dict[str, str]:
+        """Options for writing files with so many columns.
+
+        A lone CSV column spells null as the marker, because readers skip blank lines.
+        """
+        options = self.read_options.items()
+        return {key: value for key, value in options if n_columns == 1 or key not in _CSV_NULL}
 
 
 SNAPPY_PARQUET = Storage()

@@ -148,6 +148,11 @@ def forget_partitions(spark: SparkSession, table: Table, partitions: Collection[
         spark.sql(f"ALTER TABLE {_path(table.full_name)} DROP IF EXISTS {clauses}")
 
 
+def point_table(spark: SparkSession, table: Table, folder: str) -> None:
+    """Make new partitions go to, and repairs look in, ``folder``. Registered ones stay put."""
+    spark.sql(f"ALTER TABLE {_path(table.full_name)} SET LOCATION {_text(folder)}")
+
+
 def partition_location(spark: SparkSession, table: Table, partition: Partition) -> str:
     """The folder that a registered partition reads from."""
     subject = f"{_path(table.full_name)} {_clause(table.partition_by, partition)}"

@@ -43,7 +43,7 @@ def unused_folders(spark: SparkSession, table: Table) -> list[str]:
     This is the list to hand to a retention policy. Take it while nothing is writing the table
     and no backfill of it is waiting to be resumed, since unpublished work is listed too.
     """
-    names = [n for n in subfolders(spark, table.location) if n.startswith(versions.VERSION_PREFIX)]
+    names = list(filter(versions.is_version, subfolders(spark, table.location)))
     if not table.exists(spark):
         return [f"{table.location}/{name}" for name in names]
     home = catalog.describe(spark, table.full_name).location

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import batched
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from monthmill.operators.rows import no_rows, stack
+from monthmill.operators.rows import stack
 from monthmill.tables.partitions import Partition, in_partitions
 from monthmill.tables.table import Table
 from monthmill.tables.writers import Draft
@@ -31,7 +31,8 @@ def file_usage(spark: SparkSession, table: Table) -> dict[Partition, FileUsage]:
     """Count and measure the files that hold each partition's rows. No data column is read."""
     keys = [F.col(key).cast("string").alias(key) for key in table.partition_by]
     data_files = table.read(spark).select(*keys, "_metadata.file_path", "_metadata.file_size")
-    totals = data_files.distinct().groupBy(*table.partition_by).agg(F.count("*"), F.sum("file_size"))
+    per_partition = data_files.distinct().groupBy(*table.partition_by)
+    totals = per_partition.agg(F.count("*"), F.sum("file_size"))
     return {
         tuple(partition): FileUsage(n_files, n_bytes or 0)
         for *partition, n_files, n_bytes in totals.collect()
@@ -52,13 +53,12 @@ def compact_partitions(
     fragmented = [p for p, usage in before.items() if usage.n_files > wanted[p]]
     for group in batched(fragmented, _PARTITIONS_PER_WRITE):
         stored = table.read(spark)
-        columns = dict(stored.dtypes)
         packed = [
             stored.where(in_partitions(table.partition_by, [p])).coalesce(wanted[p]) for p in group
         ]
-        with Draft(spark, replace(table, columns=table.columns or columns)) as draft:
+        with Draft(spark, table.typed_like(stored)) as draft:
             # Without the empty branch, Spark runs a union of one-task branches as a single task.
-            draft.save(stack([no_rows(spark, columns), *packed]))
+            draft.save(stack([draft.table.empty(spark), *packed]))
             if table.partition_by:
                 draft.publish_partitions()
             else:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import urlsplit
 
 from pyspark.errors import AnalysisException
@@ -67,6 +67,10 @@ class Table:
         """The name under which the catalog knows the table."""
         return f"{self.database}.{self.name}"
 
+    def typed_like(self, rows: DataFrame) -> Table:
+        """This table with the columns of ``rows``, unless it declares its own."""
+        return self if self.columns else replace(self, columns=dict(rows.dtypes))
+
     def check_types(self) -> None:
         """Have Spark parse the declared types, which takes a running session."""
         for name, declared in self.columns.items():
@@ -82,5 +86,10 @@ class Table:
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as the catalog shows it. A declared table that was never built has no rows."""
         if self.columns and not self.exists(spark):
-            return no_rows(spark, self.columns)
+            return self.empty(spark)
         return spark.table(self.full_name)
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """No rows, with the declared columns in the catalog's order: partition keys last."""
+        values = [name for name in self.columns if name not in self.partition_by]
+        return no_rows(spark, {name: self.columns[name] for name in (*values, *self.partition_by)})

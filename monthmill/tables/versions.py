@@ -21,14 +21,14 @@ from monthmill.sources.filesystem import open_path
 from monthmill.tables.partitions import Partition, partition_folders
 from monthmill.tables.table import Table
 
-VERSION_PREFIX = "version-"
+_PREFIX = "version-"
 
 _made_in_this_run: dict[tuple[str, str], set[str]] = defaultdict(set)
 
 
 def make_version(spark: SparkSession, table: Table) -> str:
     """Create an empty version folder for the table. Names sort in order of creation."""
-    name = f"{VERSION_PREFIX}{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    name = f"{_PREFIX}{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     folder = f"{table.location}/{name}"
     filesystem, path = open_path(spark, folder)
     filesystem.mkdirs(path)
@@ -36,6 +36,11 @@ def make_version(spark: SparkSession, table: Table) -> str:
     return folder
 
 
+def is_version(folder: str) -> bool:
+    """Whether a folder is named like a version folder, of this or any other run."""
+    return _name(folder).startswith(_PREFIX)
+
+
 def discard_version(spark: SparkSession, table: Table, version: str) -> None:
     """Remove one version folder, provided that this run made it for the table."""
     release_versions(spark, table, keep=_own_versions(table) - {version})
@@ -63,13 +68,17 @@ def release_partitions(
     for version in _own_versions(table).difference(keep):
         written = partition_folders(spark, version, table.partition_by)
         outdated = [folder for partition, folder in written.items() if partition in partitions]
-        if len(outdated) == len(written) and not home.endswith(version.rpartition("/")[2]):
+        if len(outdated) == len(written) and _name(version) != _name(home):
             discard_version(spark, table, version)
         else:
             for folder in outdated:
                 _remove(spark, folder)
 
 
+def _name(folder: str) -> str:
+    return folder.rpartition("/")[2]
+
+
 def _own_versions(table: Table) -> set[str]:
     return _made_in_this_run[table.full_name.lower(), table.location]
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,9 +50,7 @@ class TableWriter(ABC):
 
         A table without declared columns takes those of the first rows that it is given.
         """
-        if not self.table.columns:
-            found = {name: kind for name, kind in rows.dtypes if name not in carry}
-            self.table = replace(self.table, columns=found)
+        self.table = self.table.typed_like(rows.drop(*carry))
         return files.even_out(conform(rows, self.table.columns, carry), self.table.partition_by)
 
     @abstractmethod
@@ -157,10 +154,15 @@ def replace_partitions(table: Table, rows: DataFrame, clear: Collection[Partitio
 
 def drop_partitions(spark: SparkSession, table: Table, partitions: Collection[Partition]) -> None:
     """Take partitions out of the catalog, then remove the files that this run wrote for them."""
-    if partitions:
-        catalog.forget_partitions(spark, table, partitions)
-        home = catalog.describe(spark, table.full_name).location
-        versions.release_partitions(spark, table, partitions, home)
+    if not partitions:
+        return
+    catalog.forget_partitions(spark, table, partitions)
+    home = catalog.describe(spark, table.full_name).location
+    versions.release_partitions(spark, table, partitions, home)
+    remaining = partition_folders(spark, home, table.partition_by)
+    if versions.is_version(home) and not remaining.keys().isdisjoint(partitions):
+        # An earlier run's files stay, and the next repair or append would bring them back.
+        catalog.point_table(spark, table, versions.make_version(spark, table))
 
 
 def _check_fits(spark: SparkSession, table: Table, rows: DataFrame) -> list[str]:

@@ -35,8 +35,8 @@ AWKWARD_TEXT = [
     "tab\tand;semicolon",
     "#not a comment",
     "nul\x00byte",
-    "﻿mark",
-    "確認済み 🙂 ",
+    "\N{ZERO WIDTH NO-BREAK SPACE}mark",
+    "確認済み 🙂\N{LINE SEPARATOR}",
     "long " * 9000,
 ]
 
@@ -113,11 +113,12 @@ class _RowMaker(random.Random):
         months = [*(int(m) for m in MONTHS if m != "202408"), 0, -202411, 202413, 20241, 2024110]
         balances = [None, 0, 1, 10000, 65536, -1533, 10**14 - 1, 10**14, -(10**15)]
         loads = [datetime(2024, 12, 1), datetime(2025, 2, 1)]
-        products, good_dates = ["P1   ", " P1 ", "P5\t", "   ", None], [None, "29/02/2024", "05/10/1582"]
+        products = ["P1   ", " P1 ", "P5\t", "   ", None]
+        good_dates = [None, "29/02/2024", "05/10/1582"]
         rows = self.rows(
             400, CONTRACTS, [*CUSTOMERS, None], months, products, DAYS, balances, good_dates, loads
         )
-        bad_dates = ["", "5/1/25", "30/02/2024", "01/01/0000", "01/01/2025\n", " 01/01/2025", "١٠/01/2025"]
+        bad_dates = ["", "5/1/25", "30/02/2024", "01/01/0000", "01/01/2025\n", "١٠/01/2025"]
         return rows + [
             (1000 + i, i, 3, self.choice([202406, 202412]), "P1", 0, 0, text, loads[-1])
             for i, text in enumerate(bad_dates)
@@ -194,7 +195,8 @@ class _RowMaker(random.Random):
         tables = [*(f"t{i}" for i in range(0, 40, 3)), "T3", "raw", "é", "🙂", "￮", "a,b", ""]
         states = ["success", "success", "success", "ok", "fail", "FAIL", ""]
         times = [datetime(2025, 1, 1), datetime(2025, 1, 1) + TICK]
-        return self.rows(300, [*range(12), *[0] * 6], tables, MONTHS[:2], states, times, [None, "x"])
+        runs = [*range(12), *[0] * 6]
+        return self.rows(300, runs, tables, MONTHS[:2], states, times, [None, "x"])
 
     def table_specs(self):
         names = [f"t{i}" for i in range(40)]

@@ -45,6 +45,16 @@ def data_files(folder):
     return {str(path): path.stat().st_mtime_ns for path in paths}
 
 
+def months_in_storage(table):
+    """The months that have a data file anywhere under a table's location."""
+    return {Path(path).parent.name.removeprefix("anomes=") for path in data_files(table.location)}
+
+
+def files_of_month(table, month):
+    """The data files of one month, anywhere under a table's location."""
+    return {path: at for path, at in data_files(table.location).items() if f"={month}/" in path}
+
+
 def _sorted_rows(table):
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: repr([v for v in row if not isinstance(v, float)]))

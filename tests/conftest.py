@@ -1,9 +1,12 @@
 import os
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 
 from monthmill import Warehouse, start_session
+from monthmill.tables import versions
+from monthmill.tables.writers import replace_table
 from tests.awkward_tables import write_awkward_tables, write_tables
 
 
@@ -48,3 +51,41 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    originals = {}
+
+    def apply(settings):
+        for key, value in settings.items():
+            originals.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in originals.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def start_new_run(monkeypatch):
+    """Forget which folders were made so far, as a newly started process would."""
+    return lambda: monkeypatch.setattr(versions, "_made_in_this_run", defaultdict(set))
+
+
+@pytest.fixture
+def sales(spark, warehouse):
+    """A registered source with four months, of which February has an amount that is no number."""
+    rows = spark.sql("""
+        SELECT id, customer, CAST(sold_at AS TIMESTAMP_NTZ) AS sold_at, amount
+        FROM VALUES
+            (1, 1, '2024-11-01 00:00:00', '10'),
+            (2, 2, '2024-11-30 23:59:59.999999', '20'),
+            (3, 1, '2024-12-01 00:00:00', '30'),
+            (4, 1, '2025-01-15 12:00:00', '40'),
+            (5, 1, '2025-01-16 12:00:00', NULL),
+            (6, 3, '2025-02-01 00:00:00', 'n/a')
+            AS sales(id, customer, sold_at, amount)
+    """)
+    return replace_table(warehouse.table("sales", partition_by=()), rows)
