@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from monthmill.jobs.facts import CONTRACT
 from monthmill.jobs.raw import RawTables
 from monthmill.operators.graphs import trace_roots
-from monthmill.operators.groups import with_group_totals
+from monthmill.operators.skew import with_group_totals
 
 
 def trace_renegotiations(spark: SparkSession, data_dir: str) -> DataFrame:

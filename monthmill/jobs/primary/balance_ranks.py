@@ -17,9 +17,12 @@ from monthmill.tables.writers import replace_table
 # A plain rank() would sort a whole month in one task. Customers are counted per distinct balance
 # instead, in bands of 2^16 cents. One window runs within a band, which has at most 65,536 distinct
 # balances, and one across bands, whose number grows only as the square root of the month's total.
+# The salt spreads the customers of a very common balance, such as zero, over the last join.
 BALANCE_RANKS = """
 WITH customers AS (
-    SELECT customer_id, balance_cents, shiftright(balance_cents, 16) AS band, anomes
+    SELECT customer_id, balance_cents, anomes,
+           shiftright(balance_cents, 16) AS band,
+           pmod(xxhash64(customer_id), 64) AS salt
     FROM customer_balances
     WHERE anomes = :anomes
 ),
@@ -31,19 +34,22 @@ bands AS (
     GROUP BY anomes, band
 ),
 balances AS (
-    SELECT band, balance_cents,
-           sum(count(*)) OVER (PARTITION BY band ORDER BY balance_cents DESC) - count(*) AS n_above
+    SELECT band, balance_cents, salt,
+           sum(count(*)) OVER (
+               PARTITION BY band ORDER BY balance_cents DESC
+               RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           ) AS n_above
     FROM customers
-    GROUP BY band, balance_cents
+    GROUP BY band, balance_cents, salt
 )
 SELECT customer_id,
        balance_cents,
-       1 + bands.n_above + balances.n_above AS balance_rank,
+       1 + bands.n_above + coalesce(balances.n_above, 0) AS balance_rank,
        try_divide(balance_cents, total_cents) AS balance_share,
        anomes
 FROM balances
 JOIN bands USING (band)
-JOIN customers USING (balance_cents)
+JOIN customers USING (balance_cents, salt)
 """
 
 

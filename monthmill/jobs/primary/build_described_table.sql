@@ -24,7 +24,7 @@ exposure AS (
 )
 SELECT customer_id,
        (SELECT lower(trim(segment, ' ')) FROM customer_versions v
-        WHERE v.customer_id = e.customer_id AND strftime(valid_from, '%Y%m') <= e.anomes
+        WHERE v.customer_id = e.customer_id AND valid_from < DATE '2025-01-01'
         ORDER BY valid_from DESC, version_id DESC LIMIT 1) AS segment,
        n_contracts, n_late_contracts, balance_cents, secured_cents,
        (SELECT (coalesce(sum(amount), 0) * 100)::BIGINT

@@ -10,7 +10,7 @@ from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
 from monthmill.jobs.facts import CONTRACT, legacy_columns
 from monthmill.jobs.raw import RawTables
 from monthmill.plans.build import TableBuild, build_table
-from monthmill.plans.queries import OnePass
+from monthmill.plans.queries import OnePass, fail_month
 from monthmill.plans.report import audited_rows
 from monthmill.tables.warehouse import Warehouse
 
@@ -18,9 +18,9 @@ DUES_COLUMNS = {CONTRACT: "bigint", "next_due_date": "date", MONTH: "string"}
 
 
 def legacy_dues(legacy: DataFrame, months: list[str]) -> DataFrame:
-    """The legacy rows of some months with typed due dates. A malformed date fails the query."""
+    """The legacy rows of some months with typed due dates. A malformed date fails its month."""
     complaint = F.concat(F.lit("next_due is not a date: '"), "next_due", F.lit("'"))
-    due_date = F.coalesce("next_due_date", F.raise_error(complaint))
+    due_date = F.coalesce("next_due_date", fail_month(complaint))
     return (
         legacy.where(F.col("ref_month").isin(*map(int, months)))
         .withColumns(legacy_columns())

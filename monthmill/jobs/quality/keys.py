@@ -66,7 +66,7 @@ def count_dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_feature_coverage(
     spark: SparkSession, data_dir: str, run: MonthlyRun = DEFAULT_RUN
 ) -> DataFrame:
-    """Report per month how much of the population each feature source covers, and what is unused."""
+    """Report how much of each month's population a feature source covers, and its unused keys."""
     raw = RawTables(spark, data_dir)
 
     def by_month(source: str, moment: str) -> DataFrame:

@@ -81,7 +81,7 @@ def diff_population_builds(
 def measure_population_stability(
     spark: SparkSession, data_dir: str, run: MonthlyRun = DEFAULT_RUN
 ) -> DataFrame:
-    """Measure how far ratings, products and arrears moved from the process to the reference month."""
+    """Measure how far ratings, products and arrears have moved since the process month."""
     snapshots = RawTables(spark, data_dir)["publico_layout9"]
     compared = snapshots.where(F.col(MONTH).isin(run.process, run.reference))
     bins = {

@@ -17,9 +17,9 @@ from monthmill.jobs.facts import (
     SNAPSHOT_ORDER,
     audience_of,
     payment_totals,
-    with_customer,
 )
 from monthmill.jobs.operations.outcomes import RUN_TABLE, table_states
+from monthmill.operators.skew import join_lookup
 from monthmill.streaming.runner import catch_up
 from monthmill.streaming.sinks import AppendOnce, KeepLatest, KeepSummary, hash_bucket
 from monthmill.tables.warehouse import Warehouse
@@ -29,6 +29,14 @@ from monthmill.tables.warehouse import Warehouse
 BUCKET = "bucket"
 N_BUCKETS = 8
 
+PAYMENT_MONTH_COLUMNS = {
+    CUSTOMER: "bigint",
+    "n_payments": "bigint",
+    "paid_cents": "bigint",
+    "last_paid_at": "timestamp_ntz",
+    MONTH: "string",
+}
+
 
 def append_web_events(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append each web event once, to the month in which it happened or, failing that, arrived."""
@@ -48,18 +56,21 @@ def update_payment_months(
     def totals(distinct_payments: DataFrame) -> DataFrame:
         return distinct_payments.groupBy(*CUSTOMER_MONTH).agg(*payment_totals())
 
-    rows = with_customer(payments, contracts).select(
-        "payment_id", CUSTOMER, "paid_at", "amount", month_key("paid_at").alias(MONTH)
-    )
+    def with_customers(batch: DataFrame) -> DataFrame:
+        distinct, owners = batch.distinct(), contracts.select(CONTRACT, CUSTOMER)
+        known = join_lookup(distinct, owners, CONTRACT, member="payment_id", same_keys=batch)
+        return known.withColumn(MONTH, month_key("paid_at")).drop(CONTRACT)
+
     sink = KeepSummary(
         ledger=warehouse.table("payment_ledger"),
         row_key=["payment_id"],
-        table=warehouse.table("payment_months").typed_like(totals(rows)),
+        table=warehouse.table("payment_months", columns=PAYMENT_MONTH_COLUMNS),
         group=CUSTOMER_MONTH,
         summarize=totals,
         row_count="n_payments",
+        prepare=with_customers,
     )
-    return _feed(rows, sink, warehouse)
+    return _feed(payments.select("payment_id", CONTRACT, "paid_at", "amount"), sink, warehouse)
 
 
 def update_current_audiences(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -85,16 +96,17 @@ def update_build_states(attempts: DataFrame, warehouse: Warehouse) -> DataFrame:
     def states(distinct_attempts: DataFrame) -> DataFrame:
         return table_states(distinct_attempts).withColumn(BUCKET, bucket)
 
-    rows = attempts.drop("error_text").withColumn(BUCKET, bucket)
+    table = warehouse.table("build_states", partition_by=[BUCKET])
     sink = KeepSummary(
         ledger=warehouse.table("attempt_ledger", partition_by=[BUCKET]),
         row_key=["log_id"],
-        table=warehouse.table("build_states", partition_by=[BUCKET]).typed_like(states(rows)),
+        table=table.typed_like(states(attempts)),
         group=RUN_TABLE,
         summarize=states,
         row_count="n_attempts",
+        prepare=lambda batch: batch.distinct().withColumn(BUCKET, bucket),
     )
-    return _feed(rows, sink, warehouse)
+    return _feed(attempts.drop("error_text"), sink, warehouse)
 
 
 def _feed(

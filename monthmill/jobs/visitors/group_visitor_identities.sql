@@ -13,7 +13,8 @@ grouped AS (
     GROUP BY ALL
 ),
 sizes AS (
-    SELECT group_id, count(DISTINCT customer_id) AS customers, count(DISTINCT visitor_id) AS visitors
+    SELECT group_id, count(DISTINCT customer_id) AS customers,
+           count(DISTINCT visitor_id) AS visitors
     FROM grouped
     GROUP BY group_id
 )

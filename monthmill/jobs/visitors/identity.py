@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from monthmill.jobs.facts import CUSTOMER
 from monthmill.jobs.raw import RawTables
 from monthmill.operators.graphs import connected_components
-from monthmill.operators.groups import with_group_totals
 from monthmill.operators.rows import stack
+from monthmill.operators.skew import join_lookup, with_group_totals
 from monthmill.session import materialize
 
 VISITOR = "visitor_id"
@@ -30,11 +30,11 @@ def group_visitor_identities(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min(CUSTOMER).alias("anchor"), (F.count(CUSTOMER) > 1).alias("is_shared")
         )
     )
-    links = logins.join(visitors.where("is_shared"), VISITOR).select(CUSTOMER, "anchor")
+    links = join_lookup(logins, visitors.where("is_shared"), VISITOR, member=CUSTOMER)
 
     known = visitors.where(F.col("anchor").isNotNull()).withColumnRenamed("anchor", "node")
     customers = (
-        stack([known, connected_components(links)])
+        stack([known, connected_components(links.select(CUSTOMER, "anchor"))])
         .groupBy("node")
         .agg(
             F.coalesce(F.max("component"), "node").alias("component"),
@@ -51,4 +51,5 @@ def group_visitor_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     anonymous = visitors.where(F.col("anchor").isNull()).withColumns(
         {"n_customers": F.lit(0), "n_visitors": F.lit(1)}
     )
-    return stack([known.join(groups, "node"), anonymous]).select(VISITOR, *totals)
+    grouped = join_lookup(known, groups, "node", member=VISITOR)
+    return stack([grouped, anonymous]).select(VISITOR, *totals)

@@ -1,8 +1,7 @@
 """Following links of any length, in a number of passes that is logarithmic in that length.
 
 Every pass is written to shared scratch storage, which keeps plans small and lets a job survive
-lost executors. Joins against a pass read two plain shuffles, the shape in which adaptive execution
-splits the partition of a hub that many nodes point to.
+lost executors. A hub that many nodes point to is salted wherever nodes are looked up.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthmill.operators.rows import stack
+from monthmill.operators.skew import join_lookup
 from monthmill.session import materialize, materialize_and_measure
 
 
@@ -24,10 +24,9 @@ def trace_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     doubles the distance covered. A pass that finds no new root leaves only circles, and ends it.
     """
     known = nodes.select(F.col(node).alias("ancestor"))
-    links = (
-        nodes.select(F.col(node).alias("id"), F.col(parent).alias("ancestor"))
-        .join(known, "ancestor", "left_semi")
-        .withColumns({"steps": F.lit(1).cast("bigint"), "rooted": F.lit(False)})
+    children = nodes.select(F.col(node).alias("id"), F.col(parent).alias("ancestor")).dropna()
+    links = join_lookup(children, known, "ancestor", member="id", how="semi").withColumns(
+        {"steps": F.lit(1).cast("bigint"), "rooted": F.lit(False)}
     )
     paths, progressing = materialize(links), True
     while progressing:
@@ -46,16 +45,13 @@ def _jump(paths: DataFrame) -> tuple[DataFrame, bool]:
     onward = paths.select(
         F.col("id").alias("ancestor"), F.struct("ancestor", "steps", "rooted").alias("onward")
     )
-    jumped = (
-        paths.where(~F.col("rooted"))
-        .join(onward, "ancestor", "left")
-        .select(
-            "id",
-            F.coalesce("onward.ancestor", "ancestor").alias("ancestor"),
-            (F.col("steps") + F.zeroifnull("onward.steps")).alias("steps"),
-            F.coalesce("onward.rooted", F.lit(True)).alias("rooted"),
-            F.lit(True).alias("jumped"),
-        )
+    open_paths = paths.where(~F.col("rooted"))
+    jumped = join_lookup(open_paths, onward, "ancestor", member="id", how="left").select(
+        "id",
+        F.coalesce("onward.ancestor", "ancestor").alias("ancestor"),
+        (F.col("steps") + F.zeroifnull("onward.steps")).alias("steps"),
+        F.coalesce("onward.rooted", F.lit(True)).alias("rooted"),
+        F.lit(True).alias("jumped"),
     )
     progressing = F.bool_or(F.col("jumped") & F.col("rooted")) & F.bool_or(~F.col("rooted"))
     stored, measure = materialize_and_measure(
@@ -74,24 +70,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     remaining = materialize(_simplify(edges.toDF("a", "b")))
     merges = []
-    for seed in count():
-        merged_into = materialize(_least_neighbours(remaining, seed))
-        merges.append(merged_into)
-        for end in ("a", "b"):
-            renamed = remaining.join(merged_into.withColumnRenamed("node", end), end)
-            remaining = renamed.drop(end).withColumnRenamed("component", end)
-        remaining, n_edges = materialize_and_measure(_simplify(remaining), F.count("*"))
+    for number in count():
+        # Keeping a hash for two passes lets a star of any size collapse in the second.
+        merges.append(materialize(_least_neighbours(remaining, seed=number // 2)))
+        remaining, n_edges = materialize_and_measure(_contract(remaining, merges[-1]), F.count("*"))
         if not n_edges:
             break
 
     labels = merges.pop()
     for merged_into in reversed(merges):
-        labels = merged_into.join(labels.toDF("component", "final"), "component", "left").select(
+        later = labels.toDF("component", "final")
+        labels = join_lookup(merged_into, later, "component", member="node", how="left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return labels
 
 
+def _contract(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
+    renamed = edges
+    for end, other_end in (("a", "b"), ("b", "a")):
+        names = merged_into.toDF(end, f"new_{end}")
+        renamed = join_lookup(renamed, names, end, member=other_end, same_keys=edges)
+    return _simplify(renamed.select("new_a", "new_b").toDF("a", "b"))
+
+
 def _simplify(edges: DataFrame) -> DataFrame:
     ordered = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     return edges.where(F.col("a") != F.col("b")).select(*ordered).distinct()

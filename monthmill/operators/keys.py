@@ -11,7 +11,7 @@ from monthmill.operators.rows import stack
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], identity: Sequence[str]) -> DataFrame:
-    """The keys that have several rows: ``n_rows``, and ``n_versions`` that differ in ``identity``."""
+    """The keys with several rows: ``n_rows``, of which ``n_versions`` differ in ``identity``."""
     versions = rows.groupBy(*key, *identity).count()
     return (
         versions.groupBy(*key)

@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -15,6 +16,17 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def parallel_union(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of frames with the same columns, where every frame keeps tasks of its own.
+
+    Spark zips the branches of a union into the same tasks if all are partitioned alike, so twelve
+    one-task months would run as one task. An empty first branch prevents that.
+    """
+    branches = list(frames)
+    empty = no_rows(branches[0].sparkSession, {f.name: f.dataType for f in branches[0].schema})
+    return reduce(lambda a, b: a.unionByName(b), branches, empty)
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keep each key's row with the greatest ``order_by`` values, whole and with its nulls.
 
@@ -43,7 +55,7 @@ def literal_rows(
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
-def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+def no_rows(spark: SparkSession, columns: Mapping[str, DataType | str]) -> DataFrame:
     """An empty DataFrame with the given column types."""
     nulls = (F.lit(None).cast(kind).alias(name) for name, kind in columns.items())
     return spark.range(0).select(*nulls)

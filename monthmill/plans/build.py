@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from monthmill.errors import SPARK_ERRORS, summarize
 from monthmill.plans.inputs import missing_inputs
 from monthmill.plans.periods import Period, PeriodLike, as_periods, months_of
-from monthmill.plans.queries import PERIOD, Query
+from monthmill.plans.queries import PERIOD, Query, is_blamed
 from monthmill.plans.report import FAIL, BuildRefused, BuildReport, PeriodOutcome, failed_tables
 from monthmill.tables.catalog import OVERWRITE, check_mode
 from monthmill.tables.table import Table
@@ -106,13 +106,21 @@ def require_inputs(spark: SparkSession, build: TableBuild, periods: Sequence[Per
 def write_periods(
     writer: TableWriter, build: TableBuild, periods: Sequence[Period]
 ) -> list[PeriodOutcome]:
-    """Write all periods in one job. Only if that fails, write them one by one to save the rest."""
+    """Write all periods in one job, and save the good ones if that fails.
+
+    If the error blames a period, the others are written together again; else each is tried alone.
+    """
     try:
         return _write_together(writer, build.query, periods)
     except BUILD_ERRORS as error:
         failure = summarize(error)
     if len(periods) == 1 or not build.keep_partial:
         return [PeriodOutcome(period, error=failure) for period in periods]
+    for position, period in enumerate(periods):
+        if is_blamed(period, failure):
+            outcomes = write_periods(writer, build, [other for other in periods if other != period])
+            outcomes.insert(position, PeriodOutcome(period, error=failure))
+            return outcomes
     log.warning("%s: trying the periods one by one after: %s", build.table.name, failure)
     return [outcome for period in periods for outcome in write_periods(writer, build, [period])]
 

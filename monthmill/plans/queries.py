@@ -5,14 +5,14 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import Protocol
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthmill.functions.months import MONTH
+from monthmill.operators.rows import parallel_union
 from monthmill.plans.periods import (
     Period,
     PeriodLike,
@@ -87,11 +87,10 @@ class SqlTemplate:
             raise ValueError("The query is empty")
 
     def rows(self, spark: SparkSession, periods: Sequence[Period]) -> DataFrame:
-        branches = (
+        return parallel_union(
             self._bind(spark, period.arguments).withColumn(PERIOD, F.lit(position))
             for position, period in enumerate(periods)
         )
-        return reduce(DataFrame.unionByName, branches)
 
     def _bind(self, spark: SparkSession, values: Mapping[str, object]) -> DataFrame:
         dates = self.run_dates.arguments if self.run_dates else {}
@@ -107,14 +106,15 @@ class OnePassSql(SqlTemplate):
 
     def rows(self, spark: SparkSession, periods: Sequence[Period]) -> DataFrame:
         months = months_of(periods)
-        return _assign_by_month(self._bind(spark, span_arguments(months[0], months[-1])), periods)
+        rows = self._bind(spark, span_arguments(months[0], months[-1]))
+        return _assign_by_month(rows.where(F.col(MONTH).cast("string").isin(months)), periods)
 
 
 @dataclass(frozen=True)
 class OnePass:
     """DataFrame code that computes a list of months at once and returns ``anomes`` with each row.
 
-    Rows of other months are dropped, so a computation may look at a longer history.
+    It should read only what those months need. Rows that it returns for others are dropped.
     """
 
     compute: Callable[[list[str]], DataFrame]
@@ -126,10 +126,25 @@ class OnePass:
 def _assign_by_month(rows: DataFrame, periods: Sequence[Period]) -> DataFrame:
     if any(len(period.values) > 1 for period in periods):
         raise ValueError("A one-pass query can only be built for periods that are plain months")
-    months = [period.month for period in periods]
-    month = F.col(MONTH).cast("string")
-    position = (F.array_position(F.lit(months), month) - 1).cast("int")
-    return rows.where(month.isin(months)).withColumn(PERIOD, position)
+    # Exploding drops the rows of other months. A filter would instead be pushed below the query's
+    # aggregations, and derive the month once more for every source row.
+    positions = F.map_from_arrays(
+        F.lit([period.month for period in periods]), F.lit([[i] for i in range(len(periods))])
+    )
+    return rows.withColumn(PERIOD, F.explode(positions[F.col(MONTH).cast("string")]))
+
+
+def fail_month(reason: Column) -> Column:
+    """An expression that fails the query and blames the row's month.
+
+    The build can then write all other months in one more pass, instead of trying each on its own.
+    """
+    return F.raise_error(F.concat(F.lit(f"[{MONTH}="), MONTH, F.lit("] "), reason))
+
+
+def is_blamed(period: Period, error: str) -> bool:
+    """Whether an error message came from :func:`fail_month` on a row of ``period``."""
+    return error.startswith(f"[USER_RAISED_EXCEPTION] [{period.label}]")
 
 
 def select_periods(

@@ -1,4 +1,4 @@
-"""The Spark session, the shared scratch folder and concurrent job submission."""
+"""The Spark session, its shared scratch folder, size checks and concurrent job submission."""
 
 from __future__ import annotations
 
@@ -11,9 +11,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SETTINGS = {
-    # Adaptive execution sizes output files and splits the hot keys of lookup joins.
+    # Adaptive execution sizes output files and evens out joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A build is many short queries without Python UDFs; these trim the cost of starting each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -58,6 +62,16 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     return stored, observation.get.get("measure") or 0
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size for ``rows``: from the files for a scan, and cautious after joins."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def side_by_side[Item, Result](
     spark: SparkSession,
     work: Callable[[Item], Result],

@@ -7,12 +7,10 @@ and ``raw_line``; a row has either its fields or its raw line.
 
 from __future__ import annotations
 
-import operator
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +31,13 @@ class Field:
     date_layout: str = "yyyy-MM-dd"
 
 
+class _Reading(NamedTuple):
+    """A field's typed value, which is null both if the field is absent and if it is malformed."""
+
+    value: Column
+    is_absent: Column
+
+
 def parse_delimited(lines: DataFrame, fields: Sequence[Field], separator: str) -> DataFrame:
     """Parse lines in which every ``separator`` ends a field and nothing is quoted or trimmed.
 
@@ -44,7 +49,7 @@ def parse_delimited(lines: DataFrame, fields: Sequence[Field], separator: str) -
         .where(~F.col("raw_line").isin("", header))
         .withColumn("_parts", F.split("raw_line", re.escape(separator)))
     )
-    values, checks = {}, [F.size("_parts") == len(fields)]
+    readings = {}
     for position, field in enumerate(fields):
         text = F.get("_parts", position)
         match field.kind:
@@ -54,9 +59,8 @@ def parse_delimited(lines: DataFrame, fields: Sequence[Field], separator: str) -
                 value = strict_date(text, field.date_layout)
             case _:
                 value = strict_number(text, field.max_digits).try_cast(field.kind)
-        values[field.name] = value
-        checks.append(_acceptable(field, value, is_absent=text == ""))
-    return _with_verdict(split, values, checks)
+        readings[field] = _Reading(value, is_absent=text == "")
+    return _with_verdict(split, F.size("_parts") == len(fields), readings)
 
 
 def parse_json_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -77,7 +81,7 @@ def parse_json_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
         .withColumn("_json", F.from_json(sealed, schema, _STRICT_JSON))
     )
     record, trailer = F.get("_json", 0), F.get("_json", 1)
-    values, checks = {}, [record.isNotNull(), trailer["_seal"] == seal]
+    readings = {}
     for field in fields:
         member = record[field.name]
         json_type = F.schema_of_variant(member)
@@ -86,21 +90,24 @@ def parse_json_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
         else:
             text = F.when(json_type == "STRING", F.try_variant_get(member, "$", "string"))
             value = strict_date(text, field.date_layout) if field.kind == "date" else text
-        values[field.name] = value
-        checks.append(_acceptable(field, value, member.isNull() | F.is_variant_null(member)))
-    return _with_verdict(parsed, values, checks)
-
-
-def _acceptable(field: Field, value: Column, is_absent: Column) -> Column:
-    return value.isNotNull() if field.required else value.isNotNull() | is_absent
+        readings[field] = _Reading(value, is_absent=member.isNull() | F.is_variant_null(member))
+    return _with_verdict(parsed, record.isNotNull() & (trailer["_seal"] == seal), readings)
 
 
 def _with_verdict(
-    lines: DataFrame, values: Mapping[str, Column], checks: Sequence[Column]
+    lines: DataFrame, is_well_formed: Column, readings: Mapping[Field, _Reading]
 ) -> DataFrame:
+    verdict = is_well_formed
+    for field, reading in readings.items():
+        is_read = F.col(field.name).isNotNull()
+        verdict &= is_read if field.required else is_read | reading.is_absent
     accepted = F.col("accepted")
-    return lines.withColumn("accepted", reduce(operator.and_, checks).eqNullSafe(True)).select(
-        accepted,
-        *(F.when(accepted, value).alias(name) for name, value in values.items()),
-        F.when(~accepted, F.col("raw_line")).alias("raw_line"),
+    return (
+        lines.withColumns({field.name: reading.value for field, reading in readings.items()})
+        .withColumn("accepted", verdict.eqNullSafe(True))
+        .select(
+            accepted,
+            *(F.when(accepted, F.col(field.name)).alias(field.name) for field in readings),
+            F.when(~accepted, F.col("raw_line")).alias("raw_line"),
+        )
     )

@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from monthmill.session import estimated_bytes
 from monthmill.sources.formats import SNAPPY_PARQUET, Storage
 
+_ONE_SPLIT_BYTES = 64 * 1024 * 1024
+
 
 def export(
     rows: DataFrame,
@@ -20,10 +23,9 @@ def export(
     """Write ``rows`` under ``folder``, in ``key=value`` subfolders if ``partition_by`` is given.
 
     An export never replaces files: the folder must be new unless ``append`` is set. An
-    unpartitioned export is not shuffled, except when its input has too few files to keep the
-    cluster busy encoding.
+    unpartitioned export is only shuffled if it is so small that one task might encode all of it.
     """
-    if partition_by or len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism:
+    if partition_by or estimated_bytes(rows) <= _ONE_SPLIT_BYTES:
         rows = even_out(rows, partition_by)
     save(rows, folder, storage, partition_by, append)
 

@@ -33,7 +33,7 @@ _CSV_NULL = {"nullValue": "null-7f3c9a51e2d84b06a1c5d9e04b7f2863"}
 
 @dataclass(frozen=True)
 class Storage:
-    """A file format and its compression, with the options that make a round trip lossless."""
+    """A file format and its compression, with the options that keep every value intact."""
 
     file_format: str = "parquet"
     compression: str | None = "snappy"

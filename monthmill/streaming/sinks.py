@@ -35,7 +35,8 @@ class AppendOnce:
         return [self.table]
 
     def absorb(self, batch: DataFrame) -> None:
-        insert_missing(self.table, batch.distinct(), self.key)
+        touched = partitions_of(batch, self.table.partition_by)
+        insert_missing(self.table, batch.dropDuplicates(list(self.key)), self.key, touched)
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,7 @@ class KeepSummary:
         group: The key of ``table``; it must determine the partition.
         summarize: Turns all ledger rows of some groups into their rows of ``table``.
         row_count: The column of ``table`` that counts a group's rows and so tells newer from older.
+        prepare: Turns a batch into its ledger rows, each once.
     """
 
     ledger: Table
@@ -77,14 +79,20 @@ class KeepSummary:
     group: Sequence[str]
     summarize: Callable[[DataFrame], DataFrame]
     row_count: str
+    prepare: Callable[[DataFrame], DataFrame]
 
     @property
     def tables(self) -> list[Table]:
         return [self.ledger, self.table]
 
     def absorb(self, batch: DataFrame) -> None:
-        touched = partitions_of(batch, self.ledger.partition_by)
-        insert_missing(self.ledger, batch.distinct(), self.row_key, touched)
-        history = read_partitions(batch.sparkSession, self.ledger, touched)
-        changed = self.summarize(history.join(batch, list(self.group), "left_semi"))
-        upsert(self.table, changed, self.group, [self.row_count], touched)
+        rows = self.prepare(batch).persist()
+        try:
+            touched = partitions_of(rows, self.ledger.partition_by)
+            insert_missing(self.ledger, rows, self.row_key, touched)
+            history = read_partitions(batch.sparkSession, self.ledger, touched)
+            mentioned = rows.select(*self.group).distinct()
+            changed = self.summarize(history).join(mentioned, list(self.group), "left_semi")
+            upsert(self.table, changed, self.group, [self.row_count], touched)
+        finally:
+            rows.unpersist()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 from monthmill.tables.partitions import NULL_FOLDER, Partition, parse_partition
 from monthmill.tables.table import Table
 
+log = logging.getLogger(__name__)
+
 # The write modes: replace the whole table, or add to it.
 OVERWRITE = "overwrite"
 APPEND = "append"
@@ -83,7 +86,8 @@ def register_table(
         spark.catalog.recoverPartitions(name)
     if replacing:
         drop_entry(spark, table.full_name)
-        spark.sql(f"ALTER TABLE {_path(name)} RENAME TO {_path(table.full_name)}")
+        within_catalog = ".".join(table.full_name.split(".")[-2:])
+        spark.sql(f"ALTER TABLE {_path(name)} RENAME TO {_path(within_catalog)}")
 
 
 def drop_entry(spark: SparkSession, name: str) -> bool:
@@ -111,7 +115,9 @@ def repair_partitions(spark: SparkSession, name: str) -> set[Partition]:
         return set()
     known = list_partitions(spark, name)
     spark.catalog.recoverPartitions(name)
-    return list_partitions(spark, name) - known
+    found = list_partitions(spark, name) - known
+    log.info("The repair of %s succeeded and found %d new partitions", name, len(found))
+    return found
 
 
 def add_partitions(spark: SparkSession, name: str, values: Iterable[Mapping[str, object]]) -> None:

@@ -8,7 +8,7 @@ from itertools import batched
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from monthmill.operators.rows import stack
+from monthmill.operators.rows import parallel_union
 from monthmill.tables.partitions import Partition, in_partitions
 from monthmill.tables.table import Table
 from monthmill.tables.writers import Draft
@@ -57,8 +57,7 @@ def compact_partitions(
             stored.where(in_partitions(table.partition_by, [p])).coalesce(wanted[p]) for p in group
         ]
         with Draft(spark, table.typed_like(stored)) as draft:
-            # Without the empty branch, Spark runs a union of one-task branches as a single task.
-            draft.save(stack([draft.table.empty(spark), *packed]))
+            draft.save(parallel_union(packed))
             if table.partition_by:
                 draft.publish_partitions()
             else:

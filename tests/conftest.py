@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
         # A zone whose clocks skip midnight each March: no result may depend on it.
         "spark.sql.session.timeZone": "America/Havana",
         "spark.driver.memory": "4g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = start_session("local[*]", settings)

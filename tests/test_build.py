@@ -4,9 +4,12 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from monthmill import BuildFailed, SqlTemplate, TableBuild, build_table
+from monthmill import BuildFailed, OnePass, SqlTemplate, TableBuild, build_table
+from monthmill.functions.months import in_months, month_key
 from monthmill.plans.build import build_and_read
+from monthmill.plans.queries import fail_month
 from monthmill.plans.report import audited_rows, report_rows
 from monthmill.tables.catalog import list_partitions
 from tests.compare import data_files, months_in_storage, rows_of
@@ -93,6 +96,25 @@ def test_other_periods_land_once_when_one_fails(spark, build, mode, partition_by
         report.raise_on_failure()
 
 
+def test_a_blamed_month_costs_one_more_pass_however_many_months_there_are(spark, build, sales):
+    passes = []
+
+    def checked(months):
+        passes.append(months)
+        bad = F.col("amount").isNotNull() & F.col("amount").try_cast("int").isNull()
+        complaint = fail_month(F.lit("[anomes=202411] is fine"))
+        return (
+            sales.where(in_months("sold_at", months))
+            .withColumn("anomes", month_key("sold_at"))
+            .withColumn("amount", F.when(bad, complaint).otherwise(F.col("amount")))
+            .select(*COLUMNS)
+        )
+
+    report = build_table(spark, TableBuild(build.table, OnePass(checked), [202411, 202502, 202501]))
+    assert outcomes(report) == [("success", 2), ("fail", None), ("success", 2)]
+    assert passes == [["202411", "202501", "202502"], ["202411", "202501"]]
+
+
 @pytest.mark.parametrize(
     ("change", "error"),
     [

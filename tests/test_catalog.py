@@ -62,13 +62,21 @@ def test_registering_again_leaves_the_files_alone(spark, warehouse, mode, first_
     deliver(spark, table, "1 AS id, 1 AS other, '202501' AS anomes")
     files = data_files(table.location)
     catalog.register_table(spark, table)
-    catalog.register_table(spark, replace(table, columns={"other": "int", "anomes": "string"}), mode)
+    redeclared = replace(table, columns={"other": "int", "anomes": "string"})
+    catalog.register_table(spark, redeclared, mode)
     assert table.read(spark).columns == [first_column, "anomes"]
     assert rows_of(table.read(spark)) == [(1, "202501")]
     assert data_files(table.location) == files
     assert [entry.name for entry in spark.catalog.listTables(warehouse.database)] == ["t"]
 
 
+def test_the_database_may_name_its_catalog(spark, warehouse):
+    table = Table(f"spark_catalog.{warehouse.database}", "t", warehouse.folder("t"))
+    for count in (1, 2):
+        rows = spark.range(count).selectExpr("id", "'202501' AS anomes")
+        assert replace_table(table, rows).count() == count
+
+
 def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
     table = Table(warehouse.database, "t", warehouse.folder("elsewhere"), partition_by=())
     spark.range(2).write.saveAsTable(table.full_name)

@@ -47,8 +47,8 @@ def test_month_keys_and_indexes_agree(spark):
 
 def test_in_months_is_half_open_and_respects_gaps(spark):
     moments = ["2024-10-31 23:59:59.999999", "2024-11-01", "2024-12-31", "2025-01-01", "2025-02-01"]
-    inside = evaluate(spark, moments, "timestamp_ntz", months.in_months("x", [202502, 202411, 202412]))
-    assert inside == [False, True, True, False, True]
+    inside = months.in_months("x", [202502, 202411, 202412])
+    assert evaluate(spark, moments, "timestamp_ntz", inside) == [False, True, True, False, True]
 
 
 def test_strict_date_takes_only_the_exact_layout(spark):

@@ -31,7 +31,7 @@ def test_only_estimates_and_the_wide_table_lack_a_definition():
 
 def test_another_reference_month_moves_the_window(spark, awkward_dir, warehouse):
     population = jobs.build_population(spark, awkward_dir, warehouse, MonthlyRun(202404))
-    assert rows_of(population.select("anomes").distinct()) == [("202402",), ("202403",), ("202404",)]
+    assert {row.anomes for row in population.collect()} == {"202402", "202403", "202404"}
 
 
 def test_population_is_left_alone_when_the_legacy_system_lacks_a_month(

@@ -9,17 +9,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthmill.operators import graphs
-from monthmill.operators.groups import with_group_totals
 from monthmill.operators.lookback import look_back
 from monthmill.operators.rows import latest_per_key
 from monthmill.operators.sessions import sessionize
+from monthmill.operators.skew import with_group_totals
 from tests.compare import rows_of
 
 TICK = timedelta(microseconds=1)
 
 
 @pytest.fixture(params=[1, 2])
-def rng(request):
+def rng(request, configure):
+    """The second seed runs without broadcasts, as on large tables."""
+    if request.param == 2:
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     return random.Random(request.param)
 
 
@@ -109,7 +112,8 @@ def test_roots_match_a_walk_up_each_chain(spark, rng):
             node = parents[node]
         return None, None
 
-    traced = graphs.trace_roots(spark.createDataFrame(parents.items(), "id int, up int"), "id", "up")
+    nodes = spark.createDataFrame(parents.items(), "id int, up int")
+    traced = graphs.trace_roots(nodes, "id", "up")
     assert rows_of(traced.drop("up")) == [(node, *walk(node)) for node in sorted(ids)]
 
 

@@ -38,7 +38,7 @@ def test_names_resolve_in_the_given_database_and_the_current_one_stays(spark, wa
     assert spark.catalog.currentDatabase() == "default"
 
 
-@pytest.mark.parametrize("value", ["it's", "' OR 1=1 --", "{anomes}", ":anomes", "\\", "${env:HOME}"])
+@pytest.mark.parametrize("value", ["it's", "' OR 1 --", "{anomes}", ":anomes", "\\", "${env:PWD}"])
 def test_parameters_are_data(spark, value):
     template = SqlTemplate("SELECT :value AS value", params={"value": value})
     assert rows_of(select_periods(spark, template, [202501], "t")) == [("t/anomes=202501", value)]

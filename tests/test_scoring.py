@@ -61,7 +61,8 @@ def test_later_months_do_not_affect_scores(spark, sample_dir, tmp_path):
     }.items():
         full[name].where(known).write.parquet(cut.location(name))
     with_future, without = (
-        dict(rows_of(jobs.score_cure_chance(spark, raw.folder).drop("anomes"))) for raw in (full, cut)
+        dict(rows_of(jobs.score_cure_chance(spark, raw.folder).drop("anomes")))
+        for raw in (full, cut)
     )
     assert with_future == pytest.approx(without)
 

@@ -65,14 +65,14 @@ def test_rolling_adds_one_month_and_drops_one(spark, table):
     assert kept.items() < data_files(table.location).items()
 
 
-def test_a_repair_does_not_bring_back_a_month_that_a_later_run_dropped(spark, table, start_new_run):
+def test_a_repair_does_not_revive_a_month_that_a_later_run_dropped(spark, table, start_new_run):
     start_new_run()
     roll_window(spark, table, source(spark, []), 202502, 3)
     catalog.repair_partitions(spark, table.full_name)
     assert rows_of(table.read(spark)) == START[1:]
 
 
-def test_an_append_does_not_bring_back_a_month_that_a_later_run_dropped(spark, table, start_new_run):
+def test_an_append_does_not_revive_a_month_that_a_later_run_dropped(spark, table, start_new_run):
     start_new_run()
     rebuild_months(spark, table, source(spark, []), ["202411"])
     append_rows(table, frame(spark, [(4, 1, "202411")]))
