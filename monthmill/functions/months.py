@@ -9,13 +9,12 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from monthmill.functions.calendar import REAL_MONTH, month_bounds
+from monthmill.functions.calendar import REAL_MONTH, add_months, as_month
 from monthmill.functions.text import matches
 
 MONTH = "anomes"
@@ -62,18 +61,24 @@ def in_months(moment: str, months: Iterable[int | str]) -> Column:
 
     Neighbouring months merge into one range on the bare column, which a scan can push down.
     """
-    ranges: list[tuple[date, date]] = []
-    for start, end in sorted({month_bounds(month) for month in months}):
-        if ranges and ranges[-1][1] == start:
-            start = ranges.pop()[0]
-        ranges.append((start, end))
-    tests = ((F.col(moment) >= start) & (F.col(moment) < end) for start, end in ranges)
+    wanted = set(map(as_month, months))
+    firsts = sorted(month for month in wanted if add_months(month, -1) not in wanted)
+    lasts = sorted(month for month in wanted if add_months(month, 1) not in wanted)
+    tests = (
+        (F.col(moment) >= _first_date(first)) & by_end_of(moment, last)
+        for first, last in zip(firsts, lasts, strict=True)
+    )
     return reduce(operator.or_, tests, F.lit(False))
 
 
 def by_end_of(moment: str, month: int | str) -> Column:
     """Whether a date or timestamp column lies before the first instant after ``month``."""
-    return F.col(moment) < month_bounds(month)[1]
+    return F.col(moment) < _first_date(add_months(month, 1))
+
+
+def _first_date(month: str) -> Column:
+    """A literal that, unlike a Python date, can also name the month after December 9999."""
+    return F.expr(f"DATE '{month[:-2]}-{month[-2:]}-01'")
 
 
 def _six_digits(number: Column) -> Column:

@@ -51,7 +51,7 @@ def stability_index(
     )
     a, b = F.col("a"), F.col("b")
     log_ratio = F.log(b / a)
+    index = F.sum(b * log_ratio) / F.sum(b) - F.sum(a * log_ratio) / F.sum(a)
     return counts.groupBy("feature").agg(
-        F.count("*").alias("n_bins"),
-        (F.sum(b * log_ratio) / F.sum(b) - F.sum(a * log_ratio) / F.sum(a)).alias("psi"),
+        F.count("*").alias("n_bins"), F.greatest(index, F.lit(0.0)).alias("psi")
     )

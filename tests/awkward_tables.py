@@ -84,7 +84,9 @@ def write_awkward_tables(folder, seed=1):
 
 class _RowMaker(random.Random):
     def moment(self):
-        """A time on or next to a month's edge, a session's edge or the edge of a week."""
+        """A time on or next to a month's edge, a session's, a week's or the calendar's."""
+        if self.random() < 0.03:
+            return self.choice([datetime.min, datetime.max])
         start = datetime.combine(first_day(self.choice(MONTHS)), datetime.min.time())
         days = timedelta(days=self.choice([0, 0, 2, 7, 9, 14, 30]))
         minutes = timedelta(minutes=self.choice([-30, 0, 0, 30, 45, 60]))
