@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,14 +13,14 @@ from monthmill.plans.model import build_model
 from monthmill.plans.report import audited_rows
 from monthmill.tables.warehouse import Warehouse
 
-PRESENCE_MODEL = Path(__file__).with_name("presence_model.toml")
+PRESENCE_MODEL = resources.files(__package__) / "presence_model.toml"
 
 
 def run_described_model(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    model_file: str | Path = PRESENCE_MODEL,
+    model_file: str | Traversable = PRESENCE_MODEL,
 ) -> DataFrame:
     """Build a model's primary tables, apply the gate, build its base table and report each period.
 

@@ -43,8 +43,11 @@ def build_base_table(
 
     population = current_population_build(raw, warehouse, run.window)
     pay = TableBuild(warehouse.table("pay"), OnePass(payment_totals), run.window)
-    active_days = F.bit_count(F.bit_or(day_bit("event_ts"))).cast("bigint")
-    web_totals = _web_totals(raw["web_events"], active_days.alias("active_days"))
+    web_totals = _web_totals(
+        raw["web_events"],
+        per_event=day_bit("event_ts").alias("day"),
+        total=F.bit_count(F.bit_or("day")).cast("bigint").alias("active_days"),
+    )
     web = TableBuild(warehouse.table("web"), web_totals, run.window)
     abt = base_table_build(warehouse.table("abt"), population, {"pay": pay, "web": web}, [CUSTOMER])
     build_all(spark, [population, pay, web, abt])
@@ -65,8 +68,8 @@ def build_audience_base_tables(
     whole = current_population_build(raw, warehouse, run.window)
     web_totals = _web_totals(
         raw["web_events"],
-        F.count_if("is_renegotiation").alias("n_renegotiation_views"),
-        (F.col("event_name") == "renegotiation_view").alias("is_renegotiation"),
+        per_event=(F.col("event_name") == "renegotiation_view").alias("is_renegotiation"),
+        total=F.count_if("is_renegotiation").alias("n_renegotiation_views"),
     )
     web = TableBuild(warehouse.table("web"), web_totals, run.window)
     builds, base_tables = [whole, web], {}
@@ -81,11 +84,11 @@ def build_audience_base_tables(
     )
 
 
-def _web_totals(events: DataFrame, feature: Column, *per_event: Column) -> OnePass:
-    """The query for ``n_events`` and one more aggregate, which may use ``per_event`` columns."""
+def _web_totals(events: DataFrame, per_event: Column, total: Column) -> OnePass:
+    """The query for ``n_events`` and one more ``total``, which aggregates ``per_event``."""
 
     def totals(months: list[str]) -> DataFrame:
-        distinct = customer_events(events.where(in_months("event_ts", months)), *per_event)
-        return distinct.groupBy(*CUSTOMER_MONTH).agg(F.count("*").alias("n_events"), feature)
+        distinct = customer_events(events.where(in_months("event_ts", months)), per_event)
+        return distinct.groupBy(*CUSTOMER_MONTH).agg(F.count("*").alias("n_events"), total)
 
     return OnePass(totals)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthmill.functions.months import MONTH, month_key
+from monthmill.functions.months import MONTH, index_to_key, month_index
 from monthmill.functions.text import strict_date
 from monthmill.functions.units import from_cents, total_cents
 from monthmill.operators.rows import latest_per_key, merge_subtotals
@@ -81,19 +81,24 @@ def with_customer(rows: DataFrame, contracts: DataFrame) -> DataFrame:
     return rows.join(contracts.select(CONTRACT, CUSTOMER), CONTRACT)
 
 
+def distinct_by_month(rows: DataFrame, moment: str, *columns: Column | str) -> DataFrame:
+    """Drop copies, keeping only ``columns``, which include the id, and the month of ``moment``.
+
+    This is the largest shuffle of most jobs, so it carries the month as a small number.
+    """
+    distinct = rows.select(*columns, month_index(moment).alias(MONTH)).distinct()
+    return distinct.withColumn(MONTH, index_to_key(F.col(MONTH)))
+
+
 def payment_totals() -> list[Column]:
-    """Aggregates over distinct payments: ``n_payments``, ``paid_cents`` and ``last_paid_at``."""
-    return [
-        F.count("*").alias("n_payments"),
-        total_cents("amount").alias("paid_cents"),
-        F.max("paid_at").alias("last_paid_at"),
-    ]
+    """Aggregates over distinct payments: ``n_payments`` and ``paid_cents``."""
+    return [F.count("*").alias("n_payments"), total_cents("amount").alias("paid_cents")]
 
 
 def contract_payments(payments: DataFrame) -> DataFrame:
     """Payment totals per contract and month of payment. A repeated payment counts once."""
-    distinct = payments.select("payment_id", CONTRACT, "paid_at", "amount").distinct()
-    return distinct.groupBy(CONTRACT, month_key("paid_at").alias(MONTH)).agg(*payment_totals())
+    distinct = distinct_by_month(payments, "paid_at", "payment_id", CONTRACT, "amount")
+    return distinct.groupBy(*CONTRACT_MONTH).agg(*payment_totals())
 
 
 def customer_payments(payments: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -107,9 +112,5 @@ def customer_payments(payments: DataFrame, contracts: DataFrame) -> DataFrame:
 
 def customer_events(events: DataFrame, *columns: Column | str) -> DataFrame:
     """Each web event that has a customer and a time, once, with its month and ``columns``."""
-    return (
-        events.where(F.col(CUSTOMER).isNotNull() & F.col("event_ts").isNotNull())
-        .select("event_id", CUSTOMER, "event_ts", *columns)
-        .distinct()
-        .withColumn(MONTH, month_key("event_ts"))
-    )
+    attributed = events.where(F.col(CUSTOMER).isNotNull() & F.col("event_ts").isNotNull())
+    return distinct_by_month(attributed, "event_ts", "event_id", CUSTOMER, *columns)

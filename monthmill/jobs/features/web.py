@@ -25,7 +25,8 @@ def session_totals(events: DataFrame) -> DataFrame:
 
     A session belongs wholly to the month in which it starts.
     """
-    sessions = sessionize(customer_events(events), CUSTOMER, "event_ts", SESSION_PAUSE)
+    distinct = events.select("event_id", CUSTOMER, "event_ts").distinct()
+    sessions = sessionize(distinct, CUSTOMER, "event_ts", SESSION_PAUSE)
     return sessions.groupBy(CUSTOMER, month_key("started_at").alias(MONTH)).agg(
         F.count("*").alias("n_sessions"),
         F.sum("n_events").alias("n_events"),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,14 +12,14 @@ from monthmill.plans.config import model_builds, read_model_file
 from monthmill.plans.model import build_all
 from monthmill.tables.warehouse import Warehouse
 
-CUSTOMER_OVERVIEW = Path(__file__).with_name("customer_overview.toml")
+CUSTOMER_OVERVIEW = resources.files(__package__) / "customer_overview.toml"
 
 
 def build_described_table(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    model_file: str | Path = CUSTOMER_OVERVIEW,
+    model_file: str | Traversable = CUSTOMER_OVERVIEW,
 ) -> DataFrame:
     """Build a table from a user's SQL, parameters, periods, schema, format, compression and mode.
 

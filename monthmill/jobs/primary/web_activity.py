@@ -30,7 +30,7 @@ def web_activity(events: DataFrame) -> DataFrame:
     copying the events once for each.
     """
     per_browser = (
-        customer_events(events, "visitor_id", "engagement_ms")
+        customer_events(events, "event_ts", "visitor_id", "engagement_ms")
         .groupBy(*CUSTOMER_MONTH, "visitor_id")
         .agg(
             F.count("*").alias("n_events"),

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monthmill.sources.filesystem import absolute
 from monthmill.streaming.runner import FILES_PER_BATCH, read_landing_folder
 from monthmill.tables.catalog import register_table
 from monthmill.tables.table import Table
@@ -130,8 +129,7 @@ class RawTables:
 
     def location(self, name: str) -> str:
         """The absolute path or URI of a raw table."""
-        folder = self.folder if urlsplit(str(self.folder)).scheme else os.path.abspath(self.folder)
-        return f"{folder.rstrip('/')}/{name}.parquet"
+        return f"{absolute(self.spark, str(self.folder))}/{name}.parquet"
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A raw table's files, present and future, as a stream."""

@@ -19,6 +19,7 @@ from monthmill.jobs.facts import (
     payment_totals,
 )
 from monthmill.jobs.operations.outcomes import RUN_TABLE, table_states
+from monthmill.jobs.raw import RawTables
 from monthmill.operators.skew import join_lookup
 from monthmill.streaming.runner import catch_up
 from monthmill.streaming.sinks import AppendOnce, KeepLatest, KeepSummary, hash_bucket
@@ -54,7 +55,8 @@ def update_payment_months(
     """Keep each customer's monthly payment totals current; a late payment updates its own month."""
 
     def totals(distinct_payments: DataFrame) -> DataFrame:
-        return distinct_payments.groupBy(*CUSTOMER_MONTH).agg(*payment_totals())
+        last_paid_at = F.max("paid_at").alias("last_paid_at")
+        return distinct_payments.groupBy(*CUSTOMER_MONTH).agg(*payment_totals(), last_paid_at)
 
     def with_customers(batch: DataFrame) -> DataFrame:
         distinct, owners = batch.distinct(), contracts.select(CONTRACT, CUSTOMER)
@@ -109,6 +111,20 @@ def update_build_states(attempts: DataFrame, warehouse: Warehouse) -> DataFrame:
     return _feed(attempts.drop("error_text"), sink, warehouse)
 
 
+def follow_raw_table(raw: RawTables, name: str, warehouse: Warehouse) -> DataFrame:
+    """Bring the table that is streamed from the raw table ``name`` up to date."""
+    match name:
+        case "web_events":
+            return append_web_events(raw.stream(name), warehouse)
+        case "payments":
+            return update_payment_months(raw.stream(name), raw["credit_contracts"], warehouse)
+        case "publico_layout9":
+            return update_current_audiences(raw.stream(name), warehouse)
+        case "build_log":
+            return update_build_states(raw.stream(name), warehouse)
+    raise ValueError(f"No table is streamed from {name}")
+
+
 def _feed(
     rows: DataFrame, sink: AppendOnce | KeepLatest | KeepSummary, warehouse: Warehouse
 ) -> DataFrame:

@@ -29,7 +29,7 @@ def refresh_late_payments(
     table, payments = warehouse.table("contract_payments"), raw["payments"]
 
     def totals(rows: DataFrame, build_no: int) -> DataFrame:
-        return contract_payments(rows).drop("last_paid_at").withColumn("build_no", F.lit(build_no))
+        return contract_payments(rows).withColumn("build_no", F.lit(build_no))
 
     on_time = by_end_of("posted_at", run.process)
     replace_table(table, totals(payments.where(on_time), build_no=1))

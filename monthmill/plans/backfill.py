@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import batched
 
@@ -28,11 +28,20 @@ class Receipt:
     """The lasting record of one finished step, stored beside its files once they are complete."""
 
     backfill_id: str
-    folder: str
     columns: dict[str, str]
     rows_by_month: dict[str, int]
 
 
+@dataclass(frozen=True)
+class FinishedMonth:
+    """Where a receipt's month lies. A month without rows has no partition folder."""
+
+    receipt: Receipt
+    n_rows: int
+    version: str
+    partition_folder: str | None
+
+
 def resume_backfill(
     spark: SparkSession, build: TableBuild, backfill_id: str, months_per_step: int = 3
 ) -> BuildReport:
@@ -63,8 +72,8 @@ def resume_backfill(
     }
     finished = finished_months(spark, build.table, backfill_id)
     outcomes = [
-        attempts.get(p) or PeriodOutcome(p, finished[p.month].rows_by_month[p.month])
-        for p in build.periods
+        attempts.get(period) or PeriodOutcome(period, finished[period.month].n_rows)
+        for period in build.periods
     ]
     report = BuildReport(build.table, outcomes)
     if report.landed and (build.keep_partial or report.state == SUCCESS):
@@ -72,21 +81,30 @@ def resume_backfill(
     return logged(report)
 
 
-def finished_months(spark: SparkSession, table: Table, backfill_id: str) -> dict[str, Receipt]:
-    """The months that a backfill has finished so far, each with its receipt."""
+def finished_months(
+    spark: SparkSession, table: Table, backfill_id: str
+) -> dict[str, FinishedMonth]:
+    """The months that a backfill has a receipt for and whose files are still in storage."""
     finished = {}
-    for name in subfolders(spark, table.location):
-        text = read_text(spark, f"{table.location}/{name}/{RECEIPT_FILE}")
-        try:
-            receipt = Receipt(**json.loads(text or ""))
-        except json.JSONDecodeError:
-            # No receipt, or one that was cut off by a stop: the step did not finish.
-            continue
-        if receipt.backfill_id == backfill_id:
-            finished |= dict.fromkeys(receipt.rows_by_month, receipt)
+    for name in filter(versions.is_version, subfolders(spark, table.location)):
+        version = f"{table.location}/{name}"
+        receipt = _read_receipt(spark, version)
+        if receipt and receipt.backfill_id == backfill_id:
+            stored = partition_folders(spark, version, table.partition_by)
+            for month, n_rows in receipt.rows_by_month.items():
+                if n_rows == 0 or (month,) in stored:
+                    finished[month] = FinishedMonth(receipt, n_rows, version, stored.get((month,)))
     return finished
 
 
+def _read_receipt(spark: SparkSession, version: str) -> Receipt | None:
+    """A step's receipt, unless a stop came before it was written or cut it off."""
+    try:
+        return Receipt(**json.loads(read_text(spark, f"{version}/{RECEIPT_FILE}") or ""))
+    except json.JSONDecodeError:
+        return None
+
+
 def _run_step(
     spark: SparkSession, build: TableBuild, backfill_id: str, periods: Sequence[Period]
 ) -> list[PeriodOutcome]:
@@ -97,21 +115,17 @@ def _run_step(
     written = partition_folders(spark, draft.folder, build.table.partition_by)
     if strays := [month for (month,) in written if month not in rows_by_month]:
         return [PeriodOutcome(p, error=f"Rows fall in other months: {strays}") for p in periods]
-    receipt = Receipt(backfill_id, draft.folder, dict(draft.table.columns), rows_by_month)
+    receipt = Receipt(backfill_id, dict(draft.table.columns), rows_by_month)
     write_text(spark, f"{draft.folder}/{RECEIPT_FILE}", json.dumps(asdict(receipt)))
     return outcomes
 
 
-def _publish(spark: SparkSession, table: Table, finished: dict[str, Receipt]) -> None:
-    folders = {receipt.folder for receipt in finished.values()}
-    partitions = {
-        (month,): path
-        for folder in folders
-        for (month,), path in partition_folders(spark, folder, table.partition_by).items()
-        if month in finished and finished[month].folder == folder
-    }
-    latest = finished[max(finished)]
+def _publish(spark: SparkSession, table: Table, months: Mapping[str, FinishedMonth]) -> None:
+    latest = months[max(months)]
     register_table(
-        spark, replace(table, columns=latest.columns), folder=latest.folder, partitions=partitions
+        spark,
+        replace(table, columns=latest.receipt.columns),
+        folder=latest.version,
+        partitions={(key,): done.partition_folder for key, done in months.items() if done.n_rows},
     )
-    versions.release_versions(spark, table, keep=folders)
+    versions.release_versions(spark, table, keep={done.version for done in months.values()})

@@ -9,6 +9,7 @@ from __future__ import annotations
 import tomllib
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
+from importlib.resources.abc import Traversable
 from pathlib import Path
 from typing import Any
 
@@ -53,10 +54,11 @@ _SECTIONS = (
 )
 
 
-def read_model_file(path: str | Path) -> dict[str, Any]:
+def read_model_file(path: str | Traversable) -> dict[str, Any]:
     """Parse a model file. YAML needs PyYAML; TOML needs nothing."""
-    text = Path(path).read_text(encoding="utf-8")
-    if Path(path).suffix not in (".yml", ".yaml"):
+    source = Path(path) if isinstance(path, str) else path
+    text = source.read_text(encoding="utf-8")
+    if not source.name.endswith((".yml", ".yaml")):
         return tomllib.loads(text)
     try:
         import yaml

@@ -10,6 +10,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from monthmill.sources.filesystem import absolute
+
 SETTINGS = {
     # Adaptive execution sizes output files and evens out joins.
     "spark.sql.adaptive.enabled": "true",
@@ -40,7 +42,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="monthmill-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{label}_{uuid.uuid4().hex[:16]}"
+    return f"{absolute(spark, shared)}/{label}_{uuid.uuid4().hex[:16]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

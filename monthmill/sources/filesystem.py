@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,14 @@ def open_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObjec
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location without its trailing slash, resolved if it is relative."""
+    if not urlsplit(location).path.startswith("/"):
+        filesystem, path = open_path(spark, location)
+        location = filesystem.makeQualified(path).toString()
+    return location.rstrip("/")
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the folders directly inside ``folder``; none if it is absent."""
     filesystem, path = open_path(spark, folder)

@@ -11,10 +11,11 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthmill.operators.rows import latest_per_key
+from monthmill.operators.rows import latest_per_key, stack
+from monthmill.session import fits_broadcast
 from monthmill.tables.partitions import Partition, in_partitions, partitions_of
 from monthmill.tables.table import Table
-from monthmill.tables.writers import append_rows, replace_partitions
+from monthmill.tables.writers import append_rows, replace_partitions, replace_table
 
 
 def upsert(
@@ -32,12 +33,18 @@ def upsert(
     spark = batch.sparkSession
     text_keys = [name for name in table.partition_by if (name, "string") in batch.dtypes]
     batch = batch.withColumns({name: F.nullif(name, F.lit("")) for name in text_keys})
-    if table.exists(spark):
-        touched = partitions_of(batch, table.partition_by) if touched is None else touched
-        if not touched:
-            return
-        batch = batch.unionByName(read_partitions(spark, table, touched))
-    replace_partitions(table, latest_per_key(batch, key, order_by))
+    if not table.exists(spark):
+        replace_table(table, latest_per_key(batch, key, order_by))
+        return
+    touched = partitions_of(batch, table.partition_by) if touched is None else touched
+    if not touched:
+        return
+    stored, bystanders = read_partitions(spark, table, touched), []
+    if (keys := _few_keys(table, batch, stored, key)) is not None:
+        bystanders = [stored.join(keys, keys.columns, "left_anti")]
+        stored = stored.join(keys, keys.columns, "left_semi")
+    merged = latest_per_key(batch.unionByName(stored), key, order_by)
+    replace_partitions(table, stack([merged, *bystanders]))
 
 
 def insert_missing(
@@ -55,7 +62,10 @@ def insert_missing(
         touched = partitions_of(batch, table.partition_by) if touched is None else touched
         if not touched:
             return
-        batch = batch.join(read_partitions(spark, table, touched), list(key), "left_anti")
+        stored = read_partitions(spark, table, touched).select(*key)
+        if (keys := _few_keys(table, batch, stored, key)) is not None:
+            stored = stored.join(keys, keys.columns, "left_semi")
+        batch = batch.join(stored, list(key), "left_anti")
     append_rows(table, batch)
 
 
@@ -64,3 +74,13 @@ def read_partitions(
 ) -> DataFrame:
     """The rows of some partitions; the files of the others are not opened."""
     return table.read(spark).where(in_partitions(table.partition_by, partitions))
+
+
+def _few_keys(
+    table: Table, batch: DataFrame, stored: DataFrame, key: Sequence[str]
+) -> DataFrame | None:
+    """The batch's keys, if they can be broadcast to spare many stored rows a shuffle."""
+    keys = batch.select(*(name for name in key if name not in table.partition_by))
+    if keys.columns and fits_broadcast(keys) and not fits_broadcast(stored):
+        return F.broadcast(keys)
+    return None

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from monthmill import OnePass, SqlTemplate, TableBuild, resume_backfill
 from monthmill.plans import backfill
 from monthmill.tables.catalog import drop_entry
+from monthmill.tables.writers import drop_partitions
 from tests.compare import data_files, rows_of
 
 MONTHS = ["202410", "202411", "202412", "202501"]
@@ -67,6 +68,14 @@ def test_failed_months_are_tried_again(spark, warehouse):
     assert rows_of(table.read(spark)) == [(1, "202410"), (1, "202501"), (2, "202412")]
 
 
+def test_a_finished_month_whose_files_are_gone_is_built_again(spark, warehouse):
+    table = warehouse.table("t")
+    resume_backfill(spark, stamped(spark, table, 1), "b")
+    drop_partitions(spark, table, [("202410",)])
+    resume_backfill(spark, stamped(spark, table, 2), "b")
+    assert rows_of(table.read(spark)) == [(1, "202412"), (1, "202501"), (2, "202410")]
+
+
 def test_an_all_or_nothing_table_waits_for_its_last_month(spark, warehouse):
     table = warehouse.table("t")
     build = replace(stamped(spark, table, 1, failing=["202501"]), keep_partial=False)

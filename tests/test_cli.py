@@ -1,9 +1,14 @@
 """The command line."""
 
+import os
+import re
+from pathlib import Path
+
 import pytest
 
 from monthmill import jobs
 from monthmill.cli import main
+from tests.compare import rows_of
 from tests.test_model import MODEL
 
 
@@ -30,6 +35,19 @@ def test_build_reports_periods_and_exits_by_outcome(model_args, capsys):
     assert "not a month" in capsys.readouterr().err
 
 
+def test_the_readmes_model_builds(spark, awkward_dir, warehouse, tmp_path):
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    (tmp_path / "model.toml").write_text(re.search(r"```toml\n(.*?)```", readme, re.DOTALL)[1])
+    arguments = [
+        *("build", str(tmp_path / "model.toml")),
+        *("--database", warehouse.database, "--location", warehouse.root),
+        *("--source", "snapshots", f"{awkward_dir}/publico_layout9.parquet"),
+        *("--source", "web_events", f"{awkward_dir}/web_events.parquet"),
+    ]
+    assert main(arguments) == 0
+    assert not warehouse.table("abt").read(spark).where("web_n_simulations > 0").isEmpty()
+
+
 def test_upkeep_commands_work_on_a_models_table(warehouse, model_args, start_new_run, capsys):
     assert main(["backfill", *model_args, "buyers", "--id", "first"]) == 0
     start_new_run()
@@ -51,6 +69,34 @@ def test_run_stores_a_jobs_result(spark, awkward_dir, warehouse):
     assert warehouse.table("gaps").read(spark).agg({"anomes": "min"}).first()[0] == "202401"
 
 
+def test_run_fails_when_a_build_is_refused(spark, awkward_dir):
+    job = ["run", "build_population", "--data", os.path.relpath(awkward_dir)]
+    assert main(job) == 0
+    assert main([*job, "--reference-date", "202408"]) == 1
+
+
+def test_streams_and_deliveries_have_commands(spark, awkward_dir, warehouse, tmp_path, capsys):
+    place = ["--database", warehouse.database, "--location", warehouse.root]
+    assert main(["follow", "publico_layout9", "--data", awkward_dir, *place]) == 0
+    assert warehouse.table("current_audiences").read(spark).count() == 72
+    assert main(["follow", "table_specs", "--data", awkward_dir, *place]) == 2
+
+    (tmp_path / "scores.csv").write_text("1;2;2024-01-31;\n3;4;2024-02-01;\nbroken\n")
+    assert main(["load-scores", str(tmp_path), "--format", "csv", *place]) == 0
+    assert re.findall(r"\d+ rows", capsys.readouterr().out) == ["2 rows", "1 rows"]
+
+
+def test_foreign_files_can_be_inferred_and_extended(spark, warehouse, capsys):
+    table = warehouse.table("t")
+    spark.range(1).write.parquet(f"{table.location}/anomes=202411")
+    assert main(["infer", table.full_name, table.location]) == 0
+    assert capsys.readouterr().out.split() == ["id", "bigint", "anomes", "string"]
+    for month in (202412, 202501):
+        spark.range(1).write.parquet(f"{table.location}/anomes={month}")
+    assert main(["add-partitions", table.full_name, "anomes=202501"]) == 0
+    assert rows_of(table.read(spark)) == [(0, "202411"), (0, "202501")]
+
+
 def test_every_job_is_listed(capsys):
-    assert main(["jobs"]) == 0
+    assert main(["list-jobs"]) == 0
     assert capsys.readouterr().out.splitlines()[::2] == jobs.__all__

@@ -10,7 +10,7 @@ from monthmill import SqlTemplate, jobs
 from monthmill.operators.skew import join_lookup, with_group_totals
 from monthmill.plans.abt import join_features
 from monthmill.plans.queries import select_periods
-from monthmill.tables.merge import read_partitions
+from monthmill.tables.merge import insert_missing, read_partitions, upsert
 from monthmill.tables.writers import replace_table
 from tests.compare import files_of_month, rows_of
 
@@ -28,6 +28,19 @@ def large(configure):
     )
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of every DataFrame that is written during the test."""
+    plans = []
+
+    def record_write(frame):
+        plans.append(plan_of(frame))
+        return DataFrameWriter(frame)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(record_write))
+    return plans
+
+
 def plan_of(frame):
     return frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
@@ -39,17 +52,10 @@ def largest_task_share(frame):
 
 @pytest.mark.parametrize("name", jobs.__all__)
 def test_no_job_pairs_all_rows_calls_python_or_sorts_in_one_task(
-    spark, awkward_dir, monkeypatch, name
+    spark, awkward_dir, written_plans, name
 ):
-    plans = []
-
-    def record_write(frame):
-        plans.append(plan_of(frame))
-        return DataFrameWriter(frame)
-
-    monkeypatch.setattr(type(spark.range(0)), "write", property(record_write))
-    plans.append(plan_of(getattr(jobs, name)(spark, awkward_dir)))
-    for plan in plans:
+    result = getattr(jobs, name)(spark, awkward_dir)
+    for plan in (*written_plans, plan_of(result)):
         assert not re.search(UNSCALABLE, plan)
         assert not ("Window" in plan and "SinglePartition" in plan)
 
@@ -87,6 +93,19 @@ def test_a_large_month_is_written_by_several_tasks(spark, warehouse, configure):
     assert len(files_of_month(table, 202501)) > 4
 
 
+def test_a_small_batch_is_merged_by_broadcast(spark, warehouse, configure, written_plans):
+    def versions(ids, version):
+        return ids.selectExpr("id", f"{version} AS version", "if(id % 2 = 0, NULL, 'a') AS anomes")
+
+    table = warehouse.table("t")
+    replace_table(table, versions(spark.range(50_000), 2))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    upsert(table, versions(spark.range(-2, 4), "if(id < 2, 3, 1)"), ["id", "anomes"], ["version"])
+    insert_missing(table, versions(spark.range(-3, 9), 4), ["id"])
+    assert all("BroadcastHashJoin LeftSemi" in plan for plan in written_plans[1:])
+    assert rows_of(table.read(spark).groupBy("version").count()) == [(2, 49_998), (3, 4), (4, 1)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi"])
 def test_a_lookup_spreads_a_key_with_half_of_all_rows(spark, large, how):
     rows = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, 7, nullif(id, 1)) AS key")
