@@ -9,6 +9,7 @@ from monthmill.functions.units import cents
 from monthmill.jobs.facts import CONTRACT, CUSTOMER, CUSTOMER_MONTH, current_snapshots
 from monthmill.jobs.features.storage import store_features
 from monthmill.jobs.raw import RawTables
+from monthmill.operators.skew import join_lookup
 from monthmill.tables.warehouse import Warehouse
 
 FAMILIES = ("personal", "vehicle", "card", "payroll", "home")
@@ -19,10 +20,11 @@ def product_mix(snapshots: DataFrame, contracts: DataFrame, products: DataFrame)
 
     ``other_cents`` takes unknown products, so the families always add up to the whole balance.
     """
+    current = current_snapshots(snapshots, CUSTOMER, "product_code", "balance")
+    families = products.select("product_code", "product_family")
     holdings = (
-        current_snapshots(snapshots, CUSTOMER, "product_code", "balance")
+        join_lookup(current, families, "product_code", CONTRACT, how="left", same_keys=snapshots)
         .where(F.col(CUSTOMER).isNotNull())
-        .join(products.select("product_code", "product_family"), "product_code", "left")
         .join(contracts.select(CONTRACT, "monthly_rate"), CONTRACT, "left")
     )
     listed = F.col("product_family")

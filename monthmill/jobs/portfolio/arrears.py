@@ -32,8 +32,8 @@ def count_audience_transitions(
     transitions = (
         customer_months(snapshots, with_balance=True)
         .withColumn("lag", F.explode(F.lit([0, 1])))
+        .where(F.col(MONTH) != F.when(is_start, run.year[-1]).otherwise(run.year[0]))
         .withColumn(MONTH, index_to_key(key_to_index(MONTH) + F.col("lag")))
-        .where(F.col(MONTH).isin(run.year[1:]))
         .groupBy(*CUSTOMER_MONTH)
         .agg(
             F.bool_or(is_start).alias("from_present"),

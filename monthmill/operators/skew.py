@@ -38,7 +38,7 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     keys = (rows if same_keys is None else same_keys).where(F.col(key).isNotNull())
-    is_hot = F.col(key).isin(keys.freqItems([key], HOT_SHARE).first()[0])
+    is_hot = F.col(key).isin(keys.freqItems([key], HOT_SHARE).first()[0]) | F.col(key).isNull()
     salted = rows.withColumn("_salt", F.when(is_hot, _salt(member)).otherwise(0))
     salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(salts))

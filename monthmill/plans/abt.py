@@ -50,17 +50,24 @@ class FeatureJoin:
         return OnePass(lambda months: self._join(spark, months)).rows(spark, periods)
 
     def _join(self, spark: SparkSession, months: list[str]) -> DataFrame:
-        key, wanted = [*self.entity, MONTH], F.col(MONTH).isin(months)
-        population = spark.table(self.population.full_name).where(wanted)
-        features = {
-            name: spark.table(table.full_name).where(wanted)
-            for name, table in self.features.items()
-        }
+        key = [*self.entity, MONTH]
+        population = _read_months(spark, self.population, months)
+        features = {name: _read_months(spark, t, months) for name, t in self.features.items()}
         if repeated := sources_with_repeated_keys(features, key):
             raise ValueError(f"Feature tables repeat the key {key}: {', '.join(repeated)}")
         return join_features(population, features, key, self.flag_presence)
 
 
+def _read_months(spark: SparkSession, table: Table, months: list[str]) -> DataFrame:
+    """Some months of a table, with ``anomes`` detached from the partition column.
+
+    For a join on the partition column itself, Spark plans a pruning subquery that repeats all
+    earlier joins. That doubles the plan with every feature table, and nothing is left to prune.
+    """
+    rows = spark.table(table.full_name).where(F.col(MONTH).isin(months))
+    return rows.withColumn(MONTH, F.explode(F.array(MONTH)))
+
+
 def base_table_build(
     table: Table,
     population: TableBuild,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from monthmill import SqlTemplate, jobs
 from monthmill.operators.skew import join_lookup, with_group_totals
-from monthmill.plans.abt import join_features
+from monthmill.plans.abt import FeatureJoin
 from monthmill.plans.queries import select_periods
 from monthmill.tables.merge import insert_missing, read_partitions, upsert
 from monthmill.tables.writers import replace_table
@@ -77,12 +77,12 @@ def test_templates_and_merges_read_only_their_partitions(spark, warehouse):
         assert re.search(r"PartitionFilters: .*anomes#\d+ = 202502", plan_of(rows))
 
 
-def test_the_base_table_shuffles_each_input_once(spark, large):
-    def table(size):
-        return spark.range(size).selectExpr("id", "string(id) AS anomes", "id AS x")
-
-    joined = join_features(table(10), {"a": table(11), "b": table(12)}, ["id", "anomes"])
-    assert plan_of(joined).count("Arguments: hashpartitioning") == 3
+def test_the_base_table_scans_and_shuffles_each_of_many_inputs_once(spark, warehouse, large):
+    table = warehouse.table("t")
+    replace_table(table, spark.range(3).selectExpr("id", "id AS x", "'202501' AS anomes"))
+    join = FeatureJoin(table, {f"f{i}": table for i in range(8)}, ["id"])
+    plan = plan_of(select_periods(spark, join, [202412, 202501], "abt"))
+    assert plan.count("Arguments: hashpartitioning") == plan.count("PartitionFilters") == 9
 
 
 def test_a_large_month_is_written_by_several_tasks(spark, warehouse, configure):
