@@ -2,7 +2,8 @@
 
 Every job listed here takes a session and the folder of the raw tables, and returns a DataFrame.
 Those that store tables also take a ``warehouse``; without one they write to a new scratch
-warehouse. Streams and delivered files have other inputs: see ``streams`` and ``bureau``.
+warehouse. Those that cover certain months take them from a ``run``. Work on other inputs, such as
+streams, delivered files and single loads, is in ``streams``, ``bureau`` and ``upkeep``.
 """
 
 from monthmill.jobs.base_tables.described import run_described_model
@@ -66,7 +67,7 @@ from monthmill.jobs.selections.templates import (
     select_payments_by_method,
 )
 from monthmill.jobs.upkeep.refreshes import refresh_late_payments, roll_web_window
-from monthmill.jobs.upkeep.snapshots import migrate_legacy_layout, upsert_snapshot_loads
+from monthmill.jobs.upkeep.snapshots import migrate_legacy_layout
 from monthmill.jobs.visitors.identity import group_visitor_identities
 from monthmill.jobs.visitors.reach import estimate_monthly_reach
 
@@ -131,6 +132,5 @@ __all__ = [
     "select_payments_by_method",
     "select_trailing_events",
     "trace_renegotiations",
-    "upsert_snapshot_loads",
     "validate_descriptions",
 ]

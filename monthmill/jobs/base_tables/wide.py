@@ -30,7 +30,7 @@ def build_wide_base_table(
     warehouse: Warehouse | None = None,
     run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
-    """Build a year of the full base table: the population, ten feature tables and the target.
+    """Build a year of the full base table: the population, nine feature tables and the target.
 
     The population comes from both layouts. Each feature column carries its table's name as a
     prefix and describes nothing later than its month; only the ``label_`` columns look ahead.

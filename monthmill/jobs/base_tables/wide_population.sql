@@ -1,0 +1,14 @@
+WITH pooled AS (
+    SELECT 9 AS layout, snapshot_id, contract_id, customer_id, anomes, loaded_at
+    FROM publico_layout9
+    UNION ALL
+    SELECT 7, row_id, contract_no, client_no, ref_month::VARCHAR, load_ts FROM publico_layout7
+),
+months AS (
+    SELECT strftime(month_start, '%Y%m') AS anomes
+    FROM generate_series(DATE '2024-02-01', DATE '2025-01-01', INTERVAL 1 MONTH) AS t(month_start)
+)
+SELECT DISTINCT customer_id, anomes
+FROM pooled JOIN months USING (anomes)
+QUALIFY customer_id IS NOT NULL AND row_number() OVER (
+    PARTITION BY contract_id, anomes ORDER BY layout DESC, loaded_at DESC, snapshot_id DESC) = 1

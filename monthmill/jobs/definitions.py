@@ -2,7 +2,7 @@
 
 A job whose result is exact has ``<job name>.sql`` beside its module: the simplest DuckDB query over
 the raw tables that gives the same rows, written for reading and not for scale. Tests compare the
-two.
+two. Where a result is an estimate, a file named for its content states the exact facts behind it.
 """
 
 from __future__ import annotations
@@ -14,5 +14,10 @@ from pathlib import Path
 
 def defining_sql(job: Callable[..., object]) -> str | None:
     """The SQL that states a job's result, or None if that is an estimate or otherwise open."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    return sql_beside(job, job.__name__)
+
+
+def sql_beside(job: Callable[..., object], name: str) -> str | None:
+    """The content of ``<name>.sql`` in a job's folder, if there is such a file."""
+    path = Path(inspect.getfile(job)).with_name(f"{name}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

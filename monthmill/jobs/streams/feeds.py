@@ -25,8 +25,8 @@ from monthmill.streaming.runner import catch_up
 from monthmill.streaming.sinks import AppendOnce, KeepLatest, KeepSummary, hash_bucket
 from monthmill.tables.warehouse import Warehouse
 
-# Tables without a month are split by a hash of their key. The count is part of a table's layout
-# and must not change once it is written.
+# Tables without a month are split by a hash of their key, and a batch rewrites only the buckets
+# that it mentions. Give a large table one per gigabyte; the count must not change afterwards.
 BUCKET = "bucket"
 N_BUCKETS = 8
 
@@ -75,7 +75,9 @@ def update_payment_months(
     return _feed(payments.select("payment_id", CONTRACT, "paid_at", "amount"), sink, warehouse)
 
 
-def update_current_audiences(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
+def update_current_audiences(
+    snapshots: DataFrame, warehouse: Warehouse, n_buckets: int = N_BUCKETS
+) -> DataFrame:
     """Keep each contract's latest snapshot and audience. Older months never displace newer ones."""
     rows = snapshots.select(
         CONTRACT,
@@ -84,16 +86,18 @@ def update_current_audiences(snapshots: DataFrame, warehouse: Warehouse) -> Data
         CUSTOMER,
         "days_past_due",
         audience_of("days_past_due").alias("audience"),
-        hash_bucket(CONTRACT, N_BUCKETS).alias(BUCKET),
+        hash_bucket(CONTRACT, n_buckets).alias(BUCKET),
     )
     table = warehouse.table("current_audiences", partition_by=[BUCKET]).typed_like(rows)
     sink = KeepLatest(table, [CONTRACT], order_by=[MONTH, *SNAPSHOT_ORDER])
     return _feed(rows, sink, warehouse).drop("loaded_at")
 
 
-def update_build_states(attempts: DataFrame, warehouse: Warehouse) -> DataFrame:
+def update_build_states(
+    attempts: DataFrame, warehouse: Warehouse, n_buckets: int = N_BUCKETS
+) -> DataFrame:
     """Keep the state of every run's tables current from the outcomes of their periods."""
-    bucket = hash_bucket("run_id", N_BUCKETS)
+    bucket = hash_bucket("run_id", n_buckets)
 
     def states(distinct_attempts: DataFrame) -> DataFrame:
         return table_states(distinct_attempts).withColumn(BUCKET, bucket)

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthmill.functions.calendar import add_months
-from monthmill.functions.months import MONTH, by_end_of, in_months, is_real_month
+from monthmill.functions.months import MONTH, is_real_month
 from monthmill.functions.units import cents
-from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
 from monthmill.jobs.facts import (
     CONTRACT,
     CONTRACT_MONTH,
@@ -36,30 +34,15 @@ SNAPSHOT_COLUMNS = {
 _HISTORY_VALUES = (CUSTOMER, "days_past_due", "balance_cents", "next_due_date")
 
 
-def merge_snapshots(table: Table, batch: DataFrame) -> None:
-    """Merge new and corrected snapshots into a table of ``SNAPSHOT_COLUMNS``."""
-    upsert(table, batch.select(*SNAPSHOT_COLUMNS), CONTRACT_MONTH, SNAPSHOT_ORDER)
+def merge_snapshots(load: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Merge a load of new and corrected snapshots into the stored table, and return that table.
 
-
-def upsert_snapshot_loads(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    run: MonthlyRun = DEFAULT_RUN,
-) -> DataFrame:
-    """Merge all snapshots into a stored table load by load, out of order and with one replay.
-
-    The process month's load comes last, and twice. The table still ends with the latest snapshot
-    of every contract and month.
+    Loads may come in any order and more than once: the table always holds the latest snapshot seen
+    so far of every contract and month.
     """
-    raw, warehouse = RawTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
     table = warehouse.table("snapshots", columns=SNAPSHOT_COLUMNS)
-    earlier = by_end_of("loaded_at", add_months(run.process, -1))
-    during = in_months("loaded_at", [run.process])
-    later = ~by_end_of("loaded_at", run.process)
-    for load in (earlier, later, during, during):
-        merge_snapshots(table, raw["publico_layout9"].where(load))
-    return table.read(spark)
+    upsert(table, load.select(*SNAPSHOT_COLUMNS), CONTRACT_MONTH, SNAPSHOT_ORDER)
+    return table.read(load.sparkSession)
 
 
 def merge_legacy_history(legacy: DataFrame, history: Table, quarantine: Table) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from monthmill.functions.units import MICROSECOND, clock_micros, slot_of
 from monthmill.operators.rows import stack
+from monthmill.operators.skew import join_lookup
 from monthmill.session import materialize
 
 # Running totals are taken within slots and then across them. With minutes, one window holds the
@@ -53,15 +54,21 @@ def look_back(
         F.sum(F.when(at_end, F.col("_n")).otherwise(-F.col("_n"))).alias("n_events"),
         F.max("_last").dropFields("_at").alias("last_event"),
     )
-    with_events = materialize(spans.where(F.col("n_events") > 0))
-    return anchors.join(with_events, [entity, "_end"], "left").fillna({"n_events": 0}).drop("_end")
+    found = materialize(spans.where(F.col("n_events") > 0))
+    answered = join_lookup(anchors, found, [entity, "_end"], F.spark_partition_id(), how="left")
+    return answered.fillna({"n_events": 0}).drop("_end")
 
 
 def _near_probes(events: DataFrame, probes: DataFrame, entity: str, span: timedelta) -> DataFrame:
-    """Drop the many events that no span reaches: a span lies within the slots of its two ends."""
+    """Drop the many events that no span reaches: a span lies within the slots of its two ends.
+
+    A busy slot is salted by input split, which also spreads the copies of a single event.
+    """
     slot = slot_of(F.col("_at"), span).alias("_slot")
     reached = materialize(probes.select(entity, slot).distinct())
-    return events.select("*", slot).join(reached, [entity, "_slot"], "left_semi").drop("_slot")
+    slotted = events.where(F.col(entity).isNotNull()).select("*", slot)
+    near = join_lookup(slotted, reached, [entity, "_slot"], F.spark_partition_id(), how="semi")
+    return near.drop("_slot")
 
 
 def _totals_before(timeline: DataFrame, entity: str) -> DataFrame:

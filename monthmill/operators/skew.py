@@ -16,33 +16,38 @@ from monthmill.session import fits_broadcast
 # A hot key is split into this many pieces.
 SALTS = 1024
 
-# A key is hot from this share of all rows on. Adaptive execution splits what is left.
-HOT_SHARE = 0.05
+# A key is hot from this share of all rows on. Adaptive execution evens out what is left.
+HOT_SHARE = 0.01
 
 
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
-    member: str,
+    on: str | list[str],
+    member: Column | str,
     how: str = "inner",
     same_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that holds each key once; ``how`` is inner, left or semi.
 
     A lookup within the session's broadcast threshold is simply broadcast. Otherwise one pass over
-    the key column finds at most ``1 / HOT_SHARE`` keys that include all hot ones. Only their rows
+    the key columns finds at most ``1 / HOT_SHARE`` keys that include all hot ones. Only their rows
     are salted, by ``member``, which should differ within a key, and only their lookup rows are
     repeated for each salt. If ``rows`` are costly to compute, ``same_keys`` is read for that pass.
+
+    Adaptive execution alone is not enough: it goes by compressed bytes, and the rows of a hot key
+    compress well.
     """
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    keys = (rows if same_keys is None else same_keys).where(F.col(key).isNotNull())
-    is_hot = F.col(key).isin(keys.freqItems([key], HOT_SHARE).first()[0]) | F.col(key).isNull()
+        return rows.join(F.broadcast(lookup), on, how)
+    key = [on] if isinstance(on, str) else on
+    fingerprint = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
+    seen = (rows if same_keys is None else same_keys).select(fingerprint.alias("key"))
+    is_hot = fingerprint.isin(seen.freqItems(["key"], HOT_SHARE).first()[0])
     salted = rows.withColumn("_salt", F.when(is_hot, _salt(member)).otherwise(0))
     salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(salts))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
 def with_group_totals(
@@ -66,5 +71,5 @@ def with_group_totals(
     return salted.join(per_salt, [group, "_salt"], "left").drop("_salt")
 
 
-def _salt(member: str) -> Column:
+def _salt(member: Column | str) -> Column:
     return F.pmod(F.xxhash64(member), F.lit(SALTS)).cast("int")

@@ -13,7 +13,7 @@ from monthmill.plans.build import BUILD_ERRORS, TableBuild, logged, require_inpu
 from monthmill.plans.incremental import require_monthly
 from monthmill.plans.periods import Period, months_of
 from monthmill.plans.report import SUCCESS, BuildReport, PeriodOutcome
-from monthmill.sources.filesystem import read_text, subfolders, write_text
+from monthmill.sources.filesystem import read_text, write_text
 from monthmill.tables import versions
 from monthmill.tables.catalog import OVERWRITE, register_table
 from monthmill.tables.partitions import partition_folders
@@ -86,8 +86,7 @@ def finished_months(
 ) -> dict[str, FinishedMonth]:
     """The months that a backfill has a receipt for and whose files are still in storage."""
     finished = {}
-    for name in filter(versions.is_version, subfolders(spark, table.location)):
-        version = f"{table.location}/{name}"
+    for version in versions.list_versions(spark, table):
         receipt = _read_receipt(spark, version)
         if receipt and receipt.backfill_id == backfill_id:
             stored = partition_folders(spark, version, table.partition_by)
@@ -112,8 +111,7 @@ def _run_step(
         draft.keep()
         outcomes = write_periods(draft, build, periods)
     rows_by_month = {o.period.month: o.n_rows for o in outcomes if o.state == SUCCESS}
-    written = partition_folders(spark, draft.folder, build.table.partition_by)
-    if strays := [month for (month,) in written if month not in rows_by_month]:
+    if strays := [month for (month,) in draft.partitions() if month not in rows_by_month]:
         return [PeriodOutcome(p, error=f"Rows fall in other months: {strays}") for p in periods]
     receipt = Receipt(backfill_id, dict(draft.table.columns), rows_by_month)
     write_text(spark, f"{draft.folder}/{RECEIPT_FILE}", json.dumps(asdict(receipt)))

@@ -21,6 +21,7 @@ from monthmill.plans.periods import (
     months_of,
     span_arguments,
 )
+from monthmill.plans.placeholders import resolve_braces
 
 # Carried beside a query's own columns: the position of each row's period in the period list.
 PERIOD = "_period"
@@ -70,7 +71,7 @@ class Query(Protocol):
 
 @dataclass(frozen=True)
 class SqlTemplate:
-    """A SELECT with ``:name`` markers, evaluated for each period on its own.
+    """A SELECT with ``:name`` markers or ``{name}`` placeholders, evaluated for each period alone.
 
     Totals, ranks and limits therefore never cross periods. The evaluations are branches of one
     plan, which Spark runs side by side. A period's values take precedence over ``params``, and
@@ -94,7 +95,8 @@ class SqlTemplate:
 
     def _bind(self, spark: SparkSession, values: Mapping[str, object]) -> DataFrame:
         dates = self.run_dates.arguments if self.run_dates else {}
-        return run_sql(spark, self.text, self.database, {**dates, **self.params, **values})
+        arguments = {**dates, **self.params, **values}
+        return run_sql(spark, resolve_braces(self.text, arguments), self.database, arguments)
 
 
 class OnePassSql(SqlTemplate):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,13 +43,25 @@ def save(
     (
         rows.write.format(storage.file_format)
         .options(**storage.write_options(len(rows.columns) - len(partition_by)))
-        .option("mapreduce.fileoutputcommitter.algorithm.version", "1")
+        .options(**commit_options())
         .partitionBy(*partition_by)
         .mode("append" if append else "errorifexists")
         .save(folder)
     )
 
 
+def commit_options() -> dict[str, str]:
+    """Options with which a write shows its own files only, and only once all are complete.
+
+    Writes to a folder otherwise share a staging area, and one that succeeds also commits whatever
+    a killed one left there.
+    """
+    return {
+        "mapreduce.fileoutputcommitter.algorithm.version": "1",
+        "mapreduce.job.application.attempt.id": str(secrets.randbits(31)),
+    }
+
+
 def read_files(
     spark: SparkSession, folder: str, schema: StructType, storage: Storage = SNAPPY_PARQUET
 ) -> DataFrame:

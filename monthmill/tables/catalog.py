@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import logging
-import re
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -12,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from monthmill.tables.partitions import NULL_FOLDER, Partition, parse_partition
+from monthmill.tables.quoting import sql_name, sql_options, sql_path, sql_text
 from monthmill.tables.table import Table
 
 log = logging.getLogger(__name__)
@@ -41,13 +41,13 @@ def check_mode(mode: str) -> None:
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database unless it exists."""
     if not spark.catalog.databaseExists(name):
-        place = f" LOCATION {_text(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_path(name)}{place}")
+        place = f" LOCATION {sql_text(location)}" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_path(name)}{place}")
 
 
 def describe(spark: SparkSession, name: str) -> Entry:
     """Look a table up by its name."""
-    details = _details(spark, _path(name))
+    details = _details(spark, sql_path(name))
     return Entry(
         location=details.get("location", ""),
         file_format=details.get("provider", "").lower(),
@@ -87,7 +87,7 @@ def register_table(
     if replacing:
         drop_entry(spark, table.full_name)
         within_catalog = ".".join(table.full_name.split(".")[-2:])
-        spark.sql(f"ALTER TABLE {_path(name)} RENAME TO {_path(within_catalog)}")
+        spark.sql(f"ALTER TABLE {sql_path(name)} RENAME TO {sql_path(within_catalog)}")
 
 
 def drop_entry(spark: SparkSession, name: str) -> bool:
@@ -95,13 +95,13 @@ def drop_entry(spark: SparkSession, name: str) -> bool:
     if not spark.catalog.tableExists(name):
         return False
     _require_external(spark, name)
-    spark.sql(f"DROP TABLE {_path(name)}")
+    spark.sql(f"DROP TABLE {sql_path(name)}")
     return True
 
 
 def list_partitions(spark: SparkSession, name: str) -> set[Partition]:
     """The registered partitions of a partitioned table."""
-    listing = spark.sql(f"SHOW PARTITIONS {_path(name)}").collect()
+    listing = spark.sql(f"SHOW PARTITIONS {sql_path(name)}").collect()
     return {parse_partition(row.partition) for row in listing}
 
 
@@ -141,8 +141,8 @@ def point_partitions(spark: SparkSession, table: Table, folders: Mapping[Partiti
     _add_partitions(spark, table.full_name, table.partition_by, new)
     for partition in known.intersection(folders):
         spark.sql(
-            f"ALTER TABLE {_path(table.full_name)} {_clause(table.partition_by, partition)} "
-            f"SET LOCATION {_text(folders[partition])}"
+            f"ALTER TABLE {sql_path(table.full_name)} {_clause(table.partition_by, partition)} "
+            f"SET LOCATION {sql_text(folders[partition])}"
         )
 
 
@@ -151,37 +151,36 @@ def forget_partitions(spark: SparkSession, table: Table, partitions: Collection[
     if partitions:
         _require_external(spark, table.full_name)
         clauses = ", ".join(_clause(table.partition_by, partition) for partition in partitions)
-        spark.sql(f"ALTER TABLE {_path(table.full_name)} DROP IF EXISTS {clauses}")
+        spark.sql(f"ALTER TABLE {sql_path(table.full_name)} DROP IF EXISTS {clauses}")
 
 
 def point_table(spark: SparkSession, table: Table, folder: str) -> None:
     """Make new partitions go to, and repairs look in, ``folder``. Registered ones stay put."""
-    spark.sql(f"ALTER TABLE {_path(table.full_name)} SET LOCATION {_text(folder)}")
+    spark.sql(f"ALTER TABLE {sql_path(table.full_name)} SET LOCATION {sql_text(folder)}")
 
 
 def partition_location(spark: SparkSession, table: Table, partition: Partition) -> str:
     """The folder that a registered partition reads from."""
-    subject = f"{_path(table.full_name)} {_clause(table.partition_by, partition)}"
+    subject = f"{sql_path(table.full_name)} {_clause(table.partition_by, partition)}"
     return _details(spark, subject)["location"]
 
 
 def _create_entry(spark: SparkSession, table: Table, name: str, folder: str) -> None:
     create_database(spark, table.database)
     columns = ", ".join(
-        f"{_name(column)} {kind}"
-        + (f" COMMENT {_text(table.comments[column])}" if column in table.comments else "")
+        f"{sql_name(column)} {kind}"
+        + (f" COMMENT {sql_text(table.comments[column])}" if column in table.comments else "")
         for column, kind in table.columns.items()
     )
-    options = ", ".join(f"{_text(k)} {_text(v)}" for k, v in table.storage.read_options.items())
     clauses = [
-        f"CREATE TABLE {_path(name)} ({columns})",
-        f"USING {table.storage.file_format} OPTIONS ({options})",
-        f"LOCATION {_text(folder)}",
+        f"CREATE TABLE {sql_path(name)} ({columns})",
+        f"USING {table.storage.file_format} OPTIONS {sql_options(table.storage.read_options)}",
+        f"LOCATION {sql_text(folder)}",
     ]
     if table.partition_by:
-        clauses.append(f"PARTITIONED BY ({', '.join(map(_name, table.partition_by))})")
+        clauses.append(f"PARTITIONED BY ({', '.join(map(sql_name, table.partition_by))})")
     if table.description:
-        clauses.append(f"COMMENT {_text(table.description)}")
+        clauses.append(f"COMMENT {sql_text(table.description)}")
     spark.sql(" ".join(clauses))
 
 
@@ -190,10 +189,10 @@ def _add_partitions(
 ) -> None:
     if folders:
         clauses = " ".join(
-            _clause(keys, partition) + (f" LOCATION {_text(folder)}" if folder else "")
+            _clause(keys, partition) + (f" LOCATION {sql_text(folder)}" if folder else "")
             for partition, folder in folders.items()
         )
-        spark.sql(f"ALTER TABLE {_path(name)} ADD IF NOT EXISTS {clauses}")
+        spark.sql(f"ALTER TABLE {sql_path(name)} ADD IF NOT EXISTS {clauses}")
 
 
 def _require_external(spark: SparkSession, name: str) -> None:
@@ -206,19 +205,6 @@ def _details(spark: SparkSession, subject: str) -> dict:
 
 
 def _clause(keys: Sequence[str], partition: Partition) -> str:
-    values = (_text(value or NULL_FOLDER) for value in partition)
-    pairs = (f"{_name(key)} = {value}" for key, value in zip(keys, values, strict=True))
+    values = (sql_text(value or NULL_FOLDER) for value in partition)
+    pairs = (f"{sql_name(key)} = {value}" for key, value in zip(keys, values, strict=True))
     return f"PARTITION ({', '.join(pairs)})"
-
-
-def _name(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
-def _path(qualified_name: str) -> str:
-    return ".".join(map(_name, qualified_name.split(".")))
-
-
-def _text(value: str) -> str:
-    """A SQL string literal. Braces are escaped too, because Spark would expand ``${...}``."""
-    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from monthmill.sources.filesystem import folder_usage, subfolders
+from monthmill.sources.filesystem import folder_usage
 from monthmill.tables import catalog, versions
 from monthmill.tables.partitions import partition_folders
 from monthmill.tables.table import Table
@@ -43,18 +43,14 @@ def unused_folders(spark: SparkSession, table: Table) -> list[str]:
     This is the list to hand to a retention policy. Take it while nothing is writing the table
     and no backfill of it is waiting to be resumed, since unpublished work is listed too.
     """
-    names = list(filter(versions.is_version, subfolders(spark, table.location)))
     if not table.exists(spark):
-        return [f"{table.location}/{name}" for name in names]
+        return versions.list_versions(spark, table)
     home = catalog.describe(spark, table.full_name).location
     registered = catalog.list_partitions(spark, table.full_name) if table.partition_by else ()
     in_use = {(): home} | {p: catalog.partition_location(spark, table, p) for p in registered}
     unused = []
-    for name in names:
-        version = f"{table.location}/{name}"
-        if any(name in location for location in in_use.values()):
-            stored = partition_folders(spark, version, table.partition_by)
-            unused += [folder for p, folder in stored.items() if name not in in_use.get(p, "")]
-        else:
-            unused.append(version)
+    for version in versions.list_versions(spark, table):
+        read = {p for p, location in in_use.items() if versions.lies_in(location, version)}
+        stored = partition_folders(spark, version, table.partition_by)
+        unused += [folder for p, folder in stored.items() if p not in read] if read else [version]
     return unused

@@ -17,7 +17,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from monthmill.sources.filesystem import open_path
+from monthmill.sources.filesystem import open_path, subfolders
 from monthmill.tables.partitions import Partition, partition_folders
 from monthmill.tables.table import Table
 
@@ -41,6 +41,22 @@ def is_version(folder: str) -> bool:
     return _name(folder).startswith(_PREFIX)
 
 
+def list_versions(spark: SparkSession, table: Table) -> list[str]:
+    """All version folders under the table's location, oldest first."""
+    names = filter(is_version, subfolders(spark, table.location))
+    return [f"{table.location}/{name}" for name in names]
+
+
+def from_other_runs(spark: SparkSession, table: Table) -> set[str]:
+    """The version folders that this run did not make."""
+    return set(list_versions(spark, table)) - _own_versions(table)
+
+
+def lies_in(location: str, version: str) -> bool:
+    """Whether a location, spelled in any way, is a version folder or inside it."""
+    return _name(version) in location.split("/")
+
+
 def discard_version(spark: SparkSession, table: Table, version: str) -> None:
     """Remove one version folder, provided that this run made it for the table."""
     release_versions(spark, table, keep=_own_versions(table) - {version})
@@ -68,7 +84,7 @@ def release_partitions(
     for version in _own_versions(table).difference(keep):
         written = partition_folders(spark, version, table.partition_by)
         outdated = [folder for partition, folder in written.items() if partition in partitions]
-        if len(outdated) == len(written) and _name(version) != _name(home):
+        if len(outdated) == len(written) and not lies_in(home, version):
             discard_version(spark, table, version)
         else:
             for folder in outdated:

@@ -6,6 +6,7 @@ a half-written one.
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping, Sequence
 from typing import Self
@@ -16,15 +17,18 @@ from pyspark.sql import functions as F
 from monthmill.sources import files
 from monthmill.tables import catalog, versions
 from monthmill.tables.partitions import Partition, partition_folders
+from monthmill.tables.quoting import sql_name, sql_options, sql_path
 from monthmill.tables.table import Table
 
+log = logging.getLogger(__name__)
+
 
 def conform(rows: DataFrame, columns: Mapping[str, str], carry: Sequence[str] = ()) -> DataFrame:
     """Order and cast ``rows`` to ``columns`` by name, refusing missing and surplus columns."""
     given = sorted(name.lower() for name in rows.columns if name not in carry)
     if given != sorted(name.lower() for name in columns):
         raise ValueError(f"The rows have the columns {given}, but the table has {sorted(columns)}")
-    typed = (F.col(f"`{name}`").cast(kind).alias(name) for name, kind in columns.items())
+    typed = (F.col(sql_name(name)).cast(kind).alias(name) for name, kind in columns.items())
     return rows.select(*typed, *carry)
 
 
@@ -77,6 +81,11 @@ class Draft(TableWriter):
     def save(self, prepared: DataFrame) -> None:
         files.save(prepared, self.folder, self.table.storage, self.table.partition_by, append=True)
 
+    def partitions(self) -> dict[Partition, str]:
+        """The partitions that were written so far, each with its folder."""
+        keys = self.table.partition_by
+        return partition_folders(self.spark, self.folder, keys) if keys else {}
+
     def keep(self) -> None:
         """Leave the draft's files in storage, whatever happens next."""
         self._kept = True
@@ -84,13 +93,20 @@ class Draft(TableWriter):
     def publish(self) -> None:
         """Replace the whole table with the draft."""
         self.keep()
-        catalog.register_table(self.spark, self.table, folder=self.folder)
+        if not self.table.exists(self.spark) and versions.from_other_runs(self.spark, self.table):
+            log.warning(
+                "%s has files from earlier runs but no entry in the catalog, so it starts afresh",
+                self.table.full_name,
+            )
+        catalog.register_table(
+            self.spark, self.table, folder=self.folder, partitions=self.partitions()
+        )
         versions.release_versions(self.spark, self.table, keep=[self.folder])
 
     def publish_partitions(self) -> set[Partition]:
         """Replace only the partitions that the draft holds, and return them."""
         self.keep()
-        written = partition_folders(self.spark, self.folder, self.table.partition_by)
+        written = self.partitions()
         catalog.point_partitions(self.spark, self.table, written)
         home = catalog.describe(self.spark, self.table.full_name).location
         in_use = [self.folder] if written else []
@@ -103,8 +119,10 @@ class Appender(TableWriter):
 
     def save(self, prepared: DataFrame) -> None:
         if self.table.exists(self.spark):
-            stored_order = _check_fits(self.spark, self.table, prepared)
-            prepared.select(*stored_order).write.insertInto(self.table.full_name)
+            _check_fits(self.spark, self.table, prepared)
+            # DataFrameWriter.insertInto would ignore the options.
+            target = f"{sql_path(self.table.full_name)} WITH {sql_options(files.commit_options())}"
+            self.spark.sql(f"INSERT INTO {target} BY NAME SELECT * FROM {{rows}}", rows=prepared)
         else:
             with Draft(self.spark, self.table) as draft:
                 draft.save(prepared)
@@ -165,8 +183,8 @@ def drop_partitions(spark: SparkSession, table: Table, partitions: Collection[Pa
         catalog.point_table(spark, table, versions.make_version(spark, table))
 
 
-def _check_fits(spark: SparkSession, table: Table, rows: DataFrame) -> list[str]:
-    """Check that new files can sit beside the stored ones; returns the stored column order."""
+def _check_fits(spark: SparkSession, table: Table, rows: DataFrame) -> None:
+    """Raise ``ValueError`` unless files of ``rows`` can sit beside the stored ones."""
     stored, entry = spark.table(table.full_name), catalog.describe(spark, table.full_name)
     if dict(rows.dtypes) != dict(stored.dtypes):
         raise ValueError(f"{table.name} has the columns {stored.dtypes}, not {rows.dtypes}")
@@ -175,4 +193,3 @@ def _check_fits(spark: SparkSession, table: Table, rows: DataFrame) -> list[str]
         raise ValueError(
             f"{table.name} is stored as {entry.file_format} partitioned by {entry.partition_by}"
         )
-    return [f"`{name}`" for name in stored.columns]

@@ -1,9 +1,12 @@
 """Building one table: modes, schemas, input checks and failures."""
 
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from monthmill import BuildFailed, OnePass, SqlTemplate, TableBuild, build_table
@@ -11,7 +14,8 @@ from monthmill.functions.months import in_months, month_key
 from monthmill.plans.build import build_and_read
 from monthmill.plans.queries import fail_month
 from monthmill.plans.report import audited_rows, report_rows
-from monthmill.tables.catalog import list_partitions
+from monthmill.tables.catalog import MODES, list_partitions
+from monthmill.tables.cleanup import purge_table
 from tests.compare import data_files, months_in_storage, rows_of
 
 COLUMNS = {"id": "bigint", "amount": "int", "anomes": "string"}
@@ -23,6 +27,7 @@ WHERE sold_at >= :period_start AND sold_at < :period_end
 NOVEMBER = [(1, 10, "202411"), (2, 20, "202411")]
 DECEMBER = [(3, 30, "202412")]
 JANUARY = [(4, 40, "202501"), (5, None, "202501")]
+BY_MONTH = {202410: [], 202411: NOVEMBER, 202412: DECEMBER, 202501: JANUARY}
 
 
 @pytest.fixture
@@ -53,6 +58,26 @@ def test_overwrite_replaces_the_whole_table_and_can_be_repeated(spark, build):
         assert len(data_files(build.table.location)) == 2
 
 
+@settings(
+    max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture]
+)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(MODES), st.sets(st.sampled_from(list(BY_MONTH)), min_size=1)),
+        min_size=1,
+        max_size=3,
+    )
+)
+def test_any_series_of_builds_equals_its_single_periods_put_together(spark, build, series):
+    purge_table(spark, build.table)
+    expected = []
+    for mode, months in series:
+        build_table(spark, replace(build, mode=mode, periods=months))
+        kept = expected if mode == "append" else []
+        expected = kept + [row for month in months for row in BY_MONTH[month]]
+    assert Counter(rows_of(build.table.read(spark))) == Counter(expected)
+
+
 def test_a_rebuild_without_rows_empties_the_table(spark, build):
     build_table(spark, build)
     nothing = replace(build.query, text=f"{SALES} AND false")

@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from monthmill import jobs
-from monthmill.functions.calendar import months_ending
+from monthmill.jobs.definitions import sql_beside
 from tests.compare import rows_of, run_duckdb
 
 
@@ -14,35 +14,22 @@ def data_dir(request, data_root, awkward_dir):
     return str(data_root / "sf0.1") if request.param == "large" else awkward_dir
 
 
-def grouped(data_dir, sql):
-    rows = run_duckdb(data_dir, sql).to_pylist()
-    return {(month, kind): values for month, kind, values in map(dict.values, rows)}
+def exact_rows(data_dir, job, name):
+    rows = run_duckdb(data_dir, sql_beside(job, name)).to_pylist()
+    return sorted(tuple(row.values()) for row in rows)
 
 
 def test_reach_is_within_five_percent_or_three_visitors(spark, data_dir):
-    visits = grouped(
-        data_dir,
-        """SELECT strftime(event_ts, '%Y%m'), event_name, list(visitor_id)
-           FROM web_events WHERE event_ts IS NOT NULL GROUP BY ALL""",
-    )
+    truths = exact_rows(data_dir, jobs.estimate_monthly_reach, "exact_monthly_reach")
     estimates = rows_of(jobs.estimate_monthly_reach(spark, data_dir))
-    assert [row[:2] for row in estimates] == sorted(visits)
-    for month, name, n_rows, visitors, visitors_3m in estimates:
-        trailing = {v for m in months_ending(month, 3) for v in visits.get((m, name), [])}
-        assert n_rows == len(visits[month, name])
-        assert visitors == pytest.approx(len(set(visits[month, name])), rel=0.05, abs=3)
-        assert visitors_3m == pytest.approx(len(trailing), rel=0.05, abs=3)
+    for estimate, truth in zip(estimates, truths, strict=True):
+        assert estimate[:3] == truth[:3]
+        assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=3)
 
 
 def test_quantiles_are_real_balances_within_half_a_point_of_their_rank(spark, data_dir):
-    groups = grouped(
-        data_dir,
-        """SELECT anomes, if(days_past_due > 0, 'em_atraso', 'em_dia'),
-                  list((balance * 100)::BIGINT ORDER BY balance)
-           FROM (FROM publico_layout9 QUALIFY row_number() OVER (
-               PARTITION BY contract_id, anomes ORDER BY loaded_at DESC, snapshot_id DESC) = 1)
-           WHERE balance IS NOT NULL AND days_past_due IS NOT NULL GROUP BY ALL""",
-    )
+    truths = exact_rows(data_dir, jobs.estimate_balance_quantiles, "sorted_balances")
+    groups = {(month, audience): balances for month, audience, balances in truths}
     estimates = rows_of(jobs.estimate_balance_quantiles(spark, data_dir))
     wanted = [(*group, pct) for group in sorted(groups) for pct in (10, 25, 50, 75, 90, 99)]
     assert [row[:3] for row in estimates] == wanted

@@ -39,8 +39,9 @@ def test_names_resolve_in_the_given_database_and_the_current_one_stays(spark, wa
 
 
 @pytest.mark.parametrize("value", ["it's", "' OR 1 --", "{anomes}", ":anomes", "\\", "${env:PWD}"])
-def test_parameters_are_data(spark, value):
-    template = SqlTemplate("SELECT :value AS value", params={"value": value})
+@pytest.mark.parametrize("spelling", [":value", "{value}", "'{value}'"])
+def test_parameters_are_data(spark, spelling, value):
+    template = SqlTemplate(f"SELECT {spelling} AS value", params={"value": value})
     assert rows_of(select_periods(spark, template, [202501], "t")) == [("t/anomes=202501", value)]
 
 
@@ -54,10 +55,27 @@ def test_periods_override_parameters_which_override_run_dates(spark):
     assert row == ("t/kind=x", "x", "from params", "202412", date(2025, 1, 1))
 
 
-def test_a_period_without_a_needed_key_is_rejected(spark):
+@pytest.mark.parametrize(
+    ("columns", "named"), [(":kind", ":kind"), ("{anomes}, '{kind}'", "'kind'")]
+)
+def test_a_period_without_a_needed_key_is_rejected(spark, columns, named):
     periods = [{"anomes": 202412, "kind": "a"}, {"anomes": 202501}]
-    with pytest.raises(ValueError, match=":kind"):
-        select_periods(spark, SqlTemplate("SELECT :kind AS kind"), periods, "t")
+    with pytest.raises(ValueError, match=named):
+        select_periods(spark, SqlTemplate(f"SELECT {columns} AS kind"), periods, "t")
+
+
+def test_a_template_written_for_str_format_runs_unchanged(spark):
+    template = SqlTemplate("""
+        -- the month's first day
+        SELECT DATE '{year}-{month:02d}-01' AS day, {year} + 1 AS next, 'it''s {{{year}}}' AS text
+    """)
+    [row] = rows_of(select_periods(spark, template, [{"year": 2025, "month": 1}], "t"))
+    assert row == ("t/year=2025/month=1", date(2025, 1, 1), 2026, "it's {2025}")
+
+
+def test_other_braces_are_left_alone(spark):
+    template = SqlTemplate("SELECT :anomes RLIKE '[0-9]{6}' AS is_month, '{}' AS json")
+    assert rows_of(select_periods(spark, template, [202501], "t"))[0][1:] == (True, "{}")
 
 
 def test_limits_apply_within_each_period(spark, warehouse, sales):

@@ -1,17 +1,19 @@
 """Properties of the plans that decide whether jobs hold up on large and skewed tables."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from monthmill import SqlTemplate, jobs
+from monthmill.operators.lookback import _near_probes
 from monthmill.operators.skew import join_lookup, with_group_totals
 from monthmill.plans.abt import FeatureJoin
 from monthmill.plans.queries import select_periods
 from monthmill.tables.merge import insert_missing, read_partitions, upsert
-from monthmill.tables.writers import replace_table
+from monthmill.tables.writers import Appender, replace_table
 from tests.compare import files_of_month, rows_of
 
 UNSCALABLE = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow|Limit|Sample"
@@ -31,13 +33,18 @@ def large(configure):
 @pytest.fixture
 def written_plans(spark, monkeypatch):
     """The plan of every DataFrame that is written during the test."""
-    plans = []
+    plans, append = [], Appender.save
 
     def record_write(frame):
         plans.append(plan_of(frame))
         return DataFrameWriter(frame)
 
+    def record_append(appender, frame):
+        plans.append(plan_of(frame))
+        append(appender, frame)
+
     monkeypatch.setattr(type(spark.range(0)), "write", property(record_write))
+    monkeypatch.setattr(Appender, "save", record_append)
     return plans
 
 
@@ -102,19 +109,32 @@ def test_a_small_batch_is_merged_by_broadcast(spark, warehouse, configure, writt
     configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
     upsert(table, versions(spark.range(-2, 4), "if(id < 2, 3, 1)"), ["id", "anomes"], ["version"])
     insert_missing(table, versions(spark.range(-3, 9), 4), ["id"])
-    assert all("BroadcastHashJoin LeftSemi" in plan for plan in written_plans[1:])
+    assert ["BroadcastHashJoin LeftSemi" in plan for plan in written_plans] == [False, True, True]
     assert rows_of(table.read(spark).groupBy("version").count()) == [(2, 49_998), (3, 4), (4, 1)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi"])
 def test_a_lookup_spreads_a_key_with_half_of_all_rows(spark, large, how):
     rows = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, 7, nullif(id, 1)) AS key")
-    lookup = spark.range(15_000).selectExpr("id AS key", "-id AS value")
+    lookup = spark.range(15_000).selectExpr("int(id) AS key", "-id AS value")
     joined = join_lookup(rows, lookup, "key", member="id", how=how)
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
     assert largest_task_share(joined) < 0.2
 
 
+def test_a_busy_week_is_split_while_look_back_discards_distant_events(spark, large, configure):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+            "spark.sql.shuffle.partitions": "48",
+        }
+    )
+    ids = spark.range(300_000, numPartitions=16)
+    events = ids.selectExpr("if(id % 3 = 0, 7, id) AS who", "id AS _at")
+    assert largest_task_share(_near_probes(events, events, "who", timedelta(days=7))) < 0.1
+
+
 def test_group_totals_spread_a_group_with_all_rows(spark, large):
     rows = spark.range(20_000).selectExpr("id", "id div 20000 AS g")
     totals = with_group_totals(rows, "g", "id", {"n": (F.sum, F.lit(1))})

@@ -5,27 +5,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthmill import jobs
+from monthmill.jobs.definitions import sql_beside
 from monthmill.jobs.raw import RawTables
 from monthmill.operators.classifier import fit_logistic
 from tests.compare import rows_of, run_duckdb
 
-HELD_OUT = """
-WITH days AS (
-    SELECT customer_id, anomes, max(days_past_due) > 0 AS late
-    FROM (FROM publico_layout9 QUALIFY row_number() OVER (
-        PARTITION BY contract_id, anomes ORDER BY loaded_at DESC, snapshot_id DESC) = 1)
-    WHERE customer_id IS NOT NULL
-    GROUP BY ALL
-)
-SELECT customer_id, (now.late <> next.late)::INT AS outcome
-FROM (FROM days WHERE anomes = '202412' AND late = {late}) now
-LEFT JOIN (FROM days WHERE anomes = '202501') next USING (customer_id)
-"""
-
 
 def scores_with_outcomes(spark, job, data_dir, late):
     scores = job(spark, data_dir).toArrow().to_pandas()
-    outcomes = run_duckdb(data_dir, HELD_OUT.format(late=late)).to_pandas()
+    everyone = run_duckdb(data_dir, sql_beside(job, "next_month_outcomes")).to_pandas()
+    outcomes = everyone[everyone.is_late == late]
     assert sorted(scores.customer_id) == sorted(outcomes.customer_id)
     assert (scores.anomes == "202412").all() and scores.score.between(0, 1).all()
     return pd.merge(scores, outcomes).dropna()

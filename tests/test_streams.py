@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from monthmill.jobs.definitions import defining_sql
 from monthmill.jobs.raw import RawTables
 from monthmill.jobs.streams import feeds
 from monthmill.streaming import sinks
@@ -15,37 +16,10 @@ from monthmill.tables import catalog
 from tests.compare import assert_matches_sql
 
 FEEDS = {
-    "web_events": (
-        lambda rows, _, warehouse: feeds.append_web_events(rows, warehouse),
-        """SELECT DISTINCT event_id, visitor_id, customer_id, event_ts, received_at, event_name,
-                  strftime(coalesce(event_ts, received_at), '%Y%m') AS anomes
-           FROM web_events""",
-    ),
-    "payments": (
-        feeds.update_payment_months,
-        """SELECT customer_id, count(*) AS n_payments,
-                  (coalesce(sum(amount), 0) * 100)::BIGINT AS paid_cents,
-                  max(paid_at) AS last_paid_at, strftime(paid_at, '%Y%m') AS anomes
-           FROM (SELECT DISTINCT * FROM payments) JOIN credit_contracts USING (contract_id)
-           GROUP BY ALL""",
-    ),
-    "publico_layout9": (
-        lambda rows, _, warehouse: feeds.update_current_audiences(rows, warehouse),
-        """SELECT DISTINCT ON (contract_id) contract_id, anomes, snapshot_id, customer_id,
-                  days_past_due, ['em_dia', 'em_atraso'][1 + (days_past_due > 0)::INT] AS audience
-           FROM publico_layout9
-           ORDER BY anomes DESC, loaded_at DESC, snapshot_id DESC""",
-    ),
-    "build_log": (
-        lambda rows, _, warehouse: feeds.update_build_states(rows, warehouse),
-        """SELECT run_id, table_name, sum(n)::BIGINT AS n_attempts, count(*) AS n_periods,
-                  count(*) FILTER (last_state = 'fail') AS n_failed_periods,
-                  if(n_failed_periods > 0, 'fail', 'success') AS state
-           FROM (SELECT run_id, table_name, anomes, count(DISTINCT log_id) AS n,
-                        arg_max(state, (finished_at, log_id)) AS last_state
-                 FROM build_log GROUP BY ALL)
-           GROUP BY run_id, table_name""",
-    ),
+    "web_events": feeds.append_web_events,
+    "payments": feeds.update_payment_months,
+    "publico_layout9": feeds.update_current_audiences,
+    "build_log": feeds.update_build_states,
 }
 
 
@@ -67,11 +41,11 @@ class Landing:
             pq.write_table(self.parts.pop(), path)
 
     def run(self):
-        feed, _ = FEEDS[self.name]
-        return feed(self.landed.stream(self.name, 1), self.contracts, self.warehouse)
+        lookups = [self.contracts] if self.name == "payments" else []
+        return FEEDS[self.name](self.landed.stream(self.name, 1), *lookups, self.warehouse)
 
     def assert_complete(self):
-        assert_matches_sql(self.run(), self.data_dir, FEEDS[self.name][1])
+        assert_matches_sql(self.run(), self.data_dir, defining_sql(FEEDS[self.name]))
 
 
 def stop_after(patch, write, aftermath=lambda table: None):
@@ -140,7 +114,7 @@ def test_a_stream_with_nothing_delivered_gives_an_empty_table(spark, awkward_dir
 
 def test_a_single_file_can_be_streamed(spark, awkward_dir, warehouse):
     events = feeds.append_web_events(RawTables(spark, awkward_dir).stream("web_events"), warehouse)
-    assert_matches_sql(events, awkward_dir, FEEDS["web_events"][1])
+    assert_matches_sql(events, awkward_dir, defining_sql(feeds.append_web_events))
 
 
 def test_a_running_feed_picks_up_new_files(spark, awkward_dir, warehouse):

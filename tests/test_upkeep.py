@@ -79,6 +79,21 @@ def test_an_append_does_not_revive_a_month_that_a_later_run_dropped(spark, table
     assert rows_of(table.read(spark)) == [*START[1:], (4, 1, "202411")]
 
 
+def test_an_append_ignores_the_finished_tasks_of_one_that_was_killed(spark, table):
+    home = catalog.describe(spark, table.full_name).location
+    stranded = f"{home}/_temporary/0/task_202501010000000000000000000000001_0001_m_000000"
+    export(frame(spark, [(4, 1, "202501")]), stranded, partition_by=["anomes"])
+    append_rows(table, frame(spark, [(4, 1, "202501")]))
+    assert rows_of(table.read(spark)) == [*START, (4, 1, "202501")]
+
+
+def test_a_table_that_restarts_beside_its_old_files_warns(spark, table, start_new_run, caplog):
+    start_new_run()
+    catalog.drop_entry(spark, table.full_name)
+    append_rows(table, frame(spark, START))
+    assert "no entry in the catalog" in caplog.text
+
+
 def test_appends_reach_a_partition_that_was_replaced(spark, table):
     replace_partitions(table, frame(spark, [(2, 2, "202412")]))
     append_rows(table, frame(spark, [(4, 1, "202412")]))

@@ -4,22 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthmill import jobs
-from monthmill.jobs.dates import DEFAULT_RUN
-from monthmill.jobs.definitions import defining_sql
+from monthmill.jobs.definitions import defining_sql, sql_beside
 from tests.compare import assert_matches_sql
 
-POPULATION = f"""
-SELECT DISTINCT customer_id, anomes
-FROM (
-    SELECT 9 AS layout, snapshot_id, contract_id, customer_id, anomes, loaded_at
-    FROM publico_layout9
-    UNION ALL
-    SELECT 7, row_id, contract_no, client_no, ref_month::VARCHAR, load_ts FROM publico_layout7
-)
-WHERE anomes IN {tuple(DEFAULT_RUN.year)}
-QUALIFY customer_id IS NOT NULL AND row_number() OVER (
-    PARTITION BY contract_id, anomes ORDER BY layout DESC, loaded_at DESC, snapshot_id DESC) = 1
-"""
+POPULATION = sql_beside(jobs.build_wide_base_table, "wide_population")
 
 FEATURES = {
     "arrears": defining_sql(jobs.build_arrears_history),
@@ -33,20 +21,8 @@ FEATURES = {
                    FROM ({defining_sql(jobs.build_customer_attributes)})""",
     "recency": f"""WITH publico_layout9 AS (FROM members)
                    FROM ({defining_sql(jobs.build_recency_features)})""",
-    "signed": f"""
-        SELECT customer_id, anomes, count(*) AS n_contracts,
-               count(*) FILTER (n_events_7d > 0) AS n_after_web_visit
-        FROM ({defining_sql(jobs.build_contract_web_touch)})
-        JOIN credit_contracts USING (contract_id)
-        GROUP BY ALL""",
-    "web": """
-        SELECT customer_id, strftime(event_ts, '%Y%m') AS anomes, count(*) AS n_events,
-               count(DISTINCT visitor_id) AS n_visitors,
-               count(DISTINCT event_ts::DATE) AS active_days,
-               coalesce(sum(engagement_ms), 0)::BIGINT AS engagement_ms,
-               max(event_ts) AS last_event_ts
-        FROM (SELECT DISTINCT * FROM web_events)
-        GROUP BY ALL""",
+    "signed": sql_beside(jobs.build_wide_base_table, "wide_signings"),
+    "web": sql_beside(jobs.build_wide_base_table, "wide_web_activity"),
 }
 
 
