@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from monthmill.functions.months import MONTH, month_key
 from monthmill.functions.units import total_cents
 from monthmill.jobs.raw import RawTables
 from monthmill.operators.rows import stack
-from monthmill.session import side_by_side
+from monthmill.session import scratch_folder, side_by_side
 from monthmill.sources.files import export, read_files
 from monthmill.sources.filesystem import folder_usage
 from monthmill.sources.formats import SNAPPY_PARQUET, Storage
@@ -30,7 +31,7 @@ def export_events_as_parquet(
 ) -> DataFrame:
     """Export all web events, nested columns included, as Snappy Parquet."""
     events = RawTables(spark, data_dir)["web_events"]
-    return _export_and_read(events, warehouse, "web_events_parquet", SNAPPY_PARQUET)
+    return _export_and_read(events, _folder(spark, warehouse, "events_parquet"), SNAPPY_PARQUET)
 
 
 def export_events_as_json(
@@ -40,7 +41,7 @@ def export_events_as_json(
     events = RawTables(spark, data_dir)["web_events"].select(
         "event_id", "customer_id", "event_ts", "traffic_source", "device", "params"
     )
-    return _export_and_read(events, warehouse, "web_events_json", Storage("json", None))
+    return _export_and_read(events, _folder(spark, warehouse, "events_json"), Storage("json", None))
 
 
 def export_contracts_as_csv(
@@ -48,7 +49,8 @@ def export_contracts_as_csv(
 ) -> DataFrame:
     """Export all contracts as CSV, keeping their free-text notes exactly as they are."""
     contracts = RawTables(spark, data_dir)["credit_contracts"]
-    return _export_and_read(contracts, warehouse, "credit_contracts_csv", Storage("csv", None))
+    folder = _folder(spark, warehouse, "contracts_csv")
+    return _export_and_read(contracts, folder, Storage("csv", None))
 
 
 def export_payments_by_branch(
@@ -61,7 +63,8 @@ def export_payments_by_branch(
     payments = RawTables(spark, data_dir)["payments"].withColumn(MONTH, month_key("paid_at"))
     keys = [MONTH, "branch_code"]
     rows = payments.select("payment_id", "contract_id", "paid_at", "amount", *keys)
-    return _export_and_read(rows, warehouse, "payments_by_branch", SNAPPY_PARQUET, keys)
+    folder = _folder(spark, warehouse, "payments_by_branch")
+    return _export_and_read(rows, folder, SNAPPY_PARQUET, keys)
 
 
 def compare_compressions(
@@ -69,12 +72,11 @@ def compare_compressions(
 ) -> DataFrame:
     """Export all payments with each compression, and report each copy's size and control totals."""
     payments = RawTables(spark, data_dir)["payments"]
-    warehouse = warehouse or Warehouse.scratch(spark)
 
     def control_totals(storage: Storage) -> DataFrame:
-        name = f"payments_{storage.file_format}_{storage.codec}"
-        copy = _export_and_read(payments, warehouse, name, storage)
-        _, n_bytes = folder_usage(spark, warehouse.folder(name))
+        folder = _folder(spark, warehouse, f"payments_{storage.file_format}_{storage.codec}")
+        copy = _export_and_read(payments, folder, storage)
+        _, n_bytes = folder_usage(spark, folder)
         return copy.agg(
             F.lit(storage.file_format).alias("file_format"),
             F.lit(storage.codec).alias("compression"),
@@ -89,14 +91,15 @@ def compare_compressions(
     return stack(side_by_side(spark, control_totals, COMPARED_STORAGE))
 
 
+def _folder(spark: SparkSession, warehouse: Warehouse | None, name: str) -> str:
+    """A new folder for an extract, so that running a job again keeps the earlier ones."""
+    if warehouse is None:
+        return scratch_folder(spark, name)
+    return warehouse.folder(f"{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+
+
 def _export_and_read(
-    rows: DataFrame,
-    warehouse: Warehouse | None,
-    name: str,
-    storage: Storage,
-    partition_by: Sequence[str] = (),
+    rows: DataFrame, folder: str, storage: Storage, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    spark = rows.sparkSession
-    folder = (warehouse or Warehouse.scratch(spark)).folder(name)
     export(rows, folder, storage, partition_by)
-    return read_files(spark, folder, rows.schema, storage)
+    return read_files(rows.sparkSession, folder, rows.schema, storage)

@@ -19,6 +19,7 @@ from monthmill.jobs.facts import (
 from monthmill.jobs.raw import RawTables
 from monthmill.operators.compare import ADDED, CHANGED, EQUAL, REMOVED, compare_tables
 from monthmill.operators.profiling import profile_columns, stability_index
+from monthmill.tables.partitions import in_partitions, partitions_of
 
 PROFILED = (CUSTOMER, "product_code", "days_past_due", "balance", "next_due_date", "rating")
 
@@ -61,11 +62,17 @@ def reconcile_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def diff_population_builds(
     spark: SparkSession, data_dir: str, run: MonthlyRun = DEFAULT_RUN
 ) -> DataFrame:
-    """List the population rows that a rebuild adds, removes or changes since the process month."""
+    """List the population rows that a rebuild adds, removes or changes since the process month.
+
+    Only months that have received a snapshot since can differ, so only those are built twice.
+    """
     snapshots = RawTables(spark, data_dir)["publico_layout9"]
+    on_time = by_end_of("loaded_at", run.process)
+    touched = partitions_of(snapshots.where(~on_time), [MONTH])
+    affected = snapshots.where(in_partitions([MONTH], touched))
     old, new = (
         customer_months(known, with_balance=True).drop("max_days_past_due")
-        for known in (snapshots.where(by_end_of("loaded_at", run.process)), snapshots)
+        for known in (affected.where(on_time), affected)
     )
     changes = compare_tables(old, new, CUSTOMER_MONTH).where(F.col("change_type") != EQUAL)
     return changes.select(

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame, SparkSession
 
 from monthmill.functions.months import MONTH
 from monthmill.plans.build import TableBuild
-from monthmill.plans.periods import months_of
-from monthmill.plans.queries import OnePassSql
+from monthmill.plans.periods import Period, months_of
+from monthmill.plans.queries import OnePassSql, Query
+from monthmill.tables.catalog import OVERWRITE
 
 DEFAULT_AUDIENCE = "default"
 
@@ -18,10 +22,11 @@ def audience_name(name: str, audience: str) -> str:
 
 
 def audience_build(whole: TableBuild, audience: str, condition: str) -> TableBuild:
-    """Describe the variant of a monthly table that holds the rows meeting a SQL ``condition``.
+    """Describe the variant of a table that holds the rows meeting a SQL ``condition``.
 
-    The variant is cut from the stored whole table, so the sources are read once for all audiences.
-    It lies in a sibling folder and is blocked if the whole table fails.
+    It lies in a sibling folder and is blocked if the whole table fails. The variants of a monthly
+    table in overwrite mode are cut from its stored months, so that the sources are read once for
+    all audiences. Any other table's query is evaluated again.
     """
     source = whole.table
     table = replace(
@@ -29,9 +34,17 @@ def audience_build(whole: TableBuild, audience: str, condition: str) -> TableBui
         name=audience_name(source.name, audience),
         location=audience_name(source.location, audience),
     )
-    query = OnePassSql(
-        "SELECT * FROM IDENTIFIER(:whole_table) "
-        f"WHERE {MONTH} BETWEEN :first_month AND :last_month AND ({condition})",
-        params={"whole_table": source.full_name},
-    )
-    return TableBuild(table, query, months_of(whole.periods), after=[source.name])
+    query, periods = whole.query, whole.periods
+    if whole.mode == OVERWRITE and MONTH in source.partition_by:
+        query = OnePassSql("SELECT * FROM IDENTIFIER(:whole)", params={"whole": source.full_name})
+        periods = months_of(whole.periods)
+    return TableBuild(table, _Subset(query, condition), periods, whole.mode, after=[source.name])
+
+
+@dataclass(frozen=True)
+class _Subset:
+    query: Query
+    condition: str
+
+    def rows(self, spark: SparkSession, periods: Sequence[Period]) -> DataFrame:
+        return self.query.rows(spark, periods).where(self.condition)

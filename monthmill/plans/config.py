@@ -7,10 +7,11 @@ every setting.
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from importlib.resources.abc import Traversable
 from pathlib import Path
+from types import UnionType
 from typing import Any
 
 from monthmill.functions.calendar import months_ending
@@ -44,14 +45,31 @@ DEFAULTS: Settings = {
     "features": [],
     "flag_presence": False,
 }
-_WITHOUT_DEFAULT = (
-    "group", "periods", "trailing_months", "sql", "database", "source_database", "location",
-    "population", "entity",
-)
-_SECTIONS = (
-    "reference_date", "process_date", "naming", "defaults", "groups", "audiences", "tables",
-    "base_tables",
-)
+
+# Every known setting with its type: first those of a table, then the sections of a file.
+_TABLE_SETTINGS = {name: type(value) for name, value in DEFAULTS.items()} | {
+    "compression": str | None,
+    "group": str,
+    "periods": list,
+    "trailing_months": int,
+    "sql": str,
+    "database": str,
+    "source_database": str,
+    "location": str,
+    "population": str,
+    "entity": list,
+}
+_SECTIONS = {
+    "reference_date": int | str,
+    "process_date": int | str,
+    "naming": dict,
+    "defaults": dict,
+    "groups": dict,
+    "audiences": dict,
+    "tables": dict,
+    "base_tables": dict,
+}
+_NAME_PARTS = {"namespace": str, "model": str, "version": int | str}
 
 
 def read_model_file(path: str | Traversable) -> dict[str, Any]:
@@ -73,7 +91,8 @@ def model_builds(model: Settings, warehouse: Warehouse) -> list[TableBuild]:
     Every base table stands behind the gate of all primary tables. Mistakes in the description,
     misspelt settings included, raise ``ValueError``.
     """
-    _reject_unknown(model, _SECTIONS, "the model")
+    _check_settings(model, _SECTIONS, "the model")
+    _check_settings(model.get("naming", {}), _NAME_PARTS, "naming")
     dates = (_pick(model, key, "the model") for key in ("reference_date", "process_date"))
     reader = _ModelReader(model, warehouse, RunDates(*dates))
     primary: dict[str, TableBuild] = {}
@@ -98,7 +117,7 @@ class _ModelReader:
         group = _pick(self.model.get("groups", {}), group_name, "groups") if group_name else {}
         settings = dict(DEFAULTS)
         for layer in (defaults, group, own):
-            _reject_unknown(layer, [*DEFAULTS, *_WITHOUT_DEFAULT], alias)
+            _check_settings(layer, _TABLE_SETTINGS, alias)
             settings |= {**layer, "params": {**settings["params"], **layer.get("params", {})}}
             if "trailing_months" in layer:
                 last = self.run_dates.reference_date
@@ -161,9 +180,8 @@ class _ModelReader:
 
     def name(self, alias: str) -> str:
         """``<namespace><model><version>_<alias>``, or the bare alias without a naming section."""
-        naming, parts = self.model.get("naming", {}), ("namespace", "model", "version")
-        _reject_unknown(naming, parts, "naming")
-        prefix = "".join(str(naming.get(part, "")) for part in parts)
+        naming = self.model.get("naming", {})
+        prefix = "".join(str(naming.get(part, "")) for part in _NAME_PARTS)
         return f"{prefix}_{alias}" if prefix else alias
 
 
@@ -173,6 +191,10 @@ def _pick(section: Settings, key: str, where: str) -> Any:
     return section[key]
 
 
-def _reject_unknown(section: Settings, known: Collection[str], where: str) -> None:
-    if unknown := [key for key in section if key not in known]:
-        raise ValueError(f"Unknown settings in {where}: {', '.join(unknown)}")
+def _check_settings(section: Settings, known: Mapping[str, type | UnionType], where: str) -> None:
+    for name, value in section.items():
+        if name not in known:
+            raise ValueError(f"Unknown setting {name!r} in {where}")
+        if not isinstance(value, known[name]):
+            kind = getattr(known[name], "__name__", known[name])
+            raise ValueError(f"Setting {name!r} in {where} must be {kind}, not {value!r}")

@@ -48,8 +48,9 @@ class Table:
         path = urlsplit(self.location).path
         if not path.startswith("/") or not path.strip("/"):
             raise ValueError(f"Location {self.location!r} is not an absolute folder below a root")
-        if len(set(self.partition_by)) < len(self.partition_by):
-            raise ValueError(f"Table {self.name} lists a partition key twice")
+        keys = self.partition_by
+        if isinstance(keys, str) or len(set(keys)) < len(keys):
+            raise ValueError(f"Partition keys of {self.name} must be a list of different names")
         if self.columns:
             self._check_against_columns()
         object.__setattr__(self, "location", self.location.rstrip("/"))

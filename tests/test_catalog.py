@@ -30,6 +30,7 @@ def deliver(spark, table, select, keys=("anomes",)):
         {"location": "/"},
         {"location": "s3://lake.invalid/"},
         {"partition_by": ["region"]},
+        {"partition_by": "anomes", "columns": {}},
         {"partition_by": ["anomes", "anomes"]},
         {"partition_by": ["id", "anomes"]},
         {"comments": {"other": "?"}},

@@ -42,6 +42,14 @@ def test_population_is_left_alone_when_the_legacy_system_lacks_a_month(
     assert rows_of(warehouse.table("publico").read(spark)) == before
 
 
+def test_an_extract_can_be_repeated_and_leaves_the_catalog_alone(spark, awkward_dir, warehouse):
+    databases = spark.sql("SHOW DATABASES").count()
+    for place in (None, warehouse, warehouse):
+        assert jobs.export_contracts_as_csv(spark, awkward_dir, place).count() == 70
+    assert spark.sql("SHOW DATABASES").count() == databases
+    assert spark.catalog.listTables(warehouse.database) == []
+
+
 def test_failed_months_of_dues_say_why(spark, awkward_dir):
     errors = dict(rows_of(jobs.backfill_dues(spark, awkward_dir).select("period_id", "error")))
     failed = {period_id for period_id, error in errors.items() if error}

@@ -66,6 +66,14 @@ def test_base_table_has_the_populations_rows_with_prefixed_features(spark, wareh
     assert rows_of(reports["buyers_busy"].table.read(spark)) == [(1, 2, "202501")]
 
 
+def test_an_audience_of_an_appended_table_keeps_its_earlier_months(spark, warehouse, sales, model):
+    model["audiences"]["busy"] = "customer = 1"
+    for month in (202411, 202412):
+        model["tables"]["buyers"] |= {"mode": "append", "periods": [month]}
+        busy = run(spark, model, warehouse)["buyers_busy"].table
+    assert rows_of(busy.read(spark)) == [(1, 1, "202411"), (1, 1, "202412")]
+
+
 def test_a_failed_primary_table_blocks_only_the_base_table(spark, warehouse, sales, model):
     abt = run(spark, model, warehouse)["abt"].table
     rows, files = rows_of(abt.read(spark)), data_files(abt.location)
@@ -116,6 +124,7 @@ def test_settings_are_layered_and_names_follow_the_model(model):
         ({"columns": {"customer": "number", "anomes": "string"}}, "number"),
         ({"periods": [202501, 202501]}, "more than once"),
         ({"sql": ""}, "empty"),
+        ({"periods": 202501}, "must be list"),
         ({"after": ["nothing"]}, "nothing"),
         ({"after": ["abt"]}, "circle"),
     ],
