@@ -14,7 +14,7 @@ from monthmill.jobs.raw import RawTables
 from monthmill.operators.rows import stack
 from monthmill.session import scratch_folder, side_by_side
 from monthmill.sources.files import export, read_files
-from monthmill.sources.filesystem import folder_usage
+from monthmill.sources.filesystem import data_usage
 from monthmill.sources.formats import SNAPPY_PARQUET, Storage
 from monthmill.tables.warehouse import Warehouse
 
@@ -76,7 +76,6 @@ def compare_compressions(
     def control_totals(storage: Storage) -> DataFrame:
         folder = _folder(spark, warehouse, f"payments_{storage.file_format}_{storage.codec}")
         copy = _export_and_read(payments, folder, storage)
-        _, n_bytes = folder_usage(spark, folder)
         return copy.agg(
             F.lit(storage.file_format).alias("file_format"),
             F.lit(storage.codec).alias("compression"),
@@ -85,7 +84,7 @@ def compare_compressions(
             F.count_if(F.col("amount").isNull()).alias("n_null_amounts"),
             total_cents("amount").alias("paid_cents"),
             F.max("posted_at").alias("last_posted_at"),
-            F.lit(n_bytes).cast("bigint").alias("n_bytes"),
+            F.lit(data_usage(spark, folder).n_bytes).cast("bigint").alias("n_bytes"),
         )
 
     return stack(side_by_side(spark, control_totals, COMPARED_STORAGE))

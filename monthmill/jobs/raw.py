@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -123,9 +123,14 @@ class RawTables:
 
     spark: SparkSession
     folder: str
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schema_of(name)).parquet(self.location(name))
+        """A raw table. Its files are listed once, so every step of a job sees the same rows."""
+        if name not in self._opened:
+            reader = self.spark.read.schema(schema_of(name))
+            self._opened.setdefault(name, reader.parquet(self.location(name)))
+        return self._opened[name]
 
     def location(self, name: str) -> str:
         """The absolute path or URI of a raw table."""

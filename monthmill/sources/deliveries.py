@@ -69,29 +69,47 @@ def parse_json_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     A member must have its field's JSON type: quoted numbers and fractions are not integers. Names
     are case-sensitive, a repeated name's last value counts and undeclared members are ignored.
     """
-    # The JSON parser stops after the first value and ignores what follows. To notice that, the line
-    # is parsed inside an array whose last entry is the line's own hash, which it cannot contain.
-    seal = F.xxhash64("raw_line").cast("string")
-    sealed = F.concat(F.lit("["), "raw_line", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    members = ", ".join(f"`{field.name}` variant" for field in fields)
-    schema = f"array<struct<{members}, _seal string>>"
+
+    def members_as(kind: str) -> Column:
+        return F.from_json("raw_line", ", ".join(f"`{field.name}` {kind}" for field in fields))
+
+    # An object that repeats a name cannot become a variant, and Spark then skips that member. The
+    # few lines with nested objects are also read as text, to notice such a gap.
+    is_nested = F.col("raw_line").like("%{%{%")
     parsed = (
         lines.toDF("raw_line")
         .where(F.trim("raw_line") != "")
-        .withColumn("_json", F.from_json(sealed, schema, _STRICT_JSON))
+        .withColumn("_typed", members_as("variant"))
+        .withColumn("_text", F.when(is_nested, members_as("string")))
     )
-    record, trailer = F.get("_json", 0), F.get("_json", 1)
-    readings = {}
+    is_whole, readings = _is_one_json_object(F.col("raw_line")), {}
     for field in fields:
-        member = record[field.name]
-        json_type = F.schema_of_variant(member)
-        if field.kind in ("bigint", "int"):
-            value = F.when(json_type == "BIGINT", F.try_variant_get(member, "$", field.kind))
-        else:
-            text = F.when(json_type == "STRING", F.try_variant_get(member, "$", "string"))
-            value = strict_date(text, field.date_layout) if field.kind == "date" else text
-        readings[field] = _Reading(value, is_absent=member.isNull() | F.is_variant_null(member))
-    return _with_verdict(parsed, record.isNotNull() & (trailer["_seal"] == seal), readings)
+        member = F.col("_typed")[field.name]
+        is_same = F.col("_text")[field.name].eqNullSafe(member.try_cast("string"))
+        is_whole &= F.col("_text").isNull() | is_same
+        is_absent = member.isNull() | F.is_variant_null(member)
+        readings[field] = _Reading(_json_value(member, field), is_absent)
+    return _with_verdict(parsed, is_whole, readings)
+
+
+def _is_one_json_object(line: Column) -> Column:
+    """Check a line's syntax alone, because Spark recovers from errors in members that it reads.
+
+    The parser also ignores whatever follows the first value. To notice that, the line is parsed
+    inside an array whose last entry is the line's own hash, which the line cannot contain.
+    """
+    seal = F.xxhash64(line).cast("string")
+    sealed = F.concat(F.lit("["), line, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    entries = F.from_json(sealed, "array<struct<_seal string>>", _STRICT_JSON)
+    return line.rlike(r"^\s*\{") & (F.get(entries, 1)["_seal"] == seal)
+
+
+def _json_value(member: Column, field: Field) -> Column:
+    json_type = F.schema_of_variant(member)
+    if field.kind in ("bigint", "int"):
+        return F.when(json_type == "BIGINT", F.try_variant_get(member, "$", field.kind))
+    text = F.when(json_type == "STRING", F.try_variant_get(member, "$", "string"))
+    return strict_date(text, field.date_layout) if field.kind == "date" else text
 
 
 def _with_verdict(

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    """A number of files and their total size."""
+
+    n_files: int
+    n_bytes: int
+
+
 def open_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -31,13 +39,23 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
-def folder_usage(spark: SparkSession, folder: str) -> tuple[int, int]:
-    """The number of files under ``folder``, at any depth, and their size in bytes."""
+def folder_usage(spark: SparkSession, folder: str) -> Usage:
+    """All files under ``folder``, at any depth; none if it is absent."""
     filesystem, path = open_path(spark, folder)
     if not filesystem.exists(path):
-        return 0, 0
+        return Usage(0, 0)
     summary = filesystem.getContentSummary(path)
-    return summary.getFileCount(), summary.getLength()
+    return Usage(summary.getFileCount(), summary.getLength())
+
+
+def data_usage(spark: SparkSession, folder: str) -> Usage:
+    """Like :func:`folder_usage`, without the folder's markers and staging areas."""
+    n_files, n_bytes = folder_usage(spark, folder)
+    filesystem, pattern = open_path(spark, f"{folder}/[_.]*")
+    for entry in filesystem.globStatus(pattern) or ():
+        hidden = folder_usage(spark, entry.getPath().toString())
+        n_files, n_bytes = n_files - hidden.n_files, n_bytes - hidden.n_bytes
+    return Usage(n_files, n_bytes)
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:

@@ -8,12 +8,16 @@ from dataclasses import dataclass
 FILE_FORMATS = ("parquet", "csv", "json")
 COMPRESSIONS = ("snappy", "gzip", "bzip2")
 
-# Spark's default patterns cut timestamps to milliseconds.
-_MICROSECONDS = {
+# By default Spark cuts timestamps to milliseconds, and reads a damaged record as nulls.
+_TEXT = {
+    "mode": "FAILFAST",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# The JSON reader otherwise gives up on text of more than 20 million characters.
+_JSON = {"maxStringLen": str(2**31 - 1)}
+
 # RFC 4180 quoting. Null is an empty field and empty text is a pair of quotes. Records may span
 # lines, so a CSV file is read by one task; writers keep files small for that reason.
 _CSV = {
@@ -54,7 +58,7 @@ class Storage:
     @property
     def read_options(self) -> dict[str, str]:
         """Options for reading files, by path or through a catalog entry."""
-        dialects = {"parquet": {}, "csv": _MICROSECONDS | _CSV | _CSV_NULL, "json": _MICROSECONDS}
+        dialects = {"parquet": {}, "csv": _TEXT | _CSV | _CSV_NULL, "json": _TEXT | _JSON}
         return {"compression": self.codec} | dialects[self.file_format]
 
     def write_options(self, n_columns: int) -> dict[str, str]:

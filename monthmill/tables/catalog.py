@@ -159,10 +159,15 @@ def point_table(spark: SparkSession, table: Table, folder: str) -> None:
     spark.sql(f"ALTER TABLE {sql_path(table.full_name)} SET LOCATION {sql_text(folder)}")
 
 
-def partition_location(spark: SparkSession, table: Table, partition: Partition) -> str:
-    """The folder that a registered partition reads from."""
-    subject = f"{sql_path(table.full_name)} {_clause(table.partition_by, partition)}"
-    return _details(spark, subject)["location"]
+def partition_locations(spark: SparkSession, table: Table) -> dict[Partition, str]:
+    """The folder that each registered partition reads from; an unpartitioned table is one."""
+    entry, name = describe(spark, table.full_name), sql_path(table.full_name)
+    if not entry.partition_by:
+        return {(): entry.location}
+    return {
+        partition: _details(spark, f"{name} {_clause(entry.partition_by, partition)}")["location"]
+        for partition in list_partitions(spark, table.full_name)
+    }
 
 
 def _create_entry(spark: SparkSession, table: Table, name: str, folder: str) -> None:

@@ -31,7 +31,7 @@ def purge_table(spark: SparkSession, table: Table) -> Purge:
     """
     versions.release_versions(spark, table)
     was_registered = catalog.drop_entry(spark, table.full_name)
-    files_left, _ = folder_usage(spark, table.location)
+    files_left = folder_usage(spark, table.location).n_files
     if files_left:
         log.warning("%d files of other runs remain under %s", files_left, table.location)
     return Purge(was_registered, files_left)
@@ -46,8 +46,7 @@ def unused_folders(spark: SparkSession, table: Table) -> list[str]:
     if not table.exists(spark):
         return versions.list_versions(spark, table)
     home = catalog.describe(spark, table.full_name).location
-    registered = catalog.list_partitions(spark, table.full_name) if table.partition_by else ()
-    in_use = {(): home} | {p: catalog.partition_location(spark, table, p) for p in registered}
+    in_use = {(): home} | catalog.partition_locations(spark, table)
     unused = []
     for version in versions.list_versions(spark, table):
         read = {p for p, location in in_use.items() if versions.lies_in(location, version)}

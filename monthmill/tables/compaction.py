@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from itertools import batched
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from monthmill.operators.rows import parallel_union
+from monthmill.sources.filesystem import Usage, data_usage
+from monthmill.tables.catalog import partition_locations
 from monthmill.tables.partitions import Partition, in_partitions
 from monthmill.tables.table import Table
-from monthmill.tables.writers import Draft
+from monthmill.tables.writers import Draft, check_fits
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -19,35 +19,23 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 _PARTITIONS_PER_WRITE = 64
 
 
-@dataclass(frozen=True)
-class FileUsage:
-    """The data files of one partition."""
-
-    n_files: int
-    n_bytes: int
-
-
-def file_usage(spark: SparkSession, table: Table) -> dict[Partition, FileUsage]:
-    """Count and measure the files that hold each partition's rows. No data column is read."""
-    keys = [F.col(key).cast("string").alias(key) for key in table.partition_by]
-    data_files = table.read(spark).select(*keys, "_metadata.file_path", "_metadata.file_size")
-    per_partition = data_files.distinct().groupBy(*table.partition_by)
-    totals = per_partition.agg(F.count("*"), F.sum("file_size"))
-    return {
-        tuple(partition): FileUsage(n_files, n_bytes or 0)
-        for *partition, n_files, n_bytes in totals.collect()
-    }
+def file_usage(spark: SparkSession, table: Table) -> dict[Partition, Usage]:
+    """Count and measure each partition's data files, from folder listings alone."""
+    folders = partition_locations(spark, table)
+    return {partition: data_usage(spark, folder) for partition, folder in folders.items()}
 
 
 def compact_partitions(
     spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_BYTES
-) -> dict[Partition, FileUsage]:
+) -> dict[Partition, Usage]:
     """Rewrite each fragmented partition toward files of ``target_bytes``, without a shuffle.
 
     A partition switches to its new files only once they are complete, so stopping at any point
     loses no rows, and running again continues with what is left. Partitions that are already
     compact are not touched. Returns the usage from before the rewrite.
     """
+    table = table.typed_like(table.read(spark))
+    check_fits(spark, table)
     before = file_usage(spark, table)
     wanted = {p: max(1, round(usage.n_bytes / target_bytes)) for p, usage in before.items()}
     fragmented = [p for p, usage in before.items() if usage.n_files > wanted[p]]
@@ -56,7 +44,7 @@ def compact_partitions(
         packed = [
             stored.where(in_partitions(table.partition_by, [p])).coalesce(wanted[p]) for p in group
         ]
-        with Draft(spark, table.typed_like(stored)) as draft:
+        with Draft(spark, table) as draft:
             draft.save(parallel_union(packed))
             if table.partition_by:
                 draft.publish_partitions()

@@ -10,6 +10,7 @@ from monthmill.errors import SPARK_ERRORS, summarize
 from monthmill.sources.filesystem import subfolders
 from monthmill.tables import catalog
 from monthmill.tables.partitions import Partition
+from monthmill.tables.quoting import sql_type
 from monthmill.tables.table import Table
 
 
@@ -27,19 +28,21 @@ def infer_table(spark: SparkSession, table: Table, mode: str = catalog.OVERWRITE
 
     Executors read the footers of all files, so a schema that grew over time is found whole.
     Partition keys come from the folder names and stay text, which keeps ``01`` apart from ``1``.
-    Raises ``ValueError`` if there are no files or if they disagree on a column's type.
+    Comments on columns that no file holds yet are left out. Raises ``ValueError`` if there are no
+    files or if they disagree on a column's type.
     """
     if table.storage.file_format != "parquet":
         raise ValueError("Only Parquet files carry a schema to infer")
     keys = _folder_keys(spark, table.location)
     reader = spark.read.options(mergeSchema=True, recursiveFileLookup=True)
     try:
-        found = reader.parquet(table.location).dtypes
+        found = reader.parquet(table.location).schema
     except SPARK_ERRORS as error:
         raise ValueError(f"No single schema at {table.location}: {summarize(error)}") from error
-    columns = {name: kind for name, kind in found if name not in keys}
+    columns = {field.name: sql_type(field.dataType) for field in found if field.name not in keys}
     key_types = dict.fromkeys(keys, "string")
-    inferred = replace(table, columns=columns | key_types, partition_by=keys)
+    comments = {name: text for name, text in table.comments.items() if name in columns | key_types}
+    inferred = replace(table, columns=columns | key_types, partition_by=keys, comments=comments)
     catalog.register_table(spark, inferred, mode)
     partitions = catalog.list_partitions(spark, table.full_name) if keys else set()
     return InferredSchema(columns, key_types, partitions)

@@ -1,10 +1,12 @@
-"""Names and values as they must be written in the SQL statements that manage tables."""
+"""Names, values and types as they must be written in the SQL statements that manage tables."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Mapping
 
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+
 
 def sql_name(identifier: str) -> str:
     """A column name or one part of a table name."""
@@ -21,6 +23,19 @@ def sql_text(value: str) -> str:
     return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
 
 
+def sql_type(kind: DataType) -> str:
+    """A type as DDL. Unlike ``simpleString``, this quotes the names of nested fields."""
+    match kind:
+        case ArrayType():
+            return f"array<{sql_type(kind.elementType)}>"
+        case MapType():
+            return f"map<{sql_type(kind.keyType)},{sql_type(kind.valueType)}>"
+        case StructType():
+            fields = (f"{sql_name(field.name)}:{sql_type(field.dataType)}" for field in kind)
+            return f"struct<{','.join(fields)}>"
+    return kind.simpleString()
+
+
 def sql_options(options: Mapping[str, str]) -> str:
     """A parenthesised option list."""
     return "(" + ", ".join(f"{sql_text(k)} = {sql_text(v)}" for k, v in options.items()) + ")"

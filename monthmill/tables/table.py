@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from monthmill.functions.months import MONTH
 from monthmill.operators.rows import no_rows
 from monthmill.sources.formats import SNAPPY_PARQUET, Storage
+from monthmill.tables.quoting import sql_type
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,9 @@ class Table:
 
     def typed_like(self, rows: DataFrame) -> Table:
         """This table with the columns of ``rows``, unless it declares its own."""
-        return self if self.columns else replace(self, columns=dict(rows.dtypes))
+        if self.columns:
+            return self
+        return replace(self, columns={c.name: sql_type(c.dataType) for c in rows.schema})
 
     def check_types(self) -> None:
         """Have Spark parse the declared types, which takes a running session."""

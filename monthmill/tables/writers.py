@@ -12,7 +12,6 @@ from collections.abc import Collection, Mapping, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from monthmill.sources import files
 from monthmill.tables import catalog, versions
@@ -28,8 +27,8 @@ def conform(rows: DataFrame, columns: Mapping[str, str], carry: Sequence[str] =
     given = sorted(name.lower() for name in rows.columns if name not in carry)
     if given != sorted(name.lower() for name in columns):
         raise ValueError(f"The rows have the columns {given}, but the table has {sorted(columns)}")
-    typed = (F.col(sql_name(name)).cast(kind).alias(name) for name, kind in columns.items())
-    return rows.select(*typed, *carry)
+    typed = (f"CAST({sql_name(c)} AS {kind}) AS {sql_name(c)}" for c, kind in columns.items())
+    return rows.selectExpr(*typed, *carry)
 
 
 class TableWriter(ABC):
@@ -119,7 +118,7 @@ class Appender(TableWriter):
 
     def save(self, prepared: DataFrame) -> None:
         if self.table.exists(self.spark):
-            _check_fits(self.spark, self.table, prepared)
+            check_fits(self.spark, self.table)
             # DataFrameWriter.insertInto would ignore the options.
             target = f"{sql_path(self.table.full_name)} WITH {sql_options(files.commit_options())}"
             self.spark.sql(f"INSERT INTO {target} BY NAME SELECT * FROM {{rows}}", rows=prepared)
@@ -164,7 +163,7 @@ def replace_partitions(table: Table, rows: DataFrame, clear: Collection[Partitio
         return
     with Draft(spark, table) as draft:
         prepared = draft.prepare(rows)
-        _check_fits(spark, table, prepared)
+        check_fits(spark, draft.table)
         draft.save(prepared)
         written = draft.publish_partitions()
     drop_partitions(spark, table, set(clear) - written)
@@ -183,11 +182,12 @@ def drop_partitions(spark: SparkSession, table: Table, partitions: Collection[Pa
         catalog.point_table(spark, table, versions.make_version(spark, table))
 
 
-def _check_fits(spark: SparkSession, table: Table, rows: DataFrame) -> None:
-    """Raise ``ValueError`` unless files of ``rows`` can sit beside the stored ones."""
-    stored, entry = spark.table(table.full_name), catalog.describe(spark, table.full_name)
-    if dict(rows.dtypes) != dict(stored.dtypes):
-        raise ValueError(f"{table.name} has the columns {stored.dtypes}, not {rows.dtypes}")
+def check_fits(spark: SparkSession, table: Table) -> None:
+    """Raise ``ValueError`` unless files written by this description fit the registered table."""
+    stored, described = spark.table(table.full_name).dtypes, table.empty(spark).dtypes
+    if dict(stored) != dict(described):
+        raise ValueError(f"{table.name} has the columns {stored}, not {described}")
+    entry = catalog.describe(spark, table.full_name)
     layout = (table.storage.file_format, tuple(table.partition_by))
     if layout != (entry.file_format, entry.partition_by):
         raise ValueError(

@@ -121,7 +121,7 @@ def test_only_listed_partitions_become_visible(spark, warehouse):
 
 
 def test_inference_merges_all_files_and_keeps_keys_as_text(spark, warehouse):
-    table = warehouse.table("t", description="Found", comments={"late": "Added later"})
+    table = warehouse.table("t", description="Found", comments={"late": "Added later", "due": "?"})
     keys = ["anomes", "branch"]
     deliver(spark, table, "1 AS id, '202412' AS anomes, '01' AS branch", keys)
     deliver(spark, table, "2 AS id, array(1.5) AS late, '202501' AS anomes, '1' AS branch", keys)

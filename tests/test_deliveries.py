@@ -1,10 +1,13 @@
 """Loading delivered score files. All lines are made up, many of them broken on purpose."""
 
+import json
+import random
 from datetime import date
 
 import pytest
 
-from monthmill.jobs.bureau.scores import load_score_files
+from monthmill.jobs.bureau.scores import SCORE_FIELDS, load_score_files
+from monthmill.sources.deliveries import parse_json_lines
 from tests.compare import months_in_storage, rows_of
 
 LEAP_DAY = date(2024, 2, 29)
@@ -57,6 +60,8 @@ def test_json_lines_are_taken_exactly_or_set_aside(spark, warehouse, tmp_path):
         line('"customer_id": 3, "Score": "x", "n": {"a": 1, "a": []}'): (3, None, LEAP_DAY, None),
         line('"customer_id": 4, "remark": "a\\n\\"]"') + "\t ": (4, None, LEAP_DAY, 'a\n"]'),
         line('"customer_id": 5, "score": 1, "score": null, "_seal": {}'): (5, None, LEAP_DAY, None),
+        line('"customer_id": 6, "score": {"a": 1, "a": 2}, "score": 7'): (6, 7, LEAP_DAY, None),
+        line('"\\u0063ustomer_id": 7, "x": 1e999, "remark": "\\u0000"'): (7, None, LEAP_DAY, "\0"),
     }
     whole = line('"customer_id": 1')
     bad_values = ['"1"', "1.0", "1e3", "01", "true", "null", "[1]", "9223372036854775808", "1,"]
@@ -66,6 +71,10 @@ def test_json_lines_are_taken_exactly_or_set_aside(spark, warehouse, tmp_path):
         '"score": ""',
         '"remark": 5',
         '"remark": {}',
+        '"remark": {"a": 1, "a": 2}',
+        '"remark": ' + "[" * 5000,
+        '"score": 1e999',
+        '"score": ' + "9" * 5000,
         '"scored_on": "2023-02-29"',
         '"scored_on": "2024-02-29T00:00"',
         '"scored_on": 20240229',
@@ -91,3 +100,38 @@ def test_json_lines_are_taken_exactly_or_set_aside(spark, warehouse, tmp_path):
 def test_other_formats_are_rejected(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="xml"):
         load_score_files(spark, str(tmp_path), "xml", warehouse)
+
+
+def read_strictly(line):
+    """What the loader should make of a JSON line, according to Python's parser."""
+    try:
+        record = json.loads(line, parse_constant=int)
+        customer_id, score, day, remark = (record.get(field.name) for field in SCORE_FIELDS)
+        scored_on = date.fromisoformat(day)
+    except (ValueError, TypeError, AttributeError):
+        return None
+    checks = (
+        type(customer_id) is int and -(2**63) <= customer_id < 2**63,
+        score is None or (type(score) is int and -(2**31) <= score < 2**31),
+        scored_on.isoformat() == day,
+        remark is None or type(remark) is str,
+    )
+    return (customer_id, score, scored_on, remark) if all(checks) else None
+
+
+def test_damaged_json_lines_are_judged_as_by_a_strict_parser(spark):
+    rng = random.Random(1)
+    members = ['"score":5', '"remark":"a\\n"', '"score":[1,{}]', '"remark":{"a":1}', '"x":null']
+    pieces = [*'{}[]":, \t\\/0-.e', "", "", "null", "true", '"score":', '"a":1,']
+    lines = set()
+    while len(lines) < 30_000:
+        parts = ['"customer_id":12', '"scored_on":"2024-02-29"', *rng.sample(members, 3)]
+        line = "{" + ",".join(rng.sample(parts, len(parts))) + "}"
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(line) + 1)
+            line = line[:at] + rng.choice(pieces) + line[at + rng.randrange(2) :]
+        lines.add(line)
+    ordered = sorted(lines)
+    frame = spark.createDataFrame([(line,) for line in ordered], "line string")
+    for line, row in zip(ordered, parse_json_lines(frame, SCORE_FIELDS).collect(), strict=True):
+        assert (row[1:5] if row.accepted else None) == read_strictly(line), line

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from monthmill import Storage
+from monthmill.errors import SPARK_ERRORS
 from monthmill.sources.files import export, read_files
 from monthmill.sources.formats import COMPRESSIONS, FILE_FORMATS
 from monthmill.tables.writers import append_rows, replace_table
@@ -71,6 +72,21 @@ def test_every_short_mix_of_special_characters_survives(spark, warehouse, file_f
     assert rows_of(read_files(spark, folder, rows.schema, storage)) == rows_of(rows)
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_very_long_text_is_read_whole(spark, warehouse, file_format):
+    rows = spark.range(1).selectExpr("repeat(string(id), 22000000) AS text")
+    storage = Storage(file_format, None)
+    stored = replace_table(warehouse.table("t", partition_by=(), storage=storage), rows)
+    assert rows_of(stored.selectExpr("length(text)")) == [(22_000_000,)]
+
+
+def test_a_damaged_file_fails_the_read_instead_of_giving_nulls(spark, tmp_path):
+    # The second record is cut off on purpose.
+    (tmp_path / "part.json").write_text('{"id": 1}\n{"id": ')
+    with pytest.raises(SPARK_ERRORS, match="MALFORMED_RECORD"):
+        read_files(spark, str(tmp_path), spark.range(1).schema, Storage("json", None)).collect()
+
+
 def test_partition_values_stay_text(spark, warehouse):
     values = ["01", "1", "007", "a/b", "k=v w", "50%2F", "", None]
     rows = spark.createDataFrame(enumerate(values), "id int, branch string")

@@ -1,5 +1,6 @@
 """Changing stored tables: refreshes, merges, compaction and removal."""
 
+from dataclasses import replace
 from itertools import permutations
 from pathlib import Path
 
@@ -178,6 +179,14 @@ def test_an_unpartitioned_table_is_compacted_whole(spark, warehouse):
     assert rows_of(table.read(spark)) == rows and len(data_files(table.location)) == 1
 
 
+def test_partitions_are_never_rewritten_in_another_format(spark, table):
+    redescribed = replace(table, storage=Storage("json"))
+    with pytest.raises(ValueError, match="stored as parquet"):
+        compact_partitions(spark, redescribed)
+    with pytest.raises(ValueError, match="stored as parquet"):
+        replace_partitions(redescribed, frame(spark, START))
+
+
 def test_a_compaction_that_is_stopped_midway_loses_nothing(spark, table, monkeypatch):
     append_rows(table, frame(spark, START))
     point_partitions = catalog.point_partitions
