@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from monthmill.sources.filesystem import absolute
+from monthmill.sources.filesystem import absolute, open_path
 
 SETTINGS = {
     # Adaptive execution sizes output files and evens out joins.
@@ -53,10 +54,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy survives lost executors and has no lineage. Spark also knows its true size, so a
     join broadcasts it only while it is under the session's threshold.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the folder made for the copy is removed after the block."""
+    own_folder = scratch_folder(rows.sparkSession, "temporary")
+    try:
+        yield _write_and_read(rows, own_folder)
+    finally:
+        filesystem, path = open_path(rows.sparkSession, own_folder)
+        filesystem.delete(path, True)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:

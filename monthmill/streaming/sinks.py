@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthmill.session import temporary_copy
 from monthmill.tables.merge import insert_missing, read_partitions, upsert
 from monthmill.tables.partitions import partitions_of
 from monthmill.tables.table import Table
@@ -86,13 +87,10 @@ class KeepSummary:
         return [self.ledger, self.table]
 
     def absorb(self, batch: DataFrame) -> None:
-        rows = self.prepare(batch).persist()
-        try:
+        with temporary_copy(self.prepare(batch)) as rows:
             touched = partitions_of(rows, self.ledger.partition_by)
             insert_missing(self.ledger, rows, self.row_key, touched)
             history = read_partitions(batch.sparkSession, self.ledger, touched)
             mentioned = rows.select(*self.group).distinct()
             changed = self.summarize(history).join(mentioned, list(self.group), "left_semi")
             upsert(self.table, changed, self.group, [self.row_count], touched)
-        finally:
-            rows.unpersist()

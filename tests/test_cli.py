@@ -100,3 +100,5 @@ def test_foreign_files_can_be_inferred_and_extended(spark, warehouse, capsys):
 def test_every_job_is_listed(capsys):
     assert main(["list-jobs"]) == 0
     assert capsys.readouterr().out.splitlines()[::2] == jobs.__all__
+    guide = Path(jobs.__file__).with_name("README.md").read_text()
+    assert [name for name in jobs.__all__ if f"`{name}`" not in guide] == []

@@ -1,10 +1,12 @@
 """Scratch storage and concurrent submission."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
-from monthmill.session import materialize, scratch_folder, side_by_side
+from monthmill.session import materialize, scratch_folder, side_by_side, temporary_copy
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -13,6 +15,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared in path for path in files)
 
 
+def test_a_temporary_copy_removes_only_itself(spark):
+    neighbour = materialize(spark.range(2))
+    with temporary_copy(spark.range(3)) as copy:
+        folder = Path(urlsplit(copy.inputFiles()[0]).path).parent
+        assert copy.count() == 3
+    assert not folder.exists() and neighbour.count() == 2
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster.invalid", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
