@@ -73,21 +73,32 @@ def register_table(
     check_mode(mode)
     if not table.columns:
         raise ValueError(f"Table {table.name} declares no columns; infer them from its files")
-    exists = table.exists(spark)
-    replacing = exists and mode == OVERWRITE
-    if replacing:
-        _require_external(spark, table.full_name)
-    name = f"{table.full_name}_{uuid.uuid4().hex[:8]}" if replacing else table.full_name
-    if replacing or not exists:
+
+    def make_visible(name: str) -> None:
+        if partitions is not None:
+            _add_partitions(spark, name, table.partition_by, partitions)
+        elif table.partition_by:
+            spark.catalog.recoverPartitions(name)
+
+    def create(name: str) -> None:
         _create_entry(spark, table, name, folder or table.location)
-    if partitions is not None:
-        _add_partitions(spark, name, table.partition_by, partitions)
-    elif table.partition_by:
-        spark.catalog.recoverPartitions(name)
-    if replacing:
+        try:
+            make_visible(name)
+        except BaseException:
+            drop_entry(spark, name)
+            raise
+
+    if not table.exists(spark):
+        create(table.full_name)
+    elif mode == APPEND:
+        make_visible(table.full_name)
+    else:
+        _require_external(spark, table.full_name)
+        replacement = f"{table.full_name}_{uuid.uuid4().hex[:8]}"
+        create(replacement)
         drop_entry(spark, table.full_name)
         within_catalog = ".".join(table.full_name.split(".")[-2:])
-        spark.sql(f"ALTER TABLE {sql_path(name)} RENAME TO {sql_path(within_catalog)}")
+        spark.sql(f"ALTER TABLE {sql_path(replacement)} RENAME TO {sql_path(within_catalog)}")
 
 
 def drop_entry(spark: SparkSession, name: str) -> bool:

@@ -69,6 +69,11 @@ def release_versions(spark: SparkSession, table: Table, keep: Collection[str] =
         _own_versions(table).remove(version)
 
 
+def disown_versions(table: Table, keep: Collection[str]) -> None:
+    """Never remove the table's version folders so far, apart from ``keep``."""
+    _own_versions(table).intersection_update(keep)
+
+
 def release_partitions(
     spark: SparkSession,
     table: Table,

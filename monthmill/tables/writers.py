@@ -92,7 +92,8 @@ class Draft(TableWriter):
     def publish(self) -> None:
         """Replace the whole table with the draft."""
         self.keep()
-        if not self.table.exists(self.spark) and versions.from_other_runs(self.spark, self.table):
+        replaces_entry = self.table.exists(self.spark)
+        if not replaces_entry and versions.from_other_runs(self.spark, self.table):
             log.warning(
                 "%s has files from earlier runs but no entry in the catalog, so it starts afresh",
                 self.table.full_name,
@@ -100,7 +101,11 @@ class Draft(TableWriter):
         catalog.register_table(
             self.spark, self.table, folder=self.folder, partitions=self.partitions()
         )
-        versions.release_versions(self.spark, self.table, keep=[self.folder])
+        if replaces_entry:
+            versions.release_versions(self.spark, self.table, keep=[self.folder])
+        else:
+            # Earlier versions may live on under another name, if the table was renamed.
+            versions.disown_versions(self.table, keep=[self.folder])
 
     def publish_partitions(self) -> set[Partition]:
         """Replace only the partitions that the draft holds, and return them."""

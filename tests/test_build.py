@@ -162,6 +162,17 @@ def test_the_old_table_survives_a_build_that_lands_nothing(spark, build, change,
     assert len(list(Path(build.table.location).iterdir())) == 1
 
 
+def test_the_old_table_survives_a_catalog_that_refuses_the_partitions(spark, build, monkeypatch):
+    def refuse(*_):
+        raise ValueError("the catalog is down")
+
+    build_table(spark, build)
+    monkeypatch.setattr("monthmill.tables.catalog._add_partitions", refuse)
+    assert build_table(spark, replace(build, periods=[202501])).state == "fail"
+    assert rows_of(build.table.read(spark)) == NOVEMBER + DECEMBER
+    assert {t.name for t in spark.catalog.listTables(build.table.database)} == {"sales", "t"}
+
+
 def test_types_are_inferred_when_none_are_declared(spark, build):
     table = replace(build.table, columns={}, comments={"anomes": "The month"})
     built = build_and_read(spark, replace(build, table=table))

@@ -203,6 +203,13 @@ def test_a_compaction_that_is_stopped_midway_loses_nothing(spark, table, monkeyp
     assert rows_of(table.read(spark)) == sorted(START * 2)
 
 
+def test_a_table_that_was_renamed_keeps_its_files_when_its_name_is_reused(spark, table):
+    spark.sql(f"ALTER TABLE {table.full_name} RENAME TO {table.full_name}_kept")
+    for _ in range(2):
+        replace_table(table, frame(spark, START[:1]))
+    assert rows_of(spark.table(f"{table.full_name}_kept")) == START
+
+
 def test_purge_spares_a_neighbour_and_can_be_repeated(spark, warehouse, table):
     neighbour = warehouse.table("t_2")
     replace_table(neighbour, frame(spark, START))
