@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -48,36 +49,75 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{absolute(spark, shared)}/{label}_{uuid.uuid4().hex[:16]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared scratch storage and read them back.
+class Scratch:
+    """Copies of intermediate results in shared storage. As a context, it removes them at the end.
 
-    The copy survives lost executors and has no lineage. Spark also knows its true size, so a
-    join broadcasts it only while it is under the session's threshold.
+    A copy survives lost executors and has no lineage. Spark also knows its true size, so a join
+    broadcasts it only while it is under the session's threshold.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "stage"))
 
+    def __init__(self) -> None:
+        self._own_folders: dict[DataFrame, str] = {}
 
-@contextmanager
-def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the folder made for the copy is removed after the block."""
-    own_folder = scratch_folder(rows.sparkSession, "temporary")
-    try:
-        yield _write_and_read(rows, own_folder)
-    finally:
-        filesystem, path = open_path(rows.sparkSession, own_folder)
-        filesystem.delete(path, True)
+    def __enter__(self) -> Self:
+        return self
 
+    def __exit__(self, *exception: object) -> None:
+        self.release(*self._own_folders)
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    def store(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Write ``rows`` as Parquet to a new folder and read them back."""
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, "stage")
+        rows.write.options(**options or {}).parquet(folder)
+        copy = spark.read.schema(rows.schema).parquet(folder)
+        self._own_folders[copy] = folder
+        return copy
+
+    def store_and_measure(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+        """Store ``rows`` and compute one whole-number aggregate in the same pass (null is 0)."""
+        observation = Observation()
+        copy = self.store(rows.observe(observation, measure.alias("measure")))
+        return copy, observation.get.get("measure") or 0
+
+    def release(self, *copies: DataFrame) -> None:
+        """Remove copies that this object stored. They must not be read afterwards."""
+        for copy in copies:
+            filesystem, path = open_path(copy.sparkSession, self._own_folders.pop(copy))
+            filesystem.delete(path, True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """A :class:`Scratch` copy of ``rows`` that stays, for the caller to go on reading."""
+    return Scratch().store(rows)
+
+
+@contextmanager
+def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """A :class:`Scratch` copy of ``rows`` that is removed after the block."""
+    with Scratch() as scratch:
+        yield scratch.store(rows)
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and compute one whole-number aggregate in the same pass (null is 0)."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get.get("measure") or 0
+    return Scratch().store_and_measure(rows, measure)
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings within a block, and restore the earlier ones afterwards."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
