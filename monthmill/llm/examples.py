@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from monthmill.llm.arrays import row_sums, run_offsets, to_blobs, to_structs
 from monthmill.llm.documents import text_bytes
 from monthmill.llm.texts import map_texts
+from monthmill.operators.rows import stack
 from monthmill.session import temporary_copy
 
 
@@ -71,10 +72,10 @@ def sample_examples(
         .join(docs.select("doc_id").distinct(), "doc_id")
         .withColumns({"positive": F.col("label") >= 0.5, "turn": F.xxhash64("doc_id")})
     )
-    # The rank limit is applied in each task first, so a class's window stays small.
-    in_turn = Window.partitionBy("positive").orderBy("turn", "doc_id")
-    drawn = judged.withColumn("rank", F.row_number().over(in_turn))
-    drawn = drawn.where(F.col("rank") <= max_rows // 2)
+    drawn = stack(
+        judged.where(F.col("positive") == positive).orderBy("turn", "doc_id").limit(max_rows // 2)
+        for positive in (False, True)
+    )
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     texts = (
         labelled.where(text_bytes() <= max_bytes // 2)
@@ -90,6 +91,7 @@ def sample_examples(
             values=to_blobs(rows.values.astype(np.float32), rows.offsets),
         )
 
+    in_turn = Window.partitionBy("positive").orderBy("turn", "doc_id")
     with temporary_copy(texts) as stored:
         filled = stored.select("doc_id", F.sum("size").over(in_turn).alias("filled"))
         fitting = filled.where(F.col("filled") <= max_bytes // 2)
