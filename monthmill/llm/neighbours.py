@@ -26,6 +26,9 @@ from monthmill.session import Scratch, materialize, materialize_and_measure
 _QUERY_BATCH = 128
 _RERANK_VALUES = 2**21
 
+# So many best estimates for each wanted neighbour are reranked first, to set the bar for the rest.
+_FIRST_PER_NEIGHBOUR = 4
+
 # Estimates are computed in single precision, so their bounds are widened by this much.
 _ROUNDING = 1e-5
 
@@ -196,12 +199,13 @@ class _Tile:
         """The query rows, places and exact cosines of the best ``k`` for each query.
 
         The exact cosines of the best estimates set a bar, which the upper bounds have to reach.
-        One more than ``k`` are taken for it, since one of them may be the query itself.
+        It is the one after the ``k``-th of them, since one may be that of the query itself.
         """
-        n_first = min(self.k + 1, estimates.shape[1])
+        n_first = min(_FIRST_PER_NEIGHBOUR * self.k, estimates.shape[1])
         first = np.argpartition(estimates, -n_first, axis=1)[:, -n_first:].ravel()
         first_rows = np.repeat(np.arange(len(queries)), n_first)
-        bars = self._cosines(queries, first_rows, first).reshape(-1, n_first).min(axis=1)
+        first_scores = np.sort(self._cosines(queries, first_rows, first).reshape(-1, n_first))
+        bars = first_scores[:, max(n_first - self.k - 1, 0)]
 
         chosen = bounds >= (bars - _ROUNDING).astype(np.float32)[:, None]
         chosen[first_rows, first] = True
