@@ -10,7 +10,7 @@ from monthmill.jobs.raw import RawTables
 from monthmill.operators.graphs import connected_components
 from monthmill.operators.rows import stack
 from monthmill.operators.skew import join_lookup, with_group_totals
-from monthmill.session import materialize
+from monthmill.session import materialize, temporary_copy
 
 VISITOR = "visitor_id"
 
@@ -24,17 +24,18 @@ def group_visitor_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     customers to each other, so the graph that needs several passes is a small part of the data.
     """
     events = RawTables(spark, data_dir)["web_events"]
-    logins = materialize(events.select(VISITOR, CUSTOMER).distinct())
-    visitors = materialize(
-        logins.groupBy(VISITOR).agg(
-            F.min(CUSTOMER).alias("anchor"), (F.count(CUSTOMER) > 1).alias("is_shared")
+    with temporary_copy(events.select(VISITOR, CUSTOMER).distinct()) as logins:
+        visitors = materialize(
+            logins.groupBy(VISITOR).agg(
+                F.min(CUSTOMER).alias("anchor"), (F.count(CUSTOMER) > 1).alias("is_shared")
+            )
         )
-    )
-    links = join_lookup(logins, visitors.where("is_shared"), VISITOR, member=CUSTOMER)
+        links = join_lookup(logins, visitors.where("is_shared"), VISITOR, member=CUSTOMER)
+        components = connected_components(links.select(CUSTOMER, "anchor"))
 
     known = visitors.where(F.col("anchor").isNotNull()).withColumnRenamed("anchor", "node")
     customers = (
-        stack([known, connected_components(links.select(CUSTOMER, "anchor"))])
+        stack([known, components])
         .groupBy("node")
         .agg(
             F.coalesce(F.max("component"), "node").alias("component"),

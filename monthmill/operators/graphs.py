@@ -1,19 +1,21 @@
 """Following links of any length, in a number of passes that is logarithmic in that length.
 
 Every pass is written to shared scratch storage, which keeps plans small and lets a job survive
-lost executors. A hub that many nodes point to is salted wherever nodes are looked up.
+lost executors. Only the copy that a result reads is left there. A hub that many nodes point to is
+salted wherever nodes are looked up.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthmill.operators.rows import stack
 from monthmill.operators.skew import join_lookup
-from monthmill.session import materialize, materialize_and_measure
+from monthmill.session import Scratch, materialize
+
+# A shrinking graph is written by one task for so many edges, not as ever smaller files.
+_EDGES_PER_TASK = 100_000
 
 
 def trace_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
@@ -28,9 +30,10 @@ def trace_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     links = join_lookup(children, known, "ancestor", member="id", how="semi").withColumns(
         {"steps": F.lit(1).cast("bigint"), "rooted": F.lit(False)}
     )
-    paths, progressing = materialize(links), True
+    scratch = Scratch()
+    paths, progressing = scratch.store(links), True
     while progressing:
-        paths, progressing = _jump(paths)
+        paths, progressing = _jump(paths, scratch)
 
     is_root = F.col("rooted").isNull()
     return nodes.join(paths.withColumnRenamed("id", node), node, "left").select(
@@ -40,7 +43,7 @@ def trace_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     )
 
 
-def _jump(paths: DataFrame) -> tuple[DataFrame, bool]:
+def _jump(paths: DataFrame, scratch: Scratch) -> tuple[DataFrame, bool]:
     """Double the open paths; also tells whether some found their root while others remain."""
     onward = paths.select(
         F.col("id").alias("ancestor"), F.struct("ancestor", "steps", "rooted").alias("onward")
@@ -54,10 +57,11 @@ def _jump(paths: DataFrame) -> tuple[DataFrame, bool]:
         F.lit(True).alias("jumped"),
     )
     progressing = F.bool_or(F.col("jumped") & F.col("rooted")) & F.bool_or(~F.col("rooted"))
-    stored, measure = materialize_and_measure(
-        stack([paths.where("rooted"), jumped]), progressing.cast("int")
+    stored, measure = scratch.store_and_measure(
+        stack([paths.where("rooted").drop("jumped"), jumped]), progressing.cast("int")
     )
-    return stored.drop("jumped"), bool(measure)
+    scratch.release(paths)
+    return stored, bool(measure)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -68,22 +72,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     every node into the neighbour with the least hash, which shrinks any graph, chains included, by
     a constant factor on average. The labels are then carried back down through the passes.
     """
-    remaining = materialize(_simplify(edges.toDF("a", "b")))
-    merges = []
-    for number in count():
-        # Keeping a hash for two passes lets a star of any size collapse in the second.
-        merges.append(materialize(_least_neighbours(remaining, seed=number // 2)))
-        remaining, n_edges = materialize_and_measure(_contract(remaining, merges[-1]), F.count("*"))
-        if not n_edges:
-            break
-
-    labels = merges.pop()
-    for merged_into in reversed(merges):
-        later = labels.toDF("component", "final")
-        labels = join_lookup(merged_into, later, "component", member="node", how="left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return labels
+    with Scratch() as scratch:
+        merges, simple = [], _simplify(edges.toDF("a", "b"))
+        remaining, n_edges = scratch.store_and_measure(simple, F.count("*"))
+        while n_edges or not merges:
+            n_tasks, superseded = n_edges // _EDGES_PER_TASK + 1, remaining
+            # Keeping a hash for two passes lets a star of any size collapse in the second.
+            least = _least_neighbours(remaining, seed=len(merges) // 2)
+            merges.append(scratch.store(least.coalesce(n_tasks)))
+            contracted = _contract(remaining, merges[-1]).coalesce(n_tasks)
+            remaining, n_edges = scratch.store_and_measure(contracted, F.count("*"))
+            scratch.release(superseded)
+
+        labels = merges.pop()
+        for merged_into in reversed(merges):
+            later = labels.toDF("component", "final")
+            labels = join_lookup(merged_into, later, "component", member="node", how="left").select(
+                "node", F.coalesce("final", "component").alias("component")
+            )
+            labels = labels if merged_into is merges[0] else scratch.store(labels)
+        return materialize(labels)
 
 
 def _contract(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
@@ -144,7 +152,8 @@ def _close(walks: DataFrame, horizon: int, settle: str) -> tuple[DataFrame, int]
     ``walks`` holds each pair's shortest and longest walk of at most ``horizon`` steps. Any longer
     walk starts with one of exactly that many steps, so only those need to be continued.
     """
-    walks, reach = materialize_and_measure(walks, F.max(settle))
+    scratch = Scratch()
+    walks, reach = scratch.store_and_measure(walks, F.max(settle))
     while reach >= horizon:
         heads = walks.where(F.col("longest") == horizon).select(
             "source", F.col("target").alias("via")
@@ -160,6 +169,8 @@ def _close(walks: DataFrame, horizon: int, settle: str) -> tuple[DataFrame, int]
             .groupBy("source", "target")
             .agg(F.min("shortest").alias("shortest"), F.max("longest").alias("longest"))
         )
-        walks, reach = materialize_and_measure(doubled, F.max(settle))
+        superseded = walks
+        walks, reach = scratch.store_and_measure(doubled, F.max(settle))
+        scratch.release(superseded)
         horizon *= 2
     return walks, horizon

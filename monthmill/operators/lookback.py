@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from monthmill.functions.units import MICROSECOND, clock_micros, slot_of
 from monthmill.operators.rows import stack
 from monthmill.operators.skew import join_lookup
-from monthmill.session import materialize
+from monthmill.session import Scratch, materialize
 
 # Running totals are taken within slots and then across them. With minutes, one window holds the
 # distinct instants of one minute and the other at most 525,600 slots per year of an entity.
@@ -41,31 +41,33 @@ def look_back(
 
     details = [name for name in events.columns if name not in (entity, event_time)]
     timed = events.select(entity, clock_micros(event_time).alias("_at"), *details)
-    instants = (
-        _near_probes(timed, probes, entity, span)
-        .distinct()
-        .groupBy(entity, "_at")
-        .agg(F.count("*").alias("_n"), F.max(F.struct("_at", *details)).alias("_last"))
-    )
-
-    totals = _totals_before(materialize(stack([probes, instants])), entity)
-    at_end = F.col("_at") == F.col("_end")
-    spans = totals.groupBy(entity, "_end").agg(
-        F.sum(F.when(at_end, F.col("_n")).otherwise(-F.col("_n"))).alias("n_events"),
-        F.max("_last").dropFields("_at").alias("last_event"),
-    )
-    found = materialize(spans.where(F.col("n_events") > 0))
+    with Scratch() as scratch:
+        instants = (
+            _near_probes(timed, probes, entity, span, scratch)
+            .distinct()
+            .groupBy(entity, "_at")
+            .agg(F.count("*").alias("_n"), F.max(F.struct("_at", *details)).alias("_last"))
+        )
+        totals = _totals_before(scratch.store(stack([probes, instants])), entity)
+        at_end = F.col("_at") == F.col("_end")
+        spans = totals.groupBy(entity, "_end").agg(
+            F.sum(F.when(at_end, F.col("_n")).otherwise(-F.col("_n"))).alias("n_events"),
+            F.max("_last").dropFields("_at").alias("last_event"),
+        )
+        found = materialize(spans.where(F.col("n_events") > 0))
     answered = join_lookup(anchors, found, [entity, "_end"], F.spark_partition_id(), how="left")
     return answered.fillna({"n_events": 0}).drop("_end")
 
 
-def _near_probes(events: DataFrame, probes: DataFrame, entity: str, span: timedelta) -> DataFrame:
+def _near_probes(
+    events: DataFrame, probes: DataFrame, entity: str, span: timedelta, scratch: Scratch
+) -> DataFrame:
     """Drop the many events that no span reaches: a span lies within the slots of its two ends.
 
     A busy slot is salted by input split, which also spreads the copies of a single event.
     """
     slot = slot_of(F.col("_at"), span).alias("_slot")
-    reached = materialize(probes.select(entity, slot).distinct())
+    reached = scratch.store(probes.select(entity, slot).distinct())
     slotted = events.where(F.col(entity).isNotNull()).select("*", slot)
     near = join_lookup(slotted, reached, [entity, "_slot"], F.spark_partition_id(), how="semi")
     return near.drop("_slot")
