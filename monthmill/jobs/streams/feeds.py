@@ -6,6 +6,9 @@ Arrival order, repeats, batch boundaries and restarts make no difference to the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +24,13 @@ from monthmill.jobs.facts import (
 from monthmill.jobs.operations.outcomes import RUN_TABLE, table_states
 from monthmill.jobs.raw import RawTables
 from monthmill.operators.skew import join_lookup
-from monthmill.streaming.runner import catch_up
+from monthmill.streaming.runner import Sink, catch_up
 from monthmill.streaming.sinks import AppendOnce, KeepLatest, KeepSummary, hash_bucket
+from monthmill.tables.table import Table
 from monthmill.tables.warehouse import Warehouse
 
-# Tables without a month are split by a hash of their key, and a batch rewrites only the buckets
-# that it mentions. Give a large table one per gigabyte; the count must not change afterwards.
+# Tables without a month are split by a hash of their key, so that they are compacted in
+# parts. The count does not affect what a batch writes, and must not change once a table exists.
 BUCKET = "bucket"
 N_BUCKETS = 8
 
@@ -46,7 +50,8 @@ def append_web_events(events: DataFrame, warehouse: Warehouse) -> DataFrame:
         "event_id", "visitor_id", CUSTOMER, "event_ts", "received_at", "event_name", month
     )
     table = warehouse.table("web_event_log").typed_like(rows)
-    return _feed(rows, AppendOnce(table, ["event_id"]), warehouse)
+    _feed(rows, AppendOnce(table, ["event_id"]), table)
+    return table.read(rows.sparkSession)
 
 
 def update_payment_months(
@@ -59,20 +64,14 @@ def update_payment_months(
         return distinct_payments.groupBy(*CUSTOMER_MONTH).agg(*payment_totals(), last_paid_at)
 
     def with_customers(batch: DataFrame) -> DataFrame:
-        distinct, owners = batch.distinct(), contracts.select(CONTRACT, CUSTOMER)
-        known = join_lookup(distinct, owners, CONTRACT, member="payment_id", same_keys=batch)
+        known = join_lookup(batch, contracts.select(CONTRACT, CUSTOMER), CONTRACT, "payment_id")
         return known.withColumn(MONTH, month_key("paid_at")).drop(CONTRACT)
 
-    sink = KeepSummary(
-        ledger=warehouse.table("payment_ledger"),
-        row_key=["payment_id"],
-        table=warehouse.table("payment_months", columns=PAYMENT_MONTH_COLUMNS),
-        group=CUSTOMER_MONTH,
-        summarize=totals,
-        row_count="n_payments",
-        prepare=with_customers,
-    )
-    return _feed(payments.select("payment_id", CONTRACT, "paid_at", "amount"), sink, warehouse)
+    table = warehouse.table("payment_months", columns=PAYMENT_MONTH_COLUMNS)
+    latest = _latest(table, CUSTOMER_MONTH, order_by=["n_payments"])
+    sink = KeepSummary(warehouse.table("payment_ledger"), latest, totals, with_customers)
+    _feed(payments.select("payment_id", CONTRACT, "paid_at", "amount"), sink, table)
+    return latest.read(payments.sparkSession)
 
 
 def update_current_audiences(
@@ -89,8 +88,9 @@ def update_current_audiences(
         hash_bucket(CONTRACT, n_buckets).alias(BUCKET),
     )
     table = warehouse.table("current_audiences", partition_by=[BUCKET]).typed_like(rows)
-    sink = KeepLatest(table, [CONTRACT], order_by=[MONTH, *SNAPSHOT_ORDER])
-    return _feed(rows, sink, warehouse).drop("loaded_at")
+    latest = _latest(table, [CONTRACT], order_by=[MONTH, *SNAPSHOT_ORDER])
+    _feed(rows, latest, table)
+    return latest.read(rows.sparkSession).drop("loaded_at", BUCKET)
 
 
 def update_build_states(
@@ -102,20 +102,17 @@ def update_build_states(
     def states(distinct_attempts: DataFrame) -> DataFrame:
         return table_states(distinct_attempts).withColumn(BUCKET, bucket)
 
-    table = warehouse.table("build_states", partition_by=[BUCKET])
-    sink = KeepSummary(
-        ledger=warehouse.table("attempt_ledger", partition_by=[BUCKET]),
-        row_key=["log_id"],
-        table=table.typed_like(states(attempts)),
-        group=RUN_TABLE,
-        summarize=states,
-        row_count="n_attempts",
-        prepare=lambda batch: batch.distinct().withColumn(BUCKET, bucket),
-    )
-    return _feed(attempts.drop("error_text"), sink, warehouse)
+    table = warehouse.table("build_states", partition_by=[BUCKET]).typed_like(states(attempts))
+    latest = _latest(table, RUN_TABLE, order_by=["n_attempts"])
+    ledger = warehouse.table("attempt_ledger", partition_by=[BUCKET])
+    sink = KeepSummary(ledger, latest, states, lambda batch: batch.withColumn(BUCKET, bucket))
+    _feed(attempts.drop("error_text"), sink, table)
+    return latest.read(attempts.sparkSession).drop(BUCKET)
 
 
-def follow_raw_table(raw: RawTables, name: str, warehouse: Warehouse) -> DataFrame:
+def follow_raw_table(
+    raw: RawTables, name: str, warehouse: Warehouse, n_buckets: int = N_BUCKETS
+) -> DataFrame:
     """Bring the table that is streamed from the raw table ``name`` up to date."""
     match name:
         case "web_events":
@@ -123,14 +120,17 @@ def follow_raw_table(raw: RawTables, name: str, warehouse: Warehouse) -> DataFra
         case "payments":
             return update_payment_months(raw.stream(name), raw["credit_contracts"], warehouse)
         case "publico_layout9":
-            return update_current_audiences(raw.stream(name), warehouse)
+            return update_current_audiences(raw.stream(name), warehouse, n_buckets)
         case "build_log":
-            return update_build_states(raw.stream(name), warehouse)
+            return update_build_states(raw.stream(name), warehouse, n_buckets)
     raise ValueError(f"No table is streamed from {name}")
 
 
-def _feed(
-    rows: DataFrame, sink: AppendOnce | KeepLatest | KeepSummary, warehouse: Warehouse
-) -> DataFrame:
-    catch_up(rows, sink, checkpoint=warehouse.folder(f"{sink.table.name}_checkpoint"))
-    return sink.table.read(rows.sparkSession).drop(BUCKET)
+def _latest(shown: Table, key: Sequence[str], order_by: Sequence[str]) -> KeepLatest:
+    """A view with the name and columns of ``shown``, over the table ``<name>_changes``."""
+    changes = replace(shown, name=f"{shown.name}_changes", location=f"{shown.location}_changes")
+    return KeepLatest(changes, shown.full_name, key, order_by)
+
+
+def _feed(rows: DataFrame, sink: Sink, table: Table) -> None:
+    catch_up(rows, sink, checkpoint=f"{table.location}_checkpoint")

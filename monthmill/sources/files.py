@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from monthmill.session import estimated_bytes
 from monthmill.sources.formats import SNAPPY_PARQUET, Storage
 
-_ONE_SPLIT_BYTES = 64 * 1024 * 1024
-
 
 def export(
     rows: DataFrame,
@@ -23,12 +20,11 @@ def export(
 ) -> None:
     """Write ``rows`` under ``folder``, in ``key=value`` subfolders if ``partition_by`` is given.
 
-    An export never replaces files: the folder must be new unless ``append`` is set. An
-    unpartitioned export is only shuffled if it is so small that one task might encode all of it.
+    An export never replaces files: the folder must be new unless ``append`` is set. An export that
+    fails leaves no data file behind. ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` bounds
+    the size of a file, however large the input's splits are.
     """
-    if partition_by or estimated_bytes(rows) <= _ONE_SPLIT_BYTES:
-        rows = even_out(rows, partition_by)
-    save(rows, folder, storage, partition_by, append)
+    save(even_out(rows, partition_by), folder, storage, partition_by, append, _isolated_commit())
 
 
 def even_out(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -37,20 +33,24 @@ def even_out(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def save(
-    rows: DataFrame, folder: str, storage: Storage, partition_by: Sequence[str], append: bool
+    rows: DataFrame,
+    folder: str,
+    storage: Storage,
+    partition_by: Sequence[str],
+    append: bool = False,
+    options: Mapping[str, str] | None = None,
 ) -> None:
-    """Write rows as they are arranged. A write that fails leaves no data file behind."""
+    """Write rows as they are arranged."""
     (
         rows.write.format(storage.file_format)
-        .options(**storage.write_options(len(rows.columns) - len(partition_by)))
-        .options(**commit_options())
+        .options(**storage.write_options(len(rows.columns) - len(partition_by)), **options or {})
         .partitionBy(*partition_by)
         .mode("append" if append else "errorifexists")
         .save(folder)
     )
 
 
-def commit_options() -> dict[str, str]:
+def _isolated_commit() -> dict[str, str]:
     """Options with which a write shows its own files only, and only once all are complete.
 
     Writes to a folder otherwise share a staging area, and one that succeeds also commits whatever

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from functools import cache
 from typing import NamedTuple
 from urllib.parse import urlsplit
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 
@@ -18,25 +19,61 @@ class Usage(NamedTuple):
 
 def open_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _path_class(spark._jvm)(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+@cache
+def _path_class(jvm: JVMView) -> JavaClass:
+    return jvm.org.apache.hadoop.fs.Path
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The one spelling of a location that has its scheme and is absolute."""
+    filesystem, path = open_path(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """A location without its trailing slash, resolved if it is relative."""
     if not urlsplit(location).path.startswith("/"):
-        filesystem, path = open_path(spark, location)
-        location = filesystem.makeQualified(path).toString()
+        location = qualified(spark, location)
     return location.rstrip("/")
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    filesystem, path = open_path(spark, location)
+    return filesystem.exists(path)
+
+
+def entries(spark: SparkSession, folder: str) -> dict[str, bool]:
+    """The sorted names directly inside ``folder``, if it exists, and whether each is a folder."""
+    filesystem, path = open_path(spark, folder)
+    listed = filesystem.listStatus(path) if filesystem.exists(path) else ()
+    return dict(sorted((entry.getPath().getName(), entry.isDirectory()) for entry in listed))
+
+
+def visible_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The names inside ``folder`` that Spark takes for data, unlike markers and staging areas."""
+    return [
+        name
+        for name in entries(spark, folder)
+        if not name.startswith(".") and (not name.startswith("_") or "=" in name)
+    ]
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the folders directly inside ``folder``; none if it is absent."""
-    filesystem, path = open_path(spark, folder)
-    if not filesystem.exists(path):
-        return []
-    entries = filesystem.listStatus(path)
-    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    return [name for name, is_folder in entries(spark, folder).items() if is_folder]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. A target that exists is an error, so nothing is ever replaced."""
+    filesystem, path = open_path(spark, target)
+    filesystem.mkdirs(path.getParent())
+    if filesystem.exists(path) or not filesystem.rename(_path_class(spark._jvm)(source), path):
+        raise OSError(f"Could not move {source} to {target}")
 
 
 def folder_usage(spark: SparkSession, folder: str) -> Usage:
@@ -58,10 +95,10 @@ def data_usage(spark: SparkSession, folder: str) -> Usage:
     return Usage(n_files, n_bytes)
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small text file; an existing one is an error."""
+def write_text(spark: SparkSession, location: str, text: str, replace: bool = False) -> None:
+    """Write a small text file; an existing one is an error unless ``replace`` is set."""
     filesystem, path = open_path(spark, location)
-    stream = filesystem.create(path, False)
+    stream = filesystem.create(path, replace)
     try:
         stream.write(text.encode())
     finally:

@@ -21,7 +21,7 @@ class Layout:
 
     label: str
     table: str
-    columns: Mapping[str, Column] = field(default_factory=dict)
+    columns: Mapping[str, Column | str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows under the logical column names."""
@@ -29,9 +29,10 @@ class Layout:
         return project(rows, self.columns) if self.columns else rows
 
 
-def project(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Select the given expressions under their names."""
-    return rows.select(*(value.alias(name) for name, value in columns.items()))
+def project(rows: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
+    """Select the given expressions, as columns or as SQL, under their names."""
+    values = (F.expr(value) if isinstance(value, str) else value for value in columns.values())
+    return rows.select(*values).toDF(*columns)
 
 
 def union_layouts(

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from monthmill.tables.catalog import repair_partitions
+from monthmill.tables.commits import is_built
 from monthmill.tables.table import Table
 
 # Keeps a batch to about 128 GB of well-sized files when a stream has a backlog to work off.
@@ -64,7 +65,7 @@ def catch_up(stream: DataFrame, sink: Sink, checkpoint: str) -> None:
     start_feed(stream, sink, checkpoint).awaitTermination()
     spark = stream.sparkSession
     for table in sink.tables:
-        if table.exists(spark):
+        if is_built(spark, table):
             # The stream wrote through a session of its own, behind this one's file listings.
             spark.catalog.refreshTable(table.full_name)
 
@@ -72,7 +73,7 @@ def catch_up(stream: DataFrame, sink: Sink, checkpoint: str) -> None:
 def _resume(spark: SparkSession, sink: Sink, batch_id: int) -> None:
     """Register files that were written just before a stop, so that a replay finds their rows."""
     for table in sink.tables:
-        if table.exists(spark):
+        if is_built(spark, table):
             repair_partitions(spark, table.full_name)
         elif batch_id > 0:
             raise ValueError(

@@ -1,8 +1,8 @@
 """Idempotent ways to merge a stream into stored tables.
 
 Repeats and late rows may be months apart, which rules out watermarks, and a state store without
-one grows for ever. The stored tables are therefore the only state: a batch reads and writes just
-the partitions that it mentions, and the rest of the history costs nothing.
+one grows for ever. The stored tables are therefore the only state. A batch looks its keys up in
+the partitions that it mentions, and appends only what changes, so a replay writes nothing.
 """
 
 from __future__ import annotations
@@ -10,17 +10,19 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthmill.session import temporary_copy
-from monthmill.tables.merge import insert_missing, read_partitions, upsert
-from monthmill.tables.partitions import partitions_of
+from monthmill.session import Scratch
+from monthmill.tables.commits import is_built
+from monthmill.tables.merge import append_changes, insert_missing, read_keys
+from monthmill.tables.quoting import sql_name, sql_path
 from monthmill.tables.table import Table
+from monthmill.tables.writers import append_rows
 
 
 def hash_bucket(key: str, n_buckets: int) -> Column:
-    """A partition value for tables without a month, so that a batch rewrites only part of them."""
+    """A partition value for tables without a month, so that they are compacted in parts."""
     return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
 
 
@@ -36,15 +38,18 @@ class AppendOnce:
         return [self.table]
 
     def absorb(self, batch: DataFrame) -> None:
-        touched = partitions_of(batch, self.table.partition_by)
-        insert_missing(self.table, batch.dropDuplicates(list(self.key)), self.key, touched)
+        insert_missing(self.table, batch, self.key)
 
 
 @dataclass(frozen=True)
 class KeepLatest:
-    """Keeps each key's row with the greatest ``order_by`` values."""
+    """Keeps each key's row with the greatest ``order_by`` values.
+
+    Changed rows are appended to ``table``, and the catalog view ``view`` shows the latest of them.
+    """
 
     table: Table
+    view: str
     key: Sequence[str]
     order_by: Sequence[str]
 
@@ -53,44 +58,65 @@ class KeepLatest:
         return [self.table]
 
     def absorb(self, batch: DataFrame) -> None:
-        upsert(self.table, batch, self.key, self.order_by)
+        append_changes(self.table, batch, self.key, self.order_by)
+        self._register_view(batch.sparkSession)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Each key's latest row; none before the first batch."""
+        if not is_built(spark, self.table):
+            return self.table.empty(spark)
+        self._register_view(spark)
+        return spark.table(self.view)
+
+    def _register_view(self, spark: SparkSession) -> None:
+        """Grouping by the partition keys too lets a filter on them prune the scan."""
+        if spark.catalog.tableExists(self.view):
+            return
+        columns = self.table.read(spark).columns
+        grouped = [name for name in columns if name in (*self.key, *self.table.partition_by)]
+        values, order, groups = (
+            ", ".join(map(sql_name, names))
+            for names in ([name for name in columns if name not in grouped], self.order_by, grouped)
+        )
+        shown = (sql_name(c) if c in grouped else f"_latest.{sql_name(c)}" for c in columns)
+        spark.sql(f"""
+            CREATE VIEW {sql_path(self.view)} AS SELECT {", ".join(shown)} FROM (
+                SELECT {groups}, max_by(struct({values}), struct({order})) AS _latest
+                FROM {sql_path(self.table.full_name)} GROUP BY {groups})
+        """)
 
 
 @dataclass(frozen=True)
 class KeepSummary:
-    """Keeps one summary row per ``group`` of the distinct rows seen so far.
+    """Keeps one summary row per group of the distinct rows seen so far.
 
-    Rows are first appended once to ``ledger``. The groups that a batch mentions are then
-    summarised again from the ledger and upserted. Nothing is ever incremented, so a stop between
-    the two writes is mended by the replay.
+    The ledger is scanned once, for the groups that a batch mentions. The batch's new rows are
+    appended to it, and those groups are summarised again. Nothing is ever incremented, so a stop
+    between the two writes is mended by the replay.
 
     Attributes:
-        ledger: Holds the distinct rows, partitioned like ``table``.
-        row_key: Identifies a row; rows that share it are copies.
-        table: Holds the summaries.
-        group: The key of ``table``; it must determine the partition.
-        summarize: Turns all ledger rows of some groups into their rows of ``table``.
-        row_count: The column of ``table`` that counts a group's rows and so tells newer from older.
-        prepare: Turns a batch into its ledger rows, each once.
+        ledger: Holds the distinct rows. A group must determine its partition.
+        summaries: Takes the summaries. Its key is the group, and its order must grow with the
+            group's rows, as their count does.
+        summarize: Turns all ledger rows of some groups into their summaries.
+        prepare: Turns a batch into ledger rows, which may repeat.
     """
 
     ledger: Table
-    row_key: Sequence[str]
-    table: Table
-    group: Sequence[str]
+    summaries: KeepLatest
     summarize: Callable[[DataFrame], DataFrame]
-    row_count: str
     prepare: Callable[[DataFrame], DataFrame]
 
     @property
     def tables(self) -> list[Table]:
-        return [self.ledger, self.table]
+        return [self.ledger, *self.summaries.tables]
 
     def absorb(self, batch: DataFrame) -> None:
-        with temporary_copy(self.prepare(batch)) as rows:
-            touched = partitions_of(rows, self.ledger.partition_by)
-            insert_missing(self.ledger, rows, self.row_key, touched)
-            history = read_partitions(batch.sparkSession, self.ledger, touched)
-            mentioned = rows.select(*self.group).distinct()
-            changed = self.summarize(history).join(mentioned, list(self.group), "left_semi")
-            upsert(self.table, changed, self.group, [self.row_count], touched)
+        with Scratch() as scratch:
+            new = known = scratch.store(self.prepare(batch).distinct())
+            if is_built(batch.sparkSession, self.ledger):
+                history = scratch.store(read_keys(self.ledger, new, self.summaries.key))
+                new = new.subtract(history.select(*new.columns))
+                known = new.unionByName(history)
+            append_rows(self.ledger, new)
+            self.summaries.absorb(scratch.store(self.summarize(known)))

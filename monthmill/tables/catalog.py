@@ -10,7 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from monthmill.tables.partitions import NULL_FOLDER, Partition, parse_partition
+from monthmill.sources.filesystem import qualified
+from monthmill.tables.partitions import NULL_FOLDER, Partition, listed_partitions, parse_partition
 from monthmill.tables.quoting import sql_name, sql_options, sql_path, sql_text
 from monthmill.tables.table import Table
 
@@ -31,6 +32,10 @@ class Entry:
     partition_by: tuple[str, ...]
     external: bool
 
+    def lies_at(self, spark: SparkSession, location: str) -> bool:
+        """Whether the entry's location is this one, however either is spelled."""
+        return qualified(spark, self.location) == qualified(spark, location)
+
 
 def check_mode(mode: str) -> None:
     """Raise ``ValueError`` unless ``mode`` is a known write mode."""
@@ -60,15 +65,13 @@ def register_table(
     spark: SparkSession,
     table: Table,
     mode: str = OVERWRITE,
-    folder: str | None = None,
-    partitions: Mapping[Partition, str] | None = None,
+    partitions: Collection[Partition] | None = None,
 ) -> None:
     """Register a table's declared columns, format and comments over existing files.
 
-    The files lie in ``folder``, by default the table's location. All partitions found there become
-    visible, unless ``partitions`` names the ones to register and their folders. An existing entry
-    is kept in append mode. In overwrite mode its replacement is completed under another name
-    first, so readers never see a table with only some of its partitions.
+    All partitions found at its location become visible, unless ``partitions`` names the ones to
+    register. An existing entry is kept in append mode. In overwrite mode its replacement is
+    completed under another name first, so readers never see only some of its partitions.
     """
     check_mode(mode)
     if not table.columns:
@@ -81,7 +84,7 @@ def register_table(
             spark.catalog.recoverPartitions(name)
 
     def create(name: str) -> None:
-        _create_entry(spark, table, name, folder or table.location)
+        _create_entry(spark, table, name)
         try:
             make_visible(name)
         except BaseException:
@@ -137,24 +140,12 @@ def add_partitions(spark: SparkSession, name: str, values: Iterable[Mapping[str,
     Entries that are empty, repeated or already registered have no effect.
     """
     keys = describe(spark, name).partition_by
-    wanted: dict[Partition, None] = {}
-    for entry in filter(None, values):
-        if set(entry) != set(keys):
-            raise ValueError(f"{dict(entry)} does not name the partition keys {keys} of {name}")
-        wanted[tuple(None if entry[key] in (None, "") else str(entry[key]) for key in keys)] = None
-    _add_partitions(spark, name, keys, wanted)
-
-
-def point_partitions(spark: SparkSession, table: Table, folders: Mapping[Partition, str]) -> None:
-    """Make each partition read from the given folder. Every partition switches in one step."""
-    known = list_partitions(spark, table.full_name)
-    new = {partition: folder for partition, folder in folders.items() if partition not in known}
-    _add_partitions(spark, table.full_name, table.partition_by, new)
-    for partition in known.intersection(folders):
-        spark.sql(
-            f"ALTER TABLE {sql_path(table.full_name)} {_clause(table.partition_by, partition)} "
-            f"SET LOCATION {sql_text(folders[partition])}"
-        )
+    _add_partitions(spark, name, keys, listed_partitions(keys, values))
+
+
+def show_partitions(spark: SparkSession, table: Table, partitions: Collection[Partition]) -> None:
+    """Register partitions of a described table, in one statement however many they are."""
+    _add_partitions(spark, table.full_name, table.partition_by, partitions)
 
 
 def forget_partitions(spark: SparkSession, table: Table, partitions: Collection[Partition]) -> None:
@@ -165,33 +156,35 @@ def forget_partitions(spark: SparkSession, table: Table, partitions: Collection[
         spark.sql(f"ALTER TABLE {sql_path(table.full_name)} DROP IF EXISTS {clauses}")
 
 
-def point_table(spark: SparkSession, table: Table, folder: str) -> None:
-    """Make new partitions go to, and repairs look in, ``folder``. Registered ones stay put."""
-    spark.sql(f"ALTER TABLE {sql_path(table.full_name)} SET LOCATION {sql_text(folder)}")
+def add_columns(spark: SparkSession, table: Table) -> None:
+    """Give a registered table the declared columns that it lacks.
 
-
-def partition_locations(spark: SparkSession, table: Table) -> dict[Partition, str]:
-    """The folder that each registered partition reads from; an unpartitioned table is one."""
-    entry, name = describe(spark, table.full_name), sql_path(table.full_name)
-    if not entry.partition_by:
-        return {(): entry.location}
-    return {
-        partition: _details(spark, f"{name} {_clause(entry.partition_by, partition)}")["location"]
-        for partition in list_partitions(spark, table.full_name)
-    }
+    Raises ``ValueError`` if it has one of them with another type, or other partition keys.
+    """
+    registered = {name.lower(): kind for name, kind in spark.table(table.full_name).dtypes}
+    declared = table.empty(spark).dtypes
+    if changed := [name for name, kind in declared if registered.get(name.lower(), kind) != kind]:
+        raise ValueError(f"{table.name} is registered with other types for {changed}")
+    if (keys := describe(spark, table.full_name).partition_by) != tuple(table.partition_by):
+        raise ValueError(f"{table.name} is registered with the partition keys {keys}")
+    if missing := [name for name in table.columns if name.lower() not in registered]:
+        spark.sql(f"ALTER TABLE {sql_path(table.full_name)} ADD COLUMNS ({_ddl(table, missing)})")
+
+
+def _ddl(table: Table, columns: Iterable[str]) -> str:
+    return ", ".join(
+        f"{sql_name(column)} {table.columns[column]}"
+        + (f" COMMENT {sql_text(table.comments[column])}" if column in table.comments else "")
+        for column in columns
+    )
 
 
-def _create_entry(spark: SparkSession, table: Table, name: str, folder: str) -> None:
+def _create_entry(spark: SparkSession, table: Table, name: str) -> None:
     create_database(spark, table.database)
-    columns = ", ".join(
-        f"{sql_name(column)} {kind}"
-        + (f" COMMENT {sql_text(table.comments[column])}" if column in table.comments else "")
-        for column, kind in table.columns.items()
-    )
     clauses = [
-        f"CREATE TABLE {sql_path(name)} ({columns})",
+        f"CREATE TABLE {sql_path(name)} ({_ddl(table, table.columns)})",
         f"USING {table.storage.file_format} OPTIONS {sql_options(table.storage.read_options)}",
-        f"LOCATION {sql_text(folder)}",
+        f"LOCATION {sql_text(table.location)}",
     ]
     if table.partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(sql_name, table.partition_by))})")
@@ -201,13 +194,10 @@ def _create_entry(spark: SparkSession, table: Table, name: str, folder: str) ->
 
 
 def _add_partitions(
-    spark: SparkSession, name: str, keys: Sequence[str], folders: Mapping[Partition, str | None]
+    spark: SparkSession, name: str, keys: Sequence[str], partitions: Collection[Partition]
 ) -> None:
-    if folders:
-        clauses = " ".join(
-            _clause(keys, partition) + (f" LOCATION {sql_text(folder)}" if folder else "")
-            for partition, folder in folders.items()
-        )
+    if partitions:
+        clauses = " ".join(_clause(keys, partition) for partition in partitions)
         spark.sql(f"ALTER TABLE {sql_path(name)} ADD IF NOT EXISTS {clauses}")
 
 

@@ -1,55 +1,38 @@
-"""Retiring a table, and finding the files that no table reads any more."""
+"""Retiring a whole table."""
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
 from monthmill.sources.filesystem import folder_usage
-from monthmill.tables import catalog, versions
-from monthmill.tables.partitions import partition_folders
+from monthmill.tables import catalog, commits
+from monthmill.tables.record import RECORD_FILE
 from monthmill.tables.table import Table
-
-log = logging.getLogger(__name__)
+from monthmill.tables.writers import Kept, report_kept
 
 
 @dataclass(frozen=True)
 class Purge:
-    """Whether a purge found a catalog entry, and how many files it had to leave in storage."""
+    """Whether a purge found a catalog entry, and the files and folders that it had to leave."""
 
     was_registered: bool
     files_left: int
+    kept: Kept = field(default_factory=dict)
 
 
 def purge_table(spark: SparkSession, table: Table) -> Purge:
-    """Delete the files that this run wrote for a table, then its catalog entry.
+    """Empty a built table's location, then drop its catalog entry.
 
-    Purging what is absent is no error. Files of earlier runs and of other writers are never
-    deleted; they are counted in the result, and :func:`unused_folders` lists old versions.
+    Purging what is absent is no error. The files that this run wrote are deleted. Those of earlier
+    runs are retired, so that no reader finds them, and reported. A location where the library did
+    not build this table is left as it is.
     """
-    versions.release_versions(spark, table)
+    record = commits.finish_commit(spark, table.database, table.location)
+    if record and record.table.name.lower() == table.name.lower():
+        record_file = f"{table.location}/{RECORD_FILE}"
+        commits.retire(spark, table, [*commits.contents(spark, table), record_file])
     was_registered = catalog.drop_entry(spark, table.full_name)
     files_left = folder_usage(spark, table.location).n_files
-    if files_left:
-        log.warning("%d files of other runs remain under %s", files_left, table.location)
-    return Purge(was_registered, files_left)
-
-
-def unused_folders(spark: SparkSession, table: Table) -> list[str]:
-    """The version folders, or partitions inside them, that the table's entry does not read.
-
-    This is the list to hand to a retention policy. Take it while nothing is writing the table
-    and no backfill of it is waiting to be resumed, since unpublished work is listed too.
-    """
-    if not table.exists(spark):
-        return versions.list_versions(spark, table)
-    home = catalog.describe(spark, table.full_name).location
-    in_use = {(): home} | catalog.partition_locations(spark, table)
-    unused = []
-    for version in versions.list_versions(spark, table):
-        read = {p for p, location in in_use.items() if versions.lies_in(location, version)}
-        stored = partition_folders(spark, version, table.partition_by)
-        unused += [folder for p, folder in stored.items() if p not in read] if read else [version]
-    return unused
+    return Purge(was_registered, files_left, report_kept(spark, table))

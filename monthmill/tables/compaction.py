@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from monthmill.operators.rows import parallel_union
 from monthmill.sources.filesystem import Usage, data_usage
-from monthmill.tables.catalog import partition_locations
-from monthmill.tables.partitions import Partition, in_partitions
+from monthmill.tables.catalog import list_partitions
+from monthmill.tables.commits import open_table
+from monthmill.tables.partitions import Partition, in_partitions, partition_folders
 from monthmill.tables.table import Table
-from monthmill.tables.writers import Draft, check_fits
+from monthmill.tables.writers import Draft, Kept, check_fits
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -19,24 +22,37 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 _PARTITIONS_PER_WRITE = 64
 
 
-def file_usage(spark: SparkSession, table: Table) -> dict[Partition, Usage]:
-    """Count and measure each partition's data files, from folder listings alone."""
-    folders = partition_locations(spark, table)
-    return {partition: data_usage(spark, folder) for partition, folder in folders.items()}
+class Compaction(NamedTuple):
+    """Each partition's files ``before`` a compaction, and the replaced ones that it ``kept``."""
+
+    before: dict[Partition, Usage]
+    kept: Kept
+
+
+def file_usage(
+    spark: SparkSession, table: Table, partitions: Collection[Partition] | None = None
+) -> dict[Partition, Usage]:
+    """Count and measure the data files of some or all registered partitions, from listings."""
+    if partitions is None:
+        partitions = list_partitions(spark, table.full_name) if table.partition_by else {()}
+    folders = partition_folders(spark, table.location, table.partition_by)
+    return {p: data_usage(spark, folder) for p, folder in folders.items() if p in partitions}
 
 
 def compact_partitions(
     spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_BYTES
-) -> dict[Partition, Usage]:
+) -> Compaction:
     """Rewrite each fragmented partition toward files of ``target_bytes``, without a shuffle.
 
     A partition switches to its new files only once they are complete, so stopping at any point
     loses no rows, and running again continues with what is left. Partitions that are already
-    compact are not touched. Returns the usage from before the rewrite.
+    compact are not touched.
     """
+    open_table(spark, table)
+    spark.catalog.refreshTable(table.full_name)
     table = table.typed_like(table.read(spark))
     check_fits(spark, table)
-    before = file_usage(spark, table)
+    before, kept = file_usage(spark, table), {}
     wanted = {p: max(1, round(usage.n_bytes / target_bytes)) for p, usage in before.items()}
     fragmented = [p for p, usage in before.items() if usage.n_files > wanted[p]]
     for group in batched(fragmented, _PARTITIONS_PER_WRITE):
@@ -46,8 +62,5 @@ def compact_partitions(
         ]
         with Draft(spark, table) as draft:
             draft.save(parallel_union(packed))
-            if table.partition_by:
-                draft.publish_partitions()
-            else:
-                draft.publish()
-    return before
+            kept = draft.publish_partitions(replaced=draft.partitions())
+    return Compaction(before, kept)

@@ -1,4 +1,4 @@
-"""Register Parquet files that were written elsewhere, taking the schema from the files."""
+"""Register the Parquet files at a location, taking the schema from the files."""
 
 from __future__ import annotations
 
@@ -28,8 +28,9 @@ def infer_table(spark: SparkSession, table: Table, mode: str = catalog.OVERWRITE
 
     Executors read the footers of all files, so a schema that grew over time is found whole.
     Partition keys come from the folder names and stay text, which keeps ``01`` apart from ``1``.
-    Comments on columns that no file holds yet are left out. Raises ``ValueError`` if there are no
-    files or if they disagree on a column's type.
+    Comments on columns that no file holds yet are left out. In append mode an existing entry
+    gains the new columns. Raises ``ValueError`` if there are no files or if they disagree on a
+    column's type, with each other or with an entry that is kept.
     """
     if table.storage.file_format != "parquet":
         raise ValueError("Only Parquet files carry a schema to infer")
@@ -43,6 +44,8 @@ def infer_table(spark: SparkSession, table: Table, mode: str = catalog.OVERWRITE
     key_types = dict.fromkeys(keys, "string")
     comments = {name: text for name, text in table.comments.items() if name in columns | key_types}
     inferred = replace(table, columns=columns | key_types, partition_by=keys, comments=comments)
+    if mode == catalog.APPEND and table.exists(spark):
+        catalog.add_columns(spark, inferred)
     catalog.register_table(spark, inferred, mode)
     partitions = catalog.list_partitions(spark, table.full_name) if keys else set()
     return InferredSchema(columns, key_types, partitions)

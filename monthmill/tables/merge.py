@@ -1,72 +1,80 @@
-"""Merging a batch into a stored table. Replaying a batch changes nothing.
+"""Merging a batch into a stored table. Replaying a batch changes nothing and rewrites no file.
 
-Only the partitions that a batch mentions are read or written, so a key must always map to the
-same partition. Key columns must not be null.
+Only the partitions that a batch mentions are read, so a key must always map to the same partition.
+In a key, null equals null.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from monthmill.operators.rows import latest_per_key, stack
-from monthmill.session import fits_broadcast
-from monthmill.tables.partitions import Partition, in_partitions, partitions_of
+from monthmill.session import fits_broadcast, temporary_copy
+from monthmill.tables.commits import is_built
+from monthmill.tables.compaction import TARGET_FILE_BYTES, file_usage
+from monthmill.tables.partitions import Partition, as_stored, in_partitions, partitions_of
 from monthmill.tables.table import Table
-from monthmill.tables.writers import append_rows, replace_partitions, replace_table
+from monthmill.tables.writers import append_rows, replace_partitions
 
+# A partition of appended changes is rewritten once it has so many files more than its size needs.
+MAX_SMALL_FILES = 64
 
-def upsert(
-    table: Table,
-    batch: DataFrame,
-    key: Sequence[str],
-    order_by: Sequence[str],
-    touched: Collection[Partition] | None = None,
-) -> None:
+
+def upsert(table: Table, batch: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> None:
     """Insert new keys, and replace a stored row where the batch has a greater ``order_by``.
 
-    The outcome does not depend on the order in which batches arrive. Pass the batch's partitions
-    as ``touched`` if they are already known, to save a pass over it.
+    The outcome does not depend on the order in which batches arrive. Every partition with a change
+    is rewritten, which suits loads; for many small batches see :func:`append_changes`.
     """
     spark = batch.sparkSession
-    text_keys = [name for name in table.partition_by if (name, "string") in batch.dtypes]
-    batch = batch.withColumns({name: F.nullif(name, F.lit("")) for name in text_keys})
-    if not table.exists(spark):
-        replace_table(table, latest_per_key(batch, key, order_by))
-        return
-    touched = partitions_of(batch, table.partition_by) if touched is None else touched
-    if not touched:
+    if not is_built(spark, table):
+        append_changes(table, batch, key, order_by)
         return
-    stored, bystanders = read_partitions(spark, table, touched), []
-    if (keys := _few_keys(table, batch, stored, key)) is not None:
-        bystanders = [stored.join(keys, keys.columns, "left_anti")]
-        stored = stored.join(keys, keys.columns, "left_semi")
-    merged = latest_per_key(batch.unionByName(stored), key, order_by)
-    replace_partitions(table, stack([merged, *bystanders]))
-
-
-def insert_missing(
-    table: Table,
-    batch: DataFrame,
-    key: Sequence[str],
-    touched: Collection[Partition] | None = None,
+    with temporary_copy(_newer_rows(table, batch, key, order_by)) as changes:
+        if touched := partitions_of(changes, table.partition_by):
+            unchanged = _join_on(read_partitions(spark, table, touched), changes, key, "anti")
+            replace_partitions(table, stack([changes, unchanged]))
+
+
+def append_changes(
+    table: Table, batch: DataFrame, key: Sequence[str], order_by: Sequence[str]
 ) -> None:
-    """Append the rows whose key the table lacks. The batch must hold each key once.
+    """Upsert by appending: write only the rows that are new or supersede a stored one.
 
-    Stored rows never change, and only their key columns are read.
+    Readers take each key's row with the greatest ``order_by``. Superseded rows go when their
+    partition has gathered ``MAX_SMALL_FILES`` and is rewritten.
     """
     spark = batch.sparkSession
-    if table.exists(spark):
-        touched = partitions_of(batch, table.partition_by) if touched is None else touched
-        if not touched:
-            return
-        stored = read_partitions(spark, table, touched).select(*key)
-        if (keys := _few_keys(table, batch, stored, key)) is not None:
-            stored = stored.join(keys, keys.columns, "left_semi")
-        batch = batch.join(stored, list(key), "left_anti")
-    append_rows(table, batch)
+    touched = append_rows(table, _newer_rows(table, batch, key, order_by))
+    crowded = [
+        partition
+        for partition, usage in file_usage(spark, table, touched).items()
+        if usage.n_files > MAX_SMALL_FILES + 4 * usage.n_bytes // TARGET_FILE_BYTES
+    ]
+    if crowded:
+        stored = read_partitions(spark, table, crowded)
+        replace_partitions(table, latest_per_key(stored, key, order_by))
+
+
+def insert_missing(table: Table, batch: DataFrame, key: Sequence[str]) -> None:
+    """Append one row for each key that the table lacks. Rows that share a key must be copies.
+
+    Stored rows never change, and only their key columns are read.
+    """
+    missing = _as_read_back(table, batch).dropDuplicates(list(key))
+    if is_built(batch.sparkSession, table):
+        missing = _join_on(missing, _stored_near(table, batch, key), key, "anti")
+    append_rows(table, missing)
+
+
+def read_keys(table: Table, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that have one of the batch's keys."""
+    keys = _as_read_back(table, batch).select(*key).distinct()
+    return _join_on(_in_reach(table, batch, key), keys, key, "semi")
 
 
 def read_partitions(
@@ -76,11 +84,54 @@ def read_partitions(
     return table.read(spark).where(in_partitions(table.partition_by, partitions))
 
 
-def _few_keys(
-    table: Table, batch: DataFrame, stored: DataFrame, key: Sequence[str]
-) -> DataFrame | None:
-    """The batch's keys, if they can be broadcast to spare many stored rows a shuffle."""
-    keys = batch.select(*(name for name in key if name not in table.partition_by))
-    if keys.columns and fits_broadcast(keys) and not fits_broadcast(stored):
-        return F.broadcast(keys)
-    return None
+def _newer_rows(
+    table: Table, batch: DataFrame, key: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
+    """Each key's latest row in the batch, unless the table has one that is at least as late."""
+    latest = latest_per_key(_as_read_back(table, batch), key, order_by)
+    if not is_built(batch.sparkSession, table):
+        return latest
+    is_as_late = F.struct(*(f"_other_{name}" for name in order_by)) >= F.struct(*order_by)
+    return _join_on(latest, _stored_near(table, batch, key), key, "anti", is_as_late)
+
+
+def _stored_near(table: Table, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Stored rows that include all with the batch's keys. Few keys spare the others a shuffle."""
+    stored, keys = _in_reach(table, batch, key), _as_read_back(table, batch).select(*key)
+    if fits_broadcast(keys) and not fits_broadcast(stored):
+        return _join_on(stored, F.broadcast(keys), key, "semi")
+    return stored
+
+
+def _in_reach(table: Table, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows in the batch's partitions and in its range of every whole-number key.
+
+    The ranges reach the scan, so where ids grow with time, the row groups of old ones are skipped.
+    """
+    numbers = [name for name in key if isinstance(batch.schema[name].dataType, IntegralType)]
+    bounds = (F.struct(F.min(n), F.max(n), F.count(n) == F.count("*")) for n in numbers)
+    partition = F.array(*map(as_stored, table.partition_by))
+    reach = batch.groupBy(partition).agg(F.struct(*bounds)).collect()
+
+    stored = read_partitions(batch.sparkSession, table, [tuple(values) for values, _ in reach])
+    for name, ranges in zip(numbers, zip(*(ranges for _, ranges in reach))):
+        lows, highs, never_null = zip(*ranges)
+        if all(never_null):
+            stored = stored.where(F.col(name).between(min(lows), max(highs)))
+    return stored
+
+
+def _as_read_back(table: Table, batch: DataFrame) -> DataFrame:
+    """The batch with empty and null partition values as the table would return them."""
+    text_keys = [name for name in table.partition_by if (name, "string") in batch.dtypes]
+    restore = F.coalesce if table.empty_keys else F.nullif
+    return batch.withColumns({name: restore(name, F.lit("")) for name in text_keys})
+
+
+def _join_on(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, *conditions: Column
+) -> DataFrame:
+    """A null-safe semi or anti join. In ``conditions``, the other's columns are ``_other_…``."""
+    renamed = other.toDF(*(f"_other_{name}" for name in other.columns))
+    same_key = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key]
+    return rows.join(renamed, [*same_key, *conditions], how)

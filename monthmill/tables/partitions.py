@@ -7,7 +7,7 @@ number of folders and not with the number of rows.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +27,18 @@ def parse_partition(path: str) -> Partition:
     return tuple(None if value == NULL_FOLDER else value for value in values)
 
 
+def listed_partitions(
+    keys: Sequence[str], values: Iterable[Mapping[str, object]]
+) -> set[Partition]:
+    """The partitions that mappings from key to value name. An empty mapping names none."""
+    listed = set()
+    for entry in filter(None, values):
+        if set(entry) != set(keys):
+            raise ValueError(f"{dict(entry)} does not name the partition keys {list(keys)}")
+        listed.add(tuple(None if entry[key] in (None, "") else str(entry[key]) for key in keys))
+    return listed
+
+
 def partition_folders(
     spark: SparkSession, folder: str, keys: Sequence[str]
 ) -> dict[Partition, str]:
@@ -44,7 +56,7 @@ def partition_folders(
 
 def partitions_of(rows: DataFrame, keys: Sequence[str]) -> set[Partition]:
     """The partitions that ``rows`` belong to."""
-    return {tuple(row) for row in rows.select(*map(_as_stored, keys)).distinct().collect()}
+    return {tuple(row) for row in rows.select(*map(as_stored, keys)).distinct().collect()}
 
 
 def in_partitions(keys: Sequence[str], partitions: Collection[Partition]) -> Column:
@@ -55,13 +67,14 @@ def in_partitions(keys: Sequence[str], partitions: Collection[Partition]) -> Col
     for position, key in enumerate(keys):
         values = {partition[position] for partition in partitions}
         listed = F.col(key).cast("string").isin(sorted(values - {None}))
-        candidates &= (listed | _as_stored(key).isNull()) if None in values else listed
+        candidates &= (listed | as_stored(key).isNull()) if None in values else listed
     if len(keys) == 1:
         return candidates
     exact = [F.lit(list(partition)).cast("array<string>") for partition in partitions]
-    return candidates & F.array(*map(_as_stored, keys)).isin(exact)
+    return candidates & F.array(*map(as_stored, keys)).isin(exact)
 
 
-def _as_stored(key: str) -> Column:
+def as_stored(key: str) -> Column:
+    """A key column as a partition value."""
     text = F.col(key).cast("string")
     return F.when(text != "", text)

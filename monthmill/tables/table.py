@@ -31,6 +31,8 @@ class Table:
         storage: File format and compression.
         description: Stored as the table's comment.
         comments: Stored as column comments.
+        empty_keys: Storage gives null and empty text the same partition, which reads back as
+            null. Set this where the keys are never null, and :meth:`read` restores empty text.
     """
 
     database: str
@@ -41,6 +43,7 @@ class Table:
     storage: Storage = SNAPPY_PARQUET
     description: str = ""
     comments: Mapping[str, str] = field(default_factory=dict)
+    empty_keys: bool = False
 
     def __post_init__(self) -> None:
         for part in (*self.database.split(".", 1), self.name, *self.partition_by):
@@ -91,7 +94,8 @@ class Table:
         """The table as the catalog shows it. A declared table that was never built has no rows."""
         if self.columns and not self.exists(spark):
             return self.empty(spark)
-        return spark.table(self.full_name)
+        rows = spark.table(self.full_name)
+        return rows.fillna("", list(self.partition_by)) if self.empty_keys else rows
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, with the declared columns in the catalog's order: partition keys last."""

@@ -1,26 +1,31 @@
 """Writing rows to a table: replace it, replace some of its partitions, or add to it.
 
-One writer per table is assumed. Readers see the old or the new state of each partition, never
-a half-written one.
+One writer per table is assumed. Readers see only complete files, and nothing changes for them
+until all of a draft's rows are written.
 """
 
 from __future__ import annotations
 
 import logging
-from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
+from itertools import count
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from monthmill.sources import files
-from monthmill.tables import catalog, versions
+from monthmill.tables import catalog, commits
 from monthmill.tables.partitions import Partition, partition_folders
-from monthmill.tables.quoting import sql_name, sql_options, sql_path
+from monthmill.tables.quoting import sql_name
+from monthmill.tables.record import Record
 from monthmill.tables.table import Table
 
 log = logging.getLogger(__name__)
 
+# The folders of other runs that a write left in storage, each with its bytes.
+type Kept = Mapping[str, int]
+
 
 def conform(rows: DataFrame, columns: Mapping[str, str], carry: Sequence[str] = ()) -> DataFrame:
     """Order and cast ``rows`` to ``columns`` by name, refusing missing and surplus columns."""
@@ -31,18 +36,29 @@ def conform(rows: DataFrame, columns: Mapping[str, str], carry: Sequence[str] =
     return rows.selectExpr(*typed, *carry)
 
 
-class TableWriter(ABC):
-    """Takes rows for a table in one or more writes, each of which lands whole or not at all."""
+class Draft:
+    """Takes rows for a table in one or more writes, and keeps them invisible until published.
+
+    Each write has a folder of its own and counts only once it is complete, so any of Hadoop's
+    output committers will do. If ``listed`` is given, only those partitions are registered.
+    """
 
-    def __init__(self, spark: SparkSession, table: Table) -> None:
-        self.spark = spark
-        self.table = table
+    def __init__(
+        self, spark: SparkSession, table: Table, listed: Collection[Partition] | None = None
+    ) -> None:
+        self.spark, self.table, self.listed = spark, table, listed
+        self.earlier = commits.open_table(spark, table)
+        catalog.create_database(spark, table.database)
+        self.folder = commits.make_draft(spark, table)
+        self.written: list[tuple[Partition, str]] = []
+        self._write_numbers = count()
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        """Clean up after work that was not published."""
+        if not commits.is_pending(self.spark, self.table):
+            commits.discard_draft(self.spark, self.table, self.folder)
 
     def write(self, rows: DataFrame) -> None:
         """Prepare and save ``rows``."""
@@ -56,90 +72,75 @@ class TableWriter(ABC):
         self.table = self.table.typed_like(rows.drop(*carry))
         return files.even_out(conform(rows, self.table.columns, carry), self.table.partition_by)
 
-    @abstractmethod
     def save(self, prepared: DataFrame) -> None:
         """Write prepared rows to storage."""
+        folder, keys = f"{self.folder}/{next(self._write_numbers)}", self.table.partition_by
+        files.save(prepared, folder, self.table.storage, keys)
+        if partitions := list(partition_folders(self.spark, folder, keys).items()):
+            commits.claim_write(self.spark, self.table, partitions[0][1])
+            self.written += partitions
+
+    def partitions(self) -> set[Partition]:
+        """The partitions that were written so far."""
+        return {partition for partition, _ in self.written}
+
+    def publish(self, months: Collection[str] = ()) -> Kept:
+        """Replace the whole table with the draft, which is the build of ``months``."""
+        spark, record = self.spark, Record(self.table, months, self._unlisted())
+        incoming = [folder for _, folder in self.written]
+        outgoing = commits.contents(spark, self.table)
+        commits.commit(
+            spark, record, self.folder, incoming, outgoing, lambda: record.register(spark)
+        )
+        return self._kept()
 
-    @abstractmethod
-    def publish(self) -> None:
-        """Make sure that readers of the catalog see everything that was saved."""
-
-
-class Draft(TableWriter):
-    """Writes a new version of a table, which stays invisible until it is published."""
-
-    def __init__(self, spark: SparkSession, table: Table) -> None:
-        super().__init__(spark, table)
-        self.folder = versions.make_version(spark, table)
-        self._kept = False
-
-    def __exit__(self, *exception: object) -> None:
-        if not self._kept:
-            versions.discard_version(self.spark, self.table, self.folder)
+    def publish_partitions(
+        self, months: Collection[str] = (), replaced: Collection[Partition] = ()
+    ) -> Kept:
+        """Add the draft, the build of ``months``, to the table, less its ``replaced`` partitions.
 
-    def save(self, prepared: DataFrame) -> None:
-        files.save(prepared, self.folder, self.table.storage, self.table.partition_by, append=True)
-
-    def partitions(self) -> dict[Partition, str]:
-        """The partitions that were written so far, each with its folder."""
-        keys = self.table.partition_by
-        return partition_folders(self.spark, self.folder, keys) if keys else {}
-
-    def keep(self) -> None:
-        """Leave the draft's files in storage, whatever happens next."""
-        self._kept = True
-
-    def publish(self) -> None:
-        """Replace the whole table with the draft."""
-        self.keep()
-        replaces_entry = self.table.exists(self.spark)
-        if not replaces_entry and versions.from_other_runs(self.spark, self.table):
-            log.warning(
-                "%s has files from earlier runs but no entry in the catalog, so it starts afresh",
-                self.table.full_name,
-            )
-        catalog.register_table(
-            self.spark, self.table, folder=self.folder, partitions=self.partitions()
+        Raises ``ValueError`` if the draft's columns or layout differ from the stored ones.
+        """
+        spark, table = self.spark, self.table
+        if not table.exists(spark):
+            return self.publish(months)
+        check_fits(spark, table)
+        earlier = self.earlier or Record(table)
+        record = replace(
+            earlier,
+            table=replace(earlier.table, name=table.name, columns=table.columns),
+            built_months={*(m for m in earlier.built_months if (m,) not in replaced), *months},
+            hidden=set(earlier.hidden).difference(replaced, self.partitions()) | self._unlisted(),
         )
-        if replaces_entry:
-            versions.release_versions(self.spark, self.table, keep=[self.folder])
+        if replaced and table.partition_by:
+            stored = partition_folders(spark, table.location, table.partition_by)
+            outgoing = [folder for partition, folder in stored.items() if partition in replaced]
         else:
-            # Earlier versions may live on under another name, if the table was renamed.
-            versions.disown_versions(self.table, keep=[self.folder])
+            outgoing = commits.contents(spark, table) if replaced else []
 
-    def publish_partitions(self) -> set[Partition]:
-        """Replace only the partitions that the draft holds, and return them."""
-        self.keep()
-        written = self.partitions()
-        catalog.point_partitions(self.spark, self.table, written)
-        home = catalog.describe(self.spark, self.table.full_name).location
-        in_use = [self.folder] if written else []
-        versions.release_partitions(self.spark, self.table, written, home, keep=in_use)
-        return set(written)
+        def update_catalog() -> None:
+            if table.partition_by:
+                catalog.show_partitions(spark, table, self.partitions() - self._unlisted())
+                catalog.forget_partitions(spark, table, set(replaced) - self.partitions())
+            spark.catalog.refreshTable(table.full_name)
 
+        incoming = [folder for _, folder in self.written]
+        commits.commit(spark, record, self.folder, incoming, outgoing, update_catalog)
+        return self._kept() if replaced else {}
 
-class Appender(TableWriter):
-    """Adds files to a table, which it creates if need be. Existing files are never touched."""
+    def _unlisted(self) -> set[Partition]:
+        return set() if self.listed is None else self.partitions().difference(self.listed)
 
-    def save(self, prepared: DataFrame) -> None:
-        if self.table.exists(self.spark):
-            check_fits(self.spark, self.table)
-            # DataFrameWriter.insertInto would ignore the options.
-            target = f"{sql_path(self.table.full_name)} WITH {sql_options(files.commit_options())}"
-            self.spark.sql(f"INSERT INTO {target} BY NAME SELECT * FROM {{rows}}", rows=prepared)
-        else:
-            with Draft(self.spark, self.table) as draft:
-                draft.save(prepared)
-                draft.publish()
-
-    def publish(self) -> None:
-        self.spark.catalog.refreshTable(self.table.full_name)
+    def _kept(self) -> Kept:
+        commits.discard_draft(self.spark, self.table, self.folder)
+        return report_kept(self.spark, self.table)
 
 
-def open_writer(spark: SparkSession, table: Table, mode: str) -> TableWriter:
-    """The writer for a write mode."""
-    catalog.check_mode(mode)
-    return Draft(spark, table) if mode == catalog.OVERWRITE else Appender(spark, table)
+def report_kept(spark: SparkSession, table: Table) -> Kept:
+    """The table's unused folders, which are also logged as a warning."""
+    if kept := commits.unused_folders(spark, table):
+        log.warning("%s keeps %d unused bytes in %s", table.name, sum(kept.values()), list(kept))
+    return kept
 
 
 def replace_table(table: Table, rows: DataFrame) -> DataFrame:
@@ -150,41 +151,32 @@ def replace_table(table: Table, rows: DataFrame) -> DataFrame:
     return table.read(rows.sparkSession)
 
 
-def append_rows(table: Table, rows: DataFrame) -> None:
-    """Add ``rows`` to the table. Columns that differ from the stored ones raise ``ValueError``."""
-    with Appender(rows.sparkSession, table) as appender:
-        appender.write(rows)
-        appender.publish()
+def append_rows(table: Table, rows: DataFrame) -> set[Partition]:
+    """Add ``rows`` to the table, which is created if need be, and return their partitions.
 
+    Existing files are never touched. Columns that differ from the stored ones raise ``ValueError``.
+    """
+    with Draft(rows.sparkSession, table) as draft:
+        draft.write(rows)
+        draft.publish_partitions()
+        return draft.partitions()
 
-def replace_partitions(table: Table, rows: DataFrame, clear: Collection[Partition] = ()) -> None:
+
+def replace_partitions(table: Table, rows: DataFrame, clear: Collection[Partition] = ()) -> Kept:
     """Replace the partitions that ``rows`` belong to and leave the others' files alone.
 
     Partitions listed in ``clear`` are dropped if ``rows`` hold nothing for them.
     """
-    spark = rows.sparkSession
-    if not table.partition_by or not table.exists(spark):
-        replace_table(table, rows)
-        return
-    with Draft(spark, table) as draft:
-        prepared = draft.prepare(rows)
-        check_fits(spark, draft.table)
-        draft.save(prepared)
-        written = draft.publish_partitions()
-    drop_partitions(spark, table, set(clear) - written)
-
-
-def drop_partitions(spark: SparkSession, table: Table, partitions: Collection[Partition]) -> None:
-    """Take partitions out of the catalog, then remove the files that this run wrote for them."""
-    if not partitions:
-        return
-    catalog.forget_partitions(spark, table, partitions)
-    home = catalog.describe(spark, table.full_name).location
-    versions.release_partitions(spark, table, partitions, home)
-    remaining = partition_folders(spark, home, table.partition_by)
-    if versions.is_version(home) and not remaining.keys().isdisjoint(partitions):
-        # An earlier run's files stay, and the next repair or append would bring them back.
-        catalog.point_table(spark, table, versions.make_version(spark, table))
+    with Draft(rows.sparkSession, table) as draft:
+        draft.write(rows)
+        return draft.publish_partitions(replaced=draft.partitions().union(clear))
+
+
+def drop_partitions(spark: SparkSession, table: Table, partitions: Collection[Partition]) -> Kept:
+    """Take partitions out of the table's location and out of the catalog."""
+    commits.open_table(spark, table)
+    with Draft(spark, table.typed_like(table.read(spark))) as draft:
+        return draft.publish_partitions(replaced=partitions)
 
 
 def check_fits(spark: SparkSession, table: Table) -> None:
@@ -198,3 +190,5 @@ def check_fits(spark: SparkSession, table: Table) -> None:
         raise ValueError(
             f"{table.name} is stored as {entry.file_format} partitioned by {entry.partition_by}"
         )
+    if not entry.lies_at(spark, table.location):
+        raise ValueError(f"{table.name} lies at {entry.location}, not at {table.location}")

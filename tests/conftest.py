@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from monthmill import Warehouse, start_session
-from monthmill.tables import versions
+from monthmill.tables import commits
 from monthmill.tables.writers import replace_table
 from tests.awkward_tables import write_awkward_tables, write_tables
 
@@ -70,7 +70,7 @@ def configure(spark):
 @pytest.fixture
 def start_new_run(monkeypatch):
     """Forget which folders were made so far, as a newly started process would."""
-    return lambda: monkeypatch.setattr(versions, "_made_in_this_run", defaultdict(set))
+    return lambda: monkeypatch.setattr(commits, "_made_in_this_run", defaultdict(set))
 
 
 @pytest.fixture

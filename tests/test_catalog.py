@@ -134,6 +134,34 @@ def test_inference_merges_all_files_and_keeps_keys_as_text(spark, warehouse):
     assert spark.catalog.listColumns(table.full_name)[1].description == "Added later"
 
 
+def test_inference_in_append_mode_registers_every_column_that_it_returns(spark, warehouse):
+    table = warehouse.table("t", description="Kept")
+    deliver(spark, table, "1 AS a, '202412' AS anomes")
+    infer_table(spark, table)
+    deliver(spark, table, "2 AS a, 3 AS b, '202501' AS anomes")
+    assert list(infer_table(spark, warehouse.table("t"), "append").columns) == ["a", "b"]
+    assert rows_of(table.read(spark)) == [(1, None, "202412"), (2, 3, "202501")]
+    assert spark.catalog.getTable(table.full_name).description == "Kept"
+    catalog.register_table(spark, replace(table, columns={"a": "string", "anomes": "string"}))
+    with pytest.raises(ValueError, match="other types"):
+        infer_table(spark, table, "append")
+
+
+def test_a_built_table_can_be_repaired_extended_and_inferred(spark, warehouse, start_new_run):
+    table = warehouse.table("t")
+    for month in (202410, 202411):
+        start_new_run()
+        replace_table(table, spark.sql(f"SELECT 1 AS id, '{month}' AS anomes"))
+    deliver(spark, table, "2 AS id, explode(array('202412', '202501')) AS anomes")
+    catalog.add_partitions(spark, table.full_name, [{"anomes": 202412}])
+    assert rows_of(table.read(spark)) == [(1, "202411"), (2, "202412")]
+    assert catalog.repair_partitions(spark, table.full_name) == {("202501",)}
+    found = infer_table(spark, table)
+    assert (found.columns, found.partition_types) == ({"id": "int"}, {"anomes": "string"})
+    assert found.partitions == {("202411",), ("202412",), ("202501",)}
+    assert rows_of(spark.read.parquet(table.location)) == [(1, 202411), (2, 202412), (2, 202501)]
+
+
 def test_inference_raises_without_files_or_on_conflicting_types(spark, warehouse):
     table = warehouse.table("t")
     with pytest.raises(ValueError, match="No single schema"):

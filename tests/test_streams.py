@@ -8,12 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from monthmill.jobs.definitions import defining_sql
-from monthmill.jobs.raw import RawTables
+from monthmill.jobs.raw import COLUMNS, RawTables
 from monthmill.jobs.streams import feeds
 from monthmill.streaming import sinks
 from monthmill.streaming.runner import start_feed
 from monthmill.tables import catalog
-from tests.compare import assert_matches_sql
+from monthmill.tables.cleanup import purge_table
+from tests.compare import assert_matches_sql, data_files
 
 FEEDS = {
     "web_events": feeds.append_web_events,
@@ -64,9 +65,9 @@ def stop_after(patch, write, aftermath=lambda table: None):
     ("name", "write"),
     [
         ("web_events", "insert_missing"),
-        ("payments", "insert_missing"),
-        ("publico_layout9", "upsert"),
-        ("build_log", "upsert"),
+        ("payments", "append_rows"),
+        ("publico_layout9", "append_changes"),
+        ("build_log", "append_changes"),
     ],
 )
 def test_a_stop_inside_a_batch_loses_and_doubles_nothing(
@@ -98,11 +99,48 @@ def test_files_that_were_written_but_not_registered_are_not_doubled(
     landing.assert_complete()
 
 
+def test_a_stream_continues_after_the_catalog_is_lost(spark, awkward_dir, warehouse):
+    landing = Landing(spark, awkward_dir, "payments", warehouse)
+    landing.deliver(2)
+    landing.run()
+    spark.sql(f"DROP VIEW {warehouse.database}.payment_months")
+    for name in ("payment_ledger", "payment_months_changes"):
+        assert catalog.drop_entry(spark, f"{warehouse.database}.{name}")
+    landing.deliver()
+    landing.assert_complete()
+
+
+@pytest.mark.parametrize("n_stored", [300, 3000])
+@pytest.mark.parametrize(
+    ("name", "n_tables"), [("publico_layout9", 1), ("payments", 2), ("build_log", 2)]
+)
+def test_a_batch_writes_only_what_it_changes(spark, warehouse, name, n_tables, n_stored):
+    landed = RawTables(spark, warehouse.folder("landing"))
+    contracts = spark.range(n_stored).selectExpr("id AS contract_id", "id AS customer_id")
+    filler = {"bigint": f"id % {n_stored}", "string": "202501", "timestamp_ntz": "'2025-01-15'"}
+    (row_id, _), *others = COLUMNS[name].items()
+    columns = [f"CAST({filler.get(kind, 'NULL')} AS {kind}) {column}" for column, kind in others]
+
+    def rows_written(first, end):
+        delivery = spark.range(first, end, numPartitions=1).selectExpr(f"id {row_id}", *columns)
+        delivery.write.mode("append").parquet(landed.location(name))
+        before = data_files(warehouse.root)
+        FEEDS[name](landed.stream(name), *[contracts] * (name == "payments"), warehouse)
+        after = data_files(warehouse.root)
+        assert before.items() <= after.items()
+        return sum(pq.read_metadata(path).num_rows for path in after.keys() - before.keys())
+
+    assert rows_written(0, n_stored) == n_stored * n_tables
+    assert rows_written(n_stored - 50, n_stored + 20) == 20 * n_tables
+    if n_stored == 300:
+        assert rows_written(0, 50) == 0
+
+
 def test_a_stream_refuses_to_continue_without_its_table(spark, awkward_dir, warehouse):
     landing = Landing(spark, awkward_dir, "web_events", warehouse)
     landing.deliver()
     landing.run()
-    catalog.drop_entry(spark, f"{warehouse.database}.web_event_log")
+    purge_table(spark, warehouse.table("web_event_log"))
     landing.deliver()
     with pytest.raises(StreamingQueryException, match="is gone"):
         landing.run()

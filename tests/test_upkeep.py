@@ -12,11 +12,13 @@ from monthmill.jobs.raw import RawTables
 from monthmill.jobs.upkeep.snapshots import merge_legacy_history
 from monthmill.operators.rows import literal_rows
 from monthmill.plans.incremental import rebuild_months, refresh_late_months, roll_window
+from monthmill.sources import filesystem
 from monthmill.sources.files import export
-from monthmill.tables import catalog
-from monthmill.tables.cleanup import Purge, purge_table, unused_folders
+from monthmill.tables import catalog, commits, merge
+from monthmill.tables.cleanup import Purge, purge_table
+from monthmill.tables.commits import unused_folders
 from monthmill.tables.compaction import compact_partitions, file_usage
-from monthmill.tables.merge import insert_missing, upsert
+from monthmill.tables.merge import append_changes, insert_missing, upsert
 from monthmill.tables.writers import append_rows, replace_partitions, replace_table
 from tests.compare import data_files, files_of_month, months_in_storage, rows_of
 
@@ -30,7 +32,7 @@ def frame(spark, rows):
 
 
 def source(spark, rows):
-    return OnePass(lambda _: frame(spark, rows))
+    return OnePass(lambda _: frame(spark, rows), drop_other_months=True)
 
 
 @pytest.fixture
@@ -66,6 +68,16 @@ def test_rolling_adds_one_month_and_drops_one(spark, table):
     assert kept.items() < data_files(table.location).items()
 
 
+def test_a_kept_month_that_was_empty_stays_empty(spark, warehouse, start_new_run):
+    table = warehouse.table("t")
+    roll_window(spark, table, source(spark, START[:1]), 202412, 3)
+    start_new_run()
+    catalog.drop_entry(spark, table.full_name)
+    reports = [roll_window(spark, table, source(spark, START), 202501, 3) for _ in range(2)]
+    assert [[period.month for period in report.landed] for report in reports] == [["202501"], []]
+    assert rows_of(table.read(spark)) == [START[0], START[2]]
+
+
 def test_a_repair_does_not_revive_a_month_that_a_later_run_dropped(spark, table, start_new_run):
     start_new_run()
     roll_window(spark, table, source(spark, []), 202502, 3)
@@ -88,11 +100,11 @@ def test_an_append_ignores_the_finished_tasks_of_one_that_was_killed(spark, tabl
     assert rows_of(table.read(spark)) == [*START, (4, 1, "202501")]
 
 
-def test_a_table_that_restarts_beside_its_old_files_warns(spark, table, start_new_run, caplog):
+def test_an_append_restores_a_lost_catalog_entry(spark, table, start_new_run):
     start_new_run()
     catalog.drop_entry(spark, table.full_name)
     append_rows(table, frame(spark, START))
-    assert "no entry in the catalog" in caplog.text
+    assert rows_of(table.read(spark)) == sorted(START * 2)
 
 
 def test_appends_reach_a_partition_that_was_replaced(spark, table):
@@ -121,7 +133,41 @@ def test_an_upsert_leaves_unmentioned_months_alone(spark, table):
     for version in range(2, 5):
         upsert(table, frame(spark, [(2, version, "202412")]), KEY, ["version"])
     assert files_of_month(table, 202411) == untouched
-    assert len(list(Path(table.location).iterdir())) == 2
+    assert len(data_files(table.location)) == 3 and not unused_folders(spark, table)
+
+
+def test_a_replayed_upsert_rewrites_no_file(spark, table):
+    files = data_files(table.location)
+    upsert(table, frame(spark, [START[0], (2, 0, "202412")]), KEY, ["version"])
+    assert data_files(table.location) == files
+
+
+@pytest.mark.parametrize("threshold", ["10m", "10k", "-1"])
+def test_a_null_key_is_one_key_at_any_broadcast_threshold(spark, warehouse, configure, threshold):
+    table = warehouse.table("t")
+    stored = spark.range(20_000).selectExpr("int(nullif(id, 0)) id", "1 version", "'202501' anomes")
+    replace_table(table, stored)
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    upsert(table, frame(spark, [(None, 2, "202501"), (5, 2, "202501")]), KEY, ["version"])
+    insert_missing(table, frame(spark, [(None, 3, "202501")]), KEY)
+    changed = table.read(spark).where("id IS NULL OR version > 1")
+    assert rows_of(changed) == [(5, 2, "202501"), (None, 2, "202501")]
+
+
+def test_an_empty_partition_value_can_be_kept_apart_from_null(spark, warehouse):
+    table = warehouse.table("t", empty_keys=True)
+    for version in (1, 2):
+        upsert(table, frame(spark, [(1, version, "")]), KEY, ["version"])
+    insert_missing(table, frame(spark, [(1, 3, ""), (2, 3, "")]), KEY)
+    assert rows_of(table.read(spark)) == [(1, 2, ""), (2, 3, "")]
+
+
+def test_appended_changes_are_folded_once_their_files_pile_up(spark, table, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_SMALL_FILES", 2)
+    append_changes(table, frame(spark, [START[0], (2, 2, "202412")]), KEY, ["version"])
+    assert rows_of(table.read(spark)) == [*START[:2], (2, 2, "202412"), START[2]]
+    append_changes(table, frame(spark, [(2, 3, "202412")]), KEY, ["version"])
+    assert rows_of(table.read(spark)) == [START[0], (2, 3, "202412"), START[2]]
 
 
 def test_insert_missing_never_changes_a_stored_row(spark, table):
@@ -157,7 +203,8 @@ def test_compaction_sizes_each_partition_and_keeps_its_rows(spark, warehouse, st
     table = warehouse.table("t", storage=storage)
     rows = fragmented(spark, table)
     target = file_usage(spark, table)["202501",].n_bytes // 3
-    assert {usage.n_files for usage in compact_partitions(spark, table, target).values()} == {6}
+    before = compact_partitions(spark, table, target).before
+    assert {usage.n_files for usage in before.values()} == {6}
     after = {month: usage.n_files for (month,), usage in file_usage(spark, table).items()}
     assert after == {"202501": 3, "202412": 1, None: 1}
     assert rows_of(table.read(spark)) == rows
@@ -187,27 +234,34 @@ def test_partitions_are_never_rewritten_in_another_format(spark, table):
         replace_partitions(redescribed, frame(spark, START))
 
 
-def test_a_compaction_that_is_stopped_midway_loses_nothing(spark, table, monkeypatch):
+@pytest.mark.parametrize("n_moves", [0, 1, 3, 5, 7])
+def test_a_compaction_that_is_killed_between_any_moves_loses_nothing(
+    spark, table, monkeypatch, start_new_run, n_moves
+):
     append_rows(table, frame(spark, START))
-    point_partitions = catalog.point_partitions
+    move, allowed = filesystem.move, iter(range(n_moves))
 
-    def stop_after_one(session, target, folders):
-        point_partitions(session, target, dict([next(iter(folders.items()))]))
-        raise KeyboardInterrupt
+    def move_or_die(*arguments):
+        if next(allowed, None) is None:
+            raise KeyboardInterrupt
+        move(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(catalog, "point_partitions", stop_after_one)
+        patch.setattr(filesystem, "move", move_or_die)
         compact_partitions(spark, table)
+    start_new_run()
+    before = compact_partitions(spark, table).before
+    assert [usage.n_files for usage in before.values()] == [1 if n_moves else 2] * 3
     assert rows_of(table.read(spark)) == sorted(START * 2)
-    assert sorted(usage.n_files for usage in compact_partitions(spark, table).values()) == [1, 2, 2]
-    assert rows_of(table.read(spark)) == sorted(START * 2)
+    assert not commits.is_pending(spark, table)
 
 
 def test_a_table_that_was_renamed_keeps_its_files_when_its_name_is_reused(spark, table):
     spark.sql(f"ALTER TABLE {table.full_name} RENAME TO {table.full_name}_kept")
     for _ in range(2):
         replace_table(table, frame(spark, START[:1]))
-    assert rows_of(spark.table(f"{table.full_name}_kept")) == START
+    [retired] = unused_folders(spark, table)
+    assert rows_of(spark.read.parquet(f"{retired}/*")) == [row[:2] for row in START]
 
 
 def test_purge_spares_a_neighbour_and_can_be_repeated(spark, warehouse, table):
@@ -227,13 +281,36 @@ def test_purge_with_a_mistaken_location_deletes_nothing(spark, warehouse, table)
     assert data_files(warehouse.root) == before
 
 
-def test_files_of_an_earlier_run_are_listed_but_never_removed(spark, table, start_new_run):
-    earlier = data_files(table.location)
-    [first_version] = map(str, Path(table.location).iterdir())
+def test_a_write_to_a_mistaken_location_moves_nothing(spark, warehouse, table):
+    export(frame(spark, START), warehouse.folder("foreign"))
+    before = data_files(warehouse.root)
+    for location in (warehouse.root, table.location, warehouse.folder("foreign")):
+        with pytest.raises(ValueError, match="not those of other"):
+            replace_table(Table(warehouse.database, "other", location), frame(spark, START))
+    assert data_files(warehouse.root) == before
+
+
+def test_a_foreign_file_in_a_partition_of_this_run_is_kept(spark, table):
+    own = data_files(table.location)
+    export(frame(spark, START[:1]), table.location, partition_by=["anomes"], append=True)
+    [foreign] = data_files(table.location).keys() - own.keys()
+    purge_table(spark, table)
+    assert [Path(path).name for path in data_files(table.location)] == [Path(foreign).name]
+
+
+def test_files_of_an_earlier_run_are_reported_but_never_removed(spark, table, start_new_run):
+    def files_by_partition():
+        return {Path(path).parts[-2:]: at for path, at in data_files(table.location).items()}
+
+    earlier = files_by_partition()
     start_new_run()
-    replace_partitions(table, frame(spark, [(2, 2, "202412")]))
-    assert unused_folders(spark, table) == [f"{first_version}/anomes=202412"]
+    kept = replace_partitions(table, frame(spark, [(2, 2, "202412")]))
+    [(retired, n_bytes)] = kept.items()
+    [december] = map(Path, data_files(retired))
+    assert (december.parent.name, december.stat().st_size) == ("anomes=202412", n_bytes)
     assert rows_of(replace_table(table, frame(spark, START[:1]))) == START[:1]
-    assert unused_folders(spark, table) == [first_version]
-    purge_table(spark, table)
-    assert data_files(table.location) == earlier
+    kept = unused_folders(spark, table)
+    assert len(kept) == 2 and purge_table(spark, table).kept.items() > kept.items()
+    assert files_by_partition() == earlier
+    append_rows(table, frame(spark, START[2:]))
+    assert rows_of(table.read(spark)) == START[2:]
