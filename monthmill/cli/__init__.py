@@ -8,6 +8,7 @@ import sys
 from collections.abc import Sequence
 
 from monthmill.cli import lender, models, tables
+from monthmill.errors import SPARK_ERRORS, summarize
 from monthmill.plans.report import BuildFailed
 
 
@@ -39,6 +40,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (BuildFailed, ValueError, OSError) as error:
         print(f"monthmill: {error}", file=sys.stderr)
         return 1 if isinstance(error, BuildFailed) else 2
+    except SPARK_ERRORS as error:
+        print(f"monthmill: {summarize(error)}", file=sys.stderr)
+        return 1
     finally:
         log.removeHandler(failures)
     return 1 if failures.seen else 0

@@ -10,7 +10,7 @@ from monthmill.cli.options import add_command, add_warehouse_options, warehouse_
 from monthmill.jobs.bureau.scores import load_score_files
 from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
 from monthmill.jobs.raw import RawTables
-from monthmill.jobs.streams.feeds import follow_raw_table
+from monthmill.jobs.streams.feeds import N_BUCKETS, follow_raw_table
 from monthmill.session import start_session
 from monthmill.tables.writers import replace_table
 
@@ -35,7 +35,8 @@ def run(args: Namespace) -> None:
 
 def follow(args: Namespace) -> None:
     """Stream the files that a raw table has gained since the last call into its stored table."""
-    follow_raw_table(RawTables(start_session(), args.data), args.source, warehouse_of(args))
+    raw = RawTables(start_session(), args.data)
+    follow_raw_table(raw, args.source, warehouse_of(args), args.buckets)
 
 
 def load_scores(args: Namespace) -> None:
@@ -59,6 +60,7 @@ def add_commands(commands: Action) -> None:
 
     options = add_command(commands, follow)
     options.add_argument("source", help="web_events, payments, publico_layout9 or build_log")
+    options.add_argument("--buckets", type=int, default=N_BUCKETS, help="of a table without months")
     options.add_argument("--data", required=True, help="the folder of the raw tables")
     add_warehouse_options(options)
 

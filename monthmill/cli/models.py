@@ -3,18 +3,31 @@
 from __future__ import annotations
 
 from argparse import Action, ArgumentParser, Namespace
+from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from monthmill.cli.options import Command, add_command, add_warehouse_options, warehouse_of
+from monthmill.cli.options import (
+    Command,
+    add_command,
+    add_warehouse_options,
+    print_kept,
+    session_for,
+    warehouse_of,
+)
 from monthmill.plans.backfill import resume_backfill
 from monthmill.plans.build import TableBuild
 from monthmill.plans.config import model_builds, read_model_file
-from monthmill.plans.model import build_model, validate_model
+from monthmill.plans.incremental import refresh_model, roll_table
+from monthmill.plans.log import BuildLog
+from monthmill.plans.model import build_model, in_dependency_order, validate_model
 from monthmill.plans.report import BuildReport
 from monthmill.session import start_session
 from monthmill.sources.filesystem import absolute
-from monthmill.tables.cleanup import unused_folders
+from monthmill.tables.cleanup import purge_table
+from monthmill.tables.commits import open_table, unused_folders
 from monthmill.tables.compaction import compact_partitions
 from monthmill.tables.inference import infer_table
 from monthmill.tables.table import Table
@@ -30,27 +43,49 @@ def check(args: Namespace) -> None:
 def build(args: Namespace) -> None:
     """Build all tables of a model and report every period."""
     builds = _builds(args)
-    for report in build_model(_session_with_sources(args), builds, args.parallel):
-        _print_report(report)
+    _report(args, build_model(_session_with_sources(args), builds, args.parallel))
+
+
+def refresh(args: Namespace) -> None:
+    """Rebuild only the months of a model's tables that depend on newly arrived rows."""
+    builds = _builds(args)
+    _report(args, refresh_model(_session_with_sources(args), builds, args.since, args.parallel))
+
+
+def roll(args: Namespace) -> None:
+    """Build the months that a model's tables lack, drop the expired ones and keep the rest."""
+    builds, spark = _builds(args), _session_with_sources(args)
+    _report(args, in_dependency_order(spark, builds, partial(roll_table, spark), args.parallel))
+
+
+def retry(args: Namespace) -> None:
+    """Build the months of a model's tables again whose last logged attempt failed."""
+    builds, spark = _builds(args), _session_with_sources(args)
+    step = partial(BuildLog.of(warehouse_of(args)).retry, spark)
+    _report(args, in_dependency_order(spark, builds, step, args.parallel))
 
 
 def backfill(args: Namespace) -> None:
     """Build one table of a model a few months at a time; repeat the command to resume."""
     table_build, spark = _one_build(args), _session_with_sources(args)
-    _print_report(resume_backfill(spark, table_build, args.id, args.months_per_step))
+    _report(args, [resume_backfill(spark, table_build, args.id, args.months_per_step)])
 
 
 def compact(args: Namespace) -> None:
     """Rewrite the small files of one table of a model."""
-    compact_partitions(start_session(), _one_build(args).table)
+    print_kept(compact_partitions(start_session(), _one_build(args).table).kept)
+
+
+def purge(args: Namespace) -> None:
+    """Take one table of a model out of its location and out of the catalog."""
+    print_kept(purge_table(start_session(), _one_build(args).table).kept)
 
 
 def unused(args: Namespace) -> None:
-    """List the folders of a model's registered tables that are no longer read."""
+    """List the folders of a model's tables that are no longer read, with their bytes."""
     spark = start_session()
-    for table in (build.table for build in _builds(args) if build.table.exists(spark)):
-        for folder in unused_folders(spark, table):
-            print(folder)
+    for table_build in _builds(args):
+        print_kept(unused_folders(spark, table_build.table))
 
 
 def add_commands(commands: Action) -> None:
@@ -65,12 +100,17 @@ def add_commands(commands: Action) -> None:
         return options
 
     add(check)
-    building, backfilling = add(build), add(backfill)
-    building.add_argument("--parallel", type=int, default=4, help="tables built at a time")
+    whole_model = {command: add(command) for command in (build, refresh, roll, retry)}
+    for options in whole_model.values():
+        options.add_argument("--parallel", type=int, default=4, help="tables built at a time")
+    whole_model[refresh].add_argument(
+        "--since", required=True, type=datetime.fromisoformat, help="when the last build began"
+    )
+    backfilling = add(backfill)
     backfilling.add_argument("table")
     backfilling.add_argument("--id", required=True, help="names the backfill; a new id starts over")
     backfilling.add_argument("--months-per-step", type=int, default=3)
-    for options in (building, backfilling):
+    for options in (*whole_model.values(), backfilling):
         options.add_argument(
             "--source",
             nargs=2,
@@ -79,14 +119,18 @@ def add_commands(commands: Action) -> None:
             metavar=("NAME", "FOLDER"),
             help="first register Parquet files as a table for the SQL to read",
         )
-    add(compact).add_argument("table")
+    for command in (compact, purge):
+        add(command).add_argument("table")
     add(unused)
 
 
 def _session_with_sources(args: Namespace) -> SparkSession:
-    spark = start_session()
-    for name, folder in args.source:
-        infer_table(spark, Table(args.database, name, absolute(spark, folder)))
+    spark = session_for(args)
+    for table_build in _builds(args):
+        open_table(spark, table_build.table)
+    for qualified_name, folder in args.source:
+        database, _, name = qualified_name.rpartition(".")
+        infer_table(spark, Table(database or args.database, name, absolute(spark, folder)))
     return spark
 
 
@@ -103,7 +147,12 @@ def _one_build(args: Namespace) -> TableBuild:
     return builds[args.table]
 
 
-def _print_report(report: BuildReport) -> None:
-    for outcome in report.outcomes:
-        detail = outcome.error or f"{outcome.n_rows} rows"
-        print(outcome.period.id_in(report.table.name), outcome.state, detail, sep="\t")
+def _report(args: Namespace, reports: Sequence[BuildReport]) -> None:
+    """Print every period's outcome, and add it to the warehouse's build log."""
+    for report in reports:
+        for outcome in report.outcomes:
+            details = [outcome.error or f"{outcome.n_rows} rows"]
+            details += (f"without {name}" for name in outcome.gaps)
+            print(outcome.period.id_in(report.table.name), outcome.state, *details, sep="\t")
+        print_kept(report.kept)
+    BuildLog.of(warehouse_of(args)).record(start_session(), reports)

@@ -1,11 +1,16 @@
-"""What the commands' argument parsers share."""
+"""What the commands share."""
 
 from __future__ import annotations
 
 from argparse import Action, ArgumentParser, Namespace
 from collections.abc import Callable
 
+from pyspark.sql import SparkSession
+
+from monthmill.session import start_session
+from monthmill.tables.recovery import recover_tables
 from monthmill.tables.warehouse import Warehouse
+from monthmill.tables.writers import Kept
 
 type Command = Callable[[Namespace], None]
 
@@ -29,3 +34,16 @@ def warehouse_of(args: Namespace) -> Warehouse:
     if not (args.database and args.location):
         raise ValueError("Both --database and --location are needed")
     return Warehouse(args.database, args.location)
+
+
+def session_for(args: Namespace) -> SparkSession:
+    """A session whose catalog has all tables that were built in that warehouse."""
+    spark = start_session()
+    recover_tables(spark, warehouse_of(args))
+    return spark
+
+
+def print_kept(kept: Kept) -> None:
+    """Print one line for each folder that stays in storage although no table reads it."""
+    for folder, n_bytes in kept.items():
+        print(folder, "unused", f"{n_bytes} bytes", sep="\t")

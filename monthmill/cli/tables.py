@@ -1,13 +1,17 @@
-"""Commands that register files which were written elsewhere."""
+"""Commands that register existing files, or export a table's rows as new ones."""
 
 from __future__ import annotations
 
 from argparse import Action, Namespace
 
-from monthmill.cli.options import add_command
+from monthmill.cli.options import add_command, add_warehouse_options, session_for, warehouse_of
+from monthmill.plans.queries import run_sql
 from monthmill.session import start_session
+from monthmill.sources import files
+from monthmill.sources.formats import Storage
 from monthmill.tables import catalog
 from monthmill.tables.inference import infer_table
+from monthmill.tables.recovery import recover_tables
 from monthmill.tables.table import Table
 
 
@@ -30,6 +34,19 @@ def add_partitions(args: Namespace) -> None:
     catalog.add_partitions(start_session(), args.table, values)
 
 
+def recover(args: Namespace) -> None:
+    """Register all tables that were built under a root folder, from storage alone."""
+    for table in recover_tables(start_session(), warehouse_of(args)):
+        print(table.full_name, table.location, sep="\t")
+
+
+def export(args: Namespace) -> None:
+    """Write the result of a SELECT over a warehouse's tables as files in a new folder."""
+    storage = Storage(args.format, None if args.compression == "none" else args.compression)
+    rows = run_sql(session_for(args), args.sql, args.database)
+    files.export(rows, args.folder, storage, args.partition_by)
+
+
 def add_commands(commands: Action) -> None:
     """Add this module's commands to the parser."""
     options = {each: add_command(commands, each) for each in (infer, repair, add_partitions)}
@@ -37,3 +54,12 @@ def add_commands(commands: Action) -> None:
         parser.add_argument("table", help="database.table")
     options[infer].add_argument("folder")
     options[add_partitions].add_argument("partitions", nargs="+", help="such as anomes=202501")
+
+    add_warehouse_options(add_command(commands, recover))
+    exporting = add_command(commands, export)
+    exporting.add_argument("sql")
+    exporting.add_argument("folder")
+    add_warehouse_options(exporting)
+    exporting.add_argument("--format", default="parquet", help="parquet, csv or json")
+    exporting.add_argument("--compression", default="snappy", help="snappy, gzip, bzip2 or none")
+    exporting.add_argument("--partition-by", nargs="*", default=[], metavar="COLUMN")

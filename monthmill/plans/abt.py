@@ -12,7 +12,7 @@ from monthmill.functions.months import MONTH
 from monthmill.operators.keys import sources_with_repeated_keys
 from monthmill.plans.build import TableBuild
 from monthmill.plans.periods import Period, months_of
-from monthmill.plans.queries import OnePass
+from monthmill.plans.queries import OnePass, Query
 from monthmill.tables.table import Table
 
 
@@ -38,7 +38,7 @@ def join_features(
 
 
 @dataclass(frozen=True)
-class FeatureJoin:
+class FeatureJoin(Query):
     """The query of a base table. It refuses feature tables that would multiply rows."""
 
     population: Table

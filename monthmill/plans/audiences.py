@@ -8,12 +8,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from monthmill.functions.months import MONTH
-from monthmill.plans.build import TableBuild
+from monthmill.plans.build import DEFAULT_AUDIENCE, TableBuild
 from monthmill.plans.periods import Period, months_of
 from monthmill.plans.queries import OnePassSql, Query
 from monthmill.tables.catalog import OVERWRITE
 
-DEFAULT_AUDIENCE = "default"
+_STORED_MONTHS = (
+    f"SELECT * FROM IDENTIFIER(:whole) WHERE {MONTH} BETWEEN :first_month AND :last_month"
+)
 
 
 def audience_name(name: str, audience: str) -> str:
@@ -35,16 +37,28 @@ def audience_build(whole: TableBuild, audience: str, condition: str) -> TableBui
         location=audience_name(source.location, audience),
     )
     query, periods = whole.query, whole.periods
-    if whole.mode == OVERWRITE and MONTH in source.partition_by:
-        query = OnePassSql("SELECT * FROM IDENTIFIER(:whole)", params={"whole": source.full_name})
+    if whole.mode == OVERWRITE and MONTH in source.partition_by and whole.listed is None:
+        query = OnePassSql(_STORED_MONTHS, params={"whole": source.full_name})
         periods = months_of(whole.periods)
-    return TableBuild(table, _Subset(query, condition), periods, whole.mode, after=[source.name])
+    return TableBuild(
+        table,
+        _Subset(query, condition),
+        periods,
+        whole.mode,
+        after=[source.name],
+        partitions_values=whole.partitions_values,
+        audience=audience,
+    )
 
 
 @dataclass(frozen=True)
-class _Subset:
+class _Subset(Query):
     query: Query
     condition: str
 
+    @property
+    def periods_per_plan(self) -> int | None:
+        return self.query.periods_per_plan
+
     def rows(self, spark: SparkSession, periods: Sequence[Period]) -> DataFrame:
         return self.query.rows(spark, periods).where(self.condition)

@@ -13,12 +13,13 @@ from monthmill.plans.build import BUILD_ERRORS, TableBuild, logged, require_inpu
 from monthmill.plans.incremental import require_monthly
 from monthmill.plans.periods import Period, months_of
 from monthmill.plans.report import SUCCESS, BuildReport, PeriodOutcome
-from monthmill.sources.filesystem import read_text, write_text
-from monthmill.tables import versions
-from monthmill.tables.catalog import OVERWRITE, register_table
+from monthmill.sources.filesystem import exists, read_text, write_text
+from monthmill.tables import commits
+from monthmill.tables.catalog import OVERWRITE
 from monthmill.tables.partitions import partition_folders
+from monthmill.tables.record import Record
 from monthmill.tables.table import Table
-from monthmill.tables.writers import Draft
+from monthmill.tables.writers import Draft, Kept, report_kept
 
 RECEIPT_FILE = "_receipt.json"
 
@@ -30,15 +31,15 @@ class Receipt:
     backfill_id: str
     columns: dict[str, str]
     rows_by_month: dict[str, int]
+    folder_by_month: dict[str, str]
 
 
 @dataclass(frozen=True)
 class FinishedMonth:
-    """Where a receipt's month lies. A month without rows has no partition folder."""
+    """A month in a draft or in the table. A month without rows has no partition folder."""
 
-    receipt: Receipt
+    columns: Mapping[str, str]
     n_rows: int
-    version: str
     partition_folder: str | None
 
 
@@ -77,29 +78,37 @@ def resume_backfill(
     ]
     report = BuildReport(build.table, outcomes)
     if report.landed and (build.keep_partial or report.state == SUCCESS):
-        _publish(spark, build.table, {month: finished[month] for month in months_of(report.landed)})
+        landed = {month: finished[month] for month in months_of(report.landed)}
+        report = replace(report, kept=_publish(spark, build, backfill_id, landed))
     return logged(report)
 
 
 def finished_months(
     spark: SparkSession, table: Table, backfill_id: str
 ) -> dict[str, FinishedMonth]:
-    """The months that a backfill has a receipt for and whose files are still in storage."""
-    finished = {}
-    for version in versions.list_versions(spark, table):
-        receipt = _read_receipt(spark, version)
-        if receipt and receipt.backfill_id == backfill_id:
-            stored = partition_folders(spark, version, table.partition_by)
-            for month, n_rows in receipt.rows_by_month.items():
-                if n_rows == 0 or (month,) in stored:
-                    finished[month] = FinishedMonth(receipt, n_rows, version, stored.get((month,)))
-    return finished
-
-
-def _read_receipt(spark: SparkSession, version: str) -> Receipt | None:
+    """The months that a backfill has written or published and whose files are still in storage."""
+    candidates = []
+    if (record := commits.open_table(spark, table)) and record.backfill_id == backfill_id:
+        stored = partition_folders(spark, table.location, table.partition_by)
+        folders = {month: folder for (month,), folder in stored.items()}
+        candidates.append((record.table.columns, record.backfilled, folders))
+    for draft in commits.list_drafts(spark, table):
+        if (receipt := _read_receipt(spark, draft)) and receipt.backfill_id == backfill_id:
+            paths = {month: f"{draft}/{path}" for month, path in receipt.folder_by_month.items()}
+            folders = {month: path for month, path in paths.items() if exists(spark, path)}
+            candidates.append((receipt.columns, receipt.rows_by_month, folders))
+    return {
+        month: FinishedMonth(columns, n_rows, folders.get(month))
+        for columns, rows_by_month, folders in candidates
+        for month, n_rows in rows_by_month.items()
+        if n_rows == 0 or month in folders
+    }
+
+
+def _read_receipt(spark: SparkSession, draft: str) -> Receipt | None:
     """A step's receipt, unless a stop came before it was written or cut it off."""
     try:
-        return Receipt(**json.loads(read_text(spark, f"{version}/{RECEIPT_FILE}") or ""))
+        return Receipt(**json.loads(read_text(spark, f"{draft}/{RECEIPT_FILE}") or ""))
     except json.JSONDecodeError:
         return None
 
@@ -107,23 +116,33 @@ def _read_receipt(spark: SparkSession, version: str) -> Receipt | None:
 def _run_step(
     spark: SparkSession, build: TableBuild, backfill_id: str, periods: Sequence[Period]
 ) -> list[PeriodOutcome]:
-    with Draft(spark, build.table) as draft:
-        draft.keep()
-        outcomes = write_periods(draft, build, periods)
+    """Write some months to a draft that stays in storage, whatever happens next."""
+    draft = Draft(spark, build.table)
+    outcomes = write_periods(draft, build, periods)
     rows_by_month = {o.period.month: o.n_rows for o in outcomes if o.state == SUCCESS}
-    if strays := [month for (month,) in draft.partitions() if month not in rows_by_month]:
-        return [PeriodOutcome(p, error=f"Rows fall in other months: {strays}") for p in periods]
-    receipt = Receipt(backfill_id, dict(draft.table.columns), rows_by_month)
+    folders = {month: path.removeprefix(f"{draft.folder}/") for (month,), path in draft.written}
+    if not folders.keys() <= rows_by_month.keys() or len(folders) < len(draft.written):
+        error = f"Rows fall outside their own month, among {list(folders)}"
+        return [PeriodOutcome(period, error=error) for period in periods]
+    receipt = Receipt(backfill_id, dict(draft.table.columns), rows_by_month, folders)
     write_text(spark, f"{draft.folder}/{RECEIPT_FILE}", json.dumps(asdict(receipt)))
     return outcomes
 
 
-def _publish(spark: SparkSession, table: Table, months: Mapping[str, FinishedMonth]) -> None:
-    latest = months[max(months)]
-    register_table(
-        spark,
-        replace(table, columns=latest.receipt.columns),
-        folder=latest.version,
-        partitions={(key,): done.partition_folder for key, done in months.items() if done.n_rows},
+def _publish(
+    spark: SparkSession, build: TableBuild, backfill_id: str, months: Mapping[str, FinishedMonth]
+) -> Kept:
+    """Replace the table with the finished months, then discard all drafts that this run made."""
+    table = replace(build.table, columns=months[max(months)].columns)
+    folders = {(key,): done.partition_folder for key, done in months.items() if done.n_rows}
+    hidden = () if build.listed is None else folders.keys() - build.listed
+    counts = {month: done.n_rows for month, done in months.items()}
+    record = Record(table, list(months), hidden, backfill_id, counts)
+    wanted, present = set(folders.values()), set(commits.contents(spark, table))
+    draft = commits.make_draft(spark, table)
+    commits.commit(
+        spark, record, draft, wanted - present, present - wanted, lambda: record.register(spark)
     )
-    versions.release_versions(spark, table, keep={done.version for done in months.values()})
+    for draft in commits.list_drafts(spark, table):
+        commits.discard_draft(spark, table, draft)
+    return report_kept(spark, table)

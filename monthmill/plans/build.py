@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from itertools import batched
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from monthmill.errors import SPARK_ERRORS, summarize
-from monthmill.plans.inputs import missing_inputs
+from monthmill.functions.months import MONTH
+from monthmill.plans.inputs import missing_inputs, missing_months
 from monthmill.plans.periods import Period, PeriodLike, as_periods, months_of
-from monthmill.plans.queries import PERIOD, Query, is_blamed
+from monthmill.plans.queries import FAULT, PERIOD, Query, is_stray_month
 from monthmill.plans.report import FAIL, BuildRefused, BuildReport, PeriodOutcome, failed_tables
+from monthmill.sources.filesystem import folder_usage
 from monthmill.tables.catalog import OVERWRITE, check_mode
+from monthmill.tables.partitions import Partition, listed_partitions
 from monthmill.tables.table import Table
-from monthmill.tables.writers import TableWriter, open_writer
+from monthmill.tables.writers import Draft, Kept
 
 log = logging.getLogger(__name__)
 
+DEFAULT_AUDIENCE = "default"
+
 # What a bad query or bad data can raise. These end up in the report; anything else is a bug.
 BUILD_ERRORS = (*SPARK_ERRORS, ValueError)
 
@@ -38,6 +45,13 @@ class TableBuild:
             gives a row's month. Plain names are looked up in the table's database.
         after: Names of the model's tables that must be built first.
         keep_partial: Whether the good periods land when others fail.
+        optional_inputs: Like ``inputs``, but a missing month is only reported.
+        partitions_values: If not empty, only these partitions are registered. Others are written
+            but stay invisible.
+        audience: The name of the subset that the table holds.
+        arrivals: For refreshes: source tables, each with its month column and its arrival time.
+        reads_months: For refreshes: the months of an earlier table that a period reads, as
+            distances from its own. The default is that month alone.
     """
 
     table: Table
@@ -47,10 +61,25 @@ class TableBuild:
     inputs: Mapping[str, str] = field(default_factory=dict)
     after: Sequence[str] = ()
     keep_partial: bool = True
+    optional_inputs: Mapping[str, str] = field(default_factory=dict)
+    partitions_values: Sequence[Mapping[str, object]] = ()
+    audience: str = DEFAULT_AUDIENCE
+    arrivals: Mapping[str, tuple[str, str]] = field(default_factory=dict)
+    reads_months: Mapping[str, Sequence[int]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         check_mode(self.mode)
         object.__setattr__(self, "periods", as_periods(self.periods))
+        listed_partitions(self.table.partition_by, self.partitions_values)
+
+    @property
+    def listed(self) -> set[Partition] | None:
+        """The only partitions to register, or None for all."""
+        return listed_partitions(self.table.partition_by, self.partitions_values) or None
+
+    def source(self, spark: SparkSession, name: str) -> DataFrame:
+        """An input table. A plain name is looked up in the built table's database."""
+        return spark.table(name if "." in name else f"{self.table.database}.{name}")
 
 
 def build_table(
@@ -61,14 +90,26 @@ def build_table(
     The table is left exactly as it was if an ``upstream`` build failed, if an input month is
     missing or if no period succeeds. A failed period leaves no rows and fails the table.
     """
+    publish = Draft.publish if build.mode == OVERWRITE else Draft.publish_partitions
+    return run_build(spark, build, upstream, publish)
+
+
+def run_build(
+    spark: SparkSession,
+    build: TableBuild,
+    upstream: Iterable[BuildReport],
+    publish: Callable[[Draft, list[str]], Kept],
+) -> BuildReport:
+    """Like :func:`build_table`, where ``publish`` takes the draft and the months that landed."""
     build.table.check_types()
     try:
         require_upstream(upstream)
         require_inputs(spark, build, build.periods)
-        with open_writer(spark, build.table, build.mode) as writer:
-            report = BuildReport(build.table, write_periods(writer, build, build.periods))
+        with Draft(spark, build.table, build.listed) as draft:
+            report = BuildReport(build.table, write_periods(draft, build, build.periods))
             if report.landed:
-                writer.publish()
+                monthly = (period for period in report.landed if MONTH in dict(period.values))
+                report = replace(report, kept=publish(draft, months_of(monthly)))
     except BUILD_ERRORS as error:
         report = BuildReport.failure(build.table, build.periods, error)
     return logged(report)
@@ -81,7 +122,7 @@ def build_and_read(spark: SparkSession, build: TableBuild) -> DataFrame:
     """
     report = build_table(spark, build)
     if report.refused:
-        unwritten = build.query.rows(spark, build.periods).drop(PERIOD)
+        unwritten = build.query.rows(spark, build.periods).drop(PERIOD, FAULT)
         return build.table.typed_like(unwritten).empty(spark)
     report.raise_on_failure()
     return build.table.read(spark)
@@ -95,46 +136,78 @@ def require_upstream(upstream: Iterable[BuildReport]) -> None:
 
 def require_inputs(spark: SparkSession, build: TableBuild, periods: Sequence[Period]) -> None:
     """Refuse the build, naming every gap, unless each input holds each period's month."""
-    sources = {
-        name: (spark.table(name if "." in name else f"{build.table.database}.{name}"), column)
-        for name, column in build.inputs.items()
-    }
+    sources = {name: (build.source(spark, name), column) for name, column in build.inputs.items()}
     if sources and (missing := missing_inputs(sources, months_of(periods))):
         raise BuildRefused(f"Input partitions are missing: {', '.join(missing)}")
 
 
 def write_periods(
-    writer: TableWriter, build: TableBuild, periods: Sequence[Period]
+    draft: Draft, build: TableBuild, periods: Sequence[Period]
 ) -> list[PeriodOutcome]:
-    """Write all periods in one job, and save the good ones if that fails.
-
-    If the error blames a period, the others are written together again; else each is tried alone.
-    """
+    """Write periods to a draft, in as few jobs as the query allows, and report on each."""
+    outcomes = []
+    for group in batched(periods, build.query.periods_per_plan or len(periods)):
+        outcomes += _write_group(draft, build, group)
+        errors = [outcome.error for outcome in outcomes if outcome.error]
+        if errors and not build.keep_partial:
+            return [PeriodOutcome(period, error=errors[0]) for period in periods]
+
+    gaps = {
+        name: missing_months(build.source(draft.spark, name), column, months_of(periods))
+        for name, column in build.optional_inputs.items()
+    }
+    return [
+        replace(
+            outcome,
+            n_bytes=None if outcome.error else n_bytes,
+            gaps=tuple(name for name, months in gaps.items() if outcome.period.month in months),
+        )
+        for outcome, n_bytes in zip(outcomes, _bytes_written(draft, periods), strict=True)
+    ]
+
+
+def _write_group(draft: Draft, build: TableBuild, periods: Sequence[Period]) -> list[PeriodOutcome]:
+    """Write all periods in one job. If that fails, try each alone to save the good ones."""
     try:
-        return _write_together(writer, build.query, periods)
+        return _write_together(draft, build.query, periods)
     except BUILD_ERRORS as error:
         failure = summarize(error)
-    if len(periods) == 1 or not build.keep_partial:
+    if len(periods) == 1 or not build.keep_partial or is_stray_month(failure):
         return [PeriodOutcome(period, error=failure) for period in periods]
-    for position, period in enumerate(periods):
-        if is_blamed(period, failure):
-            outcomes = write_periods(writer, build, [other for other in periods if other != period])
-            outcomes.insert(position, PeriodOutcome(period, error=failure))
-            return outcomes
     log.warning("%s: trying the periods one by one after: %s", build.table.name, failure)
-    return [outcome for period in periods for outcome in write_periods(writer, build, [period])]
+    return [outcome for period in periods for outcome in _write_group(draft, build, [period])]
 
 
-def _write_together(
-    writer: TableWriter, query: Query, periods: Sequence[Period]
-) -> list[PeriodOutcome]:
-    rows = writer.prepare(query.rows(writer.spark, periods), carry=[PERIOD])
+def _write_together(draft: Draft, query: Query, periods: Sequence[Period]) -> list[PeriodOutcome]:
+    """If the query marks faulty rows, one pass finds all their periods and one writes the rest."""
+    rows, faults, good = query.rows(draft.spark, periods), {}, periods
+    if FAULT in rows.columns:
+        found = rows.dropna(subset=FAULT).groupBy(PERIOD).agg(F.min(FAULT)).collect()
+        faults = {periods[position]: fault or FAULT for position, fault in found}
+        good = [period for period in periods if period not in faults]
+        rows = query.rows(draft.spark, good) if faults and good else rows
+    n_rows = dict(zip(good, _save_counting(draft, rows.drop(FAULT), len(good)) if good else ()))
+    return [PeriodOutcome(period, n_rows.get(period), faults.get(period)) for period in periods]
+
+
+def _save_counting(draft: Draft, rows: DataFrame, n_periods: int) -> list[int]:
     # Counting after the last shuffle keeps the counts exact when earlier stages are recomputed.
     counts = Observation()
-    per_period = (F.count_if(F.col(PERIOD) == i).alias(str(i)) for i in range(len(periods)))
-    writer.save(rows.observe(counts, *per_period).drop(PERIOD))
+    per_period = (F.count_if(F.col(PERIOD) == i).alias(str(i)) for i in range(n_periods))
+    draft.save(draft.prepare(rows, carry=[PERIOD]).observe(counts, *per_period).drop(PERIOD))
     n_rows = counts.get
-    return [PeriodOutcome(period, n_rows.get(str(i), 0)) for i, period in enumerate(periods)]
+    return [n_rows.get(str(i), 0) for i in range(n_periods)]
+
+
+def _bytes_written(draft: Draft, periods: Sequence[Period]) -> list[int | None]:
+    """The size of each period's month in the draft, unless it shares that with another period."""
+    months = [dict(period.values).get(MONTH) for period in periods]
+    if MONTH not in draft.table.partition_by or len(set(months) - {None}) < len(periods):
+        return [None] * len(periods)
+    sizes, level = Counter(), draft.table.partition_by.index(MONTH)
+    for partition, folder in draft.written:
+        sizes[partition[level]] += folder_usage(draft.spark, folder).n_bytes
+    return [sizes[month] for month in months]
 
 
 def logged(report: BuildReport) -> BuildReport:
@@ -145,5 +218,7 @@ def logged(report: BuildReport) -> BuildReport:
             log.error("%s failed: %s", period_id, outcome.error)
         else:
             log.info("%s has %d rows", period_id, outcome.n_rows)
+        if outcome.gaps:
+            log.warning("%s has no rows from %s", period_id, ", ".join(outcome.gaps))
     log.info("%s: %s", report.table.full_name, report.state)
     return report

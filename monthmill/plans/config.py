@@ -17,11 +17,12 @@ from typing import Any
 from monthmill.functions.calendar import months_ending
 from monthmill.functions.months import MONTH
 from monthmill.plans.abt import base_table_build
-from monthmill.plans.audiences import DEFAULT_AUDIENCE, audience_build, audience_name
-from monthmill.plans.build import TableBuild
+from monthmill.plans.audiences import audience_build, audience_name
+from monthmill.plans.build import DEFAULT_AUDIENCE, TableBuild
 from monthmill.plans.periods import RunDates
 from monthmill.plans.queries import OnePassSql, SqlTemplate
 from monthmill.sources.formats import Storage
+from monthmill.sources.layouts import Layout
 from monthmill.tables.catalog import OVERWRITE
 from monthmill.tables.table import Table
 from monthmill.tables.warehouse import Warehouse
@@ -34,19 +35,28 @@ DEFAULTS: Settings = {
     "compression": "snappy",
     "mode": OVERWRITE,
     "partition_by": [MONTH],
+    "partition_types": {},
+    "partitions_values": [],
     "columns": {},
     "description": "",
     "comments": {},
     "params": {},
     "one_pass": False,
+    "drop_other_months": False,
+    "sources": {},
+    "source_columns": {},
     "inputs": {},
+    "optional_inputs": {},
+    "arrivals": {},
     "after": [],
+    "reads_months": {},
     "audiences": [],
+    "overrides": {},
     "features": [],
     "flag_presence": False,
 }
 
-# Every known setting with its type: first those of a table, then the sections of a file.
+# Every known setting with its type: a table's, an audience's, then the sections of a file.
 _TABLE_SETTINGS = {name: type(value) for name, value in DEFAULTS.items()} | {
     "compression": str | None,
     "group": str,
@@ -59,6 +69,10 @@ _TABLE_SETTINGS = {name: type(value) for name, value in DEFAULTS.items()} | {
     "population": str,
     "entity": list,
 }
+_AUDIENCE_SETTINGS = {
+    name: _TABLE_SETTINGS[name]
+    for name in ("format", "compression", "description", "partitions_values")
+}
 _SECTIONS = {
     "reference_date": int | str,
     "process_date": int | str,
@@ -119,6 +133,8 @@ class _ModelReader:
         for layer in (defaults, group, own):
             _check_settings(layer, _TABLE_SETTINGS, alias)
             settings |= {**layer, "params": {**settings["params"], **layer.get("params", {})}}
+            if "partition_types" in layer and "partition_by" not in layer:
+                settings["partition_by"] = list(layer["partition_types"])
             if "trailing_months" in layer:
                 last = self.run_dates.reference_date
                 settings["periods"] = months_ending(last, layer["trailing_months"])
@@ -126,28 +142,58 @@ class _ModelReader:
 
     def primary_builds(self, alias: str, settings: Settings) -> dict[str, TableBuild]:
         table = self.table(alias, settings)
-        query = (OnePassSql if settings["one_pass"] else SqlTemplate)(
-            _pick(settings, "sql", alias),
-            database=settings.get("source_database", table.database),
-            params=settings["params"],
-            run_dates=self.run_dates,
-        )
-        inputs = {
-            name if "." in name else f"{query.database}.{name}": column
-            for name, column in settings["inputs"].items()
+        query = self.query(alias, settings, settings.get("source_database", table.database))
+
+        def qualified(sources: Settings) -> Settings:
+            names = (name if "." in name else f"{query.database}.{name}" for name in sources)
+            return dict(zip(names, sources.values(), strict=True))
+
+        month_columns = settings["inputs"] | settings["optional_inputs"]
+        arrivals = {
+            name: (_pick(month_columns, name, f"the inputs of {alias}"), arrival)
+            for name, arrival in settings["arrivals"].items()
         }
-        after = [self.name(other) for other in settings["after"]]
-        periods = _pick(settings, "periods", alias)
-        whole = TableBuild(table, query, periods, settings["mode"], inputs, after)
-        conditions = self.model.get("audiences", {})
+        reads_months = {self.name(other): read for other, read in settings["reads_months"].items()}
+        whole = TableBuild(
+            table,
+            query,
+            _pick(settings, "periods", alias),
+            settings["mode"],
+            inputs=qualified(settings["inputs"]),
+            after=list(dict.fromkeys([*map(self.name, settings["after"]), *reads_months])),
+            optional_inputs=qualified(settings["optional_inputs"]),
+            partitions_values=settings["partitions_values"],
+            arrivals=qualified(arrivals),
+            reads_months=reads_months,
+        )
+        audiences = [name for name in settings["audiences"] if name != DEFAULT_AUDIENCE]
+        _check_settings(settings["overrides"], dict.fromkeys(audiences, dict), f"{alias}.overrides")
         return {alias: whole} | {
-            audience_name(alias, name): audience_build(
-                whole, name, _pick(conditions, name, "audiences")
-            )
-            for name in settings["audiences"]
-            if name != DEFAULT_AUDIENCE
+            audience_name(alias, name): self.audience(alias, settings, whole, name)
+            for name in audiences
         }
 
+    def query(self, alias: str, settings: Settings, database: str) -> SqlTemplate:
+        sources, renamed = settings["sources"], settings["source_columns"]
+        _check_settings(renamed, dict.fromkeys(sources, dict), f"{alias}.source_columns")
+        layouts = [Layout(db, f"{db}.{name}", renamed.get(db, {})) for db, name in sources.items()]
+        parts = _pick(settings, "sql", alias), database, settings["params"], self.run_dates, layouts
+        if settings["one_pass"]:
+            return OnePassSql(*parts, settings["drop_other_months"])
+        return SqlTemplate(*parts)
+
+    def audience(self, alias: str, settings: Settings, whole: TableBuild, name: str) -> TableBuild:
+        own = settings["overrides"].get(name, {})
+        _check_settings(own, _AUDIENCE_SETTINGS, f"{alias}.overrides.{name}")
+        condition = _pick(self.model.get("audiences", {}), name, "audiences")
+        build, settings = audience_build(whole, name, condition), {**settings, **own}
+        table = self.table(audience_name(alias, name), settings)
+        return replace(
+            build,
+            table=replace(table, location=build.table.location),
+            partitions_values=settings["partitions_values"],
+        )
+
     def base_build(
         self, alias: str, settings: Settings, primary: Mapping[str, TableBuild]
     ) -> TableBuild:
@@ -166,12 +212,12 @@ class _ModelReader:
         )
 
     def table(self, alias: str, settings: Settings) -> Table:
-        name, compression = self.name(alias), settings["compression"]
+        name, compression, columns = self.name(alias), settings["compression"], settings["columns"]
         return Table(
             database=settings.get("database", self.warehouse.database),
             name=name,
             location=settings.get("location", self.warehouse.folder(name)),
-            columns=settings["columns"],
+            columns=columns and columns | settings["partition_types"],
             partition_by=settings["partition_by"],
             storage=Storage(settings["format"], None if compression == "none" else compression),
             description=settings["description"],

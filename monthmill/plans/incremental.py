@@ -1,25 +1,59 @@
-"""Keeping a monthly table current without rebuilding all of it."""
+"""Keeping monthly tables current without rebuilding all of them."""
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from monthmill.functions.calendar import months_ending
+from monthmill.functions.calendar import add_months, months_ending
 from monthmill.functions.months import MONTH, month_key
-from monthmill.plans.periods import as_periods
-from monthmill.plans.queries import PERIOD, Query
-from monthmill.tables.catalog import list_partitions
-from monthmill.tables.partitions import partitions_of
+from monthmill.plans.build import TableBuild, run_build
+from monthmill.plans.inputs import months_present
+from monthmill.plans.model import in_dependency_order
+from monthmill.plans.periods import months_of
+from monthmill.plans.queries import Query
+from monthmill.plans.report import BuildReport
+from monthmill.tables.commits import is_built, open_table
+from monthmill.tables.partitions import Partition, partition_folders, partitions_of
 from monthmill.tables.table import Table
-from monthmill.tables.writers import drop_partitions, replace_partitions
+from monthmill.tables.writers import Draft, Kept, drop_partitions
+
+
+def rebuild_periods(
+    spark: SparkSession,
+    build: TableBuild,
+    months: Collection[str],
+    upstream: Iterable[BuildReport] = (),
+    expired: Collection[Partition] = (),
+) -> BuildReport:
+    """Replace those of a build's periods that lie in ``months``, and drop ``expired`` partitions.
+
+    A month that comes out empty is dropped too. All of this happens or, on a failure, none of it,
+    and other months' files are never touched.
+    """
+    require_monthly(build.table)
+    periods = [period for period in build.periods if period.month in months]
+    if not periods:
+        kept = drop_partitions(spark, build.table, expired) if expired else {}
+        return BuildReport(build.table, [], kept=kept)
+
+    def publish(draft: Draft, built: list[str]) -> Kept:
+        replaced = {(month,) for month in built}
+        if strays := draft.partitions() - replaced:
+            raise ValueError(f"Rows fall in other months: {[month for (month,) in strays]}")
+        return draft.publish_partitions(built, replaced.union(expired))
+
+    return run_build(spark, replace(build, periods=periods, keep_partial=False), upstream, publish)
 
 
 def rebuild_months(spark: SparkSession, table: Table, query: Query, months: list[str]) -> None:
-    """Replace exactly these months, dropping any that come out empty. Others are not touched."""
-    require_monthly(table)
+    """Replace exactly these months from ``query``, and raise ``BuildFailed`` if that fails."""
     if months:
-        rows = query.rows(spark, as_periods(months)).drop(PERIOD)
-        replace_partitions(table, rows, clear=[(month,) for month in months])
+        rebuild_periods(spark, TableBuild(table, query, months), months).raise_on_failure()
 
 
 def refresh_late_months(table: Table, query: Query, arrivals: DataFrame, moment: str) -> list[str]:
@@ -30,18 +64,61 @@ def refresh_late_months(table: Table, query: Query, arrivals: DataFrame, moment:
     return months
 
 
-def roll_window(
-    spark: SparkSession, table: Table, query: Query, last_month: int | str, n_months: int
-) -> None:
-    """Make a table hold the ``n_months`` that end with ``last_month``.
+def refresh_model(
+    spark: SparkSession, builds: Sequence[TableBuild], since: datetime, max_parallel: int = 4
+) -> list[BuildReport]:
+    """Carry the source rows that arrived from ``since`` on through all tables of a model.
 
-    Months that it lacks are built first, and only then are the expired ones dropped. Months that
-    it already holds stay exactly as they are.
+    A month is stale if one of the table's ``arrivals`` gained a row in it, or if it reads a stale
+    month of an earlier table. Only stale months are rebuilt, behind the gate, and a table that was
+    never built is built whole. Each report lists the periods that were rebuilt.
     """
-    window = months_ending(last_month, n_months)
-    held = list_partitions(spark, table.full_name) if table.exists(spark) else set()
-    rebuild_months(spark, table, query, [month for month in window if (month,) not in held])
-    drop_partitions(spark, table, held - {(month,) for month in window})
+
+    def refresh(build: TableBuild, upstream: list[BuildReport]) -> BuildReport:
+        months = months_of(build.periods)
+        stale = _late_months(spark, build, since) if is_built(spark, build.table) else set(months)
+        for report in upstream:
+            changed = months_of(outcome.period for outcome in report.outcomes)
+            offsets = build.reads_months.get(report.table.name, [0])
+            stale |= {m for m in months if any(add_months(m, n) in changed for n in offsets)}
+        return rebuild_periods(spark, build, stale, upstream)
+
+    for build in builds:
+        require_monthly(build.table)
+    return in_dependency_order(spark, builds, refresh, max_parallel)
+
+
+def _late_months(spark: SparkSession, build: TableBuild, since: datetime) -> set[str]:
+    start = F.lit(since.isoformat()).cast("timestamp_ntz")
+    late = {
+        name: (build.source(spark, name).where(F.col(arrival) >= start), month)
+        for name, (month, arrival) in build.arrivals.items()
+    }
+    return months_present(late, months_of(build.periods)) if late else set()
+
+
+def roll_table(
+    spark: SparkSession, build: TableBuild, upstream: Iterable[BuildReport] = ()
+) -> BuildReport:
+    """Make a table hold exactly a build's months, by building new ones and dropping expired ones.
+
+    Months that were built before stay exactly as they are, also if they were empty then.
+    """
+    require_monthly(build.table)
+    record, window = open_table(spark, build.table), months_of(build.periods)
+    held = set(partition_folders(spark, build.table.location, [MONTH]))
+    held.update((month,) for month in (record.built_months if record else ()))
+    new = [month for month in window if (month,) not in held]
+    return rebuild_periods(spark, build, new, upstream, held - {(month,) for month in window})
+
+
+def roll_window(
+    spark: SparkSession, table: Table, query: Query, last_month: int | str, n_months: int
+) -> BuildReport:
+    """Roll a table to the ``n_months`` that end with ``last_month``; a failure raises."""
+    report = roll_table(spark, TableBuild(table, query, months_ending(last_month, n_months)))
+    report.raise_on_failure()
+    return report
 
 
 def require_monthly(table: Table) -> None:

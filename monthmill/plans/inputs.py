@@ -15,6 +15,8 @@ from monthmill.plans.report import FAIL, OK
 # A source's rows and the column that gives their month.
 type MonthlySource = tuple[DataFrame, str]
 
+_PROBE_ROWS = 1000
+
 
 def input_coverage(
     spark: SparkSession, sources: Mapping[str, MonthlySource], months: Sequence[str]
@@ -36,15 +38,30 @@ def input_coverage(
 
 def missing_inputs(sources: Mapping[str, MonthlySource], months: Sequence[str]) -> list[str]:
     """The required months without a single row, as ids such as ``payments/anomes=202502``."""
-    present = {(row.source_table, row[MONTH]) for row in _rows_per_month(sources, months).collect()}
     return [
         f"{name}/{MONTH}={month}"
-        for name in sources
-        for month in months
-        if (name, month) not in present
+        for name, (rows, column) in sources.items()
+        for month in missing_months(rows, column, months)
     ]
 
 
+def missing_months(rows: DataFrame, column: str, months: Sequence[str]) -> list[str]:
+    """Those of ``months`` in which a source has no row. No month is counted.
+
+    Each probe stops at the first few rows of the months that were not seen yet. In a partitioned
+    source the catalog rules absent months out, and no file is opened for them.
+    """
+    missing = set(months)
+    while missing and (seen := _month_of_rows(rows, column, sorted(missing)).take(_PROBE_ROWS)):
+        missing.difference_update(month for (month,) in seen)
+    return sorted(missing)
+
+
+def months_present(sources: Mapping[str, MonthlySource], months: Sequence[str]) -> set[str]:
+    """Those of ``months`` in which any of the sources has a row, from one scan of each."""
+    return {row[MONTH] for row in _rows_per_month(sources, months).collect()}
+
+
 def _rows_per_month(sources: Mapping[str, MonthlySource], months: Sequence[str]) -> DataFrame:
     """At most one row per source and month, from a scan of each source's month column alone."""
     labelled = stack(

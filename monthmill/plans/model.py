@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from graphlib import CycleError, TopologicalSorter
 from itertools import pairwise
 
@@ -22,14 +23,23 @@ def build_model(
     All descriptions are validated before anything is written. A table that fails blocks those that
     depend on it, at any distance, while the others still build.
     """
-    waves = validate_model(builds)
+    return in_dependency_order(spark, builds, partial(build_table, spark), max_parallel)
+
+
+def in_dependency_order(
+    spark: SparkSession,
+    builds: Sequence[TableBuild],
+    step: Callable[[TableBuild, list[BuildReport]], BuildReport],
+    max_parallel: int = 4,
+) -> list[BuildReport]:
+    """Apply ``step`` to every build and the reports of the tables that it comes after."""
     reports: dict[str, BuildReport] = {}
 
-    def behind_gate(build: TableBuild) -> BuildReport:
-        return build_table(spark, build, upstream=[reports[name] for name in build.after])
+    def with_upstream(build: TableBuild) -> BuildReport:
+        return step(build, [reports[name] for name in build.after])
 
-    for wave in waves:
-        for report in side_by_side(spark, behind_gate, wave, max_parallel):
+    for wave in validate_model(builds):
+        for report in side_by_side(spark, with_upstream, wave, max_parallel):
             reports[report.table.name] = report
     return [reports[build.table.name] for build in builds]
 

@@ -3,36 +3,75 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from string import Formatter
 
 from monthmill.tables.quoting import sql_text
 
-_PLACEHOLDER_NAME = re.compile(r"\{(\w+)[:}]")
+_FIELD = r"\{\w+(?::[^{}\s]*)?\}"
 
 # Comments are matched only so that an apostrophe inside one does not open a literal.
-_TOKEN = re.compile(r"--[^\n]*|/\*.*?\*/|(?P<literal>'(?:[^'\\]|\\.)*')|\{(?P<bare>\w+)\}", re.S)
+_TOKEN = re.compile(
+    rf"""--[^\n]*|/\*.*?\*/
+    |(?P<raw>\b[rR](?:'[^']*'|"[^"]*"))
+    |(?P<text>'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")
+    |(?P<quoted_name>`[^`]*`)
+    |(?P<bare>(?:[\w.]*+{_FIELD})+[\w.]*)""",
+    re.DOTALL | re.VERBOSE,
+)
 
+_NAME = re.compile(r"[A-Za-z_]\w*(\.\w+)*", re.ASCII)
+_PART_OF_NAME = re.compile(r"\w*(\.\w+)*", re.ASCII)
 
-class _EscapingFormatter(Formatter):
-    def format_field(self, value: object, format_spec: str) -> str:
-        return sql_text(format(value, format_spec))[1:-1]
+
+def has_placeholders(text: str, names: Collection[str]) -> bool:
+    """Whether braces in a template are placeholders, as opposed to patterns or JSON.
+
+    They are if one holds any of ``names``, or if a name in braces is all that quotes hold.
+    """
+    mentioned = set(re.findall(r"\{(\w+)[:}]", text))
+    return bool(mentioned.intersection(names) or re.search(r"""(['"])\{[^\W\d]\w*\}\1""", text))
 
 
 def resolve_braces(text: str, arguments: Mapping[str, object]) -> str:
-    """Turn ``{name}`` into the marker ``:name``, or inside quotes into its escaped value.
+    """Fill in ``{name}`` wherever it stands, so that no value can change the query's structure.
 
-    Text that names no argument in braces is returned as it is, with its patterns and JSON intact.
+    Inside quotes or backticks a value is escaped. As part of a name, as in ``{db}.t`` or ``t{n}``,
+    it may hold only letters, digits, underscores and dots. On its own, a value that looks like a
+    name is one, and any other is bound as ``:name``.
     """
-    if arguments.keys().isdisjoint(_PLACEHOLDER_NAME.findall(text)):
-        return text
 
     def resolve(token: re.Match[str]) -> str:
-        if token["literal"]:
-            return _EscapingFormatter().vformat(token[0], (), arguments)
-        return f":{token['bare']}" if token["bare"] else token[0]
+        if (name := token[0][1:-1]).isidentifier() and token.lastgroup == "bare":
+            value = arguments[name]
+            return value if isinstance(value, str) and _NAME.fullmatch(value) else f":{name}"
+        if token.lastgroup:
+            return _Filler(_ESCAPES[token.lastgroup]).vformat(token[0], (), arguments)
+        return token[0]
 
     try:
         return _TOKEN.sub(resolve, text)
     except LookupError as error:
         raise ValueError(f"The query has a placeholder without a value: {error}") from error
+
+
+class _Filler(Formatter):
+    def __init__(self, escape: Callable[[str], str]) -> None:
+        self.escape = escape
+
+    def format_field(self, value: object, format_spec: str) -> str:
+        return self.escape(format(value, format_spec))
+
+
+def _plain(value: str) -> str:
+    if not _PART_OF_NAME.fullmatch(value):
+        raise ValueError(f"{value!r} cannot be part of a name or of a raw string")
+    return value
+
+
+_ESCAPES: Mapping[str, Callable[[str], str]] = {
+    "raw": _plain,
+    "text": lambda value: sql_text(value)[1:-1].replace('"', '\\"'),
+    "quoted_name": lambda value: value.replace("`", "``"),
+    "bare": _plain,
+}

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthmill.functions.months import MONTH
+from monthmill.functions.calendar import month_range
+from monthmill.functions.months import MONTH, is_real_month
 from monthmill.operators.rows import parallel_union
 from monthmill.plans.periods import (
     Period,
@@ -21,11 +22,19 @@ from monthmill.plans.periods import (
     months_of,
     span_arguments,
 )
-from monthmill.plans.placeholders import resolve_braces
+from monthmill.plans.placeholders import has_placeholders, resolve_braces
+from monthmill.sources.layouts import Layout, union_layouts
 
 # Carried beside a query's own columns: the position of each row's period in the period list.
 PERIOD = "_period"
 
+# A query may return this column too: what is wrong with a row, or null. It fails the row's period.
+FAULT = "_fault"
+
+SOURCES = "sources"
+
+_STRAY_MONTH = f"A row's {MONTH} is none of the months being built: "
+
 # The current database belongs to the session, which concurrent builds share.
 _current_database = threading.Lock()
 
@@ -35,18 +44,23 @@ def run_sql(
     text: str,
     database: str | None = None,
     arguments: Mapping[str, object] | None = None,
+    views: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Resolve a SELECT's table names in ``database`` and bind its ``:name`` markers.
 
     Arguments are passed to Spark as values and never become SQL. The session's current catalog
-    and database are the same afterwards.
+    and database are the same afterwards, and ``views`` have their names in this query only.
     """
     with _current_database:
         previous = spark.catalog.currentCatalog(), spark.catalog.currentDatabase()
+        registered = []
         try:
             if database:
                 catalog, _, name = database.rpartition(".")
                 _use(spark, catalog or previous[0], name)
+            for name, rows in (views or {}).items():
+                rows.createTempView(name)
+                registered.append(name)
             return spark.sql(text, args=dict(arguments or {}))
         except AnalysisException as error:
             if error.getCondition() == "UNBOUND_SQL_PARAMETER":
@@ -55,6 +69,8 @@ def run_sql(
             raise
         finally:
             _use(spark, *previous)
+            for name in registered:
+                spark.catalog.dropTempView(name)
 
 
 def _use(spark: SparkSession, catalog: str, database: str) -> None:
@@ -62,91 +78,117 @@ def _use(spark: SparkSession, catalog: str, database: str) -> None:
     spark.catalog.setCurrentDatabase(database)
 
 
-class Query(Protocol):
+class Query(ABC):
     """Anything that can produce a table's rows for some periods."""
 
+    @property
+    def periods_per_plan(self) -> int | None:
+        """The most periods to evaluate together, if the plan grows with them."""
+        return None
+
+    @abstractmethod
     def rows(self, spark: SparkSession, periods: Sequence[Period]) -> DataFrame:
         """The rows of all ``periods``, with each row's position in them as column ``PERIOD``."""
 
 
 @dataclass(frozen=True)
-class SqlTemplate:
+class SqlTemplate(Query):
     """A SELECT with ``:name`` markers or ``{name}`` placeholders, evaluated for each period alone.
 
     Totals, ranks and limits therefore never cross periods. The evaluations are branches of one
     plan, which Spark runs side by side. A period's values take precedence over ``params``, and
-    those over the run dates.
+    those over the run dates. The SQL can read all ``sources`` pooled, as the table ``sources``.
     """
 
     text: str
     database: str | None = None
     params: Mapping[str, object] = field(default_factory=dict)
     run_dates: RunDates | None = None
+    sources: Sequence[Layout] = ()
 
     def __post_init__(self) -> None:
         if not self.text.strip():
             raise ValueError("The query is empty")
 
+    @property
+    def periods_per_plan(self) -> int | None:
+        return 12
+
     def rows(self, spark: SparkSession, periods: Sequence[Period]) -> DataFrame:
+        keys = {key for period in periods for key in period.arguments}
         return parallel_union(
-            self._bind(spark, period.arguments).withColumn(PERIOD, F.lit(position))
+            self._bind(spark, period.arguments, keys).withColumn(PERIOD, F.lit(position))
             for position, period in enumerate(periods)
         )
 
-    def _bind(self, spark: SparkSession, values: Mapping[str, object]) -> DataFrame:
+    def _bind(
+        self, spark: SparkSession, values: Mapping[str, object], keys: Collection[str] = ()
+    ) -> DataFrame:
         dates = self.run_dates.arguments if self.run_dates else {}
-        arguments = {**dates, **self.params, **values}
-        return run_sql(spark, resolve_braces(self.text, arguments), self.database, arguments)
+        text, arguments = self.text, {**dates, **self.params, **values}
+        if has_placeholders(text, {*arguments, *keys}):
+            text = resolve_braces(text, arguments)
+        views = {SOURCES: union_layouts(spark, self.sources)} if self.sources else {}
+        return run_sql(spark, text, self.database, arguments, views)
 
 
+@dataclass(frozen=True)
 class OnePassSql(SqlTemplate):
     """A SELECT that returns ``anomes`` and keeps months apart itself, evaluated once for all.
 
     Its sources are scanned once however many months are built. ``:first_month`` and
     ``:last_month`` span the period list, as do the dates ``:period_start`` and ``:period_end``.
+    Months that the list skips within that span are left out. Otherwise rows are checked as for
+    :class:`OnePass`.
     """
 
+    drop_other_months: bool = False
+
+    @property
+    def periods_per_plan(self) -> int | None:
+        return None
+
     def rows(self, spark: SparkSession, periods: Sequence[Period]) -> DataFrame:
         months = months_of(periods)
         rows = self._bind(spark, span_arguments(months[0], months[-1]))
-        return _assign_by_month(rows.where(F.col(MONTH).cast("string").isin(months)), periods)
+        skipped = set(month_range(months[0], months[-1])).difference(months)
+        return _assign_by_month(rows, periods, self.drop_other_months, skipped)
 
 
 @dataclass(frozen=True)
-class OnePass:
+class OnePass(Query):
     """DataFrame code that computes a list of months at once and returns ``anomes`` with each row.
 
-    It should read only what those months need. Rows that it returns for others are dropped.
+    A row whose ``anomes`` is null or no month fails the query. So does a row of a month that was
+    not asked for, unless ``drop_other_months`` is set.
     """
 
     compute: Callable[[list[str]], DataFrame]
+    drop_other_months: bool = False
 
     def rows(self, spark: SparkSession, periods: Sequence[Period]) -> DataFrame:
-        return _assign_by_month(self.compute(months_of(periods)), periods)
+        return _assign_by_month(self.compute(months_of(periods)), periods, self.drop_other_months)
+
 
+def is_stray_month(error: str) -> bool:
+    """Whether a one-pass query failed on a row that belongs to none of its periods."""
+    return _STRAY_MONTH in error
 
-def _assign_by_month(rows: DataFrame, periods: Sequence[Period]) -> DataFrame:
+
+def _assign_by_month(
+    rows: DataFrame, periods: Sequence[Period], drop_others: bool, skipped: Collection[str] = ()
+) -> DataFrame:
     if any(len(period.values) > 1 for period in periods):
         raise ValueError("A one-pass query can only be built for periods that are plain months")
     # Exploding drops the rows of other months. A filter would instead be pushed below the query's
     # aggregations, and derive the month once more for every source row.
-    positions = F.map_from_arrays(
-        F.lit([period.month for period in periods]), F.lit([[i] for i in range(len(periods))])
-    )
-    return rows.withColumn(PERIOD, F.explode(positions[F.col(MONTH).cast("string")]))
-
-
-def fail_month(reason: Column) -> Column:
-    """An expression that fails the query and blames the row's month.
-
-    The build can then write all other months in one more pass, instead of trying each on its own.
-    """
-    return F.raise_error(F.concat(F.lit(f"[{MONTH}="), MONTH, F.lit("] "), reason))
-
-
-def is_blamed(period: Period, error: str) -> bool:
-    """Whether an error message came from :func:`fail_month` on a row of ``period``."""
-    return error.startswith(f"[USER_RAISED_EXCEPTION] [{period.label}]")
+    cases = [f"'{period.month}', array({position})" for position, period in enumerate(periods)]
+    cases += [f"'{month}', array()" for month in skipped]
+    month = F.col(MONTH).cast("string")
+    stray = F.raise_error(F.concat(F.lit(_STRAY_MONTH), F.coalesce(month, F.lit("null"))))
+    other = F.when(is_real_month(month), F.array()).otherwise(stray) if drop_others else stray
+    positions = F.coalesce(F.expr(f"map({', '.join(cases)})")[month], other)
+    return rows.withColumn(PERIOD, F.explode(positions))
 
 
 def select_periods(

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from monthmill.functions.months import MONTH
 from monthmill.operators.rows import literal_rows, stack
 from monthmill.plans.periods import Period, months_of
 from monthmill.tables.table import Table
+from monthmill.tables.writers import Kept
 
 # The states: a build ends in success or fail, a check in ok or fail.
 SUCCESS = "success"
@@ -27,11 +29,18 @@ _REPORT_SCHEMA = (
 
 @dataclass(frozen=True)
 class PeriodOutcome:
-    """The rows that one period wrote, or the error that stopped it."""
+    """The rows that one period wrote, or the error that stopped it.
+
+    ``n_bytes`` is the size of its files, if it has partitions to itself. ``gaps`` are the optional
+    inputs that it was built without.
+    """
 
     period: Period
     n_rows: int | None = None
     error: str | None = None
+    n_bytes: int | None = None
+    gaps: Sequence[str] = ()
+    finished_at: datetime = field(default_factory=lambda: datetime.now(UTC), compare=False)
 
     @property
     def state(self) -> str:
@@ -44,11 +53,13 @@ class BuildReport:
     """The outcome of every period of one table.
 
     ``refused`` marks a build that never started, because of the gate or a missing input.
+    ``kept`` has the folders, with their bytes, in which replaced files of other runs remain.
     """
 
     table: Table
     outcomes: Sequence[PeriodOutcome]
     refused: bool = False
+    kept: Kept = field(default_factory=dict)
 
     @classmethod
     def failure(cls, table: Table, periods: Iterable[Period], error: Exception) -> BuildReport:

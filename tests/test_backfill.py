@@ -49,7 +49,9 @@ def test_a_restart_keeps_finished_months_and_redoes_the_unfinished(
     report = resume_backfill(spark, stamped(spark, table, 2), "b")
     assert [outcome.n_rows for outcome in report.outcomes] == [1, 0, 1, 1]
     assert rows_of(table.read(spark)) == [(1, "202410"), (2, "202412"), (2, "202501")]
-    assert left.items() < data_files(table.location).items()
+    assert set(left.values()) < set(data_files(table.location).values())
+    [leftover] = (path for folder in report.kept for path in data_files(folder))
+    assert "anomes=202412" in leftover and leftover in left
 
 
 def test_a_finished_backfill_only_registers_again(spark, warehouse):

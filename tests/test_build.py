@@ -9,13 +9,14 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from monthmill import BuildFailed, OnePass, SqlTemplate, TableBuild, build_table
+from monthmill import BuildFailed, OnePass, OnePassSql, SqlTemplate, TableBuild, build_table
 from monthmill.functions.months import in_months, month_key
 from monthmill.plans.build import build_and_read
-from monthmill.plans.queries import fail_month
+from monthmill.plans.queries import FAULT
 from monthmill.plans.report import audited_rows, report_rows
 from monthmill.tables.catalog import MODES, list_partitions
 from monthmill.tables.cleanup import purge_table
+from monthmill.tables.commits import unused_folders
 from tests.compare import data_files, months_in_storage, rows_of
 
 COLUMNS = {"id": "bigint", "amount": "int", "anomes": "string"}
@@ -121,23 +122,24 @@ def test_other_periods_land_once_when_one_fails(spark, build, mode, partition_by
         report.raise_on_failure()
 
 
-def test_a_blamed_month_costs_one_more_pass_however_many_months_there_are(spark, build, sales):
+def test_faulty_rows_cost_two_passes_however_many_months_have_them(spark, build, sales):
     passes = []
 
     def checked(months):
         passes.append(months)
-        bad = F.col("amount").isNotNull() & F.col("amount").try_cast("int").isNull()
-        complaint = fail_month(F.lit("[anomes=202411] is fine"))
+        fault = F.when(F.col("amount").try_cast("int").isNull(), F.format_string("sale %d", "id"))
         return (
             sales.where(in_months("sold_at", months))
             .withColumn("anomes", month_key("sold_at"))
-            .withColumn("amount", F.when(bad, complaint).otherwise(F.col("amount")))
-            .select(*COLUMNS)
+            .select(*COLUMNS, fault.alias(FAULT))
         )
 
-    report = build_table(spark, TableBuild(build.table, OnePass(checked), [202411, 202502, 202501]))
-    assert outcomes(report) == [("success", 2), ("fail", None), ("success", 2)]
-    assert passes == [["202411", "202501", "202502"], ["202411", "202501"]]
+    months = ["202411", "202502", "202412", "202501"]
+    report = build_table(spark, TableBuild(build.table, OnePass(checked), months))
+    assert outcomes(report) == [("success", 2), ("fail", None), ("success", 1), ("fail", None)]
+    assert [outcome.error for outcome in report.outcomes] == [None, "sale 6", None, "sale 5"]
+    assert passes == [sorted(months), ["202411", "202412"]]
+    assert rows_of(build.table.read(spark)) == NOVEMBER + DECEMBER
 
 
 @pytest.mark.parametrize(
@@ -150,6 +152,13 @@ def test_a_blamed_month_costs_one_more_pass_however_many_months_there_are(spark,
         ({"query": SqlTemplate("SELECT 1 AS id, :anomes AS anomes")}, "amount"),
         ({"query": SqlTemplate("SELECT 1 AS id, 2 AS amount, 3 AS more, 4 AS anomes")}, "more"),
         ({"query": SqlTemplate("SELEKT 1")}, "SELEKT"),
+        ({"query": OnePassSql("SELECT 1 id, 2 amount, '2024-11' anomes")}, "built: 2024-11"),
+        ({"query": OnePassSql("SELECT 1 id, 2 amount, string(NULL) anomes")}, "built: null"),
+        ({"query": OnePassSql("SELECT 1 id, 2 amount, 202501 anomes")}, "built: 202501"),
+        (
+            {"query": OnePassSql("SELECT 1 id, 2 amount, 202413 anomes", drop_other_months=True)},
+            "built: 202413",
+        ),
     ],
 )
 def test_the_old_table_survives_a_build_that_lands_nothing(spark, build, change, error):
@@ -159,7 +168,7 @@ def test_the_old_table_survives_a_build_that_lands_nothing(spark, build, change,
     assert all(outcome.state == "fail" and error in outcome.error for outcome in report.outcomes)
     assert rows_of(build.table.read(spark)) == NOVEMBER + DECEMBER
     assert data_files(build.table.location) == before
-    assert len(list(Path(build.table.location).iterdir())) == 1
+    assert not unused_folders(spark, build.table)
 
 
 def test_the_old_table_survives_a_catalog_that_refuses_the_partitions(spark, build, monkeypatch):
@@ -192,6 +201,23 @@ def test_periods_may_share_a_partition(spark, build):
     assert rows_of(build_and_read(spark, replace(build, query=query, periods=periods))) == NOVEMBER
 
 
+def test_a_long_period_list_is_written_in_several_plans(spark, build):
+    query = replace(build.query, text=f"{SALES} AND id = :id")
+    periods = [{"anomes": 202411, "id": number} for number in (1, *range(10, 22), 2)]
+    report = build_table(spark, replace(build, query=query, periods=periods))
+    assert [outcome.n_rows for outcome in report.outcomes] == [1, *[0] * 12, 1]
+    assert rows_of(build.table.read(spark)) == NOVEMBER
+    assert len(data_files(build.table.location)) == 2
+
+
+def test_outcomes_have_their_size_and_the_optional_inputs_that_they_lack(spark, build):
+    lenient = replace(build, periods=[202410, 202412], optional_inputs={"sales": "sold_at"})
+    october, december = build_table(spark, lenient).outcomes
+    [written] = map(Path, data_files(build.table.location))
+    assert (october.state, october.n_bytes, october.gaps) == ("success", 0, ("sales",))
+    assert (december.n_bytes, december.gaps) == (written.stat().st_size, ())
+
+
 def test_bad_modes_and_types_raise_before_anything_is_written(spark, build):
     with pytest.raises(ValueError, match="upsert"):
         replace(build, mode="upsert")

@@ -8,7 +8,7 @@ import pytest
 
 from monthmill import jobs
 from monthmill.cli import main
-from tests.compare import rows_of
+from tests.compare import months_in_storage, rows_of
 from tests.test_model import MODEL
 
 
@@ -58,7 +58,52 @@ def test_upkeep_commands_work_on_a_models_table(warehouse, model_args, start_new
     capsys.readouterr()
     assert main(["unused", *model_args]) == 0
     [superseded] = capsys.readouterr().out.splitlines()
-    assert superseded.startswith(warehouse.folder("buyers/version-"))
+    assert re.fullmatch(rf"{warehouse.root}/buyers/_retired-\S+\tunused\t\d+ bytes", superseded)
+    assert main(["purge", *model_args, "buyers"]) == 0
+    assert superseded in capsys.readouterr().out
+
+
+def built_periods(capsys):
+    return sorted(line.split()[0] for line in capsys.readouterr().out.splitlines())
+
+
+def test_roll_builds_only_the_new_month(warehouse, model_args, capsys):
+    Path(model_args[0]).write_text(MODEL.replace("trailing_months = 3", "trailing_months = 2"))
+    assert main(["roll", *model_args, "--reference-date", "202412"]) == 0
+    assert len(built_periods(capsys)) == 8
+    assert main(["roll", *model_args]) == 0
+    assert [period[-6:] for period in built_periods(capsys)] == ["202501"] * 4
+    assert months_in_storage(warehouse.table("abt")) == {"202412", "202501"}
+
+
+def test_refresh_carries_new_rows_to_the_base_table(model_args, capsys):
+    watched = '[tables.buyers]\narrivals = { sales = "sold_at" }'
+    Path(model_args[0]).write_text(MODEL.replace("[tables.buyers]", watched))
+    assert main(["build", *model_args]) == 0
+    capsys.readouterr()
+    assert main(["refresh", *model_args, "--since", "2025-01-16"]) == 0
+    assert built_periods(capsys) == [f"{t}/anomes=202501" for t in ("abt", "buyers", "buyers_busy")]
+
+
+def test_the_build_log_drives_retries_and_the_gate_check(
+    spark, warehouse, model_args, tmp_path, capsys
+):
+    february = [*model_args, "--reference-date", "202502"]
+    assert main(["build", *february]) == 1
+    capsys.readouterr()
+    Path(model_args[0]).write_text(MODEL.replace("int(amount)", "try_cast(amount AS INT)"))
+    assert main(["retry", *february]) == 0
+    assert built_periods(capsys) == [
+        *(f"abt/anomes={month}" for month in (202412, 202501, 202502)),
+        "spend/anomes=202502",
+    ]
+    exported = ["SELECT * FROM run_log", str(tmp_path / "build_log.parquet"), *model_args[1:]]
+    assert main(["export", *exported, "--compression", "gzip"]) == 0
+    assert main(["export", *exported]) == 1
+    assert rows_of(jobs.check_run_gates(spark, str(tmp_path))) == [
+        (1, 4, 2, "abt,spend", "fail"),
+        (2, 2, 0, "", "ok"),
+    ]
 
 
 def test_run_stores_a_jobs_result(spark, awkward_dir, warehouse):

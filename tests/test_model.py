@@ -127,6 +127,11 @@ def test_settings_are_layered_and_names_follow_the_model(model):
         ({"periods": 202501}, "must be list"),
         ({"after": ["nothing"]}, "nothing"),
         ({"after": ["abt"]}, "circle"),
+        ({"partitions_values": [{"month": 202501}]}, "partition keys"),
+        ({"source_columns": {"elsewhere": {}}}, "elsewhere"),
+        ({"overrides": {"busy": {"format": "json"}}}, "busy"),
+        ({"audiences": ["busy"], "overrides": {"busy": {"sql": "SELECT 1"}}}, "sql"),
+        ({"arrivals": {"sales": "sold_at"}}, "inputs of spend"),
     ],
 )
 def test_one_mistake_stops_the_model_before_any_write(spark, warehouse, model, mistake, message):

@@ -38,8 +38,10 @@ def test_names_resolve_in_the_given_database_and_the_current_one_stays(spark, wa
     assert spark.catalog.currentDatabase() == "default"
 
 
-@pytest.mark.parametrize("value", ["it's", "' OR 1 --", "{anomes}", ":anomes", "\\", "${env:PWD}"])
-@pytest.mark.parametrize("spelling", [":value", "{value}", "'{value}'"])
+@pytest.mark.parametrize(
+    "value", ["it's", "' OR 1 --", '" OR 1 --', "{anomes}", ":anomes", "\\", "${env:PWD}"]
+)
+@pytest.mark.parametrize("spelling", [":value", "{value}", "'{value}'", '"{value}"'])
 def test_parameters_are_data(spark, spelling, value):
     template = SqlTemplate(f"SELECT {spelling} AS value", params={"value": value})
     assert rows_of(select_periods(spark, template, [202501], "t")) == [("t/anomes=202501", value)]
@@ -56,7 +58,13 @@ def test_periods_override_parameters_which_override_run_dates(spark):
 
 
 @pytest.mark.parametrize(
-    ("columns", "named"), [(":kind", ":kind"), ("{anomes}, '{kind}'", "'kind'")]
+    ("columns", "named"),
+    [
+        (":kind", ":kind"),
+        ("{anomes}, '{kind}'", "'kind'"),
+        ("'of {kind}'", "'kind'"),
+        ("'{misspelt}'", "'misspelt'"),
+    ],
 )
 def test_a_period_without_a_needed_key_is_rejected(spark, columns, named):
     periods = [{"anomes": 202412, "kind": "a"}, {"anomes": 202501}]
@@ -73,6 +81,26 @@ def test_a_template_written_for_str_format_runs_unchanged(spark):
     assert row == ("t/year=2025/month=1", date(2025, 1, 1), 2026, "it's {2025}")
 
 
+@pytest.mark.parametrize(
+    "source", ["{db}.sales", "{db}.{table}", "{db}.sal{end}", "`{db}`.`sal{end}`", "{qualified}"]
+)
+def test_placeholders_fill_names_and_parts_of_names(spark, warehouse, sales, source):
+    names = {"db": warehouse.database, "table": "sales", "end": "es", "column": "amount", "id": 3}
+    template = SqlTemplate(
+        f"SELECT {{column}} AS value_{{id}} FROM {source} WHERE id = {{id}}",
+        params=names | {"qualified": f"{warehouse.database}.sales"},
+    )
+    assert select_periods(spark, template, [202501], "t").first().value_3 == "30"
+
+
+@pytest.mark.parametrize("value", ["s WHERE 1 = 1", "s--", "s;", "s`"])
+def test_a_value_cannot_break_out_of_a_name(spark, warehouse, sales, value):
+    for source, error in (("sale{end}", ValueError), ("`sale{end}`", AnalysisException)):
+        template = SqlTemplate(f"SELECT * FROM {source}", warehouse.database, {"end": value})
+        with pytest.raises(error):
+            select_periods(spark, template, [202501], "t")
+
+
 def test_other_braces_are_left_alone(spark):
     template = SqlTemplate("SELECT :anomes RLIKE '[0-9]{6}' AS is_month, '{}' AS json")
     assert rows_of(select_periods(spark, template, [202501], "t"))[0][1:] == (True, "{}")
