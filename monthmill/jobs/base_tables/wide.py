@@ -3,25 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthmill.functions.calendar import add_months, month_range
-from monthmill.functions.months import MONTH, by_end_of, in_months
+from monthmill.functions.months import MONTH, by_end_of, in_months, month_key
 from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
-from monthmill.jobs.facts import CUSTOMER, CUSTOMER_MONTH, customer_months
+from monthmill.jobs.facts import (
+    CUSTOMER,
+    CUSTOMER_MONTH,
+    LAYOUT_MONTHS,
+    customer_events,
+    per_customer,
+    pooled_snapshots,
+)
 from monthmill.jobs.features import arrears, customers, payments, products, web
-from monthmill.jobs.primary.population import pooled_population_build
-from monthmill.jobs.primary.web_activity import web_activity
+from monthmill.jobs.primary.web_activity import ACTIVITY_COLUMNS, web_activity
 from monthmill.jobs.raw import RawTables
 from monthmill.plans.abt import base_table_build
 from monthmill.plans.build import TableBuild
+from monthmill.plans.inputs import missing_months
 from monthmill.plans.model import build_all
 from monthmill.plans.queries import OnePass
+from monthmill.session import side_by_side
 from monthmill.tables.table import Table
 from monthmill.tables.warehouse import Warehouse
+from monthmill.tables.writers import replace_table
+
+
+@dataclass(frozen=True)
+class _Facts:
+    """The large sources, stored by month with only the needed columns and without repeats."""
+
+    snapshots: DataFrame
+    payments: DataFrame
+    events: DataFrame
 
 
 def build_wide_base_table(
@@ -32,56 +50,95 @@ def build_wide_base_table(
 ) -> DataFrame:
     """Build a year of the full base table: the population, nine feature tables and the target.
 
-    The population comes from both layouts. Each feature column carries its table's name as a
-    prefix and describes nothing later than its month; only the ``label_`` columns look ahead.
+    Population, arrears, product mix and target all come from the same pooled snapshots of both
+    systems. ``missing_sources`` names a system that delivered nothing for the row's month, which
+    the build also reports. Each feature column carries its table's name as a prefix and describes
+    nothing later than its month; only the ``label_`` columns look ahead.
     """
     raw, warehouse = RawTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    # The legacy system has gaps that will never be filled, so a backfill does not wait for it.
-    population = replace(
-        pooled_population_build(raw, warehouse, run.year, one_pass=True), inputs={}
-    )
-    history = _history_build(raw, warehouse, run)
-    features = _feature_builds(raw, warehouse, run, population.table, history.table)
+    facts = _store_facts(raw, warehouse, run)
+
+    def customer_months(months: list[str]) -> DataFrame:
+        return per_customer(_of(months, facts.snapshots))
+
+    history = TableBuild(warehouse.table("customer_months"), OnePass(customer_months), _span(run))
+    population = _population_build(raw, warehouse, run, history.table)
+    features = _feature_builds(raw, facts, warehouse, run, history.table)
     table = warehouse.table("abt_wide", description="All features and the arrears target")
     abt = base_table_build(table, population, features, [CUSTOMER])
-    build_all(spark, [population, history, *features.values(), abt])
+    build_all(spark, [history, population, *features.values(), abt])
     return abt.table.read(spark)
 
 
-def _history_build(raw: RawTables, warehouse: Warehouse, run: MonthlyRun) -> TableBuild:
-    """Customer months over the span that arrears features look back and the target looks ahead."""
-    span = month_range(
+def _span(run: MonthlyRun) -> list[str]:
+    """The months that arrears features look back to and the target looks ahead to."""
+    return month_range(
         add_months(run.year[0], 1 - arrears.LONG_WINDOW),
         add_months(run.year[-1], arrears.TARGET_HORIZON),
     )
 
-    def compute(months: list[str]) -> DataFrame:
-        snapshots = raw["publico_layout9"].where(F.col(MONTH).isin(months))
-        return customer_months(snapshots, with_balance=True)
 
-    return TableBuild(warehouse.table("customer_months"), OnePass(compute), span)
+def _of(months: list[str], rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(MONTH).isin(months))
+
+
+def _store_facts(raw: RawTables, warehouse: Warehouse, run: MonthlyRun) -> _Facts:
+    """Scan and deduplicate each large source once, for all feature tables."""
+    paid = raw["payments"].where(by_end_of("paid_at", run.reference))
+    event_columns = (*ACTIVITY_COLUMNS, "traffic_source", *web.intent_columns())
+    facts = {
+        "wide_snapshots": pooled_snapshots(
+            raw["publico_layout9"], raw["publico_layout7"], _span(run)
+        ),
+        "wide_payments": payments.distinct_payments(paid).withColumn(MONTH, month_key("paid_at")),
+        "wide_events": customer_events(raw["web_events"], *event_columns),
+    }
+
+    def store(name: str) -> DataFrame:
+        return replace_table(warehouse.table(name), facts[name])
+
+    return _Facts(*side_by_side(raw.spark, store, facts))
+
+
+def _population_build(
+    raw: RawTables, warehouse: Warehouse, run: MonthlyRun, history: Table
+) -> TableBuild:
+    """The legacy system has gaps that will never be filled, so they are marked, not waited for."""
+    raw.register(warehouse.database, *LAYOUT_MONTHS)
+
+    def marked(months: list[str]) -> DataFrame:
+        gaps = (
+            F.when(F.col(MONTH).isin(missing_months(raw[name], column, months)), name)
+            for name, column in LAYOUT_MONTHS.items()
+        )
+        missing = F.nullif(F.concat_ws(",", *gaps), F.lit(""))
+        return _of(months, history.read(raw.spark)).withColumn("missing_sources", missing)
+
+    return TableBuild(
+        warehouse.table("wide_publico"),
+        OnePass(marked),
+        run.year,
+        after=[history.name],
+        optional_inputs=LAYOUT_MONTHS,
+    )
 
 
 def _feature_builds(
-    raw: RawTables, warehouse: Warehouse, run: MonthlyRun, population: Table, history: Table
+    raw: RawTables, facts: _Facts, warehouse: Warehouse, run: MonthlyRun, history: Table
 ) -> dict[str, TableBuild]:
-    spark, contracts, events = raw.spark, raw["credit_contracts"], raw["web_events"]
+    spark, contracts = raw.spark, raw["credit_contracts"]
     builds = {}
 
     def add(prefix: str, compute: Callable[[list[str]], DataFrame], *after: Table) -> None:
         table, needs = warehouse.table(f"wide_{prefix}"), [other.name for other in after]
-        builds[prefix] = TableBuild(table, OnePass(compute), run.year, after=needs)
+        query = OnePass(compute, drop_other_months=True)
+        builds[prefix] = TableBuild(table, query, run.year, after=needs)
 
     def mix(months: list[str]) -> DataFrame:
-        snapshots = raw["publico_layout9"].where(F.col(MONTH).isin(months))
-        return products.product_mix(snapshots, contracts, raw["credit_products"])
-
-    def pay(months: list[str]) -> DataFrame:
-        paid = raw["payments"].where(in_months("paid_at", months))
-        return payments.payment_behaviour(paid, contracts)
+        return products.product_mix(_of(months, facts.snapshots), contracts, raw["credit_products"])
 
     def signings(months: list[str]) -> DataFrame:
-        touches = web.web_touch(contracts.where(in_months("signed_at", months)), events)
+        touches = web.web_touch(contracts.where(in_months("signed_at", months)), facts.events)
         return touches.groupBy(*CUSTOMER_MONTH).agg(
             F.count("*").alias("n_contracts"),
             F.count_if(F.col("n_events_7d") > 0).alias("n_after_web_visit"),
@@ -89,20 +146,20 @@ def _feature_builds(
 
     def attributes(months: list[str]) -> DataFrame:
         versions = raw["customer_versions"].where(by_end_of("valid_from", months[-1]))
-        return customers.attributes_as_of(population.read(spark), versions)
+        return customers.attributes_as_of(_of(months, history.read(spark)), versions)
 
     def recency(months: list[str]) -> DataFrame:
-        seen = events.where(by_end_of("event_ts", months[-1]))
-        return customers.recency(population.read(spark), raw["payments"], contracts, seen)
+        population = _of(months, history.read(spark))
+        return customers.recency(population, facts.payments, contracts, facts.events)
 
     add("arrears", lambda _: arrears.arrears_history(history.read(spark)), history)
     add("mix", mix)
     add("signed", signings)
-    add("pay", pay)
-    add("profile", attributes, population)
-    add("recency", recency, population)
-    add("web", lambda months: web_activity(events.where(in_months("event_ts", months))))
-    add("session", lambda _: web.session_totals(events))
-    add("intent", lambda months: web.credit_intent(events.where(in_months("event_ts", months))))
+    add("pay", lambda months: payments.payment_behaviour(_of(months, facts.payments), contracts))
+    add("profile", attributes, history)
+    add("recency", recency, history)
+    add("web", lambda months: web_activity(_of(months, facts.events)))
+    add("session", lambda _: web.session_totals(facts.events))
+    add("intent", lambda months: web.credit_intent(_of(months, facts.events)))
     add("label", lambda _: arrears.arrears_outcome(history.read(spark)), history)
     return builds

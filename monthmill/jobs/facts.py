@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from monthmill.functions.months import MONTH, index_to_key, month_index
 from monthmill.functions.text import strict_date
-from monthmill.functions.units import from_cents, total_cents
-from monthmill.operators.rows import latest_per_key, merge_subtotals
+from monthmill.functions.units import cents, from_cents, total_cents
+from monthmill.operators.rows import latest_per_key, merge_subtotals, stack
 
 CUSTOMER = "customer_id"
 CONTRACT = "contract_id"
@@ -18,6 +18,9 @@ CONTRACT_MONTH = [CONTRACT, MONTH]
 # A correction supersedes a snapshot by arriving later; the id breaks ties.
 SNAPSHOT_ORDER = ["loaded_at", "snapshot_id"]
 
+# The snapshots of the legacy and the current system, each with its month column.
+LAYOUT_MONTHS = {"publico_layout7": "ref_month", "publico_layout9": MONTH}
+
 # The audiences: paid up, and in arrears.
 PAID_UP = "em_dia"
 IN_ARREARS = "em_atraso"
@@ -57,25 +60,53 @@ def current_snapshots(snapshots: DataFrame, *columns: str) -> DataFrame:
     return latest.select(*CONTRACT_MONTH, *columns)
 
 
-def customer_months(snapshots: DataFrame, with_balance: bool = False) -> DataFrame:
-    """The population: each customer's current snapshots of a month, as one row.
+def pooled_snapshots(current: DataFrame, legacy: DataFrame, months: list[str]) -> DataFrame:
+    """Each contract's one snapshot of each of ``months``. The current system wins over legacy."""
+    values = [*CONTRACT_MONTH, CUSTOMER, "product_code", "days_past_due", "balance_cents"]
+    layouts = {
+        7: legacy.where(F.col("ref_month").isin(*map(int, months))).withColumns(legacy_columns()),
+        9: with_cents(current.where(F.col(MONTH).isin(months))),
+    }
+    pooled = stack(
+        rows.select(*values, F.lit(layout).alias("layout"), *SNAPSHOT_ORDER)
+        for layout, rows in layouts.items()
+    )
+    return latest_per_key(pooled, CONTRACT_MONTH, ["layout", *SNAPSHOT_ORDER]).select(*values)
+
+
+def with_cents(snapshots: DataFrame) -> DataFrame:
+    """Snapshots of the current system with their ``balance_cents``."""
+    return snapshots.withColumn("balance_cents", cents("balance"))
+
 
-    Gives ``n_contracts``, ``max_days_past_due`` and, on request, ``balance_cents``. Snapshots
-    without a customer are dropped only after corrections apply, since one may remove the customer.
+def per_customer(contract_months: DataFrame) -> DataFrame:
+    """The population: each customer's contracts of a month, as one row.
+
+    Gives ``n_contracts``, ``max_days_past_due`` and, if the contracts have it, ``balance_cents``.
     """
-    balance = ["balance"] if with_balance else []
+    balance = {"balance_cents"}.intersection(contract_months.columns)
     return (
-        current_snapshots(snapshots, CUSTOMER, "days_past_due", *balance)
-        .where(F.col(CUSTOMER).isNotNull())
+        contract_months.where(F.col(CUSTOMER).isNotNull())
         .groupBy(*CUSTOMER_MONTH)
         .agg(
             F.count("*").alias("n_contracts"),
             F.max("days_past_due").alias("max_days_past_due"),
-            *(total_cents(name).alias("balance_cents") for name in balance),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in balance),
         )
     )
 
 
+def customer_months(snapshots: DataFrame, with_balance: bool = False) -> DataFrame:
+    """The population of the current system alone, on request with balances.
+
+    Snapshots without a customer are dropped only after corrections apply, since one may remove
+    the customer.
+    """
+    balance = ["balance_cents"] if with_balance else []
+    snapshots = with_cents(snapshots) if with_balance else snapshots
+    return per_customer(current_snapshots(snapshots, CUSTOMER, "days_past_due", *balance))
+
+
 def with_customer(rows: DataFrame, contracts: DataFrame) -> DataFrame:
     """Add the customer of each row's contract, dropping rows of unknown contracts."""
     return rows.join(contracts.select(CONTRACT, CUSTOMER), CONTRACT)

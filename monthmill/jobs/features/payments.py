@@ -16,22 +16,27 @@ from monthmill.tables.warehouse import Warehouse
 _TOTALS = ["paid_cents", "n_reversals", "n_paid", "n_late"]
 
 
+def distinct_payments(payments: DataFrame) -> DataFrame:
+    """Each payment once, with the columns that features need."""
+    needed = ("payment_id", CONTRACT, "paid_at", "due_date", "amount", "pay_method")
+    return payments.select(*needed).distinct()
+
+
 def payment_behaviour(payments: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Amounts, delays and the usual method per customer and month of payment.
+    """Amounts, delays and the usual method per customer and month, from distinct payments.
 
     Reversals, which are negative, lower ``paid_cents``. Delays and methods describe only payments
     above zero. Ties for ``top_method`` go to the first method in code point order.
     """
     is_paid = F.col("amount") > 0
-    distinct = payments.select(
-        "payment_id",
+    described = payments.select(
         CONTRACT,
         "amount",
         month_key("paid_at").alias(MONTH),
         F.when(is_paid, F.datediff("paid_at", "due_date")).alias("delay"),
         F.when(is_paid, F.lower(F.trim("pay_method"))).alias("method"),
-    ).distinct()
-    per_contract = distinct.groupBy(*CONTRACT_MONTH, "method").agg(
+    )
+    per_contract = described.groupBy(*CONTRACT_MONTH, "method").agg(
         total_cents("amount").alias("paid_cents"),
         F.count_if(F.col("amount") < 0).alias("n_reversals"),
         F.count_if(is_paid).alias("n_paid"),
@@ -60,5 +65,5 @@ def build_payment_features(
 ) -> DataFrame:
     """Build the monthly table of each customer's payment amounts, punctuality and usual method."""
     raw = RawTables(spark, data_dir)
-    rows = payment_behaviour(raw["payments"], raw["credit_contracts"])
+    rows = payment_behaviour(distinct_payments(raw["payments"]), raw["credit_contracts"])
     return store_features(rows, warehouse, "payment_features")

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthmill.functions.units import cents
-from monthmill.jobs.facts import CONTRACT, CUSTOMER, CUSTOMER_MONTH, current_snapshots
+from monthmill.jobs.facts import CONTRACT, CUSTOMER, CUSTOMER_MONTH, current_snapshots, with_cents
 from monthmill.jobs.features.storage import store_features
 from monthmill.jobs.raw import RawTables
 from monthmill.operators.skew import join_lookup
@@ -15,21 +14,26 @@ from monthmill.tables.warehouse import Warehouse
 FAMILIES = ("personal", "vehicle", "card", "payroll", "home")
 
 
-def product_mix(snapshots: DataFrame, contracts: DataFrame, products: DataFrame) -> DataFrame:
+def product_mix(
+    current: DataFrame,
+    contracts: DataFrame,
+    products: DataFrame,
+    same_keys: DataFrame | None = None,
+) -> DataFrame:
     """The balance by product family and the balance-weighted interest rate per customer and month.
 
+    ``current`` has one snapshot per contract and month; for ``same_keys`` see ``join_lookup``.
     ``other_cents`` takes unknown products, so the families always add up to the whole balance.
     """
-    current = current_snapshots(snapshots, CUSTOMER, "product_code", "balance")
     families = products.select("product_code", "product_family")
     holdings = (
-        join_lookup(current, families, "product_code", CONTRACT, how="left", same_keys=snapshots)
+        join_lookup(current, families, "product_code", CONTRACT, how="left", same_keys=same_keys)
         .where(F.col(CUSTOMER).isNotNull())
         .join(contracts.select(CONTRACT, "monthly_rate"), CONTRACT, "left")
     )
     listed = F.col("product_family")
     family = F.when(listed.isin(*FAMILIES), listed).otherwise("other")
-    balance, rate = cents("balance"), F.col("monthly_rate")
+    balance, rate = F.col("balance_cents"), F.col("monthly_rate")
     weight = F.when((balance > 0) & rate.isNotNull(), balance)
     return holdings.groupBy(*CUSTOMER_MONTH).agg(
         *(
@@ -45,5 +49,7 @@ def build_product_mix(
 ) -> DataFrame:
     """Build the monthly table of each customer's balance by product family and interest rate."""
     raw = RawTables(spark, data_dir)
-    rows = product_mix(raw["publico_layout9"], raw["credit_contracts"], raw["credit_products"])
+    snapshots = with_cents(raw["publico_layout9"])
+    current = current_snapshots(snapshots, CUSTOMER, "product_code", "balance_cents")
+    rows = product_mix(current, raw["credit_contracts"], raw["credit_products"], snapshots)
     return store_features(rows, warehouse, "product_mix")

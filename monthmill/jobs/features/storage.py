@@ -10,4 +10,5 @@ from monthmill.tables.writers import replace_table
 
 def store_features(rows: DataFrame, warehouse: Warehouse | None, name: str) -> DataFrame:
     """Replace and register the month-partitioned table ``name``, and return it as stored."""
-    return replace_table((warehouse or Warehouse.scratch(rows.sparkSession)).table(name), rows)
+    warehouse = warehouse or Warehouse.scratch(rows.sparkSession)
+    return replace_table(warehouse.table(name, empty_keys=True), rows)

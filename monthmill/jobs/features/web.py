@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthmill.functions.months import MONTH, month_key
@@ -23,10 +23,9 @@ TOUCH_SPAN = timedelta(days=7)
 def session_totals(events: DataFrame) -> DataFrame:
     """Sessions, bounces and durations per customer and month, across all of their browsers.
 
-    A session belongs wholly to the month in which it starts.
+    ``events`` holds each event once. A session belongs wholly to the month in which it starts.
     """
-    distinct = events.select("event_id", CUSTOMER, "event_ts").distinct()
-    sessions = sessionize(distinct, CUSTOMER, "event_ts", SESSION_PAUSE)
+    sessions = sessionize(events, CUSTOMER, "event_ts", SESSION_PAUSE)
     return sessions.groupBy(CUSTOMER, month_key("started_at").alias(MONTH)).agg(
         F.count("*").alias("n_sessions"),
         F.sum("n_events").alias("n_events"),
@@ -36,30 +35,37 @@ def session_totals(events: DataFrame) -> DataFrame:
     )
 
 
+def intent_columns() -> list[Column]:
+    """The little that :func:`credit_intent` needs of a raw event."""
+    relevant = F.filter("params", lambda entry: entry["param_key"].isin("amount", "product"))
+    return [
+        (F.col("event_name") == "simulation").alias("is_simulation"),
+        (F.col("event_name") == "proposal").alias("is_proposal"),
+        (F.col("device.category") == "mobile").alias("is_mobile"),
+        relevant.alias("params"),
+    ]
+
+
 def credit_intent(events: DataFrame) -> DataFrame:
     """Simulations, proposals, amounts, products and mobile use per customer and month.
 
-    Each event becomes one row per amount or product parameter, and only its first row counts as
-    the event. Grouping by product on the way counts distinct products without collecting them.
+    ``events`` holds each event once, with its month and the :func:`intent_columns`. Each becomes
+    one row per amount or product parameter, and only its first row counts as the event. Grouping
+    by product on the way counts distinct products without collecting them.
     """
-    relevant = F.filter("params", lambda entry: entry["param_key"].isin("amount", "product"))
     key, value = F.col("param.param_key"), F.col("param.param_value")
     is_event = F.zeroifnull("position") == 0
     counted = {
         "n_events": is_event,
-        "n_simulations": is_event & (F.col("event_name") == "simulation"),
-        "n_proposals": is_event & (F.col("event_name") == "proposal"),
-        "n_mobile": is_event & (F.col("device.category") == "mobile"),
+        "n_simulations": is_event & F.col("is_simulation"),
+        "n_proposals": is_event & F.col("is_proposal"),
+        "n_mobile": is_event & F.col("is_mobile"),
     }
-    entries = customer_events(
-        events.select("*", F.posexplode_outer(relevant).alias("position", "param")),
-        "position",
-        F.when(key == "product", value).alias("product"),
-        F.when(key == "amount", strict_number(value)).alias("amount"),
-        *(flag.alias(name) for name, flag in counted.items()),
-    )
-    per_product = entries.groupBy(*CUSTOMER_MONTH, "product").agg(
-        F.max("amount").alias("amount"), *(F.count_if(name).alias(name) for name in counted)
+    entries = events.select("*", F.posexplode_outer("params").alias("position", "param"))
+    product = F.when(key == "product", value).alias("product")
+    per_product = entries.groupBy(*CUSTOMER_MONTH, product).agg(
+        F.max(F.when(key == "amount", strict_number(value))).alias("amount"),
+        *(F.count_if(flag).alias(name) for name, flag in counted.items()),
     )
     return per_product.groupBy(*CUSTOMER_MONTH).agg(
         *(F.sum(name).alias(name) for name in ("n_events", "n_simulations", "n_proposals")),
@@ -93,16 +99,16 @@ def build_session_features(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the monthly table of each customer's portal sessions, their length and bounces."""
-    rows = session_totals(RawTables(spark, data_dir)["web_events"])
-    return store_features(rows, warehouse, "web_sessions")
+    events = RawTables(spark, data_dir)["web_events"].select("event_id", CUSTOMER, "event_ts")
+    return store_features(session_totals(events.distinct()), warehouse, "web_sessions")
 
 
 def build_intent_features(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the monthly table of each customer's interest in new credit."""
-    rows = credit_intent(RawTables(spark, data_dir)["web_events"])
-    return store_features(rows, warehouse, "web_intent")
+    events = customer_events(RawTables(spark, data_dir)["web_events"], *intent_columns())
+    return store_features(credit_intent(events), warehouse, "web_intent")
 
 
 def build_contract_web_touch(

@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 from monthmill.functions.months import MONTH
 from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
-from monthmill.jobs.facts import AUDIENCE_CONDITIONS, CUSTOMER, current_snapshots, customer_months
+from monthmill.jobs.facts import (
+    AUDIENCE_CONDITIONS,
+    CUSTOMER,
+    LAYOUT_MONTHS,
+    current_snapshots,
+    customer_months,
+)
 from monthmill.jobs.raw import RawTables
 from monthmill.operators.rows import stack
 from monthmill.plans.audiences import DEFAULT_AUDIENCE, audience_build
 from monthmill.plans.build import TableBuild, build_and_read
 from monthmill.plans.model import build_all
-from monthmill.plans.queries import OnePass, OnePassSql, SqlTemplate
+from monthmill.plans.queries import OnePass, SqlTemplate
 from monthmill.tables.warehouse import Warehouse
 
 POOLED_POPULATION = """
@@ -48,7 +54,7 @@ GROUP BY kept.customer_id, anomes
 
 
 def pooled_population_build(
-    raw: RawTables, warehouse: Warehouse, months: Sequence[str], one_pass: bool = False
+    raw: RawTables, warehouse: Warehouse, months: Sequence[str]
 ) -> TableBuild:
     """Describe the population from both layouts. The current layout wins where they overlap."""
     table = warehouse.table(
@@ -62,10 +68,9 @@ def pooled_population_build(
         },
         description="Customers with an open contract at the end of each month, in either system",
     )
-    inputs = {"publico_layout7": "ref_month", "publico_layout9": MONTH}
-    raw.register(warehouse.database, *inputs)
-    query = (OnePassSql if one_pass else SqlTemplate)(POOLED_POPULATION, warehouse.database)
-    return TableBuild(table, query, months, inputs=inputs)
+    raw.register(warehouse.database, *LAYOUT_MONTHS)
+    query = SqlTemplate(POOLED_POPULATION, warehouse.database)
+    return TableBuild(table, query, months, inputs=LAYOUT_MONTHS)
 
 
 def current_population_build(

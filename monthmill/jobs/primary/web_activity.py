@@ -13,6 +13,8 @@ from monthmill.plans.build import TableBuild, build_and_read
 from monthmill.plans.queries import OnePass
 from monthmill.tables.warehouse import Warehouse
 
+ACTIVITY_COLUMNS = ("event_ts", "visitor_id", "engagement_ms")
+
 COMMENTS = {
     "n_events": "Distinct events in the month",
     "n_visitors": "Distinct browsers that the customer used",
@@ -26,12 +28,12 @@ COMMENTS = {
 def web_activity(events: DataFrame) -> DataFrame:
     """Events, browsers, active days and engagement per customer and month.
 
-    Totalling per browser first, with days as a bit mask, gives three exact distinct counts without
-    copying the events once for each.
+    ``events`` holds each event once, with its month and the ``ACTIVITY_COLUMNS``. Totalling per
+    browser first, with days as a bit mask, gives exact distinct counts without copying the events
+    once for each.
     """
     per_browser = (
-        customer_events(events, "event_ts", "visitor_id", "engagement_ms")
-        .groupBy(*CUSTOMER_MONTH, "visitor_id")
+        events.groupBy(*CUSTOMER_MONTH, "visitor_id")
         .agg(
             F.count("*").alias("n_events"),
             F.bit_or(day_bit("event_ts")).alias("days"),
@@ -63,7 +65,10 @@ def build_web_activity(
     table = warehouse.table(
         "web_activity", description="Portal use per customer and month", comments=COMMENTS
     )
-    events = raw["web_events"]
-    query = OnePass(lambda months: web_activity(events.where(in_months("event_ts", months))))
+
+    def activity(months: list[str]) -> DataFrame:
+        events = raw["web_events"].where(in_months("event_ts", months))
+        return web_activity(customer_events(events, *ACTIVITY_COLUMNS))
+
     inputs = {"web_events": "event_ts"}
-    return build_and_read(spark, TableBuild(table, query, run.window, inputs=inputs))
+    return build_and_read(spark, TableBuild(table, OnePass(activity), run.window, inputs=inputs))

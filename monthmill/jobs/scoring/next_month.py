@@ -23,7 +23,7 @@ from monthmill.jobs.facts import (
     customer_events,
 )
 from monthmill.jobs.features.arrears import LONG_WINDOW
-from monthmill.jobs.features.payments import payment_behaviour
+from monthmill.jobs.features.payments import distinct_payments, payment_behaviour
 from monthmill.jobs.raw import RawTables
 from monthmill.operators.classifier import fit_logistic
 from monthmill.operators.history import MONTH_INDEX, calendar_window, with_month_index
@@ -87,7 +87,7 @@ def _build_base_table(
 
     def payments(months: list[str]) -> DataFrame:
         paid = raw["payments"].where(in_months("paid_at", months))
-        return payment_behaviour(paid, raw["credit_contracts"])
+        return payment_behaviour(distinct_payments(paid), raw["credit_contracts"])
 
     def portal_use(months: list[str]) -> DataFrame:
         events = raw["web_events"].where(in_months("event_ts", months))

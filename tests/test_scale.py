@@ -2,19 +2,24 @@
 
 import re
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from monthmill import SqlTemplate, jobs
+from monthmill.operators.graphs import connected_components, reachable_pairs, trace_roots
 from monthmill.operators.lookback import _near_probes
 from monthmill.operators.skew import join_lookup, with_group_totals
 from monthmill.plans.abt import FeatureJoin
+from monthmill.plans.inputs import missing_months
 from monthmill.plans.queries import select_periods
+from monthmill.session import Scratch
+from monthmill.sources.files import export
 from monthmill.tables.merge import insert_missing, read_partitions, upsert
-from monthmill.tables.writers import Appender, replace_table
-from tests.compare import files_of_month, rows_of
+from monthmill.tables.writers import replace_table
+from tests.compare import data_files, files_of_month, rows_of
 
 UNSCALABLE = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow|Limit|Sample"
 
@@ -33,18 +38,13 @@ def large(configure):
 @pytest.fixture
 def written_plans(spark, monkeypatch):
     """The plan of every DataFrame that is written during the test."""
-    plans, append = [], Appender.save
+    plans = []
 
     def record_write(frame):
         plans.append(plan_of(frame))
         return DataFrameWriter(frame)
 
-    def record_append(appender, frame):
-        plans.append(plan_of(frame))
-        append(appender, frame)
-
     monkeypatch.setattr(type(spark.range(0)), "write", property(record_write))
-    monkeypatch.setattr(Appender, "save", record_append)
     return plans
 
 
@@ -100,6 +100,34 @@ def test_a_large_month_is_written_by_several_tasks(spark, warehouse, configure):
     assert len(files_of_month(table, 202501)) > 4
 
 
+def test_an_export_of_one_large_split_is_cut_into_files(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "5m"})
+    export(spark.range(9_000_000, numPartitions=1), warehouse.folder("out"))
+    assert len(data_files(warehouse.folder("out"))) > 4
+
+
+def test_the_wide_table_scans_each_large_source_once(spark, awkward_dir, written_plans):
+    jobs.build_wide_base_table(spark, awkward_dir)
+    for name in ("web_events", "payments", "publico_layout7", "publico_layout9"):
+        assert "".join(written_plans).count(f"/{name}.parquet]") == 1
+
+
+def test_the_input_check_stops_at_the_first_rows_of_a_month(spark):
+    month = "if(id < 5000, 202411 + id % 2, raise_error('read too far')) AS anomes"
+    rows = spark.range(10**9, numPartitions=4).selectExpr(month)
+    assert missing_months(rows, "anomes", ["202411", "202412"]) == []
+
+
+@pytest.mark.parametrize(
+    "follow", [connected_components, reachable_pairs, lambda chain: trace_roots(chain, "a", "b")]
+)
+def test_graph_passes_leave_only_their_result_in_scratch(spark, follow):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("stage_*"))
+    assert follow(spark.range(12).selectExpr("id AS a", "id + 1 AS b")).count() >= 12
+    assert len(set(shared.glob("stage_*")) - before) == 1
+
+
 def test_a_small_batch_is_merged_by_broadcast(spark, warehouse, configure, written_plans):
     def versions(ids, version):
         return ids.selectExpr("id", f"{version} AS version", "if(id % 2 = 0, NULL, 'a') AS anomes")
@@ -109,7 +137,9 @@ def test_a_small_batch_is_merged_by_broadcast(spark, warehouse, configure, writt
     configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
     upsert(table, versions(spark.range(-2, 4), "if(id < 2, 3, 1)"), ["id", "anomes"], ["version"])
     insert_missing(table, versions(spark.range(-3, 9), 4), ["id"])
-    assert ["BroadcastHashJoin LeftSemi" in plan for plan in written_plans] == [False, True, True]
+    _, changes, rewrite, insert = written_plans
+    assert all("BroadcastHashJoin LeftSemi" in plan for plan in (changes, insert))
+    assert "BroadcastHashJoin LeftAnti" in rewrite and "LessThanOrEqual(id,8)" in insert
     assert rows_of(table.read(spark).groupBy("version").count()) == [(2, 49_998), (3, 4), (4, 1)]
 
 
@@ -132,7 +162,8 @@ def test_a_busy_week_is_split_while_look_back_discards_distant_events(spark, lar
     )
     ids = spark.range(300_000, numPartitions=16)
     events = ids.selectExpr("if(id % 3 = 0, 7, id) AS who", "id AS _at")
-    assert largest_task_share(_near_probes(events, events, "who", timedelta(days=7))) < 0.1
+    near = _near_probes(events, events, "who", timedelta(days=7), Scratch())
+    assert largest_task_share(near) < 0.1
 
 
 def test_group_totals_spread_a_group_with_all_rows(spark, large):

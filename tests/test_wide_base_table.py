@@ -4,10 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthmill import jobs
+from monthmill.functions.calendar import add_months
+from monthmill.jobs.dates import DEFAULT_RUN
 from monthmill.jobs.definitions import defining_sql, sql_beside
 from tests.compare import assert_matches_sql
 
-POPULATION = sql_beside(jobs.build_wide_base_table, "wide_population")
+# Every definition reads the snapshots of both systems in the place of the current system's.
+POOLED = sql_beside(jobs.build_wide_base_table, "pooled_snapshots")
+YEAR = tuple(DEFAULT_RUN.year)
 
 FEATURES = {
     "arrears": defining_sql(jobs.build_arrears_history),
@@ -16,11 +20,8 @@ FEATURES = {
     "session": defining_sql(jobs.build_session_features),
     "intent": defining_sql(jobs.build_intent_features),
     "label": defining_sql(jobs.build_arrears_target),
-    # These two describe the whole population, also those known to the legacy system only.
-    "profile": f"""WITH publico_layout9 AS (FROM members)
-                   FROM ({defining_sql(jobs.build_customer_attributes)})""",
-    "recency": f"""WITH publico_layout9 AS (FROM members)
-                   FROM ({defining_sql(jobs.build_recency_features)})""",
+    "profile": defining_sql(jobs.build_customer_attributes),
+    "recency": defining_sql(jobs.build_recency_features),
     "signed": sql_beside(jobs.build_wide_base_table, "wide_signings"),
     "web": sql_beside(jobs.build_wide_base_table, "wide_web_activity"),
 }
@@ -41,6 +42,29 @@ def test_each_population_row_has_its_features(built, prefix):
         if name.startswith(f"{prefix}_")
     ]
     expected = f"""
-        WITH members AS ({POPULATION})
+        WITH publico_layout9 AS ({POOLED}),
+        members AS (
+            SELECT DISTINCT customer_id, anomes FROM publico_layout9
+            WHERE customer_id IS NOT NULL AND anomes IN {YEAR})
         FROM members LEFT JOIN ({FEATURES[prefix]}) USING (customer_id, anomes)"""
     assert_matches_sql(wide.select("customer_id", "anomes", *columns), data_dir, expected)
+
+
+def test_label_arrears_and_mix_agree_with_the_tables_own_columns(built):
+    rows = {(row["customer_id"], row["anomes"]): row for row in built[1].toArrow().to_pylist()}
+    for (customer, month), row in rows.items():
+        ahead = [rows.get((customer, add_months(month, n)), {}) for n in (1, 2, 3)]
+        if any((later.get("max_days_past_due") or 0) > 30 for later in ahead):
+            assert row["label_target"] == 1
+        elif add_months(month, 3) in YEAR:
+            assert row["label_target"] != 1
+        assert row["arrears_months_seen_6m"] >= 1
+        if row["max_days_past_due"] is not None:
+            assert row["arrears_max_days_3m"] >= row["max_days_past_due"]
+        mix = (row[name] for name in row if name.startswith("mix_") and name.endswith("_cents"))
+        assert sum(mix) == row["balance_cents"]
+
+
+def test_the_month_that_the_legacy_system_never_delivered_is_marked(built):
+    marked = built[1].select("anomes", "missing_sources").dropna().distinct()
+    assert marked.collect() == [("202408", "publico_layout7")]
