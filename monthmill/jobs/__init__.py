@@ -37,15 +37,16 @@ from monthmill.jobs.portfolio.arrears import (
 from monthmill.jobs.portfolio.balances import estimate_balance_quantiles
 from monthmill.jobs.portfolio.renegotiations import trace_renegotiations
 from monthmill.jobs.primary.balance_ranks import backfill_balance_ranks
-from monthmill.jobs.primary.described import build_described_table
-from monthmill.jobs.primary.dues import backfill_dues
-from monthmill.jobs.primary.payments import append_payment_months, overwrite_payment_window
+from monthmill.jobs.primary.described import build_described_audiences, build_described_table
+from monthmill.jobs.primary.dues import backfill_dues, backfill_dues_with_retry
+from monthmill.jobs.primary.payments import append_payment_month, overwrite_payment_window
 from monthmill.jobs.primary.population import (
     build_audience_tables,
     build_latest_complete_snapshots,
     build_population,
 )
 from monthmill.jobs.primary.signings import build_signing_totals, build_signings_as_text
+from monthmill.jobs.primary.system_change import backfill_across_systems
 from monthmill.jobs.primary.web_activity import build_web_activity
 from monthmill.jobs.quality.completeness import check_source_months, report_late_arrivals
 from monthmill.jobs.quality.keys import (
@@ -60,6 +61,7 @@ from monthmill.jobs.quality.snapshots import (
     reconcile_layouts,
 )
 from monthmill.jobs.scoring.next_month import score_arrears_risk, score_cure_chance
+from monthmill.jobs.scoring.screening import backtest_rating, screen_features
 from monthmill.jobs.selections.sources import pool_snapshot_layouts, select_trailing_events
 from monthmill.jobs.selections.templates import (
     rank_product_families,
@@ -72,9 +74,12 @@ from monthmill.jobs.visitors.identity import group_visitor_identities
 from monthmill.jobs.visitors.reach import estimate_monthly_reach
 
 __all__ = [
-    "append_payment_months",
+    "append_payment_month",
+    "backfill_across_systems",
     "backfill_balance_ranks",
     "backfill_dues",
+    "backfill_dues_with_retry",
+    "backtest_rating",
     "build_arrears_history",
     "build_arrears_target",
     "build_audience_base_tables",
@@ -82,6 +87,7 @@ __all__ = [
     "build_base_table",
     "build_contract_web_touch",
     "build_customer_attributes",
+    "build_described_audiences",
     "build_described_table",
     "build_intent_features",
     "build_lagged_base_table",
@@ -128,6 +134,7 @@ __all__ = [
     "run_described_model",
     "score_arrears_risk",
     "score_cure_chance",
+    "screen_features",
     "select_channel_payments",
     "select_payments_by_method",
     "select_trailing_events",

@@ -14,7 +14,7 @@ from monthmill.jobs.primary.dues import DUES_COLUMNS, legacy_dues
 from monthmill.jobs.raw import RawTables
 from monthmill.plans.build import TableBuild
 from monthmill.plans.model import build_model
-from monthmill.plans.queries import OnePass
+from monthmill.plans.queries import FAULT, OnePass
 from monthmill.plans.report import BuildReport
 from monthmill.tables.warehouse import Warehouse
 
@@ -30,7 +30,8 @@ def run_dues_model(
 
     def earliest_dues(months: list[str]) -> DataFrame:
         rows = legacy_dues(raw["publico_layout7"], months)
-        return rows.groupBy(*CONTRACT_MONTH).agg(F.min("next_due_date").alias("next_due_date"))
+        earliest = (F.min(name).alias(name) for name in ("next_due_date", FAULT))
+        return rows.groupBy(*CONTRACT_MONTH).agg(*earliest)
 
     def with_customers(months: list[str]) -> DataFrame:
         owners = raw["credit_contracts"].select(CONTRACT, CUSTOMER)

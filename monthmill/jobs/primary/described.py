@@ -1,4 +1,4 @@
-"""Building a table that a user describes in a model file, with no Python of their own."""
+"""Building tables that a user describes in a model file, with no Python of their own."""
 
 from __future__ import annotations
 
@@ -6,13 +6,16 @@ from importlib import resources
 from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from monthmill.jobs.raw import RawTables
+from monthmill.operators.rows import stack
 from monthmill.plans.config import model_builds, read_model_file
 from monthmill.plans.model import build_all
 from monthmill.tables.warehouse import Warehouse
 
 CUSTOMER_OVERVIEW = resources.files(__package__) / "customer_overview.toml"
+CONTRACT_AUDIENCES = resources.files(__package__) / "contract_audiences.toml"
 
 
 def build_described_table(
@@ -31,3 +34,23 @@ def build_described_table(
     RawTables(spark, data_dir).register(warehouse.database)
     build_all(spark, builds)
     return builds[-1].table.read(spark)
+
+
+def build_described_audiences(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    model_file: str | Traversable = CONTRACT_AUDIENCES,
+) -> DataFrame:
+    """Build a table and its audiences from a model file alone, over both systems' databases.
+
+    Returns the rows that the catalog shows of all of them, each labelled with its ``audience``.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    builds = model_builds(read_model_file(model_file), warehouse)
+    RawTables(spark, data_dir).register_systems(warehouse)
+    build_all(spark, builds)
+    return stack(
+        build.table.read(spark).select(F.lit(build.audience).alias("audience"), "*")
+        for build in builds
+    )

@@ -10,7 +10,8 @@ from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
 from monthmill.jobs.facts import CONTRACT, legacy_columns
 from monthmill.jobs.raw import RawTables
 from monthmill.plans.build import TableBuild, build_table
-from monthmill.plans.queries import OnePass, fail_month
+from monthmill.plans.log import BuildLog
+from monthmill.plans.queries import FAULT, OnePass
 from monthmill.plans.report import audited_rows
 from monthmill.tables.warehouse import Warehouse
 
@@ -18,17 +19,26 @@ DUES_COLUMNS = {CONTRACT: "bigint", "next_due_date": "date", MONTH: "string"}
 
 
 def legacy_dues(legacy: DataFrame, months: list[str]) -> DataFrame:
-    """The legacy rows of some months with typed due dates. A malformed date fails its month."""
+    """The legacy rows of some months with typed due dates. A malformed date is null and a fault."""
+    is_malformed = F.col("next_due").isNotNull() & F.col("next_due_date").isNull()
     complaint = F.concat(F.lit("next_due is not a date: '"), "next_due", F.lit("'"))
-    due_date = F.coalesce("next_due_date", fail_month(complaint))
     return (
         legacy.where(F.col("ref_month").isin(*map(int, months)))
         .withColumns(legacy_columns())
-        .withColumn("next_due_date", F.when(F.col("next_due").isNotNull(), due_date))
-        .select(*DUES_COLUMNS)
+        .select(*DUES_COLUMNS, F.when(is_malformed, complaint).alias(FAULT))
     )
 
 
+def dues_build(raw: RawTables, warehouse: Warehouse, run: MonthlyRun, strict: bool) -> TableBuild:
+    """Describe a year of due dates. If ``strict``, a malformed date fails its month."""
+
+    def dues(months: list[str]) -> DataFrame:
+        rows = legacy_dues(raw["publico_layout7"], months)
+        return rows if strict else rows.drop(FAULT)
+
+    return TableBuild(warehouse.table("dues", columns=DUES_COLUMNS), OnePass(dues), run.year)
+
+
 def backfill_dues(
     spark: SparkSession,
     data_dir: str,
@@ -37,6 +47,21 @@ def backfill_dues(
 ) -> DataFrame:
     """Backfill a year of due dates and report each month; bad months do not stop the others."""
     raw, warehouse = RawTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    query = OnePass(lambda months: legacy_dues(raw["publico_layout7"], months))
-    build = TableBuild(warehouse.table("dues", columns=DUES_COLUMNS), query, run.year)
-    return audited_rows(spark, [build_table(spark, build)])
+    return audited_rows(spark, [build_table(spark, dues_build(raw, warehouse, run, strict=True))])
+
+
+def backfill_dues_with_retry(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run: MonthlyRun = DEFAULT_RUN,
+) -> DataFrame:
+    """Backfill due dates strictly, retry the months logged as failed leniently, and show the log.
+
+    The log thus keeps for good which months had malformed dates, and what the gate said when.
+    """
+    raw, warehouse = RawTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    log = BuildLog.of(warehouse)
+    log.record(spark, [build_table(spark, dues_build(raw, warehouse, run, strict=True))])
+    log.record(spark, [log.retry(spark, dues_build(raw, warehouse, run, strict=False))])
+    return log.with_gates(spark).drop("log_id")

@@ -6,15 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthmill.functions.calendar import months_ending
 from monthmill.functions.months import MONTH, in_months, month_key
 from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
 from monthmill.jobs.raw import RawTables
 from monthmill.plans.build import TableBuild, build_and_read
 from monthmill.plans.queries import OnePass
 from monthmill.tables.catalog import APPEND, OVERWRITE
+from monthmill.tables.commits import open_table
 from monthmill.tables.warehouse import Warehouse
 
+TABLE = "monthly_payments"
 COLUMNS = {
     "payment_id": "bigint",
     "contract_id": "bigint",
@@ -33,7 +34,7 @@ def store_payments(
         payments = raw["payments"].where(in_months("paid_at", months))
         return payments.withColumn(MONTH, month_key("paid_at")).select(*COLUMNS)
 
-    table = warehouse.table("monthly_payments", columns=COLUMNS)
+    table = warehouse.table(TABLE, columns=COLUMNS)
     return build_and_read(raw.spark, TableBuild(table, OnePass(paid_in), months, mode))
 
 
@@ -43,25 +44,20 @@ def overwrite_payment_window(
     warehouse: Warehouse | None = None,
     run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
-    """Run last month's and this month's payments build in overwrite mode.
-
-    The second replaces the whole table, so the month that left the window disappears.
-    """
+    """Replace the table of payments with those of the run's three months."""
     raw, warehouse = RawTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    store_payments(raw, warehouse, run.shifted(-1).window, OVERWRITE)
     return store_payments(raw, warehouse, run.window, OVERWRITE)
 
 
-def append_payment_months(
+def append_payment_month(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
     run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
-    """Run last month's and this month's two-month payments build in append mode.
-
-    Appending never merges rows, so the month that both runs cover is held twice.
-    """
+    """Append the reference month's payments to the table, unless that month was built before."""
     raw, warehouse = RawTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    store_payments(raw, warehouse, months_ending(run.process, 2), APPEND)
-    return store_payments(raw, warehouse, months_ending(run.reference, 2), APPEND)
+    record = open_table(spark, warehouse.table(TABLE))
+    if record and run.reference in record.built_months:
+        return record.table.read(spark)
+    return store_payments(raw, warehouse, [run.reference], APPEND)

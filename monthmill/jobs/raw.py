@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from monthmill.sources.filesystem import absolute
 from monthmill.streaming.runner import FILES_PER_BATCH, read_landing_folder
-from monthmill.tables.catalog import register_table
+from monthmill.tables.catalog import create_database, register_table
 from monthmill.tables.table import Table
+from monthmill.tables.warehouse import Warehouse
+
+# The databases of the legacy and the current system, and the table of snapshots in each.
+SYSTEMS = {"database7": "publico_layout7", "database9": "publico_layout9"}
 
 # The first column of each table identifies its rows: rows that share it are copies.
 COLUMNS = {
@@ -147,3 +151,9 @@ class RawTables:
         for name in names or COLUMNS:
             table = Table(database, name, self.location(name), COLUMNS[name], partition_by=())
             register_table(self.spark, table)
+
+    def register_systems(self, warehouse: Warehouse) -> None:
+        """Make each system's snapshots readable by SQL in that system's own database."""
+        for database, name in SYSTEMS.items():
+            create_database(self.spark, database, warehouse.folder(database))
+            self.register(database, name)

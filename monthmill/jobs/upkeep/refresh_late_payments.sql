@@ -1,7 +1,5 @@
-WITH monthly AS (SELECT DISTINCT *, strftime(paid_at, '%Y%m') AS anomes FROM payments)
+-- The first run in a warehouse.
 SELECT contract_id, count(*) AS n_payments, (coalesce(sum(amount), 0) * 100)::BIGINT AS paid_cents,
-       if(anomes IN (SELECT anomes FROM monthly WHERE posted_at >= DATE '2025-01-01'), 2, 1)
-           AS build_no,
-       anomes
-FROM monthly
+       1 AS build_no, strftime(paid_at, '%Y%m') AS anomes
+FROM (SELECT DISTINCT * FROM payments)
 GROUP BY contract_id, anomes

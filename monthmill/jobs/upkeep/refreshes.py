@@ -11,31 +11,56 @@ from monthmill.jobs.facts import CUSTOMER_MONTH, contract_payments, customer_eve
 from monthmill.jobs.raw import RawTables
 from monthmill.plans.incremental import refresh_late_months, roll_window
 from monthmill.plans.queries import OnePass
+from monthmill.tables.commits import is_built
 from monthmill.tables.warehouse import Warehouse
 from monthmill.tables.writers import replace_table
 
 
+def refresh_payment_totals(payments: DataFrame, warehouse: Warehouse, run: MonthlyRun) -> DataFrame:
+    """Redo the months that have a payment posted after the process month, or build them all.
+
+    ``build_no`` counts the calls, and tells which of them wrote a month.
+    """
+    spark, table = payments.sparkSession, warehouse.table("contract_payments")
+    if not is_built(spark, table):
+        return replace_table(table, contract_payments(payments).withColumn("build_no", F.lit(1)))
+    build_no = (table.read(spark).agg(F.max("build_no")).first()[0] or 1) + 1
+
+    def totals(months: list[str]) -> DataFrame:
+        paid = payments.where(in_months("paid_at", months))
+        return contract_payments(paid).withColumn("build_no", F.lit(build_no))
+
+    late = payments.where(~by_end_of("posted_at", run.process))
+    refresh_late_months(table, OnePass(totals), late, moment="paid_at")
+    return table.read(spark)
+
+
+def roll_event_counts(events: DataFrame, warehouse: Warehouse, run: MonthlyRun) -> DataFrame:
+    """Make the table of event counts hold the run's three months, building only new ones."""
+
+    def counts(months: list[str]) -> DataFrame:
+        distinct = customer_events(events.where(in_months("event_ts", months)), "received_at")
+        return distinct.groupBy(*CUSTOMER_MONTH).agg(
+            F.count("*").alias("n_events"), F.max("received_at").alias("last_received_at")
+        )
+
+    spark, table = events.sparkSession, warehouse.table("recent_web_events")
+    roll_window(spark, table, OnePass(counts), run.reference, WINDOW_LENGTH)
+    return table.read(spark)
+
+
 def refresh_late_payments(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
     run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
-    """Build payment totals as of the process month's end, then redo the months with later rows.
+    """Bring the payment totals per contract up to date, redoing only months with late rows.
 
-    ``build_no`` tells which of the two builds wrote a month.
+    The first run builds all months.
     """
-    raw, warehouse = RawTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    table, payments = warehouse.table("contract_payments"), raw["payments"]
-
-    def totals(rows: DataFrame, build_no: int) -> DataFrame:
-        return contract_payments(rows).withColumn("build_no", F.lit(build_no))
-
-    on_time = by_end_of("posted_at", run.process)
-    replace_table(table, totals(payments.where(on_time), build_no=1))
-    rebuild = OnePass(lambda months: totals(payments.where(in_months("paid_at", months)), 2))
-    refresh_late_months(table, rebuild, arrivals=payments.where(~on_time), moment="paid_at")
-    return table.read(spark)
+    payments = RawTables(spark, data_dir)["payments"]
+    return refresh_payment_totals(payments, warehouse or Warehouse.scratch(spark), run)
 
 
 def roll_web_window(
@@ -44,21 +69,9 @@ def roll_web_window(
     warehouse: Warehouse | None = None,
     run: MonthlyRun = DEFAULT_RUN,
 ) -> DataFrame:
-    """Build three months of event counts as of the process month, then advance them by one.
+    """Advance three months of event counts to the reference month.
 
-    Only the new month is computed. The two that stay do not pick up their late events.
+    Only new months are computed. Those that stay do not pick up their late events.
     """
-    raw, warehouse = RawTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    table, events = warehouse.table("recent_web_events"), raw["web_events"]
-    on_time = events.where(by_end_of("received_at", run.process))
-    roll_window(spark, table, _event_counts(on_time), run.process, WINDOW_LENGTH)
-    roll_window(spark, table, _event_counts(events), run.reference, WINDOW_LENGTH)
-    return table.read(spark)
-
-
-def _event_counts(events: DataFrame) -> OnePass:
-    return OnePass(
-        lambda months: customer_events(events.where(in_months("event_ts", months)), "received_at")
-        .groupBy(*CUSTOMER_MONTH)
-        .agg(F.count("*").alias("n_events"), F.max("received_at").alias("last_received_at"))
-    )
+    events = RawTables(spark, data_dir)["web_events"]
+    return roll_event_counts(events, warehouse or Warehouse.scratch(spark), run)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthmill.functions.months import MONTH, is_real_month
-from monthmill.functions.units import cents
 from monthmill.jobs.facts import (
     CONTRACT,
     CONTRACT_MONTH,
@@ -14,6 +13,7 @@ from monthmill.jobs.facts import (
     SNAPSHOT_ORDER,
     current_snapshots,
     legacy_columns,
+    with_cents,
 )
 from monthmill.jobs.raw import RawTables
 from monthmill.tables.merge import insert_missing, upsert
@@ -40,7 +40,7 @@ def merge_snapshots(load: DataFrame, warehouse: Warehouse) -> DataFrame:
     Loads may come in any order and more than once: the table always holds the latest snapshot seen
     so far of every contract and month.
     """
-    table = warehouse.table("snapshots", columns=SNAPSHOT_COLUMNS)
+    table = warehouse.table("snapshots", columns=SNAPSHOT_COLUMNS, empty_keys=True)
     upsert(table, load.select(*SNAPSHOT_COLUMNS), CONTRACT_MONTH, SNAPSHOT_ORDER)
     return table.read(load.sparkSession)
 
@@ -65,10 +65,9 @@ def migrate_legacy_layout(
 ) -> DataFrame:
     """Store the current system's snapshots, and fill their gaps from the legacy system's."""
     raw, warehouse = RawTables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    history = warehouse.table("snapshot_history")
+    history = warehouse.table("snapshot_history", empty_keys=True)
     quarantine = warehouse.table("snapshot_history_rejected", partition_by=())
-    snapshots = raw["publico_layout9"].withColumn("balance_cents", cents("balance"))
-    current = current_snapshots(snapshots, *_HISTORY_VALUES)
+    current = current_snapshots(with_cents(raw["publico_layout9"]), *_HISTORY_VALUES)
     replace_table(history, current.withColumn("origin", F.lit("layout9")))
     merge_legacy_history(raw["publico_layout7"], history, quarantine)
     return history.read(spark)

@@ -1,14 +1,24 @@
 """Every job with an exact result returns the rows of its SQL definition."""
 
+from datetime import datetime
+
 import pytest
 
 from monthmill import jobs
-from monthmill.jobs.dates import MonthlyRun
+from monthmill.jobs.base_tables.outlook import refresh_outlook_model
+from monthmill.jobs.dates import DEFAULT_RUN, MonthlyRun
 from monthmill.jobs.definitions import defining_sql
-from tests.compare import assert_matches_sql, rows_of
+from monthmill.jobs.raw import RawTables
+from monthmill.jobs.upkeep.snapshots import merge_snapshots
+from tests.awkward_tables import write_tables
+from tests.compare import assert_matches_sql, data_files, files_of_month, rows_of
 
 ALL_JOBS = [getattr(jobs, name) for name in jobs.__all__]
-OPEN_COLUMNS = {jobs.backfill_dues: ["error"], jobs.compare_compressions: ["n_bytes"]}
+OPEN_COLUMNS = {
+    jobs.backfill_dues: ["error"],
+    jobs.backfill_dues_with_retry: ["n_bytes", "finished_at", "error_text"],
+    jobs.compare_compressions: ["n_bytes"],
+}
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
@@ -50,6 +60,63 @@ def test_an_extract_can_be_repeated_and_leaves_the_catalog_alone(spark, awkward_
     assert spark.catalog.listTables(warehouse.database) == []
 
 
+def snapshot(number, month, days=0, loaded_at=datetime(2025, 1, 1)):
+    return number, 1, 1, month, None, days, None, None, None, loaded_at
+
+
+def payment(number, paid_at, posted_at):
+    return number, 1, None, paid_at, posted_at, None, None, None
+
+
+def test_an_empty_month_survives_storage(spark, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path, publico_layout9=[snapshot(1, "")])
+    for stored in (
+        jobs.build_product_mix(spark, data_dir),
+        jobs.migrate_legacy_layout(spark, data_dir),
+        merge_snapshots(RawTables(spark, data_dir)["publico_layout9"], warehouse),
+    ):
+        assert rows_of(stored.select("anomes")) == [("",)]
+
+
+def test_monthly_jobs_can_be_repeated_and_touch_only_their_months(spark, warehouse, tmp_path):
+    november, december, january = (datetime(*ym, 9) for ym in ((2024, 11), (2024, 12), (2025, 1)))
+    paid = [payment(1, november, november), payment(2, december, january)]
+    data_dir = write_tables(tmp_path, payments=paid)
+    for month in (202411, 202412, 202412):
+        appended = jobs.append_payment_month(spark, data_dir, warehouse, MonthlyRun(month))
+    assert rows_of(appended.select("payment_id", "anomes")) == [(1, "202411"), (2, "202412")]
+
+    jobs.refresh_late_payments(spark, data_dir, warehouse)
+    untouched = files_of_month(warehouse.table("contract_payments"), 202411)
+    refreshed = jobs.refresh_late_payments(spark, data_dir, warehouse)
+    assert rows_of(refreshed.select("build_no", "anomes")) == [(1, "202411"), (2, "202412")]
+    assert untouched.items() < data_files(warehouse.root).items()
+
+
+def test_a_late_snapshot_refreshes_the_three_months_that_look_ahead_to_it(
+    spark, warehouse, tmp_path_factory
+):
+    since, rows = datetime(2025, 2, 1), [snapshot(n, f"20240{n}") for n in range(2, 8)]
+    for late in ([], [snapshot(9, "202406", days=40, loaded_at=since)]):
+        data_dir = write_tables(tmp_path_factory.mktemp("raw"), publico_layout9=rows + late)
+        base = refresh_outlook_model(RawTables(spark, data_dir), warehouse, DEFAULT_RUN, since)
+    assert rows_of(base.select("anomes", "days_past_due", "worst_days_ahead", "build_no")) == [
+        ("202402", 0, 0, 1),
+        *((month, 0, 40, 2) for month in ("202403", "202404", "202405")),
+        ("202406", 40, 0, 2),
+        ("202407", 0, None, 1),
+    ]
+
+
+def test_the_log_of_a_retried_backfill_has_sizes_times_and_errors(spark, awkward_dir):
+    attempts = jobs.backfill_dues_with_retry(spark, awkward_dir).collect()
+    first, second = ([row for row in attempts if row.run_id == number] for number in (1, 2))
+    assert max(row.finished_at for row in first) < min(row.finished_at for row in second)
+    for row in attempts:
+        assert bool(row.n_bytes) == bool(row.n_rows)
+        assert bool(row.error_text) == (row.state == "fail")
+
+
 def test_failed_months_of_dues_say_why(spark, awkward_dir):
     errors = dict(rows_of(jobs.backfill_dues(spark, awkward_dir).select("period_id", "error")))
     failed = {period_id for period_id, error in errors.items() if error}
