@@ -39,7 +39,7 @@ def warehouse_of(args: Namespace) -> Warehouse:
 def session_for(args: Namespace) -> SparkSession:
     """A session whose catalog has all tables that were built in that warehouse."""
     spark = start_session()
-    recover_tables(spark, warehouse_of(args))
+    recover_tables(spark, warehouse_of(args), finish_commits=False)
     return spark
 
 

@@ -1,7 +1,8 @@
-"""Folder listings and small text files, on any file system that Spark is configured for."""
+"""Folder listings and small files, on any file system that Spark is configured for."""
 
 from __future__ import annotations
 
+from contextlib import closing
 from functools import cache
 from typing import NamedTuple
 from urllib.parse import urlsplit
@@ -95,23 +96,25 @@ def data_usage(spark: SparkSession, folder: str) -> Usage:
     return Usage(n_files, n_bytes)
 
 
-def write_text(spark: SparkSession, location: str, text: str, replace: bool = False) -> None:
-    """Write a small text file; an existing one is an error unless ``replace`` is set."""
+def write_bytes(spark: SparkSession, location: str, content: bytes, replace: bool = False) -> None:
+    """Write a small file; an existing one is an error unless ``replace`` is set."""
     filesystem, path = open_path(spark, location)
-    stream = filesystem.create(path, replace)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    with closing(filesystem.create(path, replace)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    filesystem, path = open_path(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_text(spark: SparkSession, location: str, text: str, replace: bool = False) -> None:
+    """Like :func:`write_bytes`, for text."""
+    write_bytes(spark, location, text.encode(), replace)
 
 
 def read_text(spark: SparkSession, location: str) -> str | None:
     """The content of a small text file, or None if it is absent."""
-    filesystem, path = open_path(spark, location)
-    if not filesystem.exists(path):
-        return None
-    stream = filesystem.open(path)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+    return read_bytes(spark, location).decode() if exists(spark, location) else None

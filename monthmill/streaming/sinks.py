@@ -63,7 +63,7 @@ class KeepLatest:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Each key's latest row; none before the first batch."""
-        if not is_built(spark, self.table):
+        if not self.table.exists(spark):
             return self.table.empty(spark)
         self._register_view(spark)
         return spark.table(self.view)

@@ -6,19 +6,25 @@ from pyspark.sql import SparkSession
 
 from monthmill.sources.filesystem import subfolders
 from monthmill.tables.commits import finish_commit, restore_entry
+from monthmill.tables.record import read_record
 from monthmill.tables.table import Table
 from monthmill.tables.warehouse import Warehouse
 
 
-def recover_tables(spark: SparkSession, warehouse: Warehouse) -> list[Table]:
+def recover_tables(
+    spark: SparkSession, warehouse: Warehouse, finish_commits: bool = True
+) -> list[Table]:
     """Find the built tables directly under a warehouse's root, and register the missing ones.
 
     Each gets back its columns, types, format, comments and partitions, also if it has no rows. No
     data file is opened. Returns the descriptions of all tables found.
+
+    Commits that were interrupted are completed. Turn ``finish_commits`` off if another process
+    may be writing in the warehouse, since its commit looks just the same.
     """
-    found = []
+    found, read = [], finish_commit if finish_commits else read_record
     for name in subfolders(spark, warehouse.root):
-        if record := finish_commit(spark, warehouse.database, warehouse.folder(name)):
+        if record := read(spark, warehouse.database, warehouse.folder(name)):
             if not record.table.exists(spark):
                 restore_entry(spark, record)
             found.append(record.table)
