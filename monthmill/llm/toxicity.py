@@ -18,7 +18,8 @@ from monthmill.llm.arrays import row_sums, rows_of
 from monthmill.llm.examples import Example, SparseRows, sample_examples, shuffled_passes, sigmoid
 from monthmill.llm.texts import buckets_of, map_texts, rolling_hashes, spaced_characters
 
-# The softmax layer starts out leaning to clean. Examples that it gets this right are skipped.
+# The softmax layer starts out leaning to clean, and its rate falls to zero so that it settles.
+# Examples that the model gets this right are skipped.
 _STARTING_BIASES = (0.5, -0.5)
 _LAYER_RATE = 0.5
 _NEGLIGIBLE_ERROR = 1e-3
@@ -26,7 +27,7 @@ _NEGLIGIBLE_ERROR = 1e-3
 # How occurrences of a subword turn into its share of the learning rate; see _evidence.
 _MOST_PER_TEXT = 10
 _CLEAN_WEIGHT = 8
-_PRIOR_CLEAN = 4
+_PRIOR_CLEAN = 1
 _ENOUGH_TEXTS = 3
 _SHARPNESS = 6
 _LEAST_RATE = 1e-4
@@ -40,6 +41,7 @@ class ToxicitySettings:
         shortest, longest: The lengths of subwords, in which the edge of a word counts as one.
         bits: Subwords are hashed into ``2**bits`` embeddings.
         dimensions: The length of an embedding.
+        padding: So many zero vectors join every mean, so one odd word cannot decide a short text.
         learning_rate: The largest step of an embedding; AdaGrad shrinks the later ones.
         n_steps: Passes over the sample go on until so many updates were made.
         max_rows, max_bytes: The bounds of the sample of labelled documents.
@@ -50,8 +52,9 @@ class ToxicitySettings:
     longest: int = 5
     bits: int = 19
     dimensions: int = 8
-    learning_rate: float = 50.0
-    n_steps: int = 6_000
+    padding: int = 1_000
+    learning_rate: float = 500.0
+    n_steps: int = 4_000
     max_rows: int = 6_000
     max_bytes: int = 12 * 2**20
     seed: int = 0
@@ -72,7 +75,7 @@ class ToxicitySettings:
         owners = rows_of(np.diff(offsets))
         found = [(owners[valid], buckets[valid]) for buckets, valid in self.subwords(characters)]
         counts = SparseRows.count(*map(np.concatenate, zip(*found, strict=True)), len(texts))
-        return counts.scaled(1 / np.maximum(row_sums(counts.values, counts.offsets), 1))
+        return counts.scaled(1 / (row_sums(counts.values, counts.offsets) + self.padding))
 
 
 @dataclass(frozen=True)
@@ -111,7 +114,9 @@ def fit_embeddings(examples: list[Example], settings: ToxicitySettings) -> Toxic
     embedding_squares = np.full(len(embeddings), 1e-12, np.float32)
     layer_squares = np.ones_like(layer)
 
-    for buckets, shares, label in shuffled_passes(examples, settings.n_steps, settings.seed):
+    visits = list(shuffled_passes(examples, settings.n_steps, settings.seed))
+    layer_rates = np.linspace(_LAYER_RATE, 0, len(visits))
+    for (buckets, shares, label), layer_rate in zip(visits, layer_rates, strict=True):
         vectors = embeddings.take(buckets, axis=0)
         hidden = np.append(shares @ vectors, 1.0)
         logits = hidden @ layer
@@ -126,7 +131,7 @@ def fit_embeddings(examples: list[Example], settings: ToxicitySettings) -> Toxic
 
         gradient = np.outer(hidden, errors)
         layer_squares += gradient**2
-        layer -= _LAYER_RATE * gradient / np.sqrt(layer_squares)
+        layer -= layer_rate * gradient / np.sqrt(layer_squares)
     return ToxicityModel(settings, embeddings, layer[:-1], layer[-1])
 
 
@@ -163,7 +168,7 @@ def toxicity_of(spark: SparkSession, model: ToxicityModel, text: Column | str =
         for buckets, is_subword in settings.subwords(characters):
             total += margins.value.take(buckets) * is_subword
             n_subwords += is_subword
-        sizes = np.maximum(row_sums(n_subwords, offsets, np.int64), 1)
+        sizes = row_sums(n_subwords, offsets, np.int64) + settings.padding
         return pa.array(sigmoid(row_sums(total, offsets, np.float64) / sizes + bias))
 
     return map_texts(score, "double", text)
