@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthmill.llm.arrays import from_blobs, row_sums, run_offsets, to_blobs, to_structs
-from monthmill.llm.documents import WIDE_ROWS, total_text_bytes
+from monthmill.llm.documents import total_text_bytes
 from monthmill.llm.texts import ROW_BYTES, blocks, text_slices
-from monthmill.session import Scratch
 
 # Texts are counted and scored in blocks, and a block is worked on in pieces.
 _BLOCK_BYTES = 16 * 2**20
@@ -93,7 +92,7 @@ class CountTable:
 
 
 def count_events(docs: DataFrame, kinds: Mapping[str, Events]) -> CountTable:
-    """Count the events of every whole ``text``, and keep the table in shared scratch storage."""
+    """Count the events of every whole ``text``. Store the shards before they are used."""
     n_shards = min(total_text_bytes(docs) // _SHARD_BYTES + 1, _MAX_SHARDS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +116,7 @@ def count_events(docs: DataFrame, kinds: Mapping[str, Events]) -> CountTable:
     merged = partial.groupBy("kind", "shard").applyInArrow(
         merge, f"{columns}, n_keys long, total long"
     )
-    return CountTable(kinds, Scratch().store(merged, WIDE_ROWS), n_shards)
+    return CountTable(kinds, merged, n_shards)
 
 
 def _tallies_by_shard(

@@ -13,6 +13,7 @@ same passes, as a baseline to compare with.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,12 +21,15 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthmill.llm.arrays import find, mix, row_sums, run_offsets
 from monthmill.llm.counts import CountTable, Events, Tally, count_events, sum_over_events
+from monthmill.llm.documents import WIDE_ROWS
 from monthmill.llm.texts import eight_byte_windows, joined_bytes, split_words
+from monthmill.session import scratch_folder
+from monthmill.sources.filesystem import read_bytes, write_text
 
 # UTF-8 never holds this byte. It ends a text, and fills the context at its start.
 _BOUNDARY = b"\xff"
@@ -34,6 +38,8 @@ _N_SYMBOLS = 256
 # The key of the token that ends every text's words.
 _END_OF_WORDS = 0
 
+_SETTINGS_FILE = "_model.json"
+
 
 @dataclass(frozen=True)
 class PpmModel:
@@ -53,19 +59,27 @@ class PpmModel:
     n_distinct_tokens: int
 
 
-def train_ppm(docs: DataFrame, order: int = 4) -> PpmModel:
+def train_ppm(docs: DataFrame, order: int = 4, folder: str | None = None) -> PpmModel:
     """Count all contexts and words of every whole ``text``, with A to Z in lower case.
 
-    A null text counts as an empty one, and repeated rows count again. Without any documents the
-    model gives every symbol the same probability.
+    The model is stored in a new ``folder``, by default in scratch. A null text counts as an empty
+    one, and repeated rows count again. Without any documents every symbol is equally probable.
     """
     if not 2 <= order <= 7:
         raise ValueError("The order must be from 2 to 7")
-    kinds = {
-        "grams": Events(partial(_grams, order=order), route=lambda keys: mix(keys >> 8 & 0xFFFF)),
-        "tokens": Events(_tokens, route=mix),
-    }
-    table = count_events(docs, kinds)
+    spark, table = docs.sparkSession, count_events(docs, _kinds(order))
+    folder = folder or scratch_folder(spark, "ppm")
+    table.shards.write.options(**WIDE_ROWS).parquet(folder)
+    settings = {"order": order, "n_shards": table.n_shards}
+    write_text(spark, f"{folder}/{_SETTINGS_FILE}", json.dumps(settings))
+    return load_ppm(spark, folder)
+
+
+def load_ppm(spark: SparkSession, folder: str) -> PpmModel:
+    """Open a model that :func:`train_ppm` stored."""
+    settings = json.loads(read_bytes(spark, f"{folder}/{_SETTINGS_FILE}"))
+    order = settings["order"]
+    table = CountTable(_kinds(order), spark.read.parquet(folder), settings["n_shards"])
 
     def top_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,6 +150,13 @@ def log10_probabilities(grams: Tally, wanted: np.ndarray, pairs: Tally, order: i
     return np.log10(probabilities)
 
 
+def _kinds(order: int) -> dict[str, Events]:
+    return {
+        "grams": Events(partial(_grams, order=order), route=lambda keys: mix(keys >> 8 & 0xFFFF)),
+        "tokens": Events(_tokens, route=mix),
+    }
+
+
 def _grams(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Every byte, and each text's end, as the low byte of a key with its context above it."""
     lead = order + 1

@@ -11,7 +11,7 @@ import pytest
 from monthmill.jobs.definitions import sql_beside
 from monthmill.llm import counts, queries
 from monthmill.llm.counts import Tally
-from monthmill.llm.ppm import log10_probabilities, score_likelihood, train_ppm
+from monthmill.llm.ppm import load_ppm, log10_probabilities, score_likelihood, train_ppm
 from tests.llm.corpus import (
     ODD_ROWS,
     documents,
@@ -83,8 +83,9 @@ def test_scores_over_many_shards_and_blocks(spark, monkeypatch, order, n_trainin
     assert np.allclose(by_id_and_value(found), by_id_and_value(base), rtol=1e-9)
 
 
-def test_the_probabilities_after_any_context_add_up_to_one(spark):
-    model = train_ppm(documents(spark, [(1, prose(1, 300)), (2, "")]), order=3)
+def test_the_probabilities_after_any_context_add_up_to_one(spark, tmp_path):
+    train_ppm(documents(spark, [(1, prose(1, 300)), (2, "")]), 3, str(tmp_path / "model"))
+    model = load_ppm(spark, str(tmp_path / "model"))
     grams = Tally.stored_in(model.table.shards.where("kind = 'grams'").toArrow())
     for context in (b"mon", b"xon", b"xxn", b"xxx", b"\xff\xff\xff"):
         wanted = np.arange(256, dtype=np.uint64) + np.uint64(int.from_bytes(context) << 8)
