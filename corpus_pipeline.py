@@ -7,15 +7,17 @@ so other columns, whatever their names, are dropped. An empty table passes throu
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from monthmill.llm.decontamination import drop_contaminated
 from monthmill.llm.jaccard_join import drop_near_duplicates
 from monthmill.llm.mixing import repeat_documents
 from monthmill.llm.queries import N_SHARDS, read_table, standard_mix
-from monthmill.llm.sharding import assign_shards
+from monthmill.llm.sharding import assign_shards, write_shards
 from monthmill.llm.toxicity import drop_toxic, train_toxicity
-from monthmill.session import Scratch
+from monthmill.session import Scratch, start_session
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -80,3 +82,16 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch.release(*superseded)
         superseded = [docs]
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write one folder per shard."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="the folder of documents, labels and benchmark")
+    parser.add_argument("out", help="a new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(start_session(), args.data), args.out)
+
+
+if __name__ == "__main__":
+    main()
