@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthmill.llm.arrays import (
@@ -34,7 +34,7 @@ from monthmill.llm.texts import blocks, map_texts, rolling_hashes, split_words,
 _SHINGLE_BITS = 56
 _CLASSES_PER_DOUBLING = 3
 
-# Shingles are counted in ranges of about this many, and dealt to them from blocks of this size.
+# Shingles travel in parts of about this many, and are dealt to them from blocks of this size.
 _RANGE_SHINGLES = 2**20
 _BLOCK_BYTES = 8 * 2**20
 
@@ -43,6 +43,8 @@ _SAMPLED_ONE_IN = 256
 _HOT_SAMPLES = 16
 _MAX_HOT = 200_000
 
+_PACKED = "part int, set_ids binary, lengths binary, values binary"
+
 
 class ShingleSets(NamedTuple):
     """The sorted, distinct ``shingles`` of some texts, each text's between two ``offsets``."""
@@ -101,18 +103,27 @@ def shared_ranks(docs: DataFrame, members: DataFrame, n: int, n_shingles: int) -
             yield _deal_block(block["text"], n, hot.value[0], n_ranges)
 
     def rank(dealt: pa.Table) -> pa.Table:
-        return _rank_range(dealt, *hot.value)
+        owners, ranks = _rank_range(*_unpack(dealt), *hot.value)
+        return pa.table(_pack(owners, ranks, owners, n_ranges))
 
     ranked = (
         docs.select(F.col("text").cast("string"))
-        .mapInArrow(deal, "range long, set_ids binary, lengths binary, shingles binary")
-        .repartition(n_ranges, "range")
-        .groupBy("range")
-        .applyInArrow(rank, "set_id long, ranks array<long>")
+        .mapInArrow(deal, _PACKED)
+        .repartitionById(n_ranges, "part")
+        .groupBy("part")
+        .applyInArrow(rank, _PACKED)
+    )
+    sizes = members.select("set_id", "size").distinct()
+    return (
+        ranked.groupBy("part")
+        .cogroup(sizes.withColumn("part", F.pmod("set_id", n_ranges).cast("int")).groupBy("part"))
+        .applyInArrow(_assemble_sets, "set_id long, size long, ranks array<long>")
     )
-    whole = F.sort_array(F.flatten(F.collect_list("ranks"))).alias("ranks")
-    sets = ranked.repartition("set_id").groupBy("set_id").agg(whole)
-    return sets.join(members.select("set_id", "size").distinct(), "set_id")
+
+
+def frequency_of(rank: str) -> Column:
+    """About how many sets hold the shingle with this rank."""
+    return F.pow(2, F.shiftright(rank, _SHINGLE_BITS) / _CLASSES_PER_DOUBLING)
 
 
 def _hot_shingles(members: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +138,7 @@ def _hot_shingles(members: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _deal_block(texts: pa.ChunkedArray, n: int, hot: np.ndarray, n_ranges: int) -> pa.RecordBatch:
-    """One row per range: the shingles of the block's distinct sets, in one run for each set."""
+    """The shingles of a block's distinct sets, packed by the range in which they are counted."""
     pieces = [ShingleSets.of(texts[rows], n) for rows in text_slices(texts)]
     ids = np.concatenate([piece.ids() for piece in pieces])
     sizes = np.concatenate([np.diff(piece.offsets) for piece in pieces])
@@ -135,26 +146,37 @@ def _deal_block(texts: pa.ChunkedArray, n: int, hot: np.ndarray, n_ranges: int)
     is_first[np.unique(ids, return_index=True)[1]] = True
     shingles = np.concatenate([piece.shingles for piece in pieces])[np.repeat(is_first, sizes)]
     owners = np.repeat(ids, sizes * is_first)
-
-    salts = owners * _is_among(shingles, hot)
-    ranges = ((shingles ^ salts) % n_ranges).astype(np.min_scalar_type(n_ranges))
-    order = np.argsort(ranges, kind="stable")
-    ranges, owners = ranges[order], owners[order]
-    by_range, by_set = run_offsets(ranges), run_offsets(ranges, owners)
-    first_sets = np.searchsorted(by_set, by_range)
-    dealt = {
-        "range": ranges[by_range[:-1]].astype(np.int64),
+    return _pack(owners, shingles, shingles ^ owners * _is_among(shingles, hot), n_ranges)
+
+
+def _pack(
+    owners: np.ndarray, values: np.ndarray, hashes: np.ndarray, n_parts: int
+) -> pa.RecordBatch:
+    """One row for each part that ``hashes`` deal values to, with a set's id once per run of it."""
+    parts = (hashes % n_parts).astype(np.min_scalar_type(n_parts))
+    order = np.argsort(parts, kind="stable")
+    parts, owners = parts[order], owners[order]
+    by_part, by_set = run_offsets(parts), run_offsets(parts, owners)
+    first_sets = np.searchsorted(by_set, by_part)
+    packed = {
+        "part": parts[by_part[:-1]].astype(np.int32),
         "set_ids": to_blobs(owners[by_set[:-1]], first_sets),
         "lengths": to_blobs(np.diff(by_set).astype(np.uint32), first_sets),
-        "shingles": to_blobs(shingles[order], by_range),
+        "values": to_blobs(values[order], by_part),
     }
-    return pa.record_batch(dealt)
+    return pa.record_batch(packed)
 
 
-def _rank_range(dealt: pa.Table, hot: np.ndarray, hot_counts: np.ndarray) -> pa.Table:
-    """Count the sets that hold each shingle of a range, and list each set's shared ones."""
-    shingles = from_blobs(dealt["shingles"], np.int64)
-    owners = np.repeat(from_blobs(dealt["set_ids"], np.int64), from_blobs(dealt["lengths"], "u4"))
+def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The owners and values of packed rows."""
+    owners = np.repeat(from_blobs(rows["set_ids"], np.int64), from_blobs(rows["lengths"], "u4"))
+    return owners, from_blobs(rows["values"], np.int64)
+
+
+def _rank_range(
+    owners: np.ndarray, shingles: np.ndarray, hot: np.ndarray, hot_counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Count the sets that hold each shingle of a range: the owners and ranks of the shared ones."""
     ordered = np.sort(shingles)
     repeated = _is_among(shingles, np.append(ordered[1:][ordered[1:] == ordered[:-1]], hot))
     shingles, owners = shingles[repeated], owners[repeated]
@@ -168,9 +190,17 @@ def _rank_range(dealt: pa.Table, hot: np.ndarray, hot_counts: np.ndarray) -> pa.
     n_holders, hot_places = np.bincount(numbers)[numbers], find(hot, shingles)
     n_holders[hot_places >= 0] = hot_counts[hot_places[hot_places >= 0]]
     classes = (np.log2(n_holders) * _CLASSES_PER_DOUBLING).astype(np.int64)
-    ranks, owners = (classes << _SHINGLE_BITS | shingles)[n_holders > 1], owners[n_holders > 1]
-    by_set = run_offsets(owners)
-    return pa.table({"set_id": owners[by_set[:-1]], "ranks": to_lists(ranks, by_set)})
+    return owners[n_holders > 1], (classes << _SHINGLE_BITS | shingles)[n_holders > 1]
+
+
+def _assemble_sets(ranked: pa.Table, sizes: pa.Table) -> pa.Table:
+    """Put the ranks that all ranges found for some sets together again."""
+    owners, ranks = _unpack(ranked)
+    order = np.lexsort((ranks, owners))
+    by_set = run_offsets(owners[order])
+    sets = sizes.select(["set_id", "size"]).sort_by("set_id")
+    sets = sets.take(find(sets["set_id"].to_numpy(), owners[order[by_set[:-1]]]))
+    return sets.append_column("ranks", to_lists(ranks[order], by_set))
 
 
 def _is_among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
