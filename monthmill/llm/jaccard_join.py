@@ -16,7 +16,7 @@ candidates counted, and only between sets that are not connected yet.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from monthmill.llm.arrays import rows_of, to_lists
 from monthmill.llm.documents import WIDE_ROWS, document_key, join_decisions, unpack_row
-from monthmill.llm.shingles import describe_sets, shared_ranks
+from monthmill.llm.shingles import describe_sets, frequency_of, shared_ranks
 from monthmill.operators.graphs import connected_components
-from monthmill.operators.rows import no_rows, stack
+from monthmill.operators.rows import stack
 from monthmill.operators.skew import join_lookup
 from monthmill.session import Scratch, changed_settings, materialize, materialize_and_measure
 
@@ -163,25 +163,22 @@ class _Join:
         return [0, *ends[:-1], np.iinfo(np.int64).max]
 
     def verify(self, pairs: DataFrame) -> DataFrame:
-        """The distinct pairs ``a``, ``b`` that link: overlaps per fragment, summed per pair."""
-        pairs = self.scratch.store(pairs)
+        """The distinct pairs ``a``, ``b`` that link: overlaps per fragment, summed per pair.
+
+        The pairs of a popular set are spread over its fragments, and further by adaptive execution.
+        """
         cut = ", ".join(
             f"filter(ranks, rank -> rank >= {low} AND rank < {high})"
             for low, high in pairwise(self.pivots)
         )
-
-        def segments(end: str) -> DataFrame:
-            paired = self.sets.join(pairs.select(F.col(end).alias("set_id")).distinct(), "set_id")
-            return paired.selectExpr(
-                f"set_id AS {end}",
-                f"size AS size_{end}",
-                f"posexplode(array({cut})) AS (fragment, segment_{end})",
-            )
-
-        fragments = F.explode(F.sequence(F.lit(0), F.lit(len(self.pivots) - 2)))
-        met = tasks = pairs.withColumn("fragment", fragments)
-        for end, other in (("a", "b"), ("b", "a")):
-            met = join_lookup(met, segments(end), [end, "fragment"], other, same_keys=tasks)
+        segments = f"posexplode(array({cut}))"
+        firsts = pairs.join(self.sets, F.col("a") == F.col("set_id")).selectExpr(
+            "a", "b", "size AS size_a", f"{segments} AS (fragment, segment_a)"
+        )
+        seconds = self.sets.selectExpr(
+            "set_id AS b", "size AS size_b", f"{segments} AS (fragment, segment_b)"
+        )
+        met = firsts.where("size(segment_a) > 0").join(seconds, ["b", "fragment"])
         partial = F.size(F.array_intersect("segment_a", "segment_b"))
         summed = met.groupBy("a", "b", "size_a", "size_b").agg(F.sum(partial).alias("overlap"))
         linked = summed.where(self.settings.links(*map(F.col, ("overlap", "size_a", "size_b"))))
@@ -190,25 +187,27 @@ class _Join:
 
     def components(self) -> DataFrame:
         """The ``component`` of every ``set_id`` that has a link."""
-        labels = no_rows(self.sets.sparkSession, {"set_id": "long", "component": "long"})
-        postings, attempt = self.prefixes, 0
-        while True:
-            labels, n_links = self._connect(labels, self.likely_partners(postings, attempt))
-            relabelled = postings.drop("component").join(labels, "set_id", "left")
-            relabelled = relabelled.withColumn("component", F.coalesce("component", "set_id"))
+        postings, links = self.prefixes, []
+        for attempt in count():
+            found = self.verify(self.likely_partners(postings, attempt)).select("a", "b")
+            found, n_found = self.scratch.store_and_measure(found, F.count("*"))
+            links.append(found)
+
+            # Sets with the same partner are connected, which is usually all there is to know.
+            labels = connected_components(stack(links)) if attempt else found
+            relabelled = (
+                postings.drop("component")
+                .join(labels.toDF("set_id", "component"), "set_id", "left")
+                .withColumn("component", F.coalesce("component", "set_id"))
+            )
             excess = F.sum(F.col("n_outsiders") - _FEW_COMPARISONS)
             contested, excess = self.scratch.store_and_measure(self.contested(relabelled), excess)
-            if excess <= 0 or not n_links:
-                return self._connect(labels, self.all_candidates(contested))[0]
-            postings, attempt = contested.select(*self.prefixes.columns), attempt + 1
-
-    def _connect(self, labels: DataFrame, candidates: DataFrame) -> tuple[DataFrame, int]:
-        """The labels after adding those candidates that link, and how many do."""
-        links = self.verify(candidates).select("a", "b")
-        links, n_links = self.scratch.store_and_measure(links, F.count("*"))
-        if n_links:
-            labels = connected_components(stack([links, labels.toDF("a", "b")]))
-        return labels.toDF("set_id", "component"), n_links
+            if excess <= 0 or not n_found:
+                break
+            postings = contested.select(*self.prefixes.columns)
+
+        links.append(self.verify(self.all_candidates(contested)).select("a", "b"))
+        return connected_components(stack(links)).toDF("set_id", "component")
 
     def likely_partners(self, postings: DataFrame, attempt: int) -> DataFrame:
         """At most one candidate per set: the best leader of a prefix shingle in another component.
@@ -226,7 +225,7 @@ class _Join:
         )
         most = F.least("remaining", "leader_remaining")
         offers = (
-            join_lookup(postings, self.scratch.store(leaders), "rank", member="set_id")
+            _per_shingle(postings, leaders)
             .where("component != leader_component")
             .where(self.settings.links(most, F.col("size"), F.col("leader_size")))
         )
@@ -247,9 +246,8 @@ class _Join:
             F.max_by("component", "n").alias("main"),
             F.min("size").alias("least_size"),
         )
-        shingles = self.scratch.store(shingles.where("n_outsiders > 0"))
         can_link = self.settings.links(*map(F.col, ("remaining", "size", "least_size")))
-        return join_lookup(postings, shingles, "rank", member="set_id").where(can_link)
+        return _per_shingle(postings, shingles.where("n_outsiders > 0")).where(can_link)
 
     def all_candidates(self, contested: DataFrame) -> DataFrame:
         """All pairs from different components that pass the filters.
@@ -290,6 +288,14 @@ class _Join:
         return pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
+def _per_shingle(postings: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join postings to one row of facts per ``rank``, salted as much as its frequency calls for."""
+    n_salts = F.ceil(frequency_of("rank") / _TILE_SETS)
+    salted = postings.withColumn("salt", F.pmod("set_id", n_salts))
+    repeated = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(repeated, ["rank", "salt"]).drop("salt")
+
+
 def _signature(ranks: str) -> Column:
     """Per bit, whether an odd number of the set's ranks falls on it."""
     n_bits = 64 * _SIGNATURE_WORDS
