@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthmill.llm.arrays import row_sums, run_offsets, to_blobs, to_structs
 from monthmill.llm.documents import text_bytes
 from monthmill.llm.texts import map_texts
 from monthmill.operators.rows import stack
-from monthmill.session import temporary_copy
+from monthmill.session import Scratch
 
 
 class SparseRows(NamedTuple):
@@ -91,21 +92,28 @@ def sample_examples(
             values=to_blobs(rows.values.astype(np.float32), rows.offsets),
         )
 
-    in_turn = Window.partitionBy("positive").orderBy("turn", "doc_id")
-    with temporary_copy(texts) as stored:
-        filled = stored.select("doc_id", F.sum("size").over(in_turn).alias("filled"))
-        fitting = filled.where(F.col("filled") <= max_bytes // 2)
-        encoded = stored.join(F.broadcast(fitting), "doc_id", "semi").select(
-            "turn", "label", map_texts(encode, "buckets binary, values binary", "text")
-        )
-        with temporary_copy(encoded.toDF("turn", "label", "features")) as sample:
-            examples = {
-                turn: Example(np.frombuffer(buckets, np.int32), np.frombuffer(values, "f4"), target)
-                for turn, target, (buckets, values) in sample.toLocalIterator()
-            }
+    with Scratch() as scratch:
+        texts = scratch.store(texts)
+        encoded = map_texts(encode, "buckets binary, values binary", "text").alias("features")
+        sample = scratch.store(_within(texts, max_bytes // 2).select("turn", "label", encoded))
+        examples = {
+            turn: Example(np.frombuffer(buckets, np.int32), np.frombuffer(values, "f4"), target)
+            for turn, target, (buckets, values) in sample.toLocalIterator(prefetchPartitions=True)
+        }
     return [examples[turn] for turn in sorted(examples)]
 
 
+def _within(drawn: DataFrame, max_bytes: int) -> DataFrame:
+    """The drawn texts of each class, in turn, for as long as they fit into ``max_bytes``."""
+    filled, last_turns = Counter(), {}
+    for turn, positive, size in sorted(drawn.select("turn", "positive", "size").collect()):
+        filled[positive] += size
+        if filled[positive] <= max_bytes:
+            last_turns[positive] = turn
+    last_turn = F.when(F.col("positive"), last_turns.get(True)).otherwise(last_turns.get(False))
+    return drawn.where(F.col("turn") <= last_turn)
+
+
 def shuffled_passes(examples: list[Example], n_steps: int, seed: int) -> Iterator[Example]:
     """Whole passes over the examples, each in a new order, until ``n_steps`` have been seen."""
     random = np.random.default_rng(seed)
