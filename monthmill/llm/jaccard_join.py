@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import count, pairwise
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,8 @@ _SIGNATURE_WORDS = 16
 # The holders of a shingle are compared in tiles of about this many on each side.
 _TILE_SETS = 1024
 
-# Single partners are tried until there are only so many comparisons left for each prefix shingle.
+# Single partners are tried until only so many comparisons are left for each prefix shingle, or
+# until an attempt fails to halve the surplus.
 _FEW_COMPARISONS = 64
 
 # The shuffle of all shingles is by far the largest, and is not needed once they are ranked.
@@ -187,7 +189,7 @@ class _Join:
 
     def components(self) -> DataFrame:
         """The ``component`` of every ``set_id`` that has a link."""
-        postings, links = self.prefixes, []
+        postings, links, worthwhile = self.prefixes, [], inf
         for attempt in count():
             found = self.verify(self.likely_partners(postings, attempt)).select("a", "b")
             found, n_found = self.scratch.store_and_measure(found, F.count("*"))
@@ -202,9 +204,9 @@ class _Join:
             )
             excess = F.sum(F.col("n_outsiders") - _FEW_COMPARISONS)
             contested, excess = self.scratch.store_and_measure(self.contested(relabelled), excess)
-            if excess <= 0 or not n_found:
+            if not (n_found and 0 < excess <= worthwhile):
                 break
-            postings = contested.select(*self.prefixes.columns)
+            postings, worthwhile = contested.select(*self.prefixes.columns), excess / 2
 
         links.append(self.verify(self.all_candidates(contested)).select("a", "b"))
         return connected_components(stack(links)).toDF("set_id", "component")
@@ -243,7 +245,7 @@ class _Join:
         shingles = per_component.groupBy("rank").agg(
             F.sum("n").alias("n_holders"),
             (F.sum("n") - F.max("n")).alias("n_outsiders"),
-            F.max_by("component", "n").alias("main"),
+            F.max(F.struct("n", "component")).component.alias("main"),
             F.min("size").alias("least_size"),
         )
         can_link = self.settings.links(*map(F.col, ("remaining", "size", "least_size")))
