@@ -13,9 +13,7 @@ from monthmill.plans.periods import Period, months_of
 from monthmill.plans.queries import OnePassSql, Query
 from monthmill.tables.catalog import OVERWRITE
 
-_STORED_MONTHS = (
-    f"SELECT * FROM IDENTIFIER(:whole) WHERE {MONTH} BETWEEN :first_month AND :last_month"
-)
+_STORED_MONTHS = f"SELECT * FROM IDENTIFIER(:whole) WHERE array_contains(:months, {MONTH})"
 
 
 def audience_name(name: str, audience: str) -> str:

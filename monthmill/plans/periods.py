@@ -46,16 +46,18 @@ class Period:
     def arguments(self) -> dict[str, object]:
         """What a template may refer to: the keys and, for a month, its :func:`span_arguments`."""
         values = dict(self.values)
-        return span_arguments(self.month, self.month) | values if MONTH in values else values
+        return span_arguments([self.month]) | values if MONTH in values else values
 
     def id_in(self, table_name: str) -> str:
         """The id under which reports list this period of a table."""
         return f"{table_name}/{self.label}"
 
 
-def span_arguments(first_month: str, last_month: str) -> dict[str, object]:
-    """A span of months for templates: its first and last month, and its half-open date range."""
+def span_arguments(months: list[str]) -> dict[str, object]:
+    """Sorted months for templates: all of them, the first and last, and their half-open range."""
+    first_month, last_month = months[0], months[-1]
     return {
+        "months": months,
         "first_month": first_month,
         "last_month": last_month,
         "period_start": month_bounds(first_month)[0],

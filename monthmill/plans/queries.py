@@ -129,7 +129,8 @@ class SqlTemplate(Query):
         if has_placeholders(text, {*arguments, *keys}):
             text = resolve_braces(text, arguments)
         views = {SOURCES: union_layouts(spark, self.sources)} if self.sources else {}
-        return run_sql(spark, text, self.database, arguments, views)
+        mentioned = {name: value for name, value in arguments.items() if name in text}
+        return run_sql(spark, text, self.database, mentioned, views)
 
 
 @dataclass(frozen=True)
@@ -150,7 +151,7 @@ class OnePassSql(SqlTemplate):
 
     def rows(self, spark: SparkSession, periods: Sequence[Period]) -> DataFrame:
         months = months_of(periods)
-        rows = self._bind(spark, span_arguments(months[0], months[-1]))
+        rows = self._bind(spark, span_arguments(months))
         skipped = set(month_range(months[0], months[-1])).difference(months)
         return _assign_by_month(rows, periods, self.drop_other_months, skipped)
 
