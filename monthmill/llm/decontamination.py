@@ -38,7 +38,9 @@ from monthmill.llm.documents import (
 )
 from monthmill.llm.texts import NOT_ALPHANUMERIC, ROW_BYTES, blocks, split_words
 from monthmill.operators.rows import stack
-from monthmill.session import scratch_folder
+from monthmill.session import Scratch, materialize, scratch_folder
+
+SEGMENT_BYTES = 2 * 2**20
 
 # A posting is one number: the term's in the high half, and the position in the low half.
 _POSITION_BITS = 32
@@ -49,7 +51,7 @@ _CANDIDATES = 2**20
 
 
 def build_index(
-    docs: DataFrame, folder: str | None = None, segment_bytes: int = 2 * 2**20
+    docs: DataFrame, folder: str | None = None, segment_bytes: int = SEGMENT_BYTES
 ) -> DataFrame:
     """Store the postings of all words of ``text`` in a new ``folder``, by default in scratch.
 
@@ -57,6 +59,14 @@ def build_index(
     row is a document of its own, also with a null or repeated ``doc_id``. A null text has no words,
     and a very long one gets a segment to itself. Read a stored index with ``spark.read.parquet``.
     """
+    segments = _segments(docs, segment_bytes)
+    folder = folder or scratch_folder(docs.sparkSession, "index")
+    segments.write.options(**WIDE_ROWS).parquet(folder)
+    return docs.sparkSession.read.schema(segments.schema).parquet(folder)
+
+
+def _segments(docs: DataFrame, segment_bytes: int) -> DataFrame:
+    """Per segment: its documents, its ``terms`` between spaces, and their postings in turn."""
     keyed = docs.select(document_key().alias("key"), F.col("text").cast("string"))
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,11 +89,7 @@ def build_index(
         f"keys array<{keyed.schema['key'].dataType.simpleString()}>, n_words array<long>, "
         "terms binary, frequencies binary, positions binary"
     )
-    segments = keyed.mapInArrow(invert, columns)
-    segments = segments.withColumn("segment", F.monotonically_increasing_id())
-    folder = folder or scratch_folder(docs.sparkSession, "index")
-    segments.write.options(**WIDE_ROWS).parquet(folder)
-    return docs.sparkSession.read.schema(segments.schema).parquet(folder)
+    return keyed.mapInArrow(invert, columns).withColumn("segment", F.monotonically_increasing_id())
 
 
 @dataclass(frozen=True)
@@ -286,6 +292,8 @@ def drop_contaminated(
 
     A row is judged by its own text, also if its id is null or shared with another row.
     """
-    matches = find_matches(build_index(docs), benchmark, window, slop)
-    contaminated = matches.select("key").distinct()
+    with Scratch() as scratch:
+        index = scratch.store(_segments(docs, SEGMENT_BYTES), WIDE_ROWS)
+        matches = find_matches(index, benchmark, window, slop)
+        contaminated = materialize(matches.select("key").distinct())
     return unpack_row(join_decisions(docs, contaminated, document_key(), "anti"))

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthmill.session import materialize_and_measure
-
-# Up to this many decisions, some 50 MB, are broadcast, which spares the texts a shuffle.
-MAX_BROADCAST_ROWS = 1_000_000
+# Up to this many decisions, under 80 MB, are broadcast, which spares the texts a shuffle.
+MAX_BROADCAST_ROWS = 400_000
 
 # Parquet options for rows of several megabytes, which keep row groups, and so readers, small.
 WIDE_ROWS = {
@@ -34,14 +32,13 @@ def total_text_bytes(docs: DataFrame, per_row: int = 0) -> int:
 
 
 def join_decisions(docs: DataFrame, decisions: DataFrame, key: Column, how: str) -> DataFrame:
-    """Join documents to narrow ``decisions`` that hold each value of ``key`` once, as ``key``.
+    """Join documents to stored ``decisions`` that hold each value of ``key`` once, as ``key``.
 
     A document's own columns come back in the struct ``row``, so that no name can clash. Copies of
     a text have different keys, so a large group of them does not skew the join.
     """
-    decisions, n_decisions = materialize_and_measure(decisions, F.count("*"))
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    if n_decisions <= MAX_BROADCAST_ROWS:
+    if decisions.count() <= MAX_BROADCAST_ROWS:
         decisions = F.broadcast(decisions)
     return keyed.join(decisions, "key", how)
 

@@ -218,10 +218,10 @@ def repeat_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     The one document of a source that is taken in part counts if at least half of it is. Of rows
     that are equal in id, text and source, the least stands for all, so columns must be orderable.
     """
-    times = F.expr("(2 * taken + size) div (2 * size)")
-    taken = mix.documents.where("taken > 0").groupBy("key").agg(F.sum(times).alias("times"))
-    repeated = mix.documents.groupBy("key").count().where("count > 1")
-    joined = join_decisions(docs, taken.where("times > 0"), _row_key(), "inner")
-    if not repeated.isEmpty():
+    times = F.sum(F.expr("(2 * taken + size) div (2 * size)")).alias("times")
+    per_key = mix.documents.where("size > 0").groupBy("key").agg(times, F.count("*").alias("n"))
+    taken = materialize(per_key.where("times > 0"))
+    joined = join_decisions(docs, taken, _row_key(), "inner")
+    if not taken.where("n > 1").isEmpty():
         joined = joined.groupBy("key", "times").agg(F.min("row").alias("row"))
     return unpack_row(joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))))
