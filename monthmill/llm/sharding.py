@@ -36,7 +36,7 @@ class ShardSettings:
             ``max_range_bytes`` if that is less. One with over twice as much is overfull.
         max_range_bytes: What one task should sort.
         samples_per_range: The expected number of sampled keys between two splitters.
-        max_rounds: How often sampling and measuring may be repeated.
+        max_passes: How often sampling and measuring may be repeated.
         leeway: A boundary moves by up to this share of a shard, or half of the largest record,
             so as not to part records with the same key.
         seed: Fixes the samples.
@@ -45,7 +45,7 @@ class ShardSettings:
     ranges_per_shard: int = 64
     max_range_bytes: int = 128 * 2**20
     samples_per_range: int = 8
-    max_rounds: int = 4
+    max_passes: int = 4
     leeway: float = 0.05
     seed: int = 0
 
@@ -100,7 +100,7 @@ def _find_ranges(
 ) -> tuple[np.ndarray, pa.Table]:
     """The splitters, and the measures of the ranges between them that hold records.
 
-    The whole key order starts as one overfull range, so the first round samples all records.
+    The whole key order starts as one overfull range, so the first pass samples all records.
     """
     weights = records.groupBy("key", "tie").agg(
         F.sum("size").alias("size"), F.max("size").alias("largest"), F.count("*").alias("n_rows")
@@ -111,7 +111,7 @@ def _find_ranges(
         capacity = max(min(fair, settings.max_range_bytes), 1)
         step = capacity / settings.samples_per_range
         splitters, overfull = _sortable([], []), weights
-        for attempt in range(settings.max_rounds):
+        for attempt in range(settings.max_passes):
             luck = F.xxhash64(F.lit(settings.seed), F.lit(attempt), "key", "tie") / 2.0**64 + 0.5
             sample = overfull.where(luck * step < F.col("size")).toArrow()
             splitters = np.union1d(splitters, _quantiles(sample, step, capacity))
