@@ -20,21 +20,16 @@ from itertools import count, pairwise
 from math import inf
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthmill.llm.arrays import rows_of, to_lists
 from monthmill.llm.documents import WIDE_ROWS, document_key, join_decisions, unpack_row
-from monthmill.llm.shingles import describe_sets, frequency_of, shared_ranks
+from monthmill.llm.shingles import SIGNATURE_WORDS, describe_sets, frequency_of, shared_ranks
 from monthmill.operators.graphs import connected_components
 from monthmill.operators.rows import stack
 from monthmill.operators.skew import join_lookup
 from monthmill.session import Scratch, changed_settings, materialize, materialize_and_measure
 
-# A signature has this many 64-bit words.
-_SIGNATURE_WORDS = 16
-
 # The holders of a shingle are compared in tiles of about this many on each side.
 _TILE_SETS = 1024
 
@@ -142,13 +137,12 @@ class _Join:
         described = describe_sets(docs, settings.n)
         self.members, n_shingles = materialize_and_measure(described, F.sum("size"))
 
-        # A link takes at least the threshold's share of a set, so it must begin in the prefix.
-        needed = F.expr(f"({settings.percent} * size + 99) div 100")
-        sets = shared_ranks(docs, self.members, settings.n, n_shingles)
-        sets = sets.withColumn("n_shared", F.size("ranks")).where(F.col("n_shared") >= needed)
+        sets = shared_ranks(docs, self.members, settings.n, n_shingles, settings.percent)
         with changed_settings(docs.sparkSession, _DISCARD_SHUFFLES):
-            self.sets = scratch.store(sets.withColumn("signature", _signature("ranks")), WIDE_ROWS)
+            self.sets = scratch.store(sets.withColumn("n_shared", F.size("ranks")), WIDE_ROWS)
 
+        # A link takes at least the threshold's share of a set, so it must begin in the prefix.
+        needed = F.expr(f"({settings.percent} * size + 99) div 100")
         prefix = F.slice("ranks", 1, (F.col("n_shared") - needed + 1).cast("int"))
         self.prefixes = self.sets.select("*", F.posexplode(prefix).alias("place", "rank")).select(
             *("rank", "set_id", "size", "n_shared"),
@@ -276,7 +270,7 @@ class _Join:
         # Every differing signature bit proves a shared shingle that only one of the two holds.
         differences = " + ".join(
             f"bit_count(a.signature[{word}] ^ b.signature[{word}])"
-            for word in range(_SIGNATURE_WORDS)
+            for word in range(SIGNATURE_WORDS)
         )
         most_by_signature = F.expr(f"(a.n_shared + b.n_shared - ({differences})) div 2")
         sizes = F.col("a.size"), F.col("b.size")
@@ -296,18 +290,3 @@ def _per_shingle(postings: DataFrame, facts: DataFrame) -> DataFrame:
     salted = postings.withColumn("salt", F.pmod("set_id", n_salts))
     repeated = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated, ["rank", "salt"]).drop("salt")
-
-
-def _signature(ranks: str) -> Column:
-    """Per bit, whether an odd number of the set's ranks falls on it."""
-    n_bits = 64 * _SIGNATURE_WORDS
-
-    @F.arrow_udf("array<long>")
-    def parities(sets: pa.Array) -> pa.Array:
-        owners = rows_of(sets.value_lengths().to_numpy())
-        bits = sets.flatten().to_numpy() % n_bits
-        words = np.zeros(len(sets) * _SIGNATURE_WORDS, np.int64)
-        np.bitwise_xor.at(words, owners * _SIGNATURE_WORDS + bits // 64, 1 << bits % 64)
-        return to_lists(words, np.arange(len(sets) + 1) * _SIGNATURE_WORDS)
-
-    return parities(ranks)

@@ -43,6 +43,9 @@ _SAMPLED_ONE_IN = 256
 _HOT_SAMPLES = 16
 _MAX_HOT = 200_000
 
+# A signature has this many 64-bit words.
+SIGNATURE_WORDS = 16
+
 _PACKED = "part int, set_ids binary, lengths binary, values binary"
 
 
@@ -87,12 +90,15 @@ def describe_sets(docs: DataFrame, n: int) -> DataFrame:
     return docs.select(document_key().alias("key"), described.alias("set")).select("key", "set.*")
 
 
-def shared_ranks(docs: DataFrame, members: DataFrame, n: int, n_shingles: int) -> DataFrame:
+def shared_ranks(
+    docs: DataFrame, members: DataFrame, n: int, n_shingles: int, least_percent: int
+) -> DataFrame:
     """Per distinct set: ``set_id``, ``size`` and the sorted ``ranks`` of the shingles it shares.
 
     ``members`` is the result of :func:`describe_sets`, with ``n_shingles`` in all. Most shingles
     occur in one set only. They come first in the global order and add to no overlap, so they are
-    left out, and so is a set that has no others.
+    left out, and so is a set that shares less than ``least_percent`` of its shingles. Each bit of
+    a set's ``signature`` says whether an odd number of its ranks falls on that bit.
     """
     context = docs.sparkSession.sparkContext
     n_ranges = max(n_shingles // _RANGE_SHINGLES + 1, context.defaultParallelism)
@@ -106,6 +112,9 @@ def shared_ranks(docs: DataFrame, members: DataFrame, n: int, n_shingles: int) -
         owners, ranks = _rank_range(*_unpack(dealt), *hot.value)
         return pa.table(_pack(owners, ranks, owners, n_ranges))
 
+    def assemble(ranked: pa.Table, sizes: pa.Table) -> pa.Table:
+        return _assemble_sets(*_unpack(ranked), sizes, least_percent)
+
     ranked = (
         docs.select(F.col("text").cast("string"))
         .mapInArrow(deal, _PACKED)
@@ -117,7 +126,7 @@ def shared_ranks(docs: DataFrame, members: DataFrame, n: int, n_shingles: int) -
     return (
         ranked.groupBy("part")
         .cogroup(sizes.withColumn("part", F.pmod("set_id", n_ranges).cast("int")).groupBy("part"))
-        .applyInArrow(_assemble_sets, "set_id long, size long, ranks array<long>")
+        .applyInArrow(assemble, "set_id long, size long, ranks array<long>, signature array<long>")
     )
 
 
@@ -193,14 +202,26 @@ def _rank_range(
     return owners[n_holders > 1], (classes << _SHINGLE_BITS | shingles)[n_holders > 1]
 
 
-def _assemble_sets(ranked: pa.Table, sizes: pa.Table) -> pa.Table:
+def _assemble_sets(
+    owners: np.ndarray, ranks: np.ndarray, sizes: pa.Table, least_percent: int
+) -> pa.Table:
     """Put the ranks that all ranges found for some sets together again."""
-    owners, ranks = _unpack(ranked)
-    order = np.lexsort((ranks, owners))
-    by_set = run_offsets(owners[order])
-    sets = sizes.select(["set_id", "size"]).sort_by("set_id")
-    sets = sets.take(find(sets["set_id"].to_numpy(), owners[order[by_set[:-1]]]))
-    return sets.append_column("ranks", to_lists(ranks[order], by_set))
+    places = pc.index_in(owners, sizes["set_id"].combine_chunks()).to_numpy()
+    n_shared = np.bincount(places, minlength=len(sizes))
+    shares_enough = (n_shared > 0) & (100 * n_shared >= least_percent * sizes["size"].to_numpy())
+    places, ranks = places[shares_enough[places]], ranks[shares_enough[places]]
+    ranks, lengths = ranks[np.lexsort((ranks, places))], n_shared[shares_enough]
+
+    signatures = np.zeros((len(lengths), SIGNATURE_WORDS), np.int64)
+    words, bits = np.divmod(ranks % (64 * SIGNATURE_WORDS), 64)
+    np.bitwise_xor.at(signatures, (rows_of(lengths), words), 1 << bits)
+    per_set = np.arange(len(lengths) + 1) * SIGNATURE_WORDS
+    return (
+        sizes.select(["set_id", "size"])
+        .filter(shares_enough)
+        .append_column("ranks", to_lists(ranks, offsets_of(lengths)))
+        .append_column("signature", to_lists(signatures.ravel(), per_set))
+    )
 
 
 def _is_among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
