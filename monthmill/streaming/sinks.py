@@ -57,8 +57,8 @@ class KeepLatest:
     def tables(self) -> list[Table]:
         return [self.table]
 
-    def absorb(self, batch: DataFrame) -> None:
-        append_changes(self.table, batch, self.key, self.order_by)
+    def absorb(self, batch: DataFrame, same_keys: DataFrame | None = None) -> None:
+        append_changes(self.table, batch, self.key, self.order_by, same_keys)
         self._register_view(batch.sparkSession)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -113,10 +113,10 @@ class KeepSummary:
 
     def absorb(self, batch: DataFrame) -> None:
         with Scratch() as scratch:
-            new = known = scratch.store(self.prepare(batch).distinct())
+            rows = new = known = scratch.store(self.prepare(batch).distinct())
             if is_built(batch.sparkSession, self.ledger):
-                history = scratch.store(read_keys(self.ledger, new, self.summaries.key))
-                new = new.subtract(history.select(*new.columns))
+                history = scratch.store(read_keys(self.ledger, rows, self.summaries.key))
+                new = rows.subtract(history.select(*rows.columns))
                 known = new.unionByName(history)
             append_rows(self.ledger, new)
-            self.summaries.absorb(scratch.store(self.summarize(known)))
+            self.summaries.absorb(self.summarize(known), same_keys=rows)

@@ -34,22 +34,27 @@ def upsert(table: Table, batch: DataFrame, key: Sequence[str], order_by: Sequenc
     if not is_built(spark, table):
         append_changes(table, batch, key, order_by)
         return
-    with temporary_copy(_newer_rows(table, batch, key, order_by)) as changes:
+    with temporary_copy(_newer_rows(table, batch, key, order_by, batch)) as changes:
         if touched := partitions_of(changes, table.partition_by):
             unchanged = _join_on(read_partitions(spark, table, touched), changes, key, "anti")
             replace_partitions(table, stack([changes, unchanged]))
 
 
 def append_changes(
-    table: Table, batch: DataFrame, key: Sequence[str], order_by: Sequence[str]
+    table: Table,
+    batch: DataFrame,
+    key: Sequence[str],
+    order_by: Sequence[str],
+    same_keys: DataFrame | None = None,
 ) -> None:
     """Upsert by appending: write only the rows that are new or supersede a stored one.
 
     Readers take each key's row with the greatest ``order_by``. Superseded rows go when their
-    partition has gathered ``MAX_SMALL_FILES`` and is rewritten.
+    partition has gathered ``MAX_SMALL_FILES`` and is rewritten. If the batch is costly to compute,
+    ``same_keys`` is read instead to learn its keys and partitions.
     """
     spark = batch.sparkSession
-    touched = append_rows(table, _newer_rows(table, batch, key, order_by))
+    touched = append_rows(table, _newer_rows(table, batch, key, order_by, same_keys or batch))
     crowded = [
         partition
         for partition, usage in file_usage(spark, table, touched).items()
@@ -85,14 +90,14 @@ def read_partitions(
 
 
 def _newer_rows(
-    table: Table, batch: DataFrame, key: Sequence[str], order_by: Sequence[str]
+    table: Table, batch: DataFrame, key: Sequence[str], order_by: Sequence[str], keyed: DataFrame
 ) -> DataFrame:
     """Each key's latest row in the batch, unless the table has one that is at least as late."""
     latest = latest_per_key(_as_read_back(table, batch), key, order_by)
     if not is_built(batch.sparkSession, table):
         return latest
     is_as_late = F.struct(*(f"_other_{name}" for name in order_by)) >= F.struct(*order_by)
-    return _join_on(latest, _stored_near(table, batch, key), key, "anti", is_as_late)
+    return _join_on(latest, _stored_near(table, keyed, key), key, "anti", is_as_late)
 
 
 def _stored_near(table: Table, batch: DataFrame, key: Sequence[str]) -> DataFrame:
