@@ -100,8 +100,6 @@ class SecretScanner:
         data, offsets = joined_bytes(texts, b"\n")
         found = list(_pattern_spans(texts, data, offsets))
         reported = np.zeros(len(data), bool)
-        for _, start, end in found:
-            reported[start:end] = True
         for character_class in self.classes:
             for start, end in self._random_runs(data, character_class):
                 if not reported[start:end].all():
@@ -161,9 +159,11 @@ def find_secrets(
     """Add the array of each whole text's spans: ``kind``, ``start`` and exclusive ``end``.
 
     Places are code points from 0. Spans are ordered by start; on a tie the patterns come first,
-    then the classes, each as listed. A random-looking string that lies wholly within other spans
-    is not reported again. Null and empty texts have no spans. Rows are scanned one by one, so
-    repeated rows and null ids stay as they are. A column already named ``into`` is replaced.
+    then the classes, each as listed. A random-looking string is reported once, for its narrowest
+    class, and also if a pattern matches it: that tells real keys from stand-ins.
+
+    Null and empty texts have no spans. Rows are scanned one by one, so repeated rows and null ids
+    stay as they are. A column already named ``into`` is replaced.
     """
 
     def spans(texts: pa.Array) -> pa.Array:

@@ -73,6 +73,12 @@ def test_a_short_match_hides_what_it_overlaps_and_kinds_tie_as_listed():
     ]
 
 
+def test_a_random_value_is_reported_beside_its_pattern_and_for_one_class():
+    assert scan(["token: 9f3c1b7e5a0d8246c9e1f7b3a5d08642"]) == [
+        [("assign", 0, 39), ("hex", 7, 39), ("entropy_hex", 7, 39)]
+    ]
+
+
 @pytest.mark.parametrize(
     ("alphabet", "length"),
     [
