@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,18 +44,28 @@ def blocks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Tab
         rest = table[last]
     if rest:
         yield rest
+    _release_free_memory()
 
 
 def map_texts(work: Callable[[pa.Array], pa.Array], kind: str, text: Column | str) -> Column:
     """The column of Spark type ``kind`` that ``work`` computes from pieces of the texts."""
 
     @F.arrow_udf(kind)
-    def over_pieces(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(texts[rows]) for rows in text_slices(texts)])
+    def over_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([work(texts[rows]) for rows in text_slices(texts)])
+        _release_free_memory()
 
     return over_pieces((F.col(text) if isinstance(text, str) else text).cast("string"))
 
 
+def _release_free_memory() -> None:
+    """Spark reuses a Python worker, whose allocators would keep its largest task's memory."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def joined_bytes(texts: pa.Array | pa.ChunkedArray, lead: bytes) -> tuple[bytes, np.ndarray]:
     """The UTF-8 of all texts, each with ``lead`` before it, and the offsets of those leads."""
     parts = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
