@@ -21,6 +21,18 @@ from monthmill.session import Scratch, start_session
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+# Spark's default sends up to 64 MB of text at once, which both the JVM and Python then buffer.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 * 2**20
+
+
+def _stage_input(docs: DataFrame) -> DataFrame:
+    """The document columns. Also gives the session small Arrow batches, unless it has a size."""
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    return docs.select(*COLUMNS)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a model, trained on the corpus's labelled ones, finds toxic.
@@ -29,7 +41,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     """
     labelled = read_table(spark, data_dir, "documents", "doc_id", "text")
     labels = read_table(spark, data_dir, "labels", "doc_id", "toxic")
-    return drop_toxic(docs.select(*COLUMNS), train_toxicity(labelled, labels))
+    return drop_toxic(_stage_input(docs), train_toxicity(labelled, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,13 +49,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Texts that are null or have no words are in no group, and all stay.
     """
-    return drop_near_duplicates(docs.select(*COLUMNS))
+    return drop_near_duplicates(_stage_input(docs))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the rows whose text holds ten words in a row of a benchmark item, or a shorter item."""
     benchmark = read_table(spark, data_dir, "benchmark", "item_id", "text")
-    return drop_contaminated(docs.select(*COLUMNS), benchmark)
+    return drop_contaminated(_stage_input(docs), benchmark)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,13 +63,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     A null source is a source of its own. Texts without words take no room in a mix and go.
     """
-    docs = docs.select(*COLUMNS)
+    docs = _stage_input(docs)
     return repeat_documents(docs, standard_mix(docs))
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add a ``shard`` of nearly equal bytes and a ``slot`` in it to every row, repeats included."""
-    return assign_shards(docs.select(*COLUMNS), N_SHARDS)
+    return assign_shards(_stage_input(docs), N_SHARDS)
 
 
 STAGES = [
