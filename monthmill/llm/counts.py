@@ -18,13 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthmill.llm.arrays import from_blobs, row_sums, run_offsets, to_blobs, to_structs
-from monthmill.llm.documents import total_text_bytes
+from monthmill.llm.documents import expand_counts, text_bytes, total_text_bytes
 from monthmill.llm.texts import ROW_BYTES, blocks, text_slices
 
 # Texts are counted and scored in blocks, and a block is worked on in pieces.
 _BLOCK_BYTES = 16 * 2**20
 _PIECE_BYTES = 2 * 2**20
 
+# The repeats of a row are merged before they are dealt to a block, if they have this many bytes.
+_CROWD_BYTES = 64 * 2**20
+
 # There is a shard for so much training text, which bounds the distinct events that it can get.
 _SHARD_BYTES = 32 * 2**20
 _MAX_SHARDS = 2**16
@@ -145,8 +148,8 @@ def sum_over_events(
     The texts are shuffled once, into blocks. Repeated rows are scored once and then repeated.
     """
     kinds, n_shards = table.kinds, table.n_shards
-    n_blocks = total_text_bytes(docs, per_row=ROW_BYTES) // _BLOCK_BYTES + 1
-    n_blocks = max(n_blocks, docs.sparkSession.sparkContext.defaultParallelism)
+    texts, n_bytes = _merge_crowds(docs.select("doc_id", F.col("text").cast("string")))
+    n_blocks = max(n_bytes // _BLOCK_BYTES + 1, docs.sparkSession.sparkContext.defaultParallelism)
     n_copies = n_blocks // (_BLOCKS_PER_SHARD * n_shards) + 1
 
     def ask(block: pa.Table) -> pa.Table:
@@ -166,15 +169,13 @@ def sum_over_events(
             kind: _sums(block["text"], events, answers.filter(pc.field("kind") == kind))
             for kind, events in kinds.items()
         }
-        repeats = np.repeat(np.arange(len(block)), block["count"].to_numpy())
-        return pa.table({"doc_id": block["doc_id"], **sums}).take(repeats)
+        return pa.table({"doc_id": block["doc_id"], "count": block["count"], **sums})
 
-    texts = docs.select("doc_id", F.col("text").cast("string"))
     in_blocks = (
         texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), n_blocks).cast("int"))
         .repartitionById(n_blocks, "block")
         .groupBy("block", "doc_id", "text")
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     requests = (
         in_blocks.groupBy("block")
@@ -188,13 +189,26 @@ def sum_over_events(
         .applyInArrow(answer, "asker int, kind string, keys binary, values binary")
         .repartitionById(n_blocks, "asker")
     )
-    columns = [f"doc_id {texts.schema['doc_id'].dataType.simpleString()}"]
+    columns = [f"doc_id {texts.schema['doc_id'].dataType.simpleString()}", "count long"]
     columns += [f"{kind} struct<n_events long, n_nonzero long, total double>" for kind in kinds]
-    return (
+    scored = (
         in_blocks.groupBy("block")
         .cogroup(answers.groupBy("asker"))
         .applyInArrow(add_up, ", ".join(columns))
     )
+    return expand_counts(scored, F.xxhash64("doc_id", *kinds)).drop("copy")
+
+
+def _merge_crowds(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with a ``count``, which is 1 but for merged crowds, and the distinct rows' bytes."""
+    row_hash, size = F.xxhash64("doc_id", "text"), text_bytes() + ROW_BYTES
+    distinct = texts.groupBy(row_hash.alias("hash"), size.alias("size")).count()
+    crowd = F.when((F.col("count") - 1) * F.col("size") > _CROWD_BYTES, F.col("hash"))
+    n_bytes, crowds = distinct.agg(F.sum("size"), F.collect_list(crowd)).first()
+    counted = texts.where(~row_hash.isin(crowds)).withColumn("count", F.lit(1))
+    if crowds:
+        counted = counted.union(texts.where(row_hash.isin(crowds)).groupBy(texts.columns).count())
+    return counted, n_bytes or 0
 
 
 def _sums(texts: pa.ChunkedArray, events: Events, answers: pa.Table) -> pa.ChunkedArray:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Up to this many decisions, under 80 MB, are broadcast, which spares the texts a shuffle.
 MAX_BROADCAST_ROWS = 400_000
 
+# The repeats of one row are numbered, or written out, in runs of this many.
+RUN_ROWS = 256
+
 # Parquet options for rows of several megabytes, which keep row groups, and so readers, small.
 WIDE_ROWS = {
     "parquet.block.size": str(16 * 2**20),
@@ -43,6 +46,17 @@ def join_decisions(docs: DataFrame, decisions: DataFrame, key: Column, how: str)
     return keyed.join(decisions, "key", how)
 
 
+def expand_counts(counted: DataFrame, key: Column | str) -> DataFrame:
+    """Each row as often as its positive ``count`` says, numbered from 0 as ``copy``.
+
+    Runs of copies are dealt out by ``key`` first, so a huge count is written by many tasks.
+    """
+    starts = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(RUN_ROWS)))
+    runs = counted.withColumn("copy", starts).repartition(key, "copy")
+    last = F.least(F.col("copy") + RUN_ROWS, "count") - 1
+    return runs.withColumn("copy", F.explode(F.sequence("copy", last))).drop("count")
+
+
 def unpack_row(rows: DataFrame, **added: Column | str) -> DataFrame:
     """The fields of the struct ``row``, then the ``added`` columns, which replace namesakes."""
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthmill.llm.arrays import offsets_of
-from monthmill.llm.documents import document_key, join_decisions, unpack_row
+from monthmill.llm.documents import document_key, expand_counts, join_decisions, unpack_row
 from monthmill.llm.texts import count_words
 from monthmill.session import materialize
 
@@ -79,16 +79,11 @@ def mix_sources(
     be short and only one of its documents is taken in part. A very long text runs over many blocks.
 
     Null and empty texts have size 0 and are not taken. Repeated rows and null ids count as separate
-    documents; rows that tie in id and text follow each other. Other columns are ignored. The plan
+    documents, and are shuffled apart like any others. Other columns are ignored. The plan
     depends on the rows and ``seed`` alone, and an empty table gives an empty one.
     """
     spark = docs.sparkSession
-    sized = docs.select(
-        _row_key().alias("key"),
-        count_words("text").alias("size"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    sized = materialize(sized)
+    sized = materialize(_sized_rows(docs))
     totals = sized.groupBy("key.source").agg(F.sum("size"), F.count("*")).head(MAX_SOURCES + 1)
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"There are more than {MAX_SOURCES} sources; group them first")
@@ -127,6 +122,13 @@ def _row_key() -> Column:
     return F.struct(document_key().alias("document"), source.alias("source"))
 
 
+def _sized_rows(docs: DataFrame) -> DataFrame:
+    """Per row: its ``key`` and ``size``, which ``copy`` of that key it is, and a unique ``row``."""
+    sized = docs.select(_row_key().alias("key"), count_words("text").alias("size"))
+    numbered = expand_counts(sized.groupBy("key", "size").count(), "key")
+    return numbered.withColumn("row", F.monotonically_increasing_id())
+
+
 def _lay_out_streams(rows: DataFrame, seed: int) -> DataFrame:
     """Where each document lies in its source's stream, per ``epoch``: from ``start`` to ``end``.
 
@@ -137,13 +139,13 @@ def _lay_out_streams(rows: DataFrame, seed: int) -> DataFrame:
     shuffled = (
         rows.where("size > 0 AND quota > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("(quota - 1) div source_size"))))
-        .withColumn("turn", F.xxhash64(F.lit(seed), "epoch", "key"))
+        .withColumn("turn", F.xxhash64(F.lit(seed), "epoch", "key", "copy"))
         .withColumn("stretch", F.pmod("turn", n_stretches))
     )
     stretch = ["source_no", "epoch", "stretch"]
     earlier = (Window.unboundedPreceding, -1)
     in_source = Window.partitionBy("source_no").orderBy("epoch", "stretch").rowsBetween(*earlier)
-    in_stretch = Window.partitionBy(*stretch).orderBy("turn", "key", "row").rowsBetween(*earlier)
+    in_stretch = Window.partitionBy(*stretch).orderBy("turn", "key", "copy").rowsBetween(*earlier)
     stretches = shuffled.groupBy(*stretch).agg(F.sum(F.sum("size")).over(in_source).alias("before"))
     start = F.zeroifnull("before") + F.zeroifnull(F.sum("size").over(in_stretch))
     return (
@@ -221,7 +223,10 @@ def repeat_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     times = F.sum(F.expr("(2 * taken + size) div (2 * size)")).alias("times")
     per_key = mix.documents.where("size > 0").groupBy("key").agg(times, F.count("*").alias("n"))
     taken = materialize(per_key.where("times > 0"))
-    joined = join_decisions(docs, taken, _row_key(), "inner")
-    if not taken.where("n > 1").isEmpty():
-        joined = joined.groupBy("key", "times").agg(F.min("row").alias("row"))
-    return unpack_row(joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))))
+    singles = join_decisions(docs, taken.where("n = 1"), _row_key(), "inner")
+    rows = singles.select("row", F.explode(F.sequence(F.lit(1), "times")))
+    if not (repeated := taken.where("n > 1")).isEmpty():
+        repeats = join_decisions(docs, repeated, _row_key(), "inner")
+        least = repeats.groupBy("key", F.col("times").alias("count")).agg(F.min("row").alias("row"))
+        rows = rows.union(expand_counts(least, "key").select("row", "copy"))
+    return unpack_row(rows)

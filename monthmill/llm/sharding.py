@@ -3,7 +3,8 @@
 Keys are sampled in proportion to their records' sizes, and the quantiles of the sample cut the key
 order into ranges. The ranges are then measured exactly, and overfull ones are sampled and cut
 again. A shard is a run of ranges, and a range is what one task sorts, so neither a large shard
-nor a hot key makes a large task.
+nor a hot key makes a large task. Rows that repeat so often as to overfill a range are numbered
+first, so that splitters can fall between them.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthmill.llm.arrays import offsets_of, run_offsets
-from monthmill.llm.documents import text_bytes, unpack_row
-from monthmill.session import Scratch
+from monthmill.llm.documents import RUN_ROWS, WIDE_ROWS, text_bytes, unpack_row
+from monthmill.session import Scratch, materialize
 
 _LEAST, _GREATEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
@@ -71,11 +72,19 @@ def assign_shards(
     key = F.xxhash64(F.col("text").cast("string")) if key is None else key.cast("long")
     records = docs.select(
         F.coalesce(key, F.lit(_LEAST)).alias("key"),
-        F.xxhash64("doc_id").alias("tie"),
+        # Halved, so that the number of a repeat can be added without overflow.
+        F.shiftright(F.xxhash64("doc_id"), 1).alias("tie"),
         record_size().alias("size"),
         F.struct("*").alias("row"),
     )
-    splitters, ranges = _find_ranges(records, n_shards, settings)
+    with Scratch() as scratch:
+        weights, total = scratch.store_and_measure(_weigh(records), F.sum("size"))
+        fair = total / n_shards / settings.ranges_per_shard
+        capacity = max(min(fair, settings.max_range_bytes), 1)
+        if crowds := _crowds(weights, capacity):
+            records = _tell_apart(records, crowds)
+            weights = scratch.store(_weigh(records))
+        splitters, ranges = _find_ranges(weights, capacity, settings)
     runs = _runs_of_shards(ranges, _first_rows(ranges, n_shards, settings.leeway))
 
     in_range = Window.partitionBy("range").orderBy("key", "tie", "size")
@@ -95,34 +104,57 @@ def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
     return sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
 
 
+def _weigh(records: DataFrame) -> DataFrame:
+    return records.groupBy("key", "tie").agg(
+        F.sum("size").alias("size"), F.max("size").alias("largest"), F.count("*").alias("n_rows")
+    )
+
+
+def _crowds(weights: DataFrame, capacity: float) -> pa.Table:
+    """Each ``key`` and ``tie`` whose repeats overfill a range, so at most one per range."""
+    is_crowd = (F.col("size") > capacity) & (F.col("n_rows") > RUN_ROWS)
+    return weights.where(is_crowd).select("key", "tie").toArrow()
+
+
+def _tell_apart(records: DataFrame, crowds: pa.Table) -> DataFrame:
+    """Give the records of each crowd consecutive ties.
+
+    They are counted within runs and then over the runs' subtotals, so no task gets a whole crowd.
+    """
+    crowd, run = ["key", "tie"], ["key", "tie", "run"]
+    listed = F.broadcast(records.sparkSession.createDataFrame(crowds))
+    members = records.join(listed, crowd, "semi").withColumn("id", F.monotonically_increasing_id())
+    earlier = Window.partitionBy(*crowd).orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    in_run = F.row_number().over(Window.partitionBy(*run).orderBy("id")) - 1
+    with Scratch() as scratch:
+        members = scratch.store(members, WIDE_ROWS).withColumn("run", F.expr(f"id div {RUN_ROWS}"))
+        runs = members.groupBy(*run).agg(F.sum(F.count("*")).over(earlier).alias("before"))
+        tie = F.col("tie") + F.zeroifnull("before") + in_run
+        numbered = members.join(runs, run).select("key", tie.alias("tie"), "size", "row")
+        return records.join(listed, crowd, "anti").unionByName(materialize(numbered))
+
+
 def _find_ranges(
-    records: DataFrame, n_shards: int, settings: ShardSettings
+    weights: DataFrame, capacity: float, settings: ShardSettings
 ) -> tuple[np.ndarray, pa.Table]:
     """The splitters, and the measures of the ranges between them that hold records.
 
     The whole key order starts as one overfull range, so the first pass samples all records.
     """
-    weights = records.groupBy("key", "tie").agg(
-        F.sum("size").alias("size"), F.max("size").alias("largest"), F.count("*").alias("n_rows")
-    )
-    with Scratch() as scratch:
-        weights, total = scratch.store_and_measure(weights, F.sum("size"))
-        fair = total / n_shards / settings.ranges_per_shard
-        capacity = max(min(fair, settings.max_range_bytes), 1)
-        step = capacity / settings.samples_per_range
-        splitters, overfull = _sortable([], []), weights
-        for attempt in range(settings.max_passes):
-            luck = F.xxhash64(F.lit(settings.seed), F.lit(attempt), "key", "tie") / 2.0**64 + 0.5
-            sample = overfull.where(luck * step < F.col("size")).toArrow()
-            splitters = np.union1d(splitters, _quantiles(sample, step, capacity))
-
-            located = weights.withColumn("range", _range_of(splitters))
-            ranges = _measure(located)
-            is_overfull = ranges["size"].to_numpy() > 2 * capacity + ranges["heaviest"].to_numpy()
-            if not is_overfull.any():
-                break
-            again = records.sparkSession.createDataFrame(ranges.filter(is_overfull))
-            overfull = located.join(F.broadcast(again), "range", "semi")
+    step = capacity / settings.samples_per_range
+    splitters, overfull = _sortable([], []), weights
+    for attempt in range(settings.max_passes):
+        luck = F.xxhash64(F.lit(settings.seed), F.lit(attempt), "key", "tie") / 2.0**64 + 0.5
+        sample = overfull.where(luck * step < F.col("size")).toArrow()
+        splitters = np.union1d(splitters, _quantiles(sample, step, capacity))
+
+        located = weights.withColumn("range", _range_of(splitters))
+        ranges = _measure(located)
+        is_overfull = ranges["size"].to_numpy() > 2 * capacity + ranges["heaviest"].to_numpy()
+        if not is_overfull.any():
+            break
+        again = weights.sparkSession.createDataFrame(ranges.filter(is_overfull))
+        overfull = located.join(F.broadcast(again), "range", "semi")
     return splitters, ranges
 
 

@@ -94,3 +94,12 @@ def test_an_empty_table_and_a_negative_weight(spark):
     assert mix.documents.collect() == mix.spans.collect() == []
     with pytest.raises(ValueError, match="negative"):
         mix_sources(docs, {"big": -1})
+
+
+def test_a_mass_of_identical_rows_is_spread_over_the_whole_mix(spark):
+    rows = [(n, prose(n, 10)) for n in range(1200)] + [(None, prose("hot", 10))] * 600
+    docs = documents(spark, rows)
+    mix = mix_sources(docs, {"web": 1}, budget=2, max_epochs=2, block_words=3000)
+    per_block = Counter(span.position for span in mix.spans.collect() if span.doc_id is None)
+    assert [per_block[n] for n in range(12)] == pytest.approx([100] * 12, abs=35)
+    assert bag(repeat_documents(docs, mix)) == bag(docs.union(docs))

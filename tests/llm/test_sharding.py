@@ -76,3 +76,20 @@ def test_an_empty_table_and_no_shards(spark):
     assert assign_shards(docs, 3).collect() == []
     with pytest.raises(ValueError):
         assign_shards(docs, 0)
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_mass_of_identical_rows_is_sorted_by_many_tasks(spark, monkeypatch, doc_id):
+    most_rows, measure = [], sharding._measure
+
+    def recording(located):
+        ranges = measure(located)
+        most_rows.append(max(ranges["n_rows"].to_pylist()))
+        return ranges
+
+    monkeypatch.setattr(sharding, "_measure", recording)
+    rows = ROWS + [(doc_id, prose("hot", 40))] * 3000
+    shards = checked_shards(assign_shards(documents(spark, rows), 6))
+    assert most_rows[-1] < 300 and sum(map(len, shards.values())) == len(rows)
+    assert_even(shards, 6, 0.1)
+    assert checked_shards(assign_shards(documents(spark, rows[::-1], 5), 6)) == shards
