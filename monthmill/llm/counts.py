@@ -200,11 +200,14 @@ def sum_over_events(
 
 
 def _merge_crowds(texts: DataFrame) -> tuple[DataFrame, int]:
-    """The rows with a ``count``, which is 1 but for merged crowds, and the distinct rows' bytes."""
+    """The rows with a ``count``, which is 1 but for merged crowds, and the bytes of those rows."""
     row_hash, size = F.xxhash64("doc_id", "text"), text_bytes() + ROW_BYTES
     distinct = texts.groupBy(row_hash.alias("hash"), size.alias("size")).count()
-    crowd = F.when((F.col("count") - 1) * F.col("size") > _CROWD_BYTES, F.col("hash"))
-    n_bytes, crowds = distinct.agg(F.sum("size"), F.collect_list(crowd)).first()
+    is_crowd = (F.col("count") - 1) * F.col("size") > _CROWD_BYTES
+    n_bytes, crowds = distinct.agg(
+        F.sum(F.when(is_crowd, 1).otherwise(F.col("count")) * F.col("size")),
+        F.collect_list(F.when(is_crowd, F.col("hash"))),
+    ).first()
     counted = texts.where(~row_hash.isin(crowds)).withColumn("count", F.lit(1))
     if crowds:
         counted = counted.union(texts.where(row_hash.isin(crowds)).groupBy(texts.columns).count())

@@ -5,8 +5,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from monthmill.llm import counts
-from monthmill.llm.documents import RUN_ROWS, expand_counts
+from monthmill.llm.documents import RUN_ROWS, expand_counts, total_text_bytes
 from monthmill.llm.ppm import score_likelihood, train_ppm
+from monthmill.llm.texts import ROW_BYTES
 from tests.llm.corpus import bag, documents, prose
 
 
@@ -26,6 +27,7 @@ def test_merging_crowds_before_scoring_changes_no_score(spark, monkeypatch):
     unmerged = bag(score_likelihood(docs, model))
 
     monkeypatch.setattr(counts, "_CROWD_BYTES", 10_000)
-    dealt, _ = counts._merge_crowds(docs.select("doc_id", "text"))
+    dealt, n_bytes = counts._merge_crowds(docs.select("doc_id", "text"))
     assert bag(dealt.select("count")) == {(1,): 51, (600,): 2}
+    assert n_bytes == total_text_bytes(dealt, per_row=ROW_BYTES)
     assert bag(score_likelihood(docs, model)) == unmerged and unmerged.total() == 1251
