@@ -28,7 +28,7 @@ def join_lookup(
     how: str = "inner",
     same_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that holds each key once; ``how`` is inner, left or semi.
+    """Join ``rows`` to a ``lookup`` that holds each key once: inner, left, semi or anti.
 
     A lookup within the session's broadcast threshold is simply broadcast. Otherwise one pass over
     the key columns finds at most ``1 / HOT_SHARE`` keys that include all hot ones. Only their rows
@@ -41,7 +41,8 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     key = [on] if isinstance(on, str) else on
-    fingerprint = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
+    types = dict(rows.dtypes)
+    fingerprint = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in key))
     seen = (rows if same_keys is None else same_keys).select(fingerprint.alias("key"))
     is_hot = fingerprint.isin(seen.freqItems(["key"], HOT_SHARE).first()[0])
     salted = rows.withColumn("_salt", F.when(is_hot, _salt(member)).otherwise(0))

@@ -12,7 +12,7 @@ from monthmill.operators import graphs
 from monthmill.operators.lookback import look_back
 from monthmill.operators.rows import latest_per_key
 from monthmill.operators.sessions import sessionize
-from monthmill.operators.skew import with_group_totals
+from monthmill.operators.skew import join_lookup, with_group_totals
 from tests.compare import rows_of
 
 TICK = timedelta(microseconds=1)
@@ -147,3 +147,11 @@ def test_reach_and_depths_match_a_search(spark, rng):
         (node, len(found.keys() - {node}), None if on_circle & found.keys() else heights[node])
         for node, found in reach.items()
     ]
+
+
+def test_a_salted_lookup_takes_a_struct_as_its_key(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(30).selectExpr("id", "named_struct('n', least(id, 2)) AS key")
+    lookup = spark.range(1, 3).selectExpr("named_struct('n', id) AS key")
+    assert [row.id for row in join_lookup(rows, lookup, "key", "id", "anti").collect()] == [0]
+    assert join_lookup(rows, lookup, "key", "id").count() == 29
