@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthmill.operators.skew import join_lookup
+
 # Up to this many decisions, under 80 MB, are broadcast, which spares the texts a shuffle.
 MAX_BROADCAST_ROWS = 400_000
 
@@ -38,12 +40,12 @@ def join_decisions(docs: DataFrame, decisions: DataFrame, key: Column, how: str)
     """Join documents to stored ``decisions`` that hold each value of ``key`` once, as ``key``.
 
     A document's own columns come back in the struct ``row``, so that no name can clash. Copies of
-    a text have different keys, so a large group of them does not skew the join.
+    a text have different keys, and a mass of repeated rows is salted, so neither skews the join.
     """
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
     if decisions.count() <= MAX_BROADCAST_ROWS:
-        decisions = F.broadcast(decisions)
-    return keyed.join(decisions, "key", how)
+        return keyed.join(F.broadcast(decisions), "key", how)
+    return join_lookup(keyed, decisions, "key", member=F.spark_partition_id(), how=how)
 
 
 def expand_counts(counted: DataFrame, key: Column | str) -> DataFrame:

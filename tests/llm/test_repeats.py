@@ -2,10 +2,17 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from monthmill.llm import counts
-from monthmill.llm.documents import RUN_ROWS, expand_counts, total_text_bytes
+from monthmill.llm.documents import (
+    RUN_ROWS,
+    document_key,
+    expand_counts,
+    join_decisions,
+    total_text_bytes,
+)
 from monthmill.llm.ppm import score_likelihood, train_ppm
 from monthmill.llm.texts import ROW_BYTES
 from tests.llm.corpus import bag, documents, prose
@@ -31,3 +38,18 @@ def test_merging_crowds_before_scoring_changes_no_score(spark, monkeypatch):
     assert bag(dealt.select("count")) == {(1,): 51, (600,): 2}
     assert n_bytes == total_text_bytes(dealt, per_row=ROW_BYTES)
     assert bag(score_likelihood(docs, model)) == unmerged and unmerged.total() == 1251
+
+
+@pytest.mark.parametrize("how", ["inner", "semi", "anti"])
+def test_decisions_too_many_to_broadcast_reach_a_crowd_in_many_tasks(
+    spark, configure, monkeypatch, how
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr("monthmill.llm.documents.MAX_BROADCAST_ROWS", 0)
+    docs = documents(spark, [(1, "one"), (2, "two")] + [(None, "hot")] * 800, n_partitions=16)
+    listed = [(2, "two")] if how == "anti" else [(1, "one"), (None, "hot")]
+    decisions = documents(spark, listed).select(document_key().alias("key"))
+    joined = join_decisions(docs, decisions, document_key(), how)
+    rows = joined.select("row.doc_id", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.doc_id for row in rows) == {1: 1, None: 800}
+    assert max(Counter(row.task for row in rows).values()) < 400
