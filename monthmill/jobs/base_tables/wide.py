@@ -15,7 +15,7 @@ from monthmill.jobs.facts import (
     CUSTOMER,
     CUSTOMER_MONTH,
     LAYOUT_MONTHS,
-    customer_events,
+    events_by_customer_hour,
     per_customer,
     pooled_snapshots,
 )
@@ -61,15 +61,20 @@ def build_wide_base_table(
     def customer_months(months: list[str]) -> DataFrame:
         return per_customer(_of(months, facts.snapshots))
 
-    history = TableBuild(warehouse.table("customer_months"), OnePass(customer_months), _span(run))
+    history = TableBuild(_table(warehouse, "customer_months"), OnePass(customer_months), _span(run))
     population = _population_build(raw, warehouse, run, history.table)
     features = _feature_builds(raw, facts, warehouse, run, history.table)
-    table = warehouse.table("abt_wide", description="All features and the arrears target")
+    table = _table(warehouse, "abt_wide", description="All features and the arrears target")
     abt = base_table_build(table, population, features, [CUSTOMER])
     build_all(spark, [history, population, *features.values(), abt])
     return abt.table.read(spark)
 
 
+def _table(warehouse: Warehouse, name: str, description: str = "") -> Table:
+    """Every table here gets its rows evenly spread, so they are written without another shuffle."""
+    return warehouse.table(name, description=description, rebalance=False)
+
+
 def _span(run: MonthlyRun) -> list[str]:
     """The months that arrears features look back to and the target looks ahead to."""
     return month_range(
@@ -83,7 +88,7 @@ def _of(months: list[str], rows: DataFrame) -> DataFrame:
 
 
 def _store_facts(raw: RawTables, warehouse: Warehouse, run: MonthlyRun) -> _Facts:
-    """Scan and deduplicate each large source once, for all feature tables."""
+    """Scan, shuffle and deduplicate each large source once, for all feature tables."""
     paid = raw["payments"].where(by_end_of("paid_at", run.reference))
     event_columns = (*ACTIVITY_COLUMNS, "traffic_source", *web.intent_columns())
     facts = {
@@ -91,11 +96,11 @@ def _store_facts(raw: RawTables, warehouse: Warehouse, run: MonthlyRun) -> _Fact
             raw["publico_layout9"], raw["publico_layout7"], _span(run)
         ),
         "wide_payments": payments.distinct_payments(paid).withColumn(MONTH, month_key("paid_at")),
-        "wide_events": customer_events(raw["web_events"], *event_columns),
+        "wide_events": events_by_customer_hour(raw["web_events"], *event_columns),
     }
 
     def store(name: str) -> DataFrame:
-        return replace_table(warehouse.table(name), facts[name])
+        return replace_table(_table(warehouse, name), facts[name])
 
     return _Facts(*side_by_side(raw.spark, store, facts))
 
@@ -115,7 +120,7 @@ def _population_build(
         return _of(months, history.read(raw.spark)).withColumn("missing_sources", missing)
 
     return TableBuild(
-        warehouse.table("wide_publico"),
+        _table(warehouse, "wide_publico"),
         OnePass(marked),
         run.year,
         after=[history.name],
@@ -130,7 +135,7 @@ def _feature_builds(
     builds = {}
 
     def add(prefix: str, compute: Callable[[list[str]], DataFrame], *after: Table) -> None:
-        table, needs = warehouse.table(f"wide_{prefix}"), [other.name for other in after]
+        table, needs = _table(warehouse, f"wide_{prefix}"), [other.name for other in after]
         query = OnePass(compute, drop_other_months=True)
         builds[prefix] = TableBuild(table, query, run.year, after=needs)
 

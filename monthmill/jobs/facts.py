@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthmill.functions.months import MONTH, index_to_key, month_index
 from monthmill.functions.text import strict_date
-from monthmill.functions.units import cents, from_cents, total_cents
+from monthmill.functions.units import cents, clock_micros, from_cents, slot_of, total_cents
 from monthmill.operators.rows import latest_per_key, merge_subtotals, stack
+from monthmill.operators.skew import join_lookup
 
 CUSTOMER = "customer_id"
 CONTRACT = "contract_id"
@@ -112,6 +115,18 @@ def with_customer(rows: DataFrame, contracts: DataFrame) -> DataFrame:
     return rows.join(contracts.select(CONTRACT, CUSTOMER), CONTRACT)
 
 
+def with_customer_per_row(
+    rows: DataFrame, contracts: DataFrame, same_keys: DataFrame | None = None
+) -> DataFrame:
+    """:func:`with_customer` for rows that are not totalled first: a busy contract is salted.
+
+    A contract pays about once a month, so its monthly totals would cost a shuffle and save few
+    rows. For ``same_keys`` see ``join_lookup``.
+    """
+    owners = contracts.select(CONTRACT, CUSTOMER)
+    return join_lookup(rows, owners, CONTRACT, F.spark_partition_id(), same_keys=same_keys)
+
+
 def distinct_by_month(rows: DataFrame, moment: str, *columns: Column | str) -> DataFrame:
     """Drop copies, keeping only ``columns``, which include the id, and the month of ``moment``.
 
@@ -143,5 +158,20 @@ def customer_payments(payments: DataFrame, contracts: DataFrame) -> DataFrame:
 
 def customer_events(events: DataFrame, *columns: Column | str) -> DataFrame:
     """Each web event that has a customer and a time, once, with its month and ``columns``."""
-    attributed = events.where(F.col(CUSTOMER).isNotNull() & F.col("event_ts").isNotNull())
-    return distinct_by_month(attributed, "event_ts", "event_id", CUSTOMER, *columns)
+    return distinct_by_month(_attributed(events), "event_ts", "event_id", CUSTOMER, *columns)
+
+
+def events_by_customer_hour(events: DataFrame, *columns: Column | str) -> DataFrame:
+    """:func:`customer_events` with each customer's hour in one task; ``columns`` include the time.
+
+    The same shuffle drops the copies. Once stored, a visit's events lie together, so readers total
+    them before they shuffle, however many files a month has. A busy customer is split by hour.
+    """
+    needed = _attributed(events).select("event_id", CUSTOMER, *columns)
+    hour = slot_of(clock_micros("event_ts"), timedelta(hours=1))
+    by_hour = needed.withColumn("_hour", hour).repartition(CUSTOMER, "_hour")
+    return customer_events(by_hour, *by_hour.drop("event_id", CUSTOMER).columns).drop("_hour")
+
+
+def _attributed(events: DataFrame) -> DataFrame:
+    return events.where(F.col(CUSTOMER).isNotNull() & F.col("event_ts").isNotNull())

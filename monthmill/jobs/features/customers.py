@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthmill.functions.months import MONTH, last_date, month_index
-from monthmill.jobs.facts import CONTRACT, CUSTOMER, with_customer
+from monthmill.jobs.facts import CONTRACT, CUSTOMER, with_customer_per_row
 from monthmill.jobs.features.storage import store_features
 from monthmill.jobs.raw import RawTables
 from monthmill.operators.history import MONTH_INDEX, as_of_month_end, with_month_index
@@ -37,13 +37,9 @@ def recency(
     population: DataFrame, payments: DataFrame, contracts: DataFrame, events: DataFrame
 ) -> DataFrame:
     """Days from the last payment, the last web event and the first contract to each month's end."""
-    last_paid = (
-        payments.where(F.col("amount") > 0)
-        .groupBy(CONTRACT, month_index("paid_at"))
-        .agg(F.max("paid_at").alias("paid_at"))
-    )
+    paid = payments.where(F.col("amount") > 0).select(CONTRACT, F.col("paid_at").cast("date"))
     facts = [
-        _dated(with_customer(last_paid, contracts), "paid_at", "payment"),
+        _dated(with_customer_per_row(paid, contracts), "paid_at", "payment"),
         _dated(events, "event_ts", "web_event"),
         _dated(contracts, "signed_at", "first_contract"),
     ]

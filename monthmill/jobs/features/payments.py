@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from monthmill.functions.months import MONTH, month_key
 from monthmill.functions.units import total_cents
-from monthmill.jobs.facts import CONTRACT, CONTRACT_MONTH, CUSTOMER_MONTH, with_customer
+from monthmill.jobs.facts import CONTRACT, CUSTOMER_MONTH, with_customer_per_row
 from monthmill.jobs.features.storage import store_features
 from monthmill.jobs.raw import RawTables
-from monthmill.operators.rows import merge_subtotals
 from monthmill.tables.warehouse import Warehouse
 
 _TOTALS = ["paid_cents", "n_reversals", "n_paid", "n_late"]
@@ -22,11 +21,14 @@ def distinct_payments(payments: DataFrame) -> DataFrame:
     return payments.select(*needed).distinct()
 
 
-def payment_behaviour(payments: DataFrame, contracts: DataFrame) -> DataFrame:
+def payment_behaviour(
+    payments: DataFrame, contracts: DataFrame, same_keys: DataFrame | None = None
+) -> DataFrame:
     """Amounts, delays and the usual method per customer and month, from distinct payments.
 
     Reversals, which are negative, lower ``paid_cents``. Delays and methods describe only payments
-    above zero. Ties for ``top_method`` go to the first method in code point order.
+    above zero. Ties for ``top_method`` go to the first method in code point order. For
+    ``same_keys`` see ``join_lookup``.
     """
     is_paid = F.col("amount") > 0
     described = payments.select(
@@ -36,7 +38,8 @@ def payment_behaviour(payments: DataFrame, contracts: DataFrame) -> DataFrame:
         F.when(is_paid, F.datediff("paid_at", "due_date")).alias("delay"),
         F.when(is_paid, F.lower(F.trim("pay_method"))).alias("method"),
     )
-    per_contract = described.groupBy(*CONTRACT_MONTH, "method").agg(
+    owned = with_customer_per_row(described, contracts, same_keys)
+    per_method = owned.groupBy(*CUSTOMER_MONTH, "method").agg(
         total_cents("amount").alias("paid_cents"),
         F.count_if(F.col("amount") < 0).alias("n_reversals"),
         F.count_if(is_paid).alias("n_paid"),
@@ -45,12 +48,6 @@ def payment_behaviour(payments: DataFrame, contracts: DataFrame) -> DataFrame:
         F.sum("delay").alias("delay_days"),
         F.max("delay").alias("max_delay_days"),
     )
-    per_method = merge_subtotals(
-        with_customer(per_contract, contracts),
-        key=[*CUSTOMER_MONTH, "method"],
-        sums=[*_TOTALS, "n_delays", "delay_days"],
-        maxima=["max_delay_days"],
-    )
     most_used_first = F.when(F.col("method").isNotNull(), F.struct(-F.col("n_paid"), "method"))
     return per_method.groupBy(*CUSTOMER_MONTH).agg(
         *(F.sum(name).alias(name) for name in _TOTALS),
@@ -65,5 +62,6 @@ def build_payment_features(
 ) -> DataFrame:
     """Build the monthly table of each customer's payment amounts, punctuality and usual method."""
     raw = RawTables(spark, data_dir)
-    rows = payment_behaviour(distinct_payments(raw["payments"]), raw["credit_contracts"])
+    paid = raw["payments"]
+    rows = payment_behaviour(distinct_payments(paid), raw["credit_contracts"], paid)
     return store_features(rows, warehouse, "payment_features")

@@ -87,7 +87,7 @@ def _build_base_table(
 
     def payments(months: list[str]) -> DataFrame:
         paid = raw["payments"].where(in_months("paid_at", months))
-        return payment_behaviour(distinct_payments(paid), raw["credit_contracts"])
+        return payment_behaviour(distinct_payments(paid), raw["credit_contracts"], paid)
 
     def portal_use(months: list[str]) -> DataFrame:
         events = raw["web_events"].where(in_months("event_ts", months))

@@ -33,6 +33,8 @@ class Table:
         comments: Stored as column comments.
         empty_keys: Storage gives null and empty text the same partition, which reads back as
             null. Set this where the keys are never null, and :meth:`read` restores empty text.
+        rebalance: Whether a write shuffles the rows into few, even files. If not, each task writes
+            one file per partition, which suits rows that their query has just spread evenly.
     """
 
     database: str
@@ -44,6 +46,7 @@ class Table:
     description: str = ""
     comments: Mapping[str, str] = field(default_factory=dict)
     empty_keys: bool = False
+    rebalance: bool = True
 
     def __post_init__(self) -> None:
         for part in (*self.database.split(".", 1), self.name, *self.partition_by):

@@ -65,12 +65,13 @@ class Draft:
         self.save(self.prepare(rows))
 
     def prepare(self, rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-        """Fit rows to the table and arrange them for even files, keeping the ``carry`` columns.
+        """Fit rows to the table and arrange them as it asks, keeping the ``carry`` columns.
 
         A table without declared columns takes those of the first rows that it is given.
         """
         self.table = self.table.typed_like(rows.drop(*carry))
-        return files.even_out(conform(rows, self.table.columns, carry), self.table.partition_by)
+        fitted = conform(rows, self.table.columns, carry)
+        return files.even_out(fitted, self.table.partition_by) if self.table.rebalance else fitted
 
     def save(self, prepared: DataFrame) -> None:
         """Write prepared rows to storage."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from monthmill import SqlTemplate, jobs
+from monthmill.jobs.facts import customer_events, events_by_customer_hour, with_customer_per_row
 from monthmill.operators.graphs import connected_components, reachable_pairs, trace_roots
 from monthmill.operators.lookback import _near_probes
 from monthmill.operators.skew import join_lookup, with_group_totals
@@ -112,6 +113,53 @@ def test_the_wide_table_scans_each_large_source_once(spark, awkward_dir, written
         assert "".join(written_plans).count(f"/{name}.parquet]") == 1
 
 
+def test_the_wide_table_shuffles_sources_once_and_nothing_just_to_write_it(
+    spark, awkward_dir, written_plans
+):
+    jobs.build_wide_base_table(spark, awkward_dir)
+    assert not any("REBALANCE" in plan for plan in written_plans)
+    for name in ("web_events", "payments", "publico_layout9"):
+        (plan,) = (plan for plan in written_plans if f"/{name}.parquet]" in plan)
+        assert plan.count("Arguments: hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("job", [jobs.build_payment_features, jobs.build_recency_features])
+def test_payments_are_not_shuffled_for_totals_per_contract(spark, awkward_dir, written_plans, job):
+    job(spark, awkward_dir)
+    (plan,) = written_plans
+    assert "hashpartitioning(contract_id" not in plan
+
+
+def test_a_table_that_is_not_rebalanced_gets_a_file_per_task_and_month(spark, warehouse):
+    table, ids = warehouse.table("t", rebalance=False), spark.range(60, numPartitions=3)
+    rows = ids.selectExpr("id", "string(202501 + id % 2) AS anomes")
+    assert rows_of(replace_table(table, rows)) == rows_of(rows)
+    assert len(files_of_month(table, 202501)) == len(files_of_month(table, 202502)) == 3
+
+
+def test_a_customers_hour_stays_in_one_task_while_a_busy_customer_is_spread(spark, large):
+    events = spark.range(8_000, numPartitions=4).selectExpr(
+        "id AS event_id",
+        "if(id % 2 = 0, 7, nullif(id % 50, 1)) AS customer_id",
+        "timestampadd(MINUTE, nullif(id, 3), TIMESTAMP_NTZ '2025-01-29') AS event_ts",
+    )
+    once = events_by_customer_hour(events.union(events), "event_ts")
+    assert rows_of(once) == rows_of(customer_events(events, "event_ts"))
+    hours = once.select("customer_id", F.day("event_ts"), F.hour("event_ts"))
+    placed = set(rows_of(hours.withColumn("task", F.spark_partition_id())))
+    assert len(placed) == len({row[:-1] for row in placed})
+    assert largest_task_share(once) < 0.25
+
+
+def test_a_contract_with_half_of_all_payments_is_spread_to_find_its_customer(spark, large):
+    ids = spark.range(20_000, numPartitions=64)
+    paid = ids.selectExpr("if(id % 2 = 0, 7, nullif(id, 1)) AS contract_id", "id")
+    contracts = spark.range(15_000).selectExpr("id % 14990 AS contract_id", "id AS customer_id")
+    owned = with_customer_per_row(paid, contracts)
+    assert rows_of(owned) == rows_of(paid.join(contracts, "contract_id"))
+    assert largest_task_share(owned) < 0.25
+
+
 def test_the_input_check_stops_at_the_first_rows_of_a_month(spark):
     month = "if(id < 5000, 202411 + id % 2, raise_error('read too far')) AS anomes"
     rows = spark.range(10**9, numPartitions=4).selectExpr(month)
